@@ -1,0 +1,23 @@
+"""Conditions for validating and classifying rows."""
+
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether at least one of the conditions holds."""
+    return reduce(or_, conditions, F.lit(False))
+
+
+def any_null(*names: str) -> Column:
+    """Whether at least one of the columns is null."""
+    return any_of(F.col(name).isNull() for name in names)
+
+
+def first_that_applies(**rules: Column) -> Column:
+    """The name of the first rule whose condition holds, or null if none does."""
+    return F.coalesce(*(F.when(condition, F.lit(name)) for name, condition in rules.items()))

@@ -1,0 +1,42 @@
+"""A many-to-many join that spreads each crowded key over many tasks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyhouse.operators.combine import stack
+from tallyhouse.session import shuffle_partitions
+
+TILE_ROWS = 2_000
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, key: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """Inner join in which no task matches more than about ``tile_rows`` rows a side of one key.
+
+    Adaptive execution splits a partition whose *input* is large, and so misses a key whose modest
+    inputs multiply into a huge output. Such a key's matches are cut into a grid of tiles: each left
+    row goes to one row of the grid and each right row to one column. Both inputs are read twice.
+    """
+    sides = ("_left", "_right")
+    marks = (rows.select(*key, F.lit(1).alias(side)) for rows, side in zip((left, right), sides))
+    grids = (
+        stack(*marks)
+        .groupBy(*key)
+        .agg(*(F.ceil(F.count(side) / tile_rows).alias(side) for side in sides))
+        .where(F.col("_left") * F.col("_right") > 1)
+    )
+
+    def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(grids, list(key), "left")
+            .fillna(1, list(sides))
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+        )
+
+    tile = [*key, *sides]
+    tiles = placed(left, "_left", "_right").repartition(shuffle_partitions(left.sparkSession), *tile)
+    return tiles.join(placed(right, "_right", "_left"), tile).drop(*sides)
