@@ -13,14 +13,19 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.latest import latest
 from tallyhouse.session import is_local
 from tallyhouse.sources.store import Table
 
 URL_SETTING = "spark.tallyhouse.database.url"
 ROWS_PER_CONNECTION = 100_000
 
-_COLUMN_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION"}
+_COLUMN_TYPES = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE PRECISION",
+    "date": "DATE",
+    "timestamp": "TIMESTAMP",
+}
 
 
 @dataclass(frozen=True)
@@ -60,9 +65,7 @@ class Database:
         A batch may therefore be delivered again or out of order. In a table without a version, a
         delivered row always replaces the stored one.
         """
-        rows = rows.to(StructType.fromDDL(table.schema))
-        if table.version:
-            rows = latest(rows, table.key, table.version)
+        rows = table.newest(rows) if table.version else rows.select(*table.columns)
         staging = f"staging_{uuid4().hex[:20]}"
         with self._connect() as connection:
             connection.run(f"CREATE TABLE {staging} ({connection.column_definitions(table)})")
@@ -147,7 +150,7 @@ class _Connection:
 
     def merge(self, staging: str, table: Table) -> None:
         target, key = table.name, [self.quote(name) for name in table.key]
-        columns = [self.quote(name) for name in StructType.fromDDL(table.schema).fieldNames()]
+        columns = [self.quote(name) for name in table.columns]
         same_key = " AND ".join(f"s.{name} = {target}.{name}" for name in key)
         replaces = same_key
         if table.version:

@@ -1,5 +1,6 @@
 """The input tables: ``<name>.parquet``, a file or a folder, under one input folder."""
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,14 +48,14 @@ def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Inputs:
-    """Reads the tables of an input folder with their declared schemas."""
+class Tables(ABC):
+    """The input tables by name, wherever they come from."""
 
     spark: SparkSession
-    folder: str
 
+    @abstractmethod
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """One of the tables in ``SCHEMAS``."""
 
     @property
     def cash(self) -> DataFrame:
@@ -91,6 +92,16 @@ class Inputs:
         return *self.asset_logs, self.ledger
 
 
+@dataclass(frozen=True)
+class Inputs(Tables):
+    """Reads the tables of an input folder with their declared schemas."""
+
+    folder: str
+
+    def table(self, name: str) -> DataFrame:
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+
+
 @dataclass(frozen=True)
 class InputStreams(Inputs):
     """Reads the same tables as streams that pick up files as they are added."""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.model import Entity
 from tallyhouse.sources import files
-from tallyhouse.sources.inputs import RECORD_SCHEMA
+from tallyhouse.sources.inputs import LOG_TABLES, RECORD_SCHEMA, Tables
+from tallyhouse.sources.kafka import Kafka
 from tallyhouse.sources.records import decode_trusted, encode
 
 # A partition's records are filed in stretches of offsets, so a busy one is written by many tasks.
@@ -54,6 +55,7 @@ class Topic:
     spark: SparkSession
     output_dir: str
     entity: Entity
+    copy_to: Kafka | None = None
 
     @property
     def records(self) -> BatchLog:
@@ -66,7 +68,10 @@ class Topic:
             .repartition("log_partition", F.floor(F.col("log_offset") / OFFSETS_PER_STRETCH))
             .sortWithinPartitions("log_partition", "log_offset")
         )
-        return decode_trusted(self.records.append(batch_id, records), self.entity)
+        stored = self.records.append(batch_id, records)
+        if self.copy_to:
+            self.copy_to.send(stored)
+        return decode_trusted(stored, self.entity)
 
     def read(self) -> DataFrame:
         """The log so far."""
@@ -75,3 +80,13 @@ class Topic:
     def stream(self) -> DataFrame:
         """The log, as it grows."""
         return decode_trusted(self.records.stream(), self.entity)
+
+
+@dataclass(frozen=True)
+class ReplicatedStreams(Tables):
+    """The four source logs as streams, from the folder to which they are being replicated."""
+
+    output_dir: str
+
+    def table(self, name: str) -> DataFrame:
+        return Topic(self.spark, self.output_dir, LOG_TABLES[name]).stream()

@@ -13,7 +13,7 @@ from tallyhouse.plans.accounts.publishing import ASSET_TABLE
 from tallyhouse.plans.basics import as_balances, usable_quotes
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.streaming.accounts import BALANCE_FEEDS, VALUED_BALANCES, value_in_step
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions, replay
 from tallyhouse.streaming.timed import BEGINNING_OF_TIME, Step, TimedJob
 
 CUTOFF_OPTIONS = replace(DEFAULT_OPTIONS, lateness_ms=10 * SECOND)
@@ -35,6 +35,7 @@ class CutoffAssetJob(TimedJob):
     """
 
     name = "cutoff_assets"
+    reads = ("cash_log", "position_log", "quote_log")
 
     def __init__(
         self,
@@ -93,5 +94,4 @@ def live_assets_with_late_cutoff(
     options: StreamOptions = CUTOFF_OPTIONS,
 ) -> DataFrame:
     """Publish assets within a bounded delay, setting aside and counting records that are late."""
-    logs = options.inputs(spark, input_dir).asset_logs
-    return CutoffAssetJob(*logs, output_dir, options).finish()
+    return replay([CutoffAssetJob], spark, input_dir, output_dir, options)

@@ -2,27 +2,32 @@
 
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
-from typing import ClassVar
+from typing import ClassVar, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallyhouse.functions.clock import MINUTE, instant
-from tallyhouse.model import STANDARD_CADENCE, Cadence
+from tallyhouse.model import STANDARD_CADENCE, Cadence, Entity
 from tallyhouse.operators.combine import stack
 from tallyhouse.session import overridden
 from tallyhouse.sources import files
-from tallyhouse.sources.inputs import InputStreams
+from tallyhouse.sources.database import Database
+from tallyhouse.sources.inputs import InputStreams, Tables
+from tallyhouse.sources.kafka import Kafka
+from tallyhouse.sources.logs import Topic
 from tallyhouse.sources.scratch import output_folder
-from tallyhouse.sources.store import Store
+from tallyhouse.sources.store import Store, Table
 
 # Epoch milliseconds in the year 9892, later than any record.
 END_OF_TIME = 250_000_000_000_000
 # An allowed lateness under which no window closes before the input ends.
 ANY_LATENESS = END_OF_TIME // 2
+TRIGGER = "10 seconds"
 
 logger = logging.getLogger(__name__)
 
@@ -36,16 +41,16 @@ class StreamOptions:
     :param files_per_batch: caps a micro-batch. Without it a replay reads all files in one, so that
         no record is ever too late.
     :param wall_clock: time records by their arrival, and keep time running while inputs are idle.
+    :param database: also upsert the asset, profit and trend tables into this database.
+    :param kafka: also send the records of the JSON logs to this cluster.
     """
 
     lateness_ms: int = 20 * MINUTE
     files_per_batch: int | None = None
     wall_clock: bool = False
     cadence: Cadence = STANDARD_CADENCE
-
-    def inputs(self, spark: SparkSession, input_dir: str) -> InputStreams:
-        """The tables of an input folder as streams."""
-        return InputStreams(spark, input_dir, self.files_per_batch)
+    database: Database | None = None
+    kafka: Kafka | None = None
 
 
 DEFAULT_OPTIONS = StreamOptions()
@@ -58,6 +63,8 @@ class StreamJob(ABC):
     """
 
     name: ClassVar[str]
+    # The streams that the constructor takes: input tables by name, other jobs' logs by entity.
+    reads: ClassVar[Sequence[str | Entity]]
     settings: ClassVar[dict[str, str]] = {}
 
     def __init__(
@@ -72,6 +79,32 @@ class StreamJob(ABC):
         self.folder = f"{self.output_dir}/{self.name}"
         self.options = options
 
+    @classmethod
+    def reading(
+        cls, inputs: Tables, output_dir: str | None = None, options: StreamOptions = DEFAULT_OPTIONS
+    ) -> Self:
+        """The job over the streams that it ``reads``."""
+        output_dir = output_folder(inputs.spark, output_dir)
+
+        def stream(source: str | Entity) -> DataFrame:
+            if isinstance(source, Entity):
+                return Topic(inputs.spark, output_dir, source).stream()
+            return inputs.table(source)
+
+        return cls(*map(stream, cls.reads), output_dir, options)
+
+    @classmethod
+    def over(
+        cls,
+        spark: SparkSession,
+        input_dir: str,
+        output_dir: str | None = None,
+        options: StreamOptions = DEFAULT_OPTIONS,
+    ) -> Self:
+        """The job over the files of an input folder."""
+        inputs = InputStreams(spark, input_dir, options.files_per_batch)
+        return cls.reading(inputs, output_dir, options)
+
     @abstractmethod
     def writer(self) -> DataStreamWriter:
         """The query, complete but for its checkpoint and trigger."""
@@ -80,7 +113,7 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has written so far."""
 
-    def start(self, every: str = "10 seconds") -> StreamingQuery:
+    def start(self, every: str = TRIGGER) -> StreamingQuery:
         """Run live until the returned query is stopped."""
         return self._start(processingTime=every)
 
@@ -118,6 +151,29 @@ class StreamJob(ABC):
             return writer.trigger(**trigger).start()
 
 
+def replay(
+    jobs: Sequence[type[StreamJob]],
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None,
+    options: StreamOptions,
+) -> DataFrame:
+    """Run jobs in turn over an input folder to its end, and return the result of the last."""
+    output_dir = output_folder(spark, output_dir)
+    return [job.over(spark, input_dir, output_dir, options).finish() for job in jobs][-1]
+
+
+@contextmanager
+def running(jobs: Sequence[StreamJob], every: str = TRIGGER) -> Iterator[list[StreamingQuery]]:
+    """Run jobs live for the length of a block."""
+    with ExitStack() as started:
+        queries = []
+        for job in jobs:
+            queries.append(job.start(every))
+            started.callback(queries[-1].stop)
+        yield queries
+
+
 class WindowJob(StreamJob):
     """Aggregates by time window in Spark's state store, and appends each closed window once."""
 
@@ -163,6 +219,20 @@ class MergeJob(StreamJob):
             store.notes["batch"] = batch_id
             store.commit()
 
+    def topic(self, entity: Entity) -> Topic:
+        """The JSON log to which this job writes an entity's changes."""
+        return Topic(self.spark, self.output_dir, entity, self.options.kafka)
+
+    def publish(self, store: Store, table: Table, rows: DataFrame) -> None:
+        """Upsert results into a stored table, and into the database too if there is one.
+
+        The database comes before the commit, so a stop in between repeats the same upsert.
+        """
+        stored = store.upsert(table, rows)
+        if database := self.options.database:
+            database.create_table(table)
+            database.upsert(table, stored)
+
     def source(self) -> DataFrame:
         """The stream whose micro-batches are merged."""
         return self.records

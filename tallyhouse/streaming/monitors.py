@@ -13,7 +13,7 @@ from tallyhouse.plans.basics import TRADE_ARGUMENTS, usable_quotes
 from tallyhouse.sources.logs import BatchLog
 from tallyhouse.sources.store import Table
 from tallyhouse.streaming.accounts import LAST_PRICES
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions, replay
 from tallyhouse.streaming.timed import Step, TimedJob
 
 LONGEST_QUOTE_GAP = 5 * MINUTE
@@ -74,6 +74,7 @@ class QuoteSilenceJob(TimedJob):
     """Writes an alert as soon as a stock has been silent too long, and updates it until it ends."""
 
     name = "quote_silences"
+    reads = ("quote_log",)
 
     def __init__(
         self,
@@ -97,6 +98,7 @@ class TradeLegJob(TimedJob):
     """Appends a verdict on each trade once the time allowed for its legs has passed."""
 
     name = "trade_legs"
+    reads = ("trade_journal", "cash_log", "position_log")
 
     def __init__(
         self,
@@ -133,7 +135,7 @@ def stream_quote_silences(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Raise an alert when a stock goes unquoted for over five minutes."""
-    return QuoteSilenceJob(options.inputs(spark, input_dir).quotes, output_dir, options).finish()
+    return replay([QuoteSilenceJob], spark, input_dir, output_dir, options)
 
 
 def stream_trade_legs(
@@ -143,5 +145,4 @@ def stream_trade_legs(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Watch that each trade's cash and position changes both appear within five seconds."""
-    inputs = options.inputs(spark, input_dir)
-    return TradeLegJob(inputs.trades, inputs.cash, inputs.positions, output_dir, options).finish()
+    return replay([TradeLegJob], spark, input_dir, output_dir, options)

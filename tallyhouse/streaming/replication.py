@@ -11,9 +11,8 @@ from tallyhouse.operators.latest import BY_SEQ
 from tallyhouse.session import cached, concurrently
 from tallyhouse.sources.change_events import event_log, interpret
 from tallyhouse.sources.inputs import SCHEMAS
-from tallyhouse.sources.logs import Topic
 from tallyhouse.sources.store import Store, Table
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, MergeJob, StreamOptions
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, MergeJob, StreamOptions, replay
 
 SEEN_EVENTS = Table("seen_events", "seq bigint")
 INVALID_EVENTS = Table("invalid_events", f"{SCHEMAS['change_feed']}, reason string")
@@ -32,9 +31,7 @@ class ReplicationJob(MergeJob):
     """
 
     name = "replication"
-
-    def topic(self, entity: Entity) -> Topic:
-        return Topic(self.spark, self.output_dir, entity)
+    reads = ("change_feed",)
 
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         events = batch.dropDuplicates(["seq"])
@@ -66,6 +63,7 @@ class MirrorJob(MergeJob):
     """Merges change events into stored copies of the four source tables."""
 
     name = "mirror"
+    reads = ("change_feed",)
 
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         events = interpret(batch)
@@ -86,8 +84,7 @@ def replicate_source_changes(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Replicate captured changes into four keyed JSON logs, setting invalid events aside."""
-    events = options.inputs(spark, input_dir).table("change_feed")
-    return ReplicationJob(events, output_dir, options).finish()
+    return replay([ReplicationJob], spark, input_dir, output_dir, options)
 
 
 def mirror_source_tables(
@@ -97,5 +94,4 @@ def mirror_source_tables(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Keep copies of the four source tables current by merging their captured changes."""
-    events = options.inputs(spark, input_dir).table("change_feed")
-    return MirrorJob(events, output_dir, options).finish()
+    return replay([MirrorJob], spark, input_dir, output_dir, options)

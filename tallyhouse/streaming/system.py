@@ -1,18 +1,20 @@
 """The account jobs together, linked by their logs and started from one configuration."""
 
 import time
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.clock import SECOND
-from tallyhouse.model import SOURCE_ENTITIES, STANDARD_CADENCE
+from tallyhouse.model import STANDARD_CADENCE
 from tallyhouse.plans.accounts.backfill import summarize_accounts
 from tallyhouse.session import concurrently
+from tallyhouse.sources.inputs import InputStreams, Tables
+from tallyhouse.sources.logs import ReplicatedStreams
+from tallyhouse.sources.scratch import output_folder
 from tallyhouse.streaming.accounts import AssetJob, ProfitJob
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions, running
 from tallyhouse.streaming.replication import ReplicationJob
 from tallyhouse.streaming.timed import TimedJob
 from tallyhouse.streaming.trends import AssetTrendJob, ProfitTrendJob
@@ -29,30 +31,21 @@ class AccountSystem:
 
     def __init__(
         self,
-        logs: Sequence[DataFrame],
+        inputs: Tables,
         output_dir: str | None = None,
         options: StreamOptions = DEFAULT_OPTIONS,
-        upstream: Sequence[StreamJob] = (),
+        replicate: bool = False,
     ) -> None:
-        cash, positions, quotes, ledger = logs
-        self.upstream = tuple(upstream)
-        self.assets = AssetJob(cash, positions, quotes, output_dir, options)
-        output_dir = self.assets.output_dir
-        self.profits = ProfitJob(self.assets.topic.stream(), ledger, output_dir, options)
-        self.asset_trend = AssetTrendJob(self.assets.topic.stream(), output_dir, options)
-        self.profit_trend = ProfitTrendJob(self.profits.topic.stream(), output_dir, options)
-
-    @classmethod
-    def from_change_events(
-        cls,
-        events: DataFrame,
-        output_dir: str | None = None,
-        options: StreamOptions = DEFAULT_OPTIONS,
-    ) -> "AccountSystem":
-        """The system with a fifth job in front, which makes the source logs from change events."""
-        replication = ReplicationJob(events, output_dir, options)
-        logs = [replication.topic(entity).stream() for entity in SOURCE_ENTITIES]
-        return cls(logs, replication.output_dir, options, upstream=[replication])
+        """With ``replicate``, a fifth job in front makes the source logs from change events."""
+        output_dir = output_folder(inputs.spark, output_dir)
+        self.upstream = []
+        if replicate:
+            self.upstream.append(ReplicationJob.reading(inputs, output_dir, options))
+            inputs = ReplicatedStreams(inputs.spark, output_dir)
+        self.assets = AssetJob.reading(inputs, output_dir, options)
+        self.profits = ProfitJob.reading(inputs, output_dir, options)
+        self.asset_trend = AssetTrendJob.reading(inputs, output_dir, options)
+        self.profit_trend = ProfitTrendJob.reading(inputs, output_dir, options)
 
     @property
     def jobs(self) -> tuple[StreamJob, ...]:
@@ -68,16 +61,6 @@ class AccountSystem:
         self._in_order(StreamJob.finish)
         return self.summary()
 
-    @contextmanager
-    def running(self, every: str = "10 seconds") -> Iterator[list[StreamingQuery]]:
-        """Run all jobs live for the length of a block."""
-        with ExitStack() as started:
-            queries = []
-            for job in self.jobs:
-                queries.append(job.start(every))
-                started.callback(queries[-1].stop)
-            yield queries
-
     def summary(self) -> DataFrame:
         """One row per user with a profit, drawn from the four published tables."""
         return summarize_accounts(
@@ -122,8 +105,8 @@ def source_changes_to_accounts(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Run all five jobs, from captured database changes to the asset, profit and trend tables."""
-    events = options.inputs(spark, input_dir).table("change_feed")
-    summary = AccountSystem.from_change_events(events, output_dir, options).finish()
+    inputs = InputStreams(spark, input_dir, options.files_per_batch)
+    summary = AccountSystem(inputs, output_dir, options, replicate=True).finish()
     return summary.drop("asset_ts", "profit_ts", "peak_asset", "peak_profit")
 
 
@@ -135,8 +118,8 @@ def wall_clock_account_jobs(
     All windows and ticks are shortened by ``speed``; at 1, the run takes over two minutes.
     """
     options = StreamOptions(wall_clock=True, cadence=STANDARD_CADENCE.faster(speed))
-    system = AccountSystem(options.inputs(spark, input_dir).account_logs, output_dir, options)
-    with system.running(every="1 second") as queries:
+    system = AccountSystem(InputStreams(spark, input_dir), output_dir, options)
+    with running(system.jobs, every="1 second") as queries:
         wait_until_idle(system.assets, queries)
         wait_until_idle(system.profits, queries)
         tick = options.cadence.tick

@@ -22,7 +22,7 @@ from tallyhouse.operators.combine import stack
 from tallyhouse.operators.latest import BY_SEQ
 from tallyhouse.plans.basics import BALANCE_KEY, balance_records, usable_quotes
 from tallyhouse.sources.store import Store, Table
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, MergeJob, StreamOptions
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, MergeJob, StreamOptions, replay
 from tallyhouse.streaming.replication import mirror_table
 
 INFLOWS = Table(
@@ -78,6 +78,7 @@ class StandingInflowJob(MergeJob):
     """Each user's number and sum of ledger entries that still stand."""
 
     name = "standing_inflow"
+    reads = ("ledger_log",)
 
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         messages = apply_records(store, mirror_table(LEDGER), batch)
@@ -96,6 +97,7 @@ class StockHoldingsJob(MergeJob):
     """Each stock's long and short holders and quantities."""
 
     name = "stock_holdings"
+    reads = ("position_log",)
 
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         quantity = standing("quantity")
@@ -120,6 +122,7 @@ class MarkedAssetJob(MergeJob):
     """Each user's assets at current prices. A quote revalues all holders of its stock."""
 
     name = "marked_assets"
+    reads = ("cash_log", "position_log", "quote_log")
 
     def __init__(
         self,
@@ -163,7 +166,7 @@ def stream_standing_inflow(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Keep each user's net deposits current as entries are added, amended, deleted or moved."""
-    return StandingInflowJob(options.inputs(spark, input_dir).ledger, output_dir, options).finish()
+    return replay([StandingInflowJob], spark, input_dir, output_dir, options)
 
 
 def stream_stock_holdings(
@@ -173,8 +176,7 @@ def stream_stock_holdings(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Keep the holders and the long and short quantity of every stock current."""
-    positions = options.inputs(spark, input_dir).positions
-    return StockHoldingsJob(positions, output_dir, options).finish()
+    return replay([StockHoldingsJob], spark, input_dir, output_dir, options)
 
 
 def stream_marked_assets(
@@ -184,5 +186,4 @@ def stream_marked_assets(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Keep every user's assets current at market prices, revaluing holders on each quote."""
-    logs = options.inputs(spark, input_dir).asset_logs
-    return MarkedAssetJob(*logs, output_dir, options).finish()
+    return replay([MarkedAssetJob], spark, input_dir, output_dir, options)

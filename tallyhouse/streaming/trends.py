@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
+from tallyhouse.model import ASSETS, PROFITS
 from tallyhouse.operators.changelog import upserts
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.latest import BY_SEQ
@@ -14,8 +15,8 @@ from tallyhouse.operators.series import trend_memory, trend_points
 from tallyhouse.operators.windows import throttle
 from tallyhouse.plans.accounts.publishing import ASSET_TREND, PROFIT_TREND, Trend
 from tallyhouse.sources.store import Store, Table
-from tallyhouse.streaming.accounts import replay_assets, replay_profits
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions
+from tallyhouse.streaming.accounts import AssetJob, ProfitJob
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions, replay
 from tallyhouse.streaming.timed import Step, TimedJob
 
 CASH_TREND = Trend("cash_trend", "cash_value")
@@ -61,7 +62,7 @@ class TrendJob(TimedJob):
         points = trend_points(
             changes, self.options.cadence.tick, F.lit(until), store.read(MEMORY), F.lit(after)
         )
-        store.upsert(self.trend.table, self.trend.rows(points))
+        self.publish(store, self.trend.table, self.trend.rows(points))
         remembered = store.read(MEMORY, matching=changes.select("uid"))
         step.carry({MEMORY: trend_memory(stack(remembered, changes))})
 
@@ -73,6 +74,7 @@ class AssetTrendJob(TrendJob):
     """The trend of total assets, from the asset log."""
 
     name, trend, column = "asset_trend", ASSET_TREND, "total_value"
+    reads = (ASSETS,)
     punctual_feeds = ("values",)
 
     def reach_ms(self) -> int:
@@ -83,6 +85,7 @@ class ProfitTrendJob(TrendJob):
     """The trend of profit, from the profit log."""
 
     name, trend, column = "profit_trend", PROFIT_TREND, "profit_value"
+    reads = (PROFITS,)
     punctual_feeds = ("values",)
 
     def reach_ms(self) -> int:
@@ -93,6 +96,7 @@ class CashTrendJob(TrendJob):
     """The trend of cash. A stale record gets its point, but is not the value that is repeated."""
 
     name, trend, column = "cash_trend", CASH_TREND, "cash_value"
+    reads = ("cash_log",)
 
     def reach_ms(self) -> int:
         return 0
@@ -105,8 +109,7 @@ def asset_trend_job(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Maintain each user's asset trend: a point on every change, and one each minute."""
-    assets = replay_assets(spark, input_dir, output_dir, options)
-    return AssetTrendJob(assets.topic.stream(), assets.output_dir, options).finish()
+    return replay([AssetJob, AssetTrendJob], spark, input_dir, output_dir, options)
 
 
 def profit_trend_job(
@@ -116,8 +119,7 @@ def profit_trend_job(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Maintain each user's profit trend: a point on every change, and one each minute."""
-    profits = replay_profits(spark, input_dir, output_dir, options)
-    return ProfitTrendJob(profits.topic.stream(), profits.output_dir, options).finish()
+    return replay([AssetJob, ProfitJob, ProfitTrendJob], spark, input_dir, output_dir, options)
 
 
 def stream_cash_trend(
@@ -127,4 +129,4 @@ def stream_cash_trend(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Maintain each user's cash trend, without letting a stale record be the value repeated."""
-    return CashTrendJob(options.inputs(spark, input_dir).cash, output_dir, options).finish()
+    return replay([CashTrendJob], spark, input_dir, output_dir, options)

@@ -1,57 +1,87 @@
 """Windowed summaries of one stream, each closed window being appended once."""
 
+from typing import ClassVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import exact_sum, negative_part, positive_part, total
-from tallyhouse.model import POSITIONS, QUOTES
+from tallyhouse.model import CASH, LEDGER, POSITIONS, QUOTES, Entity
 from tallyhouse.operators.changelog import upserts
 from tallyhouse.plans.basics import TRADE_ARGUMENTS, usable_quotes
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions, WindowJob
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions, WindowJob, replay
 
 
 def _of_highest_seq(*names: str) -> list[Column]:
     return [F.max_by(name, "seq").alias(name) for name in names]
 
 
-class PositionDebounceJob(WindowJob):
-    """The highest-seq record of each burst of changes to a holding."""
+def _throttled(records: DataFrame, entity: Entity, window_ms: int) -> DataFrame:
+    values = (*entity.values, "seq")
+    return (
+        records.groupBy(*entity.key, F.window("ts", f"{window_ms} milliseconds"))
+        .agg(*_of_highest_seq(*values), F.count("*").alias("records"))
+        .select(*entity.key, F.col("window.end").alias("ts"), *values, "records")
+    )
 
-    name = "debounced_positions"
-    identity = (*POSITIONS.key, "seq")
+
+class DebounceJob(WindowJob):
+    """The highest-seq record of each burst of changes to a key, deletes included."""
+
+    entity: ClassVar[Entity]
     # Sessions are shuffled by key alone, so a busy key's are merged in each task beforehand.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def aggregate(self, records: DataFrame) -> DataFrame:
         burst = F.session_window("ts", f"{self.options.cadence.balance_gap} milliseconds")
-        values = ("seq", "is_delete", "quantity")
+        key, values = self.entity.key, ("seq", "is_delete", *self.entity.values)
         return (
-            records.groupBy(*POSITIONS.key, burst)
+            records.groupBy(*key, burst)
             .agg(*_of_highest_seq(*values), F.count("*").alias("records"))
-            .select(*POSITIONS.key, F.col("session_window.end").alias("ts"), *values, "records")
+            .select(*key, F.col("session_window.end").alias("ts"), *values, "records")
         )
 
 
+class CashDebounceJob(DebounceJob):
+    """The settled balance after each burst of changes to a user's cash."""
+
+    name, reads, entity = "debounced_cash", ("cash_log",), CASH
+    identity = (*CASH.key, "seq")
+
+
+class PositionDebounceJob(DebounceJob):
+    """The settled quantity after each burst of changes to a holding."""
+
+    name, reads, entity = "debounced_positions", ("position_log",), POSITIONS
+    identity = (*POSITIONS.key, "seq")
+
+
 class QuoteThrottleJob(WindowJob):
-    """The highest-seq quote of each stock and window."""
+    """The highest-seq usable quote of each stock and window."""
 
-    name = "throttled_quotes"
+    name, reads = "throttled_quotes", ("quote_log",)
     identity = (*QUOTES.key, "seq")
 
     def aggregate(self, records: DataFrame) -> DataFrame:
-        window = F.window("ts", f"{self.options.cadence.quote_window} milliseconds")
-        return (
-            usable_quotes(records)
-            .groupBy("stock_id", window)
-            .agg(*_of_highest_seq("price", "seq"), F.count("*").alias("quotes"))
-            .select("stock_id", F.col("window.end").alias("ts"), "price", "seq", "quotes")
-        )
+        windows = _throttled(usable_quotes(records), QUOTES, self.options.cadence.quote_window)
+        return windows.withColumnRenamed("records", "quotes")
+
+
+class LedgerThrottleJob(WindowJob):
+    """The highest-seq version of each ledger entry and window, without deletes."""
+
+    name, reads = "throttled_ledger", ("ledger_log",)
+    identity = (*LEDGER.key, "seq")
+
+    def aggregate(self, records: DataFrame) -> DataFrame:
+        return _throttled(upserts(records), LEDGER, self.options.cadence.ledger_window)
 
 
 class QuoteBarJob(WindowJob):
     """Open, high, low and close of each stock's positive prices per minute."""
 
     name = "quote_bars"
+    reads = ("quote_log",)
     identity = (*QUOTES.key, "seq")
 
     def aggregate(self, records: DataFrame) -> DataFrame:
@@ -79,6 +109,7 @@ class TradeFlowJob(WindowJob):
     """
 
     name = "trade_flow"
+    reads = ("trade_journal",)
     identity = ("trade_id",)
 
     def aggregate(self, records: DataFrame) -> DataFrame:
@@ -104,6 +135,16 @@ class TradeFlowJob(WindowJob):
         )
 
 
+def stream_debounce_cash(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Pass on only the settled balance after each burst of cash changes."""
+    return replay([CashDebounceJob], spark, input_dir, output_dir, options)
+
+
 def stream_debounce_positions(
     spark: SparkSession,
     input_dir: str,
@@ -111,8 +152,7 @@ def stream_debounce_positions(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Pass on only the settled state of each burst of position changes."""
-    positions = options.inputs(spark, input_dir).positions
-    return PositionDebounceJob(positions, output_dir, options).finish()
+    return replay([PositionDebounceJob], spark, input_dir, output_dir, options)
 
 
 def stream_throttle_quotes(
@@ -122,7 +162,17 @@ def stream_throttle_quotes(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Thin the quote stream to at most one price per stock every 30 seconds."""
-    return QuoteThrottleJob(options.inputs(spark, input_dir).quotes, output_dir, options).finish()
+    return replay([QuoteThrottleJob], spark, input_dir, output_dir, options)
+
+
+def stream_throttle_ledger(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DEFAULT_OPTIONS,
+) -> DataFrame:
+    """Thin the ledger stream to at most one version of each entry every second."""
+    return replay([LedgerThrottleJob], spark, input_dir, output_dir, options)
 
 
 def stream_quote_bars(
@@ -132,7 +182,7 @@ def stream_quote_bars(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Turn the quote stream into one-minute open, high, low and close bars."""
-    return QuoteBarJob(options.inputs(spark, input_dir).quotes, output_dir, options).finish()
+    return replay([QuoteBarJob], spark, input_dir, output_dir, options)
 
 
 def stream_sliding_trade_flow(
@@ -142,4 +192,4 @@ def stream_sliding_trade_flow(
     options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Track buying and selling in each stock over the last five minutes, every minute."""
-    return TradeFlowJob(options.inputs(spark, input_dir).trades, output_dir, options).finish()
+    return replay([TradeFlowJob], spark, input_dir, output_dir, options)
