@@ -1,4 +1,4 @@
-"""Conditions for validating and classifying rows."""
+"""Naming columns, and conditions for validating and classifying rows."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -8,6 +8,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def named(columns: dict[str, Column]) -> list[Column]:
+    """Expressions under their names."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     """Whether at least one of the conditions holds."""
     return reduce(or_, conditions, F.lit(False))

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.latest import BY_TIME, earliest, latest
 from tallyhouse.operators.timeline import Timeline, last_known
@@ -33,7 +34,7 @@ def join_as_of(
     """
     on, *ties = order
     row_side = 1 if strict == forward else -1
-    fact = F.struct(*(value.alias(name) for name, value in values.items())).alias("_fact")
+    fact = F.struct(*named(values)).alias("_fact")
     fact_order = {f"_tie_{name}": F.col(name) for name in ties}
     facts = facts.withColumns(fact_order).select(*key, on, *fact_order, fact)
 

@@ -1,11 +1,13 @@
-"""Stacking tables of different shapes, and whole-table values."""
+"""Stacking tables of different shapes, subtotals, and whole-table values."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import millis
+from tallyhouse.functions.columns import named
 
 
 def stack(*tables: DataFrame) -> DataFrame:
@@ -18,6 +20,24 @@ def stack_tagged(tag: str, **tables: DataFrame) -> DataFrame:
     return stack(*(rows.withColumn(tag, F.lit(name)) for name, rows in tables.items()))
 
 
+def with_subtotals(
+    rows: DataFrame, by: tuple[str, str], grains: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Aggregates by two non-null columns, by the first, by the second, and overall.
+
+    ``grains`` names these four in the column ``grain``. Even no rows have an overall total.
+    """
+    placeholder = rows.sparkSession.range(1).drop("id")
+    grain = F.lit(list(grains))[F.grouping_id()].alias("grain")
+    return (
+        stack(rows, placeholder)
+        .cube(*by)
+        .agg(grain, F.count(by[0]).alias("_rows"), *named(aggregates))
+        .where((F.col("_rows") > 0) | (F.col("grain") == grains[-1]))
+        .select("grain", *by, *aggregates)
+    )
+
+
 def newest_millis(*tables: DataFrame) -> Column:
     """The greatest ``ts`` of the tables in epoch milliseconds, as a scalar subquery."""
     return stack(*(rows.select("ts") for rows in tables)).agg(millis(F.max("ts"))).scalar()

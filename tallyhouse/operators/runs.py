@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.operators.timeline import Timeline, previous, running_max
 
 
@@ -37,6 +38,6 @@ def find_runs(
             F.min("_time").alias("started_at"),
             F.max(F.when(~is_member, F.col("_time"))).alias("ended_at"),
             F.count_if(is_member).alias("records"),
-            *(aggregate.alias(name) for name, aggregate in aggregates.items()),
+            *named(aggregates),
         )
     )

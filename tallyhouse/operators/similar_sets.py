@@ -35,7 +35,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
         return F.least(wanted, _at_least(smaller_size, 2 * share))
 
     def signatures(side: str, lengths: Column, overlap: Column) -> DataFrame:
-        signed = _signatures(sized.withColumn("length", F.explode(lengths)), size - overlap)
+        skips = size - F.greatest(overlap, "length")
+        signed = _signatures(sized.withColumn("length", F.explode(lengths)), skips)
         own = (F.col(name).alias(f"{name}_{side}") for name in ("id", "size", "rest"))
         return materialize(signed.select("signature", "length", *own))
 

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, MINUTE, ceil_to, floor_to, instant, millis
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.money import doubles, exact, exact_sum, negative_part
 from tallyhouse.operators.series import fill_periods
 from tallyhouse.plans.accounts.history import History, total_assets
@@ -76,7 +77,7 @@ def sum_firm_by_minute(history: History) -> DataFrame:
     minutes = (
         history.closes(floor_to(millis(), MINUTE))
         .groupBy("period")
-        .agg(*(move.alias(name) for name, move in moves.items()))
+        .agg(*named(moves))
         .withColumns({name: F.sum(name).over(so_far) for name in moves})
     )
     last_minute = F.max("period").over(Window.partitionBy())

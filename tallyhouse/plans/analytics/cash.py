@@ -8,7 +8,7 @@ from tallyhouse.functions.money import negative_part, positive_part, standing, t
 from tallyhouse.functions.text import fold_lower
 from tallyhouse.model import CASH, LEDGER
 from tallyhouse.operators.changelog import current_rows, distinct_records
-from tallyhouse.operators.combine import newest_millis
+from tallyhouse.operators.combine import newest_millis, with_subtotals
 from tallyhouse.operators.latest import BY_TIME
 from tallyhouse.operators.runs import find_runs
 from tallyhouse.operators.series import expand
@@ -63,17 +63,14 @@ def total_flows(ledger: DataFrame) -> DataFrame:
         fold_lower(F.coalesce("inout_type", F.lit(""))).alias("entry_type"),
         instant(floor_to(millis(), HOUR)).alias("hour_start"),
     )
-    totals = {
-        "entries": F.count("*"),
-        "users": F.count_distinct("uid"),
-        "paid_in": total(positive_part("inout_value")),
-        "paid_out": total(negative_part("inout_value")),
-    }
-    grain = F.lit(["type_hour", "type", "hour", "all"])[F.grouping_id()]
-    return (
-        entries.cube("entry_type", "hour_start")
-        .agg(grain.alias("grain"), *(value.alias(name) for name, value in totals.items()))
-        .select("grain", "entry_type", "hour_start", *totals)
+    return with_subtotals(
+        entries,
+        by=("entry_type", "hour_start"),
+        grains=("type_hour", "type", "hour", "all"),
+        entries=F.count("entry_type"),
+        users=F.count_distinct("uid"),
+        paid_in=total(positive_part("inout_value")),
+        paid_out=total(negative_part("inout_value")),
     )
 
 

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MINUTE, floor_to, millis
+from tallyhouse.functions.columns import first_that_applies
 from tallyhouse.functions.kernels import best_peers_in_tile
 from tallyhouse.functions.money import or_zero
-from tallyhouse.functions.rules import first_that_applies
 from tallyhouse.model import POSITIONS, QUOTES
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.changelog import distinct_records, upserts

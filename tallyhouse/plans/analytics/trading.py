@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import any_null, first_that_applies
 from tallyhouse.functions.money import (
     exact,
     negative_part,
@@ -12,7 +13,6 @@ from tallyhouse.functions.money import (
     total,
     worth,
 )
-from tallyhouse.functions.rules import any_null, first_that_applies
 from tallyhouse.model import CASH, POSITIONS, QUOTES
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.recurrence import solve_recurrence

@@ -11,8 +11,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import any_null, first_that_applies
 from tallyhouse.functions.money import doubles, exact, exact_sum, or_zero, worth
-from tallyhouse.functions.rules import any_null, first_that_applies
 from tallyhouse.model import CASH, POSITIONS, QUOTES, Entity, fields_ddl
 from tallyhouse.operators.changelog import current_rows
 from tallyhouse.operators.combine import stack_tagged

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import dot, number_array
 from tallyhouse.functions.clock import HOUR, floor_to, instant, millis
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.money import or_zero, positive_part, standing
 from tallyhouse.model import POSITIONS
 from tallyhouse.operators.changelog import distinct_records
@@ -57,7 +58,7 @@ def build_examples(cash: DataFrame, positions: DataFrame, trades: DataFrame) ->
         "sells": F.count_if(F.col("quantity") < 0),
     }
     hours = events.groupBy("uid", floor_to(millis(), HOUR).alias("hour")).agg(
-        *(measure.alias(name) for name, measure in measures.items())
+        *named(measures)
     )
     hours = fill_periods(hours, ["uid"], "hour", HOUR, F.lit(last_cutoff)).withColumns(
         {name: F.when(~F.col("is_quiet"), F.col(name)) for name in measures}

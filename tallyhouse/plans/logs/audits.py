@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rules import first_that_applies
+from tallyhouse.functions.columns import first_that_applies
 from tallyhouse.functions.text import fold_upper
 from tallyhouse.operators.changelog import with_lateness
 from tallyhouse.operators.combine import stack, stack_tagged

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, floor_to, instant, millis
-from tallyhouse.operators.combine import stack_tagged
+from tallyhouse.operators.combine import stack_tagged, with_subtotals
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import output_folder
@@ -42,12 +42,11 @@ def sketch_activity(positions: DataFrame) -> DataFrame:
 
 def estimate_activity(sketches: DataFrame) -> DataFrame:
     """Distinct accounts per stock and hour, per stock, per hour and overall."""
-    grain = F.lit(["stock_hour", "stock", "hour", "all"])[F.grouping_id()]
-    accounts = F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS))
-    return (
-        sketches.cube("stock_id", "hour_start")
-        .agg(grain.alias("grain"), accounts.alias("accounts"))
-        .select("grain", "stock_id", "hour_start", "accounts")
+    return with_subtotals(
+        sketches,
+        by=("stock_id", "hour_start"),
+        grains=("stock_hour", "stock", "hour", "all"),
+        accounts=F.theta_sketch_estimate(F.theta_union_agg("sketch", SKETCH_BITS)),
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.rules import any_of, first_that_applies
+from tallyhouse.functions.columns import any_of, first_that_applies
 from tallyhouse.model import SOURCE_ENTITIES, SOURCE_FIELDS, Entity
 
 # Initial read, insert, update and delete.

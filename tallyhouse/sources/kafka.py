@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tallyhouse.sources.inputs import LOG_TABLES, Tables
 from tallyhouse.sources.records import decode_trusted
 
+FORMAT = "kafka"
+
 _KAFKA_COLUMNS = {
     "topic": "topic",
     "log_partition": "partition",
@@ -40,11 +42,11 @@ class Kafka(Tables):
 
     def table(self, name: str) -> DataFrame:
         entity = LOG_TABLES[name]
-        reader = self.spark.readStream.format("kafka").option("kafka.bootstrap.servers", self.servers)
+        reader = self.spark.readStream.format(FORMAT).option("kafka.bootstrap.servers", self.servers)
         messages = reader.options(subscribe=entity.topic, startingOffsets="earliest").load()
         return decode_trusted(from_kafka(messages), entity)
 
     def send(self, records: DataFrame) -> None:
         """Send records to their topics. Sending them again leaves every key's last value alone."""
-        writer = to_kafka(records).write.format("kafka").mode("append")
+        writer = to_kafka(records).write.format(FORMAT).mode("append")
         writer.option("kafka.bootstrap.servers", self.servers).save()

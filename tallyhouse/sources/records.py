@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import strict_json
-from tallyhouse.functions.rules import any_of, first_that_applies
+from tallyhouse.functions.columns import any_of, first_that_applies
 from tallyhouse.model import FIELD_TYPES, SOURCE_ENTITIES, Entity, fields_ddl
 
 LOG_PARTITIONS = 12

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tallyhouse.functions.columns import named
 from tallyhouse.session import is_local
 from tallyhouse.sources.files import unique_name
 
@@ -41,5 +42,4 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measuring(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
     """:func:`materialize`, taking some aggregates over all rows in the same pass."""
     observation = Observation()
-    named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named(measures))), observation.get

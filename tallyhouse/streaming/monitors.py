@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MINUTE, SECOND, floor_to, millis
-from tallyhouse.functions.rules import first_that_applies
+from tallyhouse.functions.columns import first_that_applies
 from tallyhouse.model import CASH, POSITIONS
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.changelog import upserts

@@ -5,6 +5,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import named
 from tallyhouse.functions.money import exact_sum, negative_part, positive_part, total
 from tallyhouse.model import CASH, LEDGER, POSITIONS, QUOTES, Entity
 from tallyhouse.operators.changelog import upserts
@@ -96,7 +97,7 @@ class QuoteBarJob(WindowJob):
             upserts(records)
             .where(F.col("price") > 0)
             .groupBy("stock_id", F.window("ts", "1 minute"))
-            .agg(*(value.alias(name) for name, value in bar.items()))
+            .agg(*named(bar))
             .select("stock_id", F.col("window.start").alias("minute_start"), *bar)
         )
 
@@ -130,7 +131,7 @@ class TradeFlowJob(WindowJob):
         }
         return (
             by_trader.groupBy("stock_id", "window")
-            .agg(*(value.alias(name) for name, value in flow.items()))
+            .agg(*named(flow))
             .select("stock_id", F.col("window.end").alias("window_end"), *flow)
         )
 

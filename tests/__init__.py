@@ -1 +1,5 @@
 """Tests of the tallyhouse package."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.comparing")

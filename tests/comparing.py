@@ -4,6 +4,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
 
 from tallyhouse.definitions import sql_definition
@@ -41,6 +42,15 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         _assert_same_values(name, actual[name], expected[name])
 
 
+def assert_close(actual: list[tuple], expected: list[tuple]) -> None:
+    """Assert equal lists of rows, allowing for rounding in doubles."""
+
+    def about(value):
+        return pytest.approx(value, RELATIVE_TOLERANCE, 1e-7) if type(value) is float else value
+
+    assert [tuple(map(about, row)) for row in actual] == expected
+
+
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     sortable = [field for field in table.schema if not pa.types.is_nested(field.type)]
