@@ -1,14 +1,20 @@
-"""As-of join: give each row the nearest fact of its key, without forming any pairs."""
+"""As-of join: give each row the nearest fact of its key, without forming any pairs.
+
+Rows and facts are sorted together, and each fact is carried along to the rows that follow it. Hot
+keys are cut into the slices of a :class:`Timeline`, and each slice is seeded with the fact that is
+in force where it begins. Either way both sides are shuffled once, and the rows computed once.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import steps
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.combine import stack
-from tallyhouse.operators.latest import BY_TIME, earliest, latest
-from tallyhouse.operators.timeline import Timeline, last_known
+from tallyhouse.operators.latest import BY_TIME
+from tallyhouse.operators.timeline import Timeline
 
 
 def join_as_of(
@@ -20,41 +26,82 @@ def join_as_of(
     order: Sequence[str] = BY_TIME,
     strict: bool = False,
     forward: bool = False,
-    like: Sequence[DataFrame] = (),
+    or_first: bool = False,
+    like: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Add ``values`` of the key's last fact at or before each row, or nulls without one.
 
-    Both sides are merged into one :class:`Timeline`, along which each fact is carried forward.
+    Copies of a row come back once or more. Removing them afterwards is cheaper than before.
 
     :param values: new columns, as expressions over ``facts``.
     :param order: the column on which both sides compare, then any that break ties among facts.
     :param strict: pass over facts at exactly the row's own time.
-    :param forward: take the first fact at or after the row instead.
+    :param forward: turn time around, and so take the first fact at or after the row.
+    :param or_first: give rows that come before all facts of their key the first one.
     :param like: cheap tables distributed like the two sides, in which to look for hot keys.
     """
     on, *ties = order
     row_side = 1 if strict == forward else -1
-    fact = F.struct(*named(values)).alias("_fact")
-    fact_order = {f"_tie_{name}": F.col(name) for name in ties}
-    facts = facts.withColumns(fact_order).select(*key, on, *fact_order, fact)
-
-    def merged(left: DataFrame, right: DataFrame, spread: Column) -> DataFrame:
-        return stack(
-            left.withColumns({"_side": F.lit(row_side), "_spread": spread}),
-            right.withColumn("_side", F.lit(0)),
-        )
-
-    # Rows of one instant all see the same fact, so a random spread may cut between any two.
-    places = stack(*(side.select(*key, on) for side in like or (rows, facts)))
-    pattern = merged(places, facts.limit(0), F.rand(1))
-    timeline = Timeline.fit(pattern, key, (on, "_side", *fact_order, "_spread"))
+    tie_columns = {f"_tie_{name}": F.col(name) for name in ties}
+
+    def placed_rows(table: DataFrame, spread: Column) -> DataFrame:
+        # Rows of one instant all see the same fact, so a cut may fall between any two of them.
+        return table.withColumns({"_side": F.lit(row_side), "_spread": spread})
+
+    def placed_facts(table: DataFrame, *columns: Column) -> DataFrame:
+        return table.select(*key, on, F.lit(0).alias("_side"), *named(tie_columns), *columns)
+
+    like_rows, like_facts = like or (rows, facts)
+    pattern = stack(
+        placed_rows(like_rows.select(*key, on), F.xxhash64(F.rand(1))), placed_facts(like_facts)
+    )
+    timeline = Timeline.fit(pattern, key, (on, "_side", *tie_columns, "_spread"))
+
+    columns, group = rows.columns, list(key)
+    in_order = [(F.desc if forward else F.asc)(name) for name in timeline.order]
+    facts = placed_facts(facts, F.struct(*named(values)).alias("_fact"))
     if timeline.is_cut:
-        pick = earliest if forward else latest
-        both = merged(rows, pick(facts, [*key, on], list(fact_order) or [on]), F.rand(1))
+        both = stack(placed_rows(rows, F.xxhash64(*columns)), facts)
+        both = timeline.with_slices(both.distinct() if timeline.has_crowded_point else both)
+        both = stack(both, _seeds(facts, timeline, forward, or_first))
+        group, in_order = [*group, "_slice"], [F.isnotnull("_side"), *in_order]
     else:
-        both = merged(rows, facts, F.lit(0.0))
+        both = stack(placed_rows(rows, F.lit(0)), facts)
+
+    window = Window.partitionBy(*group).orderBy(*in_order[:-1])
+    fact = F.last("_fact", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
+    if or_first:
+        everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        fact = F.coalesce(fact, F.first("_fact", ignorenulls=True).over(everything))
+    return (
+        both.withColumn("_fact", fact).where(F.col("_side") == row_side).select(*columns, "_fact.*")
+    )
+
+
+def _seeds(facts: DataFrame, timeline: Timeline, forward: bool, or_first: bool) -> DataFrame:
+    """The fact with which each slice of a hot key begins, also if it has no facts of its own."""
+    place = F.struct(*timeline.order)
+    first, last = (F.max_by, F.min_by) if forward else (F.min_by, F.max_by)
+
+    def turned(number: str) -> Column:
+        return F.col("_last_slice") - F.col(number) if forward else F.col(number)
+
+    ends = (
+        timeline.with_slices(facts.withColumn("_spread", F.lit(None).cast("bigint")))
+        .dropna(subset="_slice")
+        .groupBy(*timeline.key, "_last_slice", turned("_slice").alias("turn"))
+        .agg(first("_fact", place).alias("first"), last("_fact", place).alias("last"))
+    )
+    in_turn, turn = Window.partitionBy(*timeline.key).orderBy("turn"), F.col("turn")
+    reaches_back = F.lit(or_first) & F.isnull(F.lag(turn).over(in_turn))
+    seeded = steps(
+        F.when(reaches_back, 0).otherwise(turn + 1),
+        F.coalesce(F.lead(turn).over(in_turn), "_last_slice"),
+        1,
+    )
+    fact = F.when(F.col("seeded") > turn, F.col("last")).otherwise(F.col("first"))
     return (
-        timeline.scan(both, backward=forward, _fact=last_known(F.col("_fact")))
-        .where(F.col("_side") == row_side)
-        .select(*rows.columns, "_fact.*")
+        ends.withColumn("seeded", seeded)
+        .withColumn("seeded", F.explode("seeded"))
+        .select(*timeline.key, turned("seeded").cast("int").alias("_slice"), fact.alias("_fact"))
     )

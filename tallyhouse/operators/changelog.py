@@ -64,8 +64,8 @@ def drop_void_deletes(
     context = (log if context is None else context).select(*key, "seq", "is_delete")
     deleted_keys = deletes.select(F.xxhash64(*key).alias("_deleted")).distinct()
     related = context.join(deleted_keys, F.xxhash64(*key) == F.col("_deleted"), "left_semi")
-    was_live = {"_was_live": ~F.col("is_delete")}
-    checked = join_as_of(deletes, related, key, was_live, order=BY_SEQ, strict=True, like=[log])
+    was_live, like = {"_was_live": ~F.col("is_delete")}, (deletes, log)
+    checked = join_as_of(deletes, related, key, was_live, order=BY_SEQ, strict=True, like=like)
     return upserts(log).unionByName(checked.where("_was_live").drop("_was_live"))
 
 

@@ -1,4 +1,4 @@
-"""A many-to-many join that spreads each crowded key over many tasks."""
+"""Equi-joins that do not leave a hot key to one task."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,18 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.combine import stack
 from tallyhouse.session import shuffle_partitions
 
-TILE_ROWS = 2_000
+TILE_ROWS = 1_000
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows whose key may be hot to a table with one row per key.
+
+    Adaptive execution broadcasts the table if it turns out small, and otherwise splits the hot
+    partitions. By default it does neither where the next step could reuse the join's partitioning.
+    Joining on the key's hash as well leaves it no partitioning to protect.
+    """
+    sides = [side.withColumn("_hash", F.hash(*key)) for side in (rows, table)]
+    return sides[0].join(sides[1], [*key, "_hash"], how).drop("_hash")
 
 
 def spread_join(
@@ -31,7 +42,7 @@ def spread_join(
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
-            rows.join(grids, list(key), "left")
+            look_up(rows, grids, key, "left")
             .fillna(1, list(sides))
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import ceil_to, floor_to, millis, steps
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.latest import latest
 
 # Long ranges are expanded in pieces, so that no row has to hold a huge array.
@@ -87,7 +88,7 @@ def trend_points(
     next_tick = F.col("origin") + ceil_to(millis() - F.col("origin"), tick_ms)
     contested_seq = F.when(F.col("contested"), F.col("seq"))
     intervals = (
-        known.join(origins, "uid")
+        look_up(known, origins, ["uid"])
         .groupBy("uid", next_tick.alias("tick"))
         .agg(
             F.max("seq").alias("seq"),

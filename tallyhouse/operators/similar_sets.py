@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.spread import spread_join
+from tallyhouse.operators.joins import spread_join
 from tallyhouse.sources.scratch import materialize
 
 # Longer signatures give fewer false candidates, but a large set has too many of them. Sets up to

@@ -1,13 +1,13 @@
 """Running values along each key's rows, without sending a hot key to a single task.
 
 ``Window.partitionBy(key)`` sorts all of a key's rows in one task. A :class:`Timeline` first looks
-at a sample to find the keys that exceed a task's fair share, and where to cut them into slices of
-about that size. Every slice is then scanned on its own, starting from one seed row that sums up the
-slices before it. The sample only places the cuts: wherever they fall, the result is the same.
+at a sample to find the keys that exceed a task's fair share, and where to cut them into smaller
+slices. Every slice is then scanned on its own, starting from one seed row that sums up the slices
+before it. The sample only places the cuts: wherever they fall, the result is the same.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
-MIN_SLICE_ROWS_SETTING = "spark.tallyhouse.minSliceRows"
-MIN_SLICE_ROWS = 10_000
-SLICES_SETTING = "spark.tallyhouse.slices"
-MAX_SLICES = 50_000
-SAMPLES_PER_SLICE = 100
+# A key is hot if it has more than one share of the rows, and more than a minimum.
+SHARES_SETTING = "spark.tallyhouse.hotKey.shares"
+MAX_SHARES = 50_000
+MIN_ROWS_SETTING = "spark.tallyhouse.hotKey.minRows"
+MIN_ROWS = 10_000
+# Slices are smaller than a share, since hashing will put several of them in one task.
+SLICES_PER_SHARE = 4
+SAMPLES_PER_SLICE = 50
 
 
 @dataclass(frozen=True)
@@ -68,23 +71,26 @@ class Timeline:
     order: tuple[str, ...]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    # Whether over a slice's worth of rows are equal in key and order, which no cut can part.
+    has_crowded_point: bool = False
 
     @classmethod
     def fit(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
         """Place the cuts by a count and a sample of ``rows``.
 
         Pass something cheap that is distributed like the rows to be scanned, such as the log that
-        they derive from. The sample and the cuts are bounded by the number of slices, which is the
-        number of shuffle partitions unless ``spark.tallyhouse.slices`` says otherwise.
+        they derive from. The sample and the cuts are bounded by the number of shares, which is the
+        number of shuffle partitions unless ``spark.tallyhouse.hotKey.shares`` says otherwise.
         """
         spark, whole = rows.sparkSession, cls(tuple(key), tuple(order))
-        slices = int(spark.conf.get(SLICES_SETTING, None) or shuffle_partitions(spark))
-        smallest = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, None) or MIN_SLICE_ROWS)
+        shares = int(spark.conf.get(SHARES_SETTING, None) or shuffle_partitions(spark))
+        min_rows = int(spark.conf.get(MIN_ROWS_SETTING, None) or MIN_ROWS)
         count = rows.count()
-        slice_rows = max(smallest, count // min(slices, MAX_SLICES))
-        if count <= slice_rows:
+        hot_rows = max(min_rows, count // min(shares, MAX_SHARES))
+        if count <= hot_rows:
             return whole
 
+        slice_rows = max(hot_rows // SLICES_PER_SHARE, 1)
         spacing = min(SAMPLES_PER_SLICE, slice_rows)
         place = F.row_number().over(Window.partitionBy("_key").orderBy("cut"))
         cuts = (
@@ -95,12 +101,18 @@ class Timeline:
             .where(F.col("place") % spacing == 0)
             .groupBy("_key")
             .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+            .where(F.size("_cuts") >= SLICES_PER_SHARE)
+            .withColumn("crowded", F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
             .toArrow()
         )
         if not cuts.num_rows:
             return whole
-        most_cuts = max(len(points) for points in cuts["_cuts"])
-        return cls(whole.key, whole.order, spark.createDataFrame(cuts), most_cuts)
+        return replace(
+            whole,
+            cuts=spark.createDataFrame(cuts.drop_columns("crowded")),
+            most_cuts=max(len(points) for points in cuts["_cuts"]),
+            has_crowded_point=any(cuts["crowded"].to_pylist()),
+        )
 
     @property
     def is_cut(self) -> bool:
@@ -129,7 +141,7 @@ class Timeline:
                 rows = rows.repartition(*self.key)
             return _fold(rows, Window.partitionBy(*group).orderBy(*order), columns)
 
-        rows = materialize(self.with_slices(rows))
+        rows = materialize(self.with_slices(rows).drop("_last_slice"))
         slice_totals = (
             rows.where(F.col("_slice").isNotNull())
             .groupBy(*group, "_slice")
@@ -147,7 +159,7 @@ class Timeline:
         return _fold(seeded, in_slice, columns).where(~F.col("_seed")).drop("_seed", "_slice")
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``: how many of its key's cuts a row has reached, or null if it has none."""
+        """Add ``_slice``, found by binary search, and the key's ``_last_slice``; null if uncut."""
         rows = rows.withColumns({"_key": self._key_hash(), "_place": F.struct(*self.order)})
         rows = rows.join(F.broadcast(self.cuts), "_key", "left")
         rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
@@ -155,7 +167,7 @@ class Timeline:
             further = F.col("_slice") + (1 << bit)
             reached = F.get("_cuts", further - 1) <= F.col("_place")
             rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
-        return rows.drop("_key", "_place", "_cuts")
+        return rows.withColumn("_last_slice", F.array_size("_cuts")).drop("_key", "_place", "_cuts")
 
     def _key_hash(self) -> Column:
         return F.xxhash64(F.lit(0), *self.key)

@@ -8,18 +8,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, MINUTE, ceil_to, floor_to, instant, millis
-from tallyhouse.functions.money import or_zero, total, worth
-from tallyhouse.model import QUOTES
+from tallyhouse.functions.money import exact, or_zero, standing, total, worth
+from tallyhouse.model import CASH, POSITIONS, QUOTES
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.combine import newest_millis, stack
+from tallyhouse.operators.joins import look_up, spread_join
 from tallyhouse.operators.latest import BY_TIME, latest
 from tallyhouse.operators.series import expand, fill_periods, held_until
-from tallyhouse.operators.spread import spread_join
+from tallyhouse.operators.timeline import Timeline, previous, running_sum
 from tallyhouse.plans.accounts.lookups import of_kind
 from tallyhouse.plans.basics import BALANCE_KEY, balance_records, usable_quotes
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.inputs import Inputs
-from tallyhouse.sources.scratch import materialize
+from tallyhouse.sources.scratch import materialize, materialize_measuring
+
+MANY_MOMENTS = 500
 
 
 def mark_every_minute(cash: DataFrame, positions: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -88,30 +91,63 @@ def _hourly_prices(prices: DataFrame, end: Column) -> DataFrame:
 
 
 def mark_at(
-    moments: DataFrame, cash: DataFrame, positions: DataFrame, quotes: DataFrame
+    moments: DataFrame,
+    cash: DataFrame,
+    positions: DataFrame,
+    quotes: DataFrame,
+    many_moments: int = MANY_MOMENTS,
 ) -> DataFrame:
-    """Assets at each distinct ``uid`` and ``ts`` of ``moments`` by which the user has a record."""
-    balances = balance_records(cash, positions)
-    opened = balances.groupBy(*BALANCE_KEY).agg(F.min("ts").alias("opened_at"))
-    wanted = spread_join(moments.select("uid", "ts").distinct(), opened, ["uid"])
-    wanted = materialize(wanted.where(F.col("opened_at") <= F.col("ts")).drop("opened_at"))
-    held = materialize(join_as_of(wanted, balances, BALANCE_KEY, {"quantity": F.col("quantity")}))
-
-    is_stock = F.col("stock_id").isNotNull()
-    priced = join_as_of(
-        held.where(is_stock), usable_quotes(quotes), QUOTES.key, {"price": F.col("price")}
-    )
+    """Assets at each distinct ``uid`` and ``ts`` of ``moments`` by which the user has a record.
+
+    A holding is valued at each of its user's moments. Where those are many, and outnumber its
+    stock's quotes, it is followed from change to change instead. So however often one account is
+    asked about, it costs no more than a pass over the quotes.
+    """
+    moments, prices = moments.select("uid", "ts").dropna().distinct(), usable_quotes(quotes)
+    asked = moments.groupBy("uid").agg(F.count("*").alias("moments"))
+    quoted = prices.groupBy("stock_id").agg(F.count("*").alias("quotes"))
+    holdings = positions.groupBy(*POSITIONS.key).agg(F.min("ts").alias("opened_at"))
+    holdings = look_up(look_up(holdings, asked, CASH.key), quoted, QUOTES.key, "left")
+    is_followed = F.col("moments") > F.greatest("quotes", F.lit(many_moments))
+    holdings, measured = materialize_measuring(holdings, followed=F.count_if(is_followed))
+
+    def valued(points: DataFrame) -> DataFrame:
+        points = points.where(F.col("opened_at") <= F.col("ts")).select(*POSITIONS.key, "ts")
+        points = materialize(points)
+        held = join_as_of(points, positions, POSITIONS.key, {"quantity": standing("quantity")})
+        held = join_as_of(held, prices, QUOTES.key, {"price": F.col("price")}, like=(points, prices))
+        return held.select(*points.columns, exact(worth()).alias("held"))
+
+    parts = [
+        join_as_of(moments, cash, CASH.key, {"cash": standing("cash_value")}),
+        valued(spread_join(moments, holdings.where(~is_followed), CASH.key)),
+    ]
+    if measured["followed"]:
+        followed = holdings.where(is_followed)
+        changes = stack(
+            spread_join(prices.select("stock_id", "ts"), followed, QUOTES.key),
+            look_up(positions, followed, POSITIONS.key),
+        )
+        parts.append(_sum_in_force(moments, valued(changes.dropDuplicates([*POSITIONS.key, "ts"]))))
     return (
-        stack(held.where(~is_stock), priced)
+        stack(*parts)
+        .dropna(how="all", subset=["cash", "held"])
         .groupBy("uid", "ts")
-        .agg(
-            total(F.when(~is_stock, F.col("quantity"))).alias("cash_value"),
-            total(worth()).alias("position_value"),
-        )
+        .agg(total("cash").alias("cash_value"), total("held").alias("position_value"))
         .select("uid", "ts", *_values())
     )
 
 
+def _sum_in_force(moments: DataFrame, values: DataFrame) -> DataFrame:
+    """Add to each moment the sum of the last ``held`` value of each of its user's stocks."""
+    values = materialize(values)
+    timeline = Timeline.fit(values, CASH.key, ("ts", "stock_id"))
+    moves = timeline.scan(values, within=["stock_id"], before=previous(F.col("held")))
+    sums = timeline.scan(moves, held=running_sum(exact(F.col("held") - exact("before"))))
+    held, like = {"held": F.col("held")}, (moments, values)
+    return join_as_of(moments, sums, CASH.key, held, order=timeline.order, like=like)
+
+
 def _values() -> list[Column]:
     cash, positions = F.col("cash_value"), F.col("position_value")
     return [cash, positions, (cash + positions).alias("total_value")]

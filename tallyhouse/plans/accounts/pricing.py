@@ -1,7 +1,5 @@
 """As-of pricing: a position is valued when it changes, and later quotes leave that value alone."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,40 +8,39 @@ from tallyhouse.functions.money import standing, total, worth
 from tallyhouse.model import POSITIONS, QUOTES
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.changelog import distinct_records
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.latest import latest
-from tallyhouse.plans.basics import first_quotes, usable_quotes
+from tallyhouse.plans.basics import usable_quotes
 from tallyhouse.sources.inputs import Inputs
 
 
+def with_known_price(
+    rows: DataFrame, prices: DataFrame, like: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """Add the ``price`` and ``quote_ts`` of each row's last quote, or else of its stock's first.
+
+    :param like: the logs behind both inputs, if those are costly to compute.
+    """
+    quoted = {"price": F.col("price"), "quote_ts": F.col("ts")}
+    return join_as_of(rows, prices, QUOTES.key, quoted, or_first=True, like=like)
+
+
 def price_changes(
-    changes: DataFrame,
-    prices: DataFrame,
-    keep_unquoted: bool = False,
-    like: Sequence[DataFrame] = (),
+    changes: DataFrame, prices: DataFrame, like: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
-    """Add to each position change the ``price`` of its stock's last quote at or before it.
+    """Add to each distinct position change the ``price`` of the last quote at or before it.
 
     Changes before a stock's first quote wait for it. Only each user's highest-seq one survives; it
-    takes that quote's price and time, and is marked ``waited``. Repeated changes count once.
-
-    :param keep_unquoted: also return, with a null price, the changes that are still waiting.
-    :param like: the logs behind both inputs, if those are costly to compute.
+    takes that quote's price and time, and is marked ``waited``. Until then its price is null.
     """
-    waited = F.coalesce(F.col("ts") < F.col("first_quote_ts"), F.lit(True))
-    marked = (
-        changes.join(first_quotes(prices), "stock_id", "left" if keep_unquoted else "inner")
-        .withColumn("waited", waited)
-        .withColumn("_record", F.when(~waited, F.col("seq")))
-        .withColumn("ts", F.greatest("ts", "first_quote_ts"))
-        .drop("first_quote_ts")
-    )
-    survivors = latest(marked, [*POSITIONS.key, "_record"]).drop("_record")
-    quoted = {"price": F.col("price")}
-    return (
-        join_as_of(survivors, prices, QUOTES.key, quoted, like=like or (changes, prices))
-        .withColumn("price", F.when(F.col("waited"), F.col("first_price")).otherwise(F.col("price")))
-        .drop("first_price")
+    waited = F.coalesce(F.col("ts") < F.col("quote_ts"), F.lit(True))
+    priced = (
+        with_known_price(changes, prices, like)
+        .withColumns({"waited": waited, "_record": F.when(~waited, F.col("seq"))})
+        .withColumn("ts", F.greatest("ts", "quote_ts"))
+        .drop("quote_ts")
     )
+    return latest(priced, [*POSITIONS.key, "_record"]).drop("_record")
 
 
 def price_position_log(positions: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -53,6 +50,7 @@ def price_position_log(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     )
     return (
         price_changes(changes, usable_quotes(quotes))
+        .dropna(subset="price")
         .select("uid", "stock_id", "seq", "ts", "is_delete", "waited", "quantity", "price")
         .withColumn("position_value", worth())
     )
@@ -60,7 +58,8 @@ def price_position_log(positions: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def summarize_waits(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per stock, the position records that came before any quote."""
-    waiting = positions.join(first_quotes(usable_quotes(quotes)), "stock_id", "left").where(
+    first_quotes = usable_quotes(quotes).groupBy("stock_id").agg(F.min("ts").alias("first_quote_ts"))
+    waiting = look_up(positions, first_quotes, QUOTES.key, "left").where(
         F.col("first_quote_ts").isNull() | (F.col("ts") < F.col("first_quote_ts"))
     )
     return (

@@ -12,7 +12,6 @@ The backfill applies these steps to whole logs, and the streaming jobs apply the
 new stretch of them. A window's output is stamped with the window's end.
 """
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -23,6 +22,7 @@ from tallyhouse.functions.money import doubles, worth
 from tallyhouse.model import ASSETS, LEDGER, PROFITS, QUOTES, Cadence, fields_ddl
 from tallyhouse.operators.changelog import drop_void_deletes
 from tallyhouse.operators.combine import newest_millis, stack
+from tallyhouse.operators.latest import BY_TIME
 from tallyhouse.operators.series import trend_points
 from tallyhouse.operators.windows import debounce, settled_sums, throttle
 from tallyhouse.plans.accounts.pricing import price_changes
@@ -75,14 +75,14 @@ def ordered_by_stamp(windows: DataFrame) -> DataFrame:
 
 
 def value_balances(
-    balances: DataFrame,
-    prices: DataFrame,
-    keep_unquoted: bool = False,
-    like: Sequence[DataFrame] = (),
+    balances: DataFrame, prices: DataFrame, like: tuple[DataFrame, DataFrame]
 ) -> DataFrame:
-    """Add the ``amount`` that each change of cash or stock was worth at its time."""
+    """Add the ``amount`` that each change of cash or stock was worth at its time.
+
+    It is null for a holding that is still waiting for its stock's first quote.
+    """
     is_cash = F.col("stock_id").isNull()
-    priced = price_changes(balances.where(~is_cash), prices, keep_unquoted, like)
+    priced = price_changes(balances.where(~is_cash), prices, like)
     return stack(
         balances.where(is_cash).withColumn("amount", F.col("quantity")),
         priced.select(*balances.columns, worth().alias("amount")),
@@ -94,9 +94,8 @@ def sum_assets(valued: DataFrame, cadence: Cadence) -> DataFrame:
     is_cash = F.col("stock_id").isNull()
     sums = {"cash": is_cash, "positions": ~is_cash}
     cash, positions = F.col("cash"), F.col("positions")
-    return settled_sums(
-        valued, ["uid"], ["stock_id"], sums, cadence.asset_gap, order=("ts", "seq")
-    ).select(
+    known = valued.dropna(subset="amount")
+    return settled_sums(known, ["uid"], ["stock_id"], sums, cadence.asset_gap, BY_TIME).select(
         "uid",
         "ts",
         *doubles(cash_value=cash, position_value=positions, total_value=cash + positions),
@@ -140,7 +139,7 @@ def asset_rows(
     balances = drop_void_deletes(balance_records(cash, positions), BALANCE_KEY)
     settled = ordered_by_stamp(settle_balances(balances, cadence))
     prices = throttle(usable_quotes(quotes), QUOTES.key, cadence.quote_window)
-    return sum_assets(value_balances(settled, prices, like=[positions]), cadence)
+    return sum_assets(value_balances(settled, prices, like=(positions, quotes)), cadence)
 
 
 def profit_rows(assets: DataFrame, ledger: DataFrame, cadence: Cadence) -> DataFrame:

@@ -7,7 +7,7 @@ The parts are stacked and summed in one aggregate, which acts as a full outer jo
 which a missing part counts as 0.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import (
@@ -22,7 +22,7 @@ from tallyhouse.functions.money import (
 from tallyhouse.model import POSITIONS
 from tallyhouse.operators.combine import stack, stack_tagged
 from tallyhouse.operators.latest import latest
-from tallyhouse.plans.accounts.pricing import price_changes
+from tallyhouse.plans.accounts.pricing import with_known_price
 from tallyhouse.plans.basics import (
     counted_ledger_records,
     current_cash,
@@ -68,9 +68,9 @@ def value_as_booked(
     """
     prices = usable_quotes(quotes)
     last_changes = latest(positions, POSITIONS.key).select(
-        "uid", "stock_id", "seq", "ts", standing("quantity").alias("quantity")
+        "uid", "stock_id", "ts", standing("quantity").alias("quantity")
     )
-    priced = price_changes(last_changes, prices, like=(positions, prices))
+    priced = with_known_price(last_changes, prices, (positions, prices)).dropna(subset="price")
     parts = stack(
         current_cash(cash),
         priced.select("uid", worth().alias("position_value")),
@@ -98,7 +98,7 @@ def value_at_market(
     return parts.groupBy("uid").agg(*_account_sums(), unpriced)
 
 
-def _account_sums() -> list:
+def _account_sums() -> list[Column]:
     cash, positions = exact_sum("cash_value"), exact_sum("position_value")
     inflow = exact_sum("inout_value")
     return doubles(

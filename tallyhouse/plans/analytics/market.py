@@ -13,6 +13,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.model import POSITIONS, QUOTES
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.changelog import distinct_records, upserts
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.latest import BY_TIME, latest
 from tallyhouse.operators.timeline import Timeline, row_count, running_sum
 from tallyhouse.plans.basics import usable_quotes
@@ -58,7 +59,7 @@ def measure_volatility(quotes: DataFrame) -> DataFrame:
     # Ranking finds the exact median without holding a window's returns in memory.
     ranked = Timeline.fit(returns, ["window"], ("value", "stock_id")).scan(returns, rank=row_count())
     market = (
-        ranked.join(returns.groupBy("window").count(), "window")
+        look_up(ranked, returns.groupBy("window").count(), ["window"])
         .where((2 * F.col("rank") - F.col("count")).between(0, 2))
         .groupBy("window")
         .agg(F.avg("value").alias("market"))
@@ -156,10 +157,10 @@ def flag_bad_quotes(quotes: DataFrame, positions: DataFrame) -> DataFrame:
         not_positive=F.col("price") <= 0, jump=F.abs(F.col("price") - usual) > usual / 10
     )
     flagged = with_usual_price(prices).withColumn("reason", reason).dropna(subset="reason")
-    changes = distinct_records(upserts(positions), POSITIONS.key).select("stock_id", "ts")
-    priced = join_as_of(changes, prices, QUOTES.key, {"seq": F.col("seq")}, like=(positions, prices))
+    priced = join_as_of(upserts(positions), prices, QUOTES.key, {"quote_seq": F.col("seq")})
+    uses = distinct_records(priced, POSITIONS.key).groupBy("stock_id", "quote_seq").count()
     return (
-        flagged.join(priced.groupBy("stock_id", "seq").count(), ["stock_id", "seq"], "left")
+        flagged.join(uses.withColumnRenamed("quote_seq", "seq"), ["stock_id", "seq"], "left")
         .withColumn("priced_records", or_zero("count"))
         .select("stock_id", "seq", "ts", "price", "usual_price", "reason", "priced_records")
     )

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import HOUR, MINUTE, ceil_to, floor_to, instant, millis
 from tallyhouse.functions.money import or_zero, standing, total
 from tallyhouse.model import LEDGER, POSITIONS, QUOTES
-from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.changelog import distinct_records, upserts
 from tallyhouse.operators.combine import newest_millis, stack
-from tallyhouse.operators.latest import BY_TIME
+from tallyhouse.operators.joins import look_up
+from tallyhouse.operators.latest import BY_TIME, latest
 from tallyhouse.operators.series import expand
 from tallyhouse.operators.timeline import Timeline, previous
 from tallyhouse.plans.accounts.marking import mark_at, mark_every_minute
+from tallyhouse.plans.accounts.pricing import with_known_price
 from tallyhouse.plans.accounts.valuation import value_at_market
 from tallyhouse.plans.basics import usable_quotes
 from tallyhouse.sources.inputs import Inputs
@@ -102,8 +103,7 @@ def chain_hourly_returns(
     hours = expand(spans, "hour", floor_to(first, HOUR), ceil_to(last, HOUR), HOUR)
     values = mark_at(hours.select("uid", valuation_at(F.col("hour"))), cash, positions, quotes)
     flows = (
-        dated_flows(ledger)
-        .join(spans, "uid")
+        look_up(dated_flows(ledger), spans, ["uid"])
         .where((millis() > first) & (millis() <= last))
         .groupBy("uid", valuation_at(ceil_to(millis(), HOUR)))
         .agg(total("inout_value").alias("flow"))
@@ -143,7 +143,7 @@ def solve_growth(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
         for power in reversed(range(SERIES_TERMS))
     ]
     users = (
-        dates.join(oldest, "uid")
+        look_up(dates, oldest, ["uid"])
         .groupBy("uid")
         .agg(
             F.sum("flows").alias("flows"),
@@ -177,16 +177,9 @@ def attribute_price_gains(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     priced at their changes only, never at every quote.
     """
     prices = usable_quotes(quotes)
-    ends = prices.groupBy("stock_id").agg(
-        F.min_by("price", F.struct(*BY_TIME)).alias("first_price"),
-        F.max_by("price", F.struct(*BY_TIME)).alias("last_price"),
-    )
-    changes, quoted = distinct_records(positions, POSITIONS.key), {"price": F.col("price")}
-    priced = (
-        join_as_of(changes, prices, QUOTES.key, quoted, like=(positions, prices))
-        .join(ends, "stock_id")
-        .withColumn("price", F.coalesce("price", "first_price"))
-    )
+    last_prices = latest(prices, QUOTES.key, BY_TIME).selectExpr("stock_id", "price AS last_price")
+    changes = distinct_records(with_known_price(positions, prices), POSITIONS.key)
+    priced = look_up(changes, last_prices, QUOTES.key)
     quantity = standing("quantity")
     gain = quantity * (F.coalesce("next_price", "last_price") - F.col("price"))
     return (

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import array_sum
 from tallyhouse.functions.money import exact_sum, negative_part, total, worth
-from tallyhouse.plans.accounts.pricing import price_changes
+from tallyhouse.operators.joins import look_up
+from tallyhouse.plans.accounts.pricing import with_known_price
 from tallyhouse.plans.analytics.market import RETURN_WINDOW, window_closes
 from tallyhouse.plans.basics import current_prices, open_holdings, usable_quotes
 from tallyhouse.session import shuffle_partitions
@@ -20,12 +21,9 @@ TAIL_ONE_IN = 20
 def measure_exposure(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per stock, the holdings' value at the current price and as booked at their last change."""
     prices = usable_quotes(quotes)
-    booked = price_changes(open_holdings(positions), prices, True, like=(positions, prices))
-    priced = (
-        booked.withColumn("booked", worth())
-        .drop("price")
-        .join(current_prices(quotes), "stock_id", "left")
-    )
+    booked = with_known_price(open_holdings(positions), prices, like=(positions, prices))
+    booked = booked.select("stock_id", "quantity", worth().alias("booked"))
+    priced = look_up(booked, current_prices(quotes), ["stock_id"], "left")
     market, book = exact_sum(worth()), exact_sum("booked")
     values = {"market_value": market, "book_value": book, "drift": market - book}
     price = F.max("price")

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import spread_join
 from tallyhouse.operators.similar_sets import similar_sets
-from tallyhouse.operators.spread import spread_join
 from tallyhouse.plans.basics import counted_ledger_records, open_holdings
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import materialize

@@ -27,7 +27,7 @@ def attach_context(
     trades: DataFrame, cash: DataFrame, positions: DataFrame, quotes: DataFrame
 ) -> DataFrame:
     """Each trade with its price, and the cash and holding from just before it."""
-    rows = _with_price(trades.distinct(), trades, quotes)
+    rows = _with_price(trades, quotes)
     for log, entity, name in ((cash, CASH, "cash_before"), (positions, POSITIONS, "quantity_before")):
         balance = {name: standing(entity.amount)}
         rows = join_as_of(rows, log, entity.key, balance, strict=True, like=(trades, log))
@@ -40,7 +40,7 @@ def attach_context(
         "cash_before": or_zero("cash_before"),
         "quantity_before": or_zero("quantity_before"),
     }
-    return rows.select(
+    return rows.distinct().select(
         "trade_id",
         *TRADE_ARGUMENTS,
         status.alias("status"),
@@ -116,13 +116,12 @@ def track_average_cost(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _priced_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    moving = complete_trades(trades).where(F.col("quantity") != 0)
-    return _with_price(moving, trades, quotes).dropna(subset="price")
+    priced = _with_price(trades.where(F.col("quantity") != 0), quotes)
+    return complete_trades(priced.dropna(subset="price"))
 
 
-def _with_price(rows: DataFrame, journal: DataFrame, quotes: DataFrame) -> DataFrame:
-    prices = usable_quotes(quotes)
-    return join_as_of(rows, prices, QUOTES.key, {"price": F.col("price")}, like=(journal, prices))
+def _with_price(trades: DataFrame, quotes: DataFrame) -> DataFrame:
+    return join_as_of(trades, usable_quotes(quotes), QUOTES.key, {"price": F.col("price")})
 
 
 def enrich_trades(spark: SparkSession, input_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from tallyhouse.functions.money import doubles, exact, exact_sum, or_zero, worth
 from tallyhouse.model import CASH, POSITIONS, QUOTES, Entity, fields_ddl
 from tallyhouse.operators.changelog import current_rows
 from tallyhouse.operators.combine import stack_tagged
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.timeline import Timeline, running_sum
 from tallyhouse.plans.books.calls import CallRegister
 from tallyhouse.session import concurrently
@@ -117,16 +118,12 @@ def _confirmations(store: Store, trades: DataFrame) -> DataFrame:
     running = timeline.scan(running, within=["stock_id"], bought=running_sum(exact("quantity")))
     cash = store.read(CASH_BOOK.table).select("uid", "cash_value")
     held = store.read(POSITION_BOOK.table).select(*POSITIONS.key, F.col("quantity").alias("held"))
-    return (
-        running.join(cash, "uid", "left")
-        .join(held, list(POSITIONS.key), "left")
-        .select(
-            "*",
-            *doubles(
-                cash_after=exact("cash_value") + F.col("paid"),
-                quantity_after=exact("held") + F.col("bought"),
-            ),
-        )
+    return look_up(look_up(running, cash, CASH.key, "left"), held, POSITIONS.key, "left").select(
+        "*",
+        *doubles(
+            cash_after=exact("cash_value") + F.col("paid"),
+            quantity_after=exact("held") + F.col("bought"),
+        ),
     )
 
 

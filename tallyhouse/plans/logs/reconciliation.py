@@ -8,6 +8,7 @@ from tallyhouse.functions.money import doubles, exact, exact_sum, or_zero, stand
 from tallyhouse.model import CASH, LEDGER, POSITIONS
 from tallyhouse.operators.changelog import distinct_records
 from tallyhouse.operators.combine import stack
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.latest import BY_SEQ, earliest
 from tallyhouse.operators.timeline import Timeline, previous
 from tallyhouse.plans.basics import complete_trades, counted_ledger_records
@@ -82,8 +83,7 @@ def find_unexplained_changes(positions: DataFrame, trades: DataFrame) -> DataFra
         F.min_by("ts", "seq").alias("opened_at"),
     )
     later_trades = (
-        complete_trades(trades)
-        .join(ends.select(*key, "opened_at"), key, "left")
+        look_up(complete_trades(trades), ends.select(*key, "opened_at"), key, "left")
         .where(F.isnull("opened_at") | (F.col("ts") > F.col("opened_at")))
         .select(*key, "quantity")
     )

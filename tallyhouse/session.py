@@ -75,6 +75,11 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
     The actions stay in the caller's job group, so stopping a stream cancels them too.
     """
+
+    def run(action: Callable[[], Any]) -> Any:
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
+        return action()
+
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        started = [pool.submit(inheritable_thread_target(spark)(run), one) for one in actions]
+        return [action.result() for action in started]

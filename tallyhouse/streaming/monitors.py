@@ -51,7 +51,7 @@ def find_silences(prices: DataFrame, now_ms: int, gap_ms: int = LONGEST_QUOTE_GA
 
 def check_legs(trades: DataFrame, cash: DataFrame, positions: DataFrame) -> DataFrame:
     """For each trade, how soon its user's next cash and position record follow, if in time."""
-    checked = trades.select("trade_id", "uid", "stock_id", "ts").distinct()
+    checked = trades.select("trade_id", "uid", "stock_id", "ts")
     for lag, log, entity in (("cash_lag_ms", cash, CASH), ("position_lag_ms", positions, POSITIONS)):
         checked = join_as_of(
             checked, log, entity.key, {lag: millis()}, order=["ts"], forward=True, like=(trades, log)
@@ -65,7 +65,7 @@ def check_legs(trades: DataFrame, cash: DataFrame, positions: DataFrame) -> Data
         position_only=has_position,
         neither=F.lit(True),
     )
-    return checked.select(
+    return checked.distinct().select(
         "trade_id", "uid", "cash_lag_ms", "position_lag_ms", status.alias("status")
     )
 

@@ -5,6 +5,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import floor_to, millis
 from tallyhouse.functions.columns import named
 from tallyhouse.functions.money import exact_sum, negative_part, positive_part, total
 from tallyhouse.model import CASH, LEDGER, POSITIONS, QUOTES, Entity
@@ -27,17 +28,21 @@ def _throttled(records: DataFrame, entity: Entity, window_ms: int) -> DataFrame:
 
 
 class DebounceJob(WindowJob):
-    """The highest-seq record of each burst of changes to a key, deletes included."""
+    """The highest-seq record of each burst of changes to a key, deletes included.
+
+    Spark shuffles sessions by key alone. So records are first gathered by key and stretch of time,
+    where they merge, and only one row per stretch travels on to a busy key's task.
+    """
 
     entity: ClassVar[Entity]
-    # Sessions are shuffled by key alone, so a busy key's are merged in each task beforehand.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
     def aggregate(self, records: DataFrame) -> DataFrame:
-        burst = F.session_window("ts", f"{self.options.cadence.balance_gap} milliseconds")
+        gap = self.options.cadence.balance_gap
         key, values = self.entity.key, ("seq", "is_delete", *self.entity.values)
         return (
-            records.groupBy(*key, burst)
+            records.repartition(*key, floor_to(millis(), gap))
+            .groupBy(*key, F.session_window("ts", f"{gap} milliseconds"))
             .agg(*_of_highest_seq(*values), F.count("*").alias("records"))
             .select(*key, F.col("session_window.end").alias("ts"), *values, "records")
         )

@@ -6,7 +6,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.operators.timeline import MIN_SLICE_ROWS_SETTING, SLICES_SETTING
+from tallyhouse.operators.timeline import MIN_ROWS_SETTING, SHARES_SETTING
 from tallyhouse.session import build_session
 from tests.awkward import awkward_tables
 from tests.building import write_tables
@@ -34,8 +34,8 @@ def spark(tmp_path_factory):
 def slicing_spark(spark):
     """A session in which even a key of a few dozen rows is hot, and cut into slices."""
     session = spark.newSession()
-    session.conf.set(MIN_SLICE_ROWS_SETTING, "15")
-    session.conf.set(SLICES_SETTING, "200")
+    session.conf.set(MIN_ROWS_SETTING, "24")
+    session.conf.set(SHARES_SETTING, "200")
     return session
 
 

@@ -9,6 +9,7 @@ from tallyhouse.operators.series import trend_points
 from tallyhouse.plans.accounts.backfill import backfill_account_tables
 from tallyhouse.plans.accounts.history import profit_history
 from tallyhouse.plans.accounts.lookups import look_up_points
+from tallyhouse.plans.accounts.marking import mark_at
 from tallyhouse.plans.accounts.pricing import price_position_changes
 from tallyhouse.plans.accounts.publishing import ASSET_TREND, asset_rows, profit_rows
 from tallyhouse.plans.accounts.repair import CLOSES, minute_closes, repair_late_assets
@@ -17,7 +18,7 @@ from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.accounts import user_profit_job
 from tests.building import DELETE, at, cash, entry, ms, position, quote, rows, write_tables
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, defined
 
 SCENARIO = {
     "quote_log": [
@@ -169,3 +170,10 @@ def test_a_repair_inserts_updates_and_deletes_until_it_equals_a_rebuild(spark, t
     assert rows(repaired) == [(1, 60, None, 9), (1, 120, 10, None), (2, 0, 5, 6), (3, 300, 1, 1)]
     stored = Store.open(spark, str(tmp_path / "out")).read(CLOSES)
     assert_same_rows(stored, minute_closes(*Inputs(spark, str(folder)).asset_logs))
+
+
+def test_following_holdings_equals_valuing_them_at_every_moment(either_spark, awkward_dir):
+    expected = defined("marked_asset_trend", awkward_dir)
+    moments = either_spark.createDataFrame(expected.select(["uid", "ts"]))
+    logs = Inputs(either_spark, str(awkward_dir)).asset_logs
+    assert_same_rows(mark_at(moments, *logs, many_moments=0), expected)

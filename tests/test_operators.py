@@ -14,10 +14,10 @@ from tallyhouse.model import POSITIONS
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.changelog import drop_void_deletes, latest_messages, to_messages
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.joins import spread_join
 from tallyhouse.operators.recurrence import solve_recurrence
 from tallyhouse.operators.series import expand
 from tallyhouse.operators.similar_sets import similar_sets
-from tallyhouse.operators.spread import spread_join
 from tallyhouse.operators.timeline import (
     Timeline,
     last_known,
@@ -83,8 +83,10 @@ def test_only_hot_keys_are_cut_and_no_slice_is_much_above_a_fair_share(spark):
 
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("strict", [False, True])
-def test_as_of_join(either_spark, strict, forward):
-    probes, facts = skewed_rows(200, seed=1), skewed_rows(120, seed=2) * 2
+@pytest.mark.parametrize("or_first", [False, True])
+def test_as_of_join(either_spark, or_first, strict, forward):
+    probes = skewed_rows(200, seed=1)
+    facts = [fact for fact in skewed_rows(120, seed=2) * 2 if 4 < fact[1] % 20 < 16 and fact[0] != "c"]
     joined = join_as_of(
         frame(either_spark, probes),
         frame(either_spark, facts),
@@ -93,17 +95,30 @@ def test_as_of_join(either_spark, strict, forward):
         order=("time", "seq"),
         strict=strict,
         forward=forward,
+        or_first=or_first,
     )
 
     def nearest(key, time):
         way = -1 if forward else 1
-        usable = [fact[1:] for fact in facts if fact[0] == key and (time - fact[1]) * way >= strict]
-        return (min if forward else max)(usable, default=(None,) * 3, key=lambda fact: fact[:2])[1:]
+        own = sorted((fact[1:] for fact in facts if fact[0] == key), reverse=forward)
+        usable = [fact for fact in own if (time - fact[0]) * way >= strict] or own[:or_first]
+        return usable[-1][1:] if usable else (None, None)
 
     expected = [(seq, *nearest(key, time)) for key, time, seq, _ in probes]
     assert rows(joined, "seq", "found_seq", "found") == expected
 
 
+def test_a_flood_of_copies_is_merged_before_an_as_of_join(slicing_spark):
+    probes, facts = [("a", 5, 0, None)] * 300, [("a", 4, 1, 7)] * 300
+    joined = join_as_of(
+        *(frame(slicing_spark, side) for side in (probes, facts)),
+        ["key"],
+        {"found": F.col("value")},
+        order=("time", "seq"),
+    )
+    assert rows(joined, "found") == [(7,)]
+
+
 def test_recurrence_across_slices_and_arrow_batches(either_spark):
     data = [(key or "hot", time, seq, value or 0) for key, time, seq, value in skewed_rows()]
     table = frame(either_spark, data)
