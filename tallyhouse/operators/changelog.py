@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import millis
 from tallyhouse.model import Entity
 from tallyhouse.operators.as_of import join_as_of
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.latest import BY_SEQ, latest
 from tallyhouse.operators.timeline import Timeline, previous, running_max
 
@@ -28,6 +29,13 @@ def current_rows(log: DataFrame, entity: Entity) -> DataFrame:
     return upserts(latest(records, entity.key)).drop("is_delete")
 
 
+def newer_than(rows: DataFrame, known: DataFrame, key: Sequence[str], seq: str = "seq") -> DataFrame:
+    """The rows whose key is not ``known``, or is known only up to a lower ``seq``."""
+    known = known.select(*key, F.col("seq").alias("_known"))
+    is_newer = F.isnull("_known") | (F.col(seq) > F.col("_known"))
+    return look_up(rows, known, key, "left").where(is_newer).select(*rows.columns)
+
+
 def to_messages(log: DataFrame, entity: Entity) -> DataFrame:
     """Turn a log into add and withdraw messages, from which consumers can maintain sums.
 

@@ -64,6 +64,7 @@ def trend_points(
     until_ms: Column,
     memory: DataFrame | None = None,
     after_ms: Column | None = None,
+    is_thinned: bool = False,
 ) -> DataFrame:
     """A point for every record, and one per tick that repeats the user's highest-seq value.
 
@@ -74,6 +75,7 @@ def trend_points(
     :param records: rows of ``uid``, ``ts``, ``seq`` and ``value``.
     :param memory: to continue a trend, the :func:`trend_memory` of the earlier records.
     :param after_ms: to continue a trend, the time up to which ticks were written.
+    :param is_thinned: the records come from a time window, so a user's fit in one task.
     :return: one row per ``uid`` and ``ts`` in epoch milliseconds, with its ``value``.
     """
     records = records.select("uid", "ts", "seq", "value")
@@ -81,21 +83,22 @@ def trend_points(
     known = records.withColumns({"first_ms": millis(), "contested": on_stamp})
     if memory is not None:
         known = known.unionByName(memory.withColumn("contested", F.lit(False)))
-    origins = known.groupBy("uid").agg(F.min("first_ms").alias("origin"))
+    origin = F.min("first_ms")
+    if is_thinned:
+        known = known.withColumn("origin", origin.over(Window.partitionBy("uid")))
+    else:
+        known = look_up(known, known.groupBy("uid").agg(origin.alias("origin")), ["uid"])
+        records = latest(records, ["uid", "ts"])
 
     # One row per user and tick that has records since the tick before. Of their points only one
     # can be contested: the one at the stamp that this tick would take.
     next_tick = F.col("origin") + ceil_to(millis() - F.col("origin"), tick_ms)
     contested_seq = F.when(F.col("contested"), F.col("seq"))
-    intervals = (
-        look_up(known, origins, ["uid"])
-        .groupBy("uid", next_tick.alias("tick"))
-        .agg(
-            F.max("seq").alias("seq"),
-            F.max_by(millis(), "seq").alias("at"),
-            F.max_by("value", "seq").alias("value"),
-            F.max_by("value", contested_seq).alias("contested_value"),
-        )
+    intervals = known.groupBy("uid", next_tick.alias("tick")).agg(
+        F.max("seq").alias("seq"),
+        F.max_by(millis(), "seq").alias("at"),
+        F.max_by("value", "seq").alias("value"),
+        F.max_by("value", contested_seq).alias("contested_value"),
     )
     so_far = Window.partitionBy("uid").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
     intervals = intervals.withColumn("until", until_ms).withColumns(
@@ -119,5 +122,5 @@ def trend_points(
         floor_to(F.col("time"), tick_ms).alias("ts"),
         F.coalesce(value, "held_value").alias("value"),
     )
-    between_stamps = latest(records.where(~on_stamp), ["uid", "ts"])
+    between_stamps = records.where(~on_stamp)
     return on_stamps.unionByName(between_stamps.select("uid", millis().alias("ts"), "value"))

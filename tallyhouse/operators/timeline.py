@@ -1,7 +1,7 @@
 """Running values along each key's rows, without sending a hot key to a single task.
 
-``Window.partitionBy(key)`` sorts all of a key's rows in one task. A :class:`Timeline` first looks
-at a sample to find the keys that exceed a task's fair share, and where to cut them into smaller
+``Window.partitionBy(key)`` sorts all of a key's rows in one task. A :class:`Timeline` first finds
+the keys that exceed a task's fair share, and from a sample, where to cut them into smaller
 slices. Every slice is then scanned on its own, starting from one seed row that sums up the slices
 before it. The sample only places the cuts: wherever they fall, the result is the same.
 """
@@ -17,9 +17,11 @@ from tallyhouse.sources.scratch import materialize
 
 # A key is hot if it has more than one share of the rows, and more than a minimum.
 SHARES_SETTING = "spark.tallyhouse.hotKey.shares"
-MAX_SHARES = 50_000
+MAX_SHARES = 20_000
 MIN_ROWS_SETTING = "spark.tallyhouse.hotKey.minRows"
 MIN_ROWS = 10_000
+# Rows are first counted in buckets of keys. If no bucket is hot, no key can be.
+BUCKETS_PER_SHARE = 32
 # Slices are smaller than a share, since hashing will put several of them in one task.
 SLICES_PER_SHARE = 4
 SAMPLES_PER_SLICE = 50
@@ -76,43 +78,19 @@ class Timeline:
 
     @classmethod
     def fit(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> "Timeline":
-        """Place the cuts by a count and a sample of ``rows``.
+        """Look for hot keys in ``rows``, and place cuts if there are any.
 
         Pass something cheap that is distributed like the rows to be scanned, such as the log that
-        they derive from. The sample and the cuts are bounded by the number of shares, which is the
-        number of shuffle partitions unless ``spark.tallyhouse.hotKey.shares`` says otherwise.
+        they derive from. All that is collected or broadcast is bounded by the number of shares:
+        the number of shuffle partitions, unless ``spark.tallyhouse.hotKey.shares`` says otherwise.
         """
         spark, whole = rows.sparkSession, cls(tuple(key), tuple(order))
         shares = int(spark.conf.get(SHARES_SETTING, None) or shuffle_partitions(spark))
-        min_rows = int(spark.conf.get(MIN_ROWS_SETTING, None) or MIN_ROWS)
-        count = rows.count()
-        hot_rows = max(min_rows, count // min(shares, MAX_SHARES))
-        if count <= hot_rows:
-            return whole
-
-        slice_rows = max(hot_rows // SLICES_PER_SHARE, 1)
-        spacing = min(SAMPLES_PER_SLICE, slice_rows)
-        place = F.row_number().over(Window.partitionBy("_key").orderBy("cut"))
-        cuts = (
-            rows.select(*key, *order)
-            .sample(spacing / slice_rows, seed=0)
-            .select(whole._key_hash().alias("_key"), F.struct(*order).alias("cut"))
-            .withColumn("place", place)
-            .where(F.col("place") % spacing == 0)
-            .groupBy("_key")
-            .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
-            .where(F.size("_cuts") >= SLICES_PER_SHARE)
-            .withColumn("crowded", F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
-            .toArrow()
-        )
-        if not cuts.num_rows:
-            return whole
-        return replace(
-            whole,
-            cuts=spark.createDataFrame(cuts.drop_columns("crowded")),
-            most_cuts=max(len(points) for points in cuts["_cuts"]),
-            has_crowded_point=any(cuts["crowded"].to_pylist()),
-        )
+        shares = min(shares, MAX_SHARES)
+        bucket = F.pmod(whole._key_hash(), BUCKETS_PER_SHARE * shares)
+        sizes = [size for (size,) in rows.groupBy(bucket).count().select("count").collect()]
+        hot_rows = max(int(spark.conf.get(MIN_ROWS_SETTING, None) or MIN_ROWS), sum(sizes) // shares)
+        return whole._cut(rows, hot_rows) if max(sizes, default=0) > hot_rows else whole
 
     @property
     def is_cut(self) -> bool:
@@ -169,6 +147,32 @@ class Timeline:
             rows = rows.withColumn("_slice", F.when(reached, further).otherwise(F.col("_slice")))
         return rows.withColumn("_last_slice", F.array_size("_cuts")).drop("_key", "_place", "_cuts")
 
+    def _cut(self, rows: DataFrame, hot_rows: int) -> "Timeline":
+        """Cut the keys that a sample shows to have about ``hot_rows`` rows or more."""
+        slice_rows = max(hot_rows // SLICES_PER_SHARE, 1)
+        spacing = min(SAMPLES_PER_SLICE, slice_rows)
+        place = F.row_number().over(Window.partitionBy("_key").orderBy("cut"))
+        cuts = (
+            rows.select(*key, *order)
+            .sample(spacing / slice_rows, seed=0)
+            .select(self._key_hash().alias("_key"), F.struct(*order).alias("cut"))
+            .withColumn("place", place)
+            .where(F.col("place") % spacing == 0)
+            .groupBy("_key")
+            .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+            .where(F.size("_cuts") >= SLICES_PER_SHARE)
+            .withColumn("crowded", F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
+            .toArrow()
+        )
+        if not cuts.num_rows:
+            return self
+        return replace(
+            self,
+            cuts=rows.sparkSession.createDataFrame(cuts.drop_columns("crowded")),
+            most_cuts=max(len(points) for points in cuts["_cuts"]),
+            has_crowded_point=any(cuts["crowded"].to_pylist()),
+        )
+
     def _key_hash(self) -> Column:
         return F.xxhash64(F.lit(0), *self.key)
 

@@ -150,4 +150,4 @@ def profit_rows(assets: DataFrame, ledger: DataFrame, cadence: Cadence) -> DataF
 def trend_of(series: DataFrame, window_ms: int, tick_ms: int) -> DataFrame:
     """All points of a series' trend, ticking up to the last change of any user."""
     changes = throttle(series, ["uid"], window_ms)
-    return trend_points(changes, tick_ms, newest_millis(changes))
+    return trend_points(changes, tick_ms, newest_millis(changes), is_thinned=True)

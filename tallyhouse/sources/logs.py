@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.model import Entity
 from tallyhouse.sources import files
@@ -11,9 +10,6 @@ from tallyhouse.sources.inputs import LOG_TABLES, RECORD_SCHEMA, Tables
 from tallyhouse.sources.kafka import Kafka
 from tallyhouse.sources.records import decode_trusted, encode
 
-# A partition's records are filed in stretches of offsets, so a busy one is written by many tasks.
-OFFSETS_PER_STRETCH = 1 << 20
-
 
 @dataclass(frozen=True)
 class BatchLog:
@@ -63,11 +59,7 @@ class Topic:
 
     def append(self, batch_id: int, log: DataFrame) -> DataFrame:
         """Write a batch of log rows unless an earlier attempt did, and return them as stored."""
-        records = (
-            encode(log, self.entity)
-            .repartition("log_partition", F.floor(F.col("log_offset") / OFFSETS_PER_STRETCH))
-            .sortWithinPartitions("log_partition", "log_offset")
-        )
+        records = encode(log, self.entity).sortWithinPartitions("log_partition", "log_offset")
         stored = self.records.append(batch_id, records)
         if self.copy_to:
             self.copy_to.send(stored)

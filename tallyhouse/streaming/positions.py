@@ -1,11 +1,10 @@
 """The position stream for other consumers: with prices, or as add and withdraw messages."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import standing
 from tallyhouse.model import POSITIONS, fields_ddl
-from tallyhouse.operators.changelog import to_messages
+from tallyhouse.operators.changelog import newer_than, to_messages
 from tallyhouse.operators.combine import stack
 from tallyhouse.plans.basics import usable_quotes
 from tallyhouse.sources.logs import BatchLog
@@ -64,12 +63,8 @@ class PositionMessageJob(MergeJob):
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         table, key = mirror_table(POSITIONS), list(POSITIONS.key)
         stored = store.read(table, matching=batch.select(*key), with_deletes=True)
-        messages = (
-            to_messages(stack(stored, batch), POSITIONS)
-            .join(stored.select(*key, F.col("seq").alias("stored_seq")), key, "left")
-            .where(F.isnull("stored_seq") | (F.col("cause_seq") > F.col("stored_seq")))
-        )
-        self.messages.append(batch_id, messages.drop("stored_seq"))
+        messages = to_messages(stack(stored, batch), POSITIONS)
+        self.messages.append(batch_id, newer_than(messages, stored, key, seq="cause_seq"))
         store.upsert(table, table.newest(batch))
 
     def result(self) -> DataFrame:

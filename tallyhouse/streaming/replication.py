@@ -14,6 +14,8 @@ from tallyhouse.sources.inputs import SCHEMAS
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.streaming.job import DEFAULT_OPTIONS, MergeJob, StreamOptions, replay
 
+SEQS_PER_STRETCH = 1 << 16
+
 SEEN_EVENTS = Table("seen_events", "seq bigint")
 INVALID_EVENTS = Table("invalid_events", f"{SCHEMAS['change_feed']}, reason string")
 
@@ -34,10 +36,12 @@ class ReplicationJob(MergeJob):
     reads = ("change_feed",)
 
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        events = batch.dropDuplicates(["seq"])
+        events = batch.distinct()
         if store.has(SEEN_EVENTS):
             spanned = F.col("seq").between(*batch.agg(F.min("seq"), F.max("seq")).first())
             events = events.join(store.read(SEEN_EVENTS).where(spanned), "seq", "left_anti")
+        # Each task gets whole stretches of the feed, so a log's files each hold a run of offsets.
+        events = events.repartition(F.floor(F.col("seq") / SEQS_PER_STRETCH))
         with cached(interpret(events)) as events:
             concurrently(
                 self.spark,

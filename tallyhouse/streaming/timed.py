@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import instant, millis
+from tallyhouse.operators.changelog import newer_than
 from tallyhouse.operators.combine import stack, stack_tagged
-from tallyhouse.operators.latest import latest
 from tallyhouse.session import concurrently
 from tallyhouse.sources import files
 from tallyhouse.sources.inputs import no_rows
@@ -164,12 +164,12 @@ class TimedJob(MergeJob):
             for feed in self.feeds
         )
 
-    def screen(self, store: Store, records: DataFrame, frontier: int) -> DataFrame:
-        """Add ``is_late`` to arriving records."""
+    def screen(self, store: Store, batch: DataFrame, frontier: int) -> DataFrame:
+        """Add ``is_late`` to the rows of a micro-batch, among which may be rows of the clock."""
         if self.options.wall_clock:
-            records = self._without_stale(store, records)
-            records = records.withColumn("ts", F.greatest("ts", instant(frontier)))
-        return records.withColumn("is_late", F.col("ts") < instant(frontier))
+            batch = self._without_stale(store, batch)
+            batch = batch.withColumn("ts", F.greatest("ts", instant(frontier)))
+        return batch.withColumn("is_late", F.col("ts") < instant(frontier))
 
     def source(self) -> DataFrame:
         records, clock = self.records, self.input_end()
@@ -203,11 +203,9 @@ class TimedJob(MergeJob):
 
     def _receive(self, store: Store, batch: DataFrame, frontier: int) -> None:
         """Put a micro-batch in the inbox, noting the newest time of each feed in the same pass."""
-        is_clock = F.col("feed") == _CLOCK
-        screened = stack(self.screen(store, batch.where(~is_clock), frontier), batch.where(is_clock))
         feeds = (*self.feeds, _CLOCK)
         path, observation = files.unique_name("inbox/batch"), Observation()
-        screened.observe(
+        self.screen(store, batch, frontier).observe(
             observation,
             F.count_if("is_late").alias("late"),
             *(F.max(F.when(F.col("feed") == feed, millis())).alias(feed) for feed in feeds),
@@ -229,15 +227,12 @@ class TimedJob(MergeJob):
         records = reader.parquet(*(f"{self.folder}/{path}" for path in paths))
         return records.where(F.col("is_late") == late).drop("is_late")
 
-    def _without_stale(self, store: Store, records: DataFrame) -> DataFrame:
+    def _without_stale(self, store: Store, batch: DataFrame) -> DataFrame:
         """Timed by arrival, a redelivered record would pass for news; drop what is outdated."""
-        keyed = records.withColumn("record_key", F.to_json(self.record_key()))
-        if keyed.isEmpty():
-            return records
-        known = store.read(_NEWEST_SEQS, matching=keyed.select("record_key"))
-        store.upsert(_NEWEST_SEQS, latest(keyed.select("record_key", "seq"), ["record_key"]))
-        return (
-            keyed.join(known.withColumnRenamed("seq", "known_seq"), "record_key", "left")
-            .where(F.isnull("known_seq") | (F.col("seq") > F.col("known_seq")))
-            .select(*records.columns)
-        )
+        keyed = batch.withColumn("record_key", F.to_json(self.record_key()))
+        records = of_feeds(keyed, *self.feeds)
+        if records.isEmpty():
+            return batch
+        known = store.read(_NEWEST_SEQS, matching=records.select("record_key"))
+        store.upsert(_NEWEST_SEQS, _NEWEST_SEQS.newest(records))
+        return newer_than(keyed, known, _NEWEST_SEQS.key).drop("record_key")

@@ -18,6 +18,7 @@ from tallyhouse.functions.money import (
     worth,
 )
 from tallyhouse.model import ASSETS, LEDGER, POSITIONS, QUOTES, fields_ddl
+from tallyhouse.operators.changelog import newer_than
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.latest import BY_SEQ
 from tallyhouse.plans.basics import BALANCE_KEY, balance_records, usable_quotes
@@ -48,12 +49,7 @@ def apply_records(store: Store, table: Table, batch: DataFrame) -> DataFrame:
     """
     key = list(table.key)
     stored = store.read(table, matching=batch.select(*key), with_deletes=True)
-    advancing = (
-        table.newest(batch)
-        .join(stored.select(*key, F.col("seq").alias("stored_seq")), key, "left")
-        .where(F.isnull("stored_seq") | (F.col("seq") > F.col("stored_seq")))
-    )
-    added = store.upsert(table, advancing)
+    added = store.upsert(table, newer_than(table.newest(batch), stored, key))
     withdrawn = stored.join(added, key, "left_semi")
     return stack(
         added.withColumn("is_add", F.lit(True)), withdrawn.withColumn("is_add", F.lit(False))

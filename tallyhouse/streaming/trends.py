@@ -60,7 +60,12 @@ class TrendJob(TimedJob):
         if self.options.wall_clock:
             after, until = step.start - 1, until if step.is_last else step.end - 1
         points = trend_points(
-            changes, self.options.cadence.tick, F.lit(until), store.read(MEMORY), F.lit(after)
+            changes,
+            self.options.cadence.tick,
+            until_ms=F.lit(until),
+            memory=store.read(MEMORY),
+            after_ms=F.lit(after),
+            is_thinned=bool(window),
         )
         self.publish(store, self.trend.table, self.trend.rows(points))
         remembered = store.read(MEMORY, matching=changes.select("uid"))
