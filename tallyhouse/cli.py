@@ -4,8 +4,9 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalog import entry_points, stream_jobs
 from tallyhouse.functions.clock import SECOND
@@ -17,6 +18,17 @@ from tallyhouse.sources.logs import ReplicatedStreams
 from tallyhouse.streaming.job import DEFAULT_OPTIONS, TRIGGER, StreamOptions, running
 
 
+@dataclass(frozen=True)
+class Sources(Tables):
+    """The four source logs from one place, and all other tables from another."""
+
+    logs: Tables
+    others: Tables
+
+    def table(self, name: str) -> DataFrame:
+        return (self.logs if name in LOG_TABLES else self.others).table(name)
+
+
 def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     """Read the command line."""
     parser = argparse.ArgumentParser(prog="tallyhouse", description=__doc__)
@@ -97,21 +109,17 @@ def run_streams(spark: SparkSession, parsed: argparse.Namespace) -> None:
     files = InputStreams(spark, parsed.input, parsed.files_per_batch)
     replicated = ReplicatedStreams(spark, parsed.output)
     logs = {"input": files, "replication": replicated, "kafka": options.kafka}[parsed.logs_from]
-
-    class Chosen(Tables):
-        def table(self, name: str):
-            return (logs if name in LOG_TABLES else files).table(name)
-
-    known = stream_jobs()
-    jobs = [known[name].reading(Chosen(spark), parsed.output, options) for name in parsed.jobs]
+    inputs, known = Sources(spark, logs, files), stream_jobs()
+    jobs = [known[name].reading(inputs, parsed.output, options) for name in parsed.jobs]
     if parsed.mode == "live":
         with running(jobs, parsed.every):
             spark.streams.awaitAnyTermination()
-    for job in jobs:
-        if parsed.mode == "catch-up":
-            job.catch_up()
-        elif parsed.mode == "finish":
-            job.finish()
+    else:
+        for job in jobs:
+            if parsed.mode == "finish":
+                job.finish()
+            else:
+                job.catch_up()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

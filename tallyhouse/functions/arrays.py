@@ -25,3 +25,8 @@ def products(left: Column | str, right: Column | str) -> Column:
 def dot(left: Column | str, right: Column | str) -> Column:
     """The scalar product of two arrays."""
     return array_sum(products(left, right))
+
+
+def polynomial(coefficients: Column | str, x: Column) -> Column:
+    """The value at ``x`` of a polynomial whose coefficients start with the highest power."""
+    return F.aggregate(coefficients, F.lit(0.0), lambda so_far, factor: so_far * x + factor)

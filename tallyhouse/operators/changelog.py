@@ -29,7 +29,9 @@ def current_rows(log: DataFrame, entity: Entity) -> DataFrame:
     return upserts(latest(records, entity.key)).drop("is_delete")
 
 
-def newer_than(rows: DataFrame, known: DataFrame, key: Sequence[str], seq: str = "seq") -> DataFrame:
+def newer_than(
+    rows: DataFrame, known: DataFrame, key: Sequence[str], seq: str = "seq"
+) -> DataFrame:
     """The rows whose key is not ``known``, or is known only up to a lower ``seq``."""
     known = known.select(*key, F.col("seq").alias("_known"))
     is_newer = F.isnull("_known") | (F.col(seq) > F.col("_known"))

@@ -47,5 +47,5 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("edges") > 1)).isEmpty()
+    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
+    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()

@@ -48,6 +48,6 @@ def spread_join(
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
         )
 
-    tile = [*key, *sides]
-    tiles = placed(left, "_left", "_right").repartition(shuffle_partitions(left.sparkSession), *tile)
+    tile, tasks = [*key, *sides], shuffle_partitions(left.sparkSession)
+    tiles = placed(left, "_left", "_right").repartition(tasks, *tile)
     return tiles.join(placed(right, "_right", "_left"), tile).drop(*sides)

@@ -87,9 +87,10 @@ class Timeline:
         spark, whole = rows.sparkSession, cls(tuple(key), tuple(order))
         shares = int(spark.conf.get(SHARES_SETTING, None) or shuffle_partitions(spark))
         shares = min(shares, MAX_SHARES)
+        min_rows = int(spark.conf.get(MIN_ROWS_SETTING, None) or MIN_ROWS)
         bucket = F.pmod(whole._key_hash(), BUCKETS_PER_SHARE * shares)
         sizes = [size for (size,) in rows.groupBy(bucket).count().select("count").collect()]
-        hot_rows = max(int(spark.conf.get(MIN_ROWS_SETTING, None) or MIN_ROWS), sum(sizes) // shares)
+        hot_rows = max(min_rows, sum(sizes) // shares)
         return whole._cut(rows, hot_rows) if max(sizes, default=0) > hot_rows else whole
 
     @property
@@ -153,9 +154,9 @@ class Timeline:
         spacing = min(SAMPLES_PER_SLICE, slice_rows)
         place = F.row_number().over(Window.partitionBy("_key").orderBy("cut"))
         cuts = (
-            rows.select(*key, *order)
+            rows.select(*self.key, *self.order)
             .sample(spacing / slice_rows, seed=0)
-            .select(self._key_hash().alias("_key"), F.struct(*order).alias("cut"))
+            .select(self._key_hash().alias("_key"), F.struct(*self.order).alias("cut"))
             .withColumn("place", place)
             .where(F.col("place") % spacing == 0)
             .groupBy("_key")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import DAY, HOUR, MINUTE, floor_to
 from tallyhouse.model import ASSETS, PROFITS, STANDARD_CADENCE, fields_ddl
 from tallyhouse.operators.combine import stack
+from tallyhouse.operators.joins import TILE_ROWS, spread_join
 from tallyhouse.operators.series import expand
 from tallyhouse.plans.accounts.backfill import asset_trend_rows, profit_trend_rows, rebuild_assets
 from tallyhouse.plans.accounts.publishing import ASSET_TREND, PROFIT_TREND, profit_rows
@@ -57,11 +58,18 @@ def look_up_points(requests: DataFrame, trend: DataFrame) -> DataFrame:
     """One row per request and point of its user from ``start_ts`` to ``end_ts``, both included.
 
     Only the days that some request touches are read. Requests then meet points hour by hour, so a
-    short range is never compared with a user's whole history.
+    short range is never compared with a user's whole history. If one user has very many requests,
+    answering them is spread over tasks.
     """
     ranges = requests.where(F.col("start_ts") <= F.col("end_ts")).dropna(subset="uid")
     ranges = ranges.select("request_id", "uid", "start_ts", "end_ts")
-    earliest, latest = ranges.agg(F.min("start_ts"), F.max("end_ts")).fillna(0).first()
+    earliest, latest, most_per_user = (
+        ranges.groupBy("uid")
+        .agg(F.min("start_ts").alias("from"), F.max("end_ts").alias("to"), F.count("*").alias("n"))
+        .agg(F.min("from"), F.max("to"), F.max("n"))
+        .fillna(0)
+        .first()
+    )
     points = trend.where(F.unix_date("day").between(earliest // DAY, latest // DAY)).drop("day")
 
     # Bounds may be the extreme 64-bit integers, so they are clamped before any arithmetic.
@@ -70,12 +78,11 @@ def look_up_points(requests: DataFrame, trend: DataFrame) -> DataFrame:
     def clamped_hour(bound: str) -> Column:
         return floor_to(F.least(F.greatest(bound, F.lit(first)), F.lit(last)), HOUR)
 
-    return (
-        expand(ranges, "hour", clamped_hour("start_ts"), clamped_hour("end_ts"), HOUR)
-        .join(points.withColumn("hour", floor_to(F.col("ts"), HOUR)), ["uid", "hour"])
-        .where(F.col("ts").between(F.col("start_ts"), F.col("end_ts")))
-        .select("request_id", *points.columns)
-    )
+    hours = expand(ranges, "hour", clamped_hour("start_ts"), clamped_hour("end_ts"), HOUR)
+    filed, key = points.withColumn("hour", floor_to(F.col("ts"), HOUR)), ["uid", "hour"]
+    met = spread_join(hours, filed, key) if most_per_user > TILE_ROWS else hours.join(filed, key)
+    in_range = F.col("ts").between(F.col("start_ts"), F.col("end_ts"))
+    return met.where(in_range).select("request_id", *points.columns)
 
 
 def look_up_series(requests: DataFrame, trend: DataFrame, column: str) -> DataFrame:
@@ -128,7 +135,8 @@ def account_lookup(spark: SparkSession, input_dir: str, output_dir: str | None =
     inputs, store = Inputs(spark, input_dir), Store.open(spark, output_folder(spark, output_dir))
     store_current_values(store, value_as_booked(*inputs.account_logs))
     store.commit()
-    return look_up_accounts(inputs.requests, store.read(CURRENT_ASSETS), store.read(CURRENT_PROFITS))
+    assets, profits = store.read(CURRENT_ASSETS), store.read(CURRENT_PROFITS)
+    return look_up_accounts(inputs.requests, assets, profits)
 
 
 def asset_trend_lookup(

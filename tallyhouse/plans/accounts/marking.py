@@ -17,6 +17,7 @@ from tallyhouse.operators.latest import BY_TIME, latest
 from tallyhouse.operators.series import expand, fill_periods, held_until
 from tallyhouse.operators.timeline import Timeline, previous, running_sum
 from tallyhouse.plans.accounts.lookups import of_kind
+from tallyhouse.plans.accounts.pricing import with_last_price
 from tallyhouse.plans.basics import BALANCE_KEY, balance_records, usable_quotes
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.inputs import Inputs
@@ -41,14 +42,12 @@ def mark_every_minute(cash: DataFrame, positions: DataFrame, quotes: DataFrame)
         return F.floor((F.col(stop) - F.col(start)) / MINUTE).cast("int")
 
     is_cash = F.col("stock_id").isNull()
+    minutes = F.sequence(minutes_between("hour", "first"), minutes_between("hour", "last"))
     price = F.get("prices", F.col("minute") - minutes_between("hour", "priced_from"))
     return (
         hourly.join(_hourly_prices(usable_quotes(quotes), end), ["stock_id", "hour"], "left")
         .repartition(shuffle_partitions(cash.sparkSession), "uid", "hour")
-        .withColumn(
-            "minute",
-            F.explode(F.sequence(minutes_between("hour", "first"), minutes_between("hour", "last"))),
-        )
+        .withColumn("minute", F.explode(minutes))
         .groupBy("uid", "hour", "minute")
         .agg(
             or_zero(F.sum(F.when(is_cash, F.col("quantity")))).alias("cash_value"),
@@ -115,8 +114,8 @@ def mark_at(
         points = points.where(F.col("opened_at") <= F.col("ts")).select(*POSITIONS.key, "ts")
         points = materialize(points)
         held = join_as_of(points, positions, POSITIONS.key, {"quantity": standing("quantity")})
-        held = join_as_of(held, prices, QUOTES.key, {"price": F.col("price")}, like=(points, prices))
-        return held.select(*points.columns, exact(worth()).alias("held"))
+        priced = with_last_price(held, prices, like=(points, prices))
+        return priced.select(*points.columns, exact(worth()).alias("held"))
 
     parts = [
         join_as_of(moments, cash, CASH.key, {"cash": standing("cash_value")}),

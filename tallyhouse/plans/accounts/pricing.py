@@ -14,13 +14,20 @@ from tallyhouse.plans.basics import usable_quotes
 from tallyhouse.sources.inputs import Inputs
 
 
-def with_known_price(
+def with_last_price(
     rows: DataFrame, prices: DataFrame, like: tuple[DataFrame, DataFrame] | None = None
 ) -> DataFrame:
-    """Add the ``price`` and ``quote_ts`` of each row's last quote, or else of its stock's first.
+    """Add the ``price`` of the last quote at or before each row, or null without one.
 
     :param like: the logs behind both inputs, if those are costly to compute.
     """
+    return join_as_of(rows, prices, QUOTES.key, {"price": F.col("price")}, like=like)
+
+
+def with_known_price(
+    rows: DataFrame, prices: DataFrame, like: tuple[DataFrame, DataFrame] | None = None
+) -> DataFrame:
+    """Add the ``price`` and ``quote_ts`` of each row's last quote, or else of its stock's first."""
     quoted = {"price": F.col("price"), "quote_ts": F.col("ts")}
     return join_as_of(rows, prices, QUOTES.key, quoted, or_first=True, like=like)
 
@@ -58,7 +65,8 @@ def price_position_log(positions: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def summarize_waits(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per stock, the position records that came before any quote."""
-    first_quotes = usable_quotes(quotes).groupBy("stock_id").agg(F.min("ts").alias("first_quote_ts"))
+    prices = usable_quotes(quotes)
+    first_quotes = prices.groupBy("stock_id").agg(F.min("ts").alias("first_quote_ts"))
     waiting = look_up(positions, first_quotes, QUOTES.key, "left").where(
         F.col("first_quote_ts").isNull() | (F.col("ts") < F.col("first_quote_ts"))
     )

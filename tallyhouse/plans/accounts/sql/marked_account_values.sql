@@ -5,7 +5,9 @@ held AS (
   FROM open_holdings LEFT JOIN current_prices USING (stock_id)
   GROUP BY uid
 ),
-paid AS (SELECT uid, sum(inout_value) AS amount FROM ledger_table WHERE uid IS NOT NULL GROUP BY uid)
+paid AS (
+  SELECT uid, sum(inout_value) AS amount FROM ledger_table WHERE uid IS NOT NULL GROUP BY uid
+)
 SELECT uid, coalesce(cash.amount, 0) AS cash_value, coalesce(held.amount, 0) AS position_value,
   cash_value + position_value AS total_value, coalesce(paid.amount, 0) AS net_inflow,
   total_value - net_inflow AS profit_value, coalesce(unpriced, 0) AS unpriced_holdings

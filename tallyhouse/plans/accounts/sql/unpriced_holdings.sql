@@ -1,6 +1,7 @@
 -- uses: position_records, first_quotes
 WITH waiting AS (
-  SELECT p.*, q.ts AS first_quote_ts, p.seq = max(p.seq) OVER (PARTITION BY uid, stock_id) AS is_last
+  SELECT p.*, q.ts AS first_quote_ts,
+    p.seq = max(p.seq) OVER (PARTITION BY uid, stock_id) AS is_last
   FROM position_records p LEFT JOIN first_quotes q USING (stock_id)
   WHERE q.ts IS NULL OR p.ts < q.ts
 )

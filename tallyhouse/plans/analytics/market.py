@@ -57,7 +57,8 @@ def measure_volatility(quotes: DataFrame) -> DataFrame:
     """Volatility of minute returns, and their slope against the median return of all stocks."""
     returns = materialize(log_returns(quotes, MINUTE))
     # Ranking finds the exact median without holding a window's returns in memory.
-    ranked = Timeline.fit(returns, ["window"], ("value", "stock_id")).scan(returns, rank=row_count())
+    by_value = Timeline.fit(returns, ["window"], ("value", "stock_id"))
+    ranked = by_value.scan(returns, rank=row_count())
     market = (
         look_up(ranked, returns.groupBy("window").count(), ["window"])
         .where((2 * F.col("rank") - F.col("count")).between(0, 2))
@@ -138,15 +139,17 @@ def with_usual_price(prices: DataFrame, chunk_size: int = PRICES_PER_CHUNK) -> D
 
     # Positive prices take the even places, and others the odd place after the last positive one.
     place = 2 * F.col("number") + (~is_positive).cast("int")
-    frame = Window.partitionBy("stock_id", "chunk").orderBy(place).rangeBetween(-2 * USUAL_PRICES, -1)
+    in_chunk = Window.partitionBy("stock_id", "chunk").orderBy(place)
+    frame = in_chunk.rangeBetween(-2 * USUAL_PRICES, -1)
     count = F.size("before")
     middle = (F.get("before", F.floor(at / 2).cast("int")) for at in (count - 1, count))
+    median = F.when(count >= MIN_USUAL_PRICES, sum(middle) / 2)
     return (
         numbered.withColumn("chunk", F.explode(chunks))
         .withColumn("before", F.collect_list(F.when(is_positive, F.col("price"))).over(frame))
         .where(F.col("chunk") == own_chunk)
         .withColumn("before", F.sort_array("before"))
-        .select(*prices.columns, F.when(count >= MIN_USUAL_PRICES, sum(middle) / 2).alias("usual_price"))
+        .select(*prices.columns, median.alias("usual_price"))
     )
 
 

@@ -5,6 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.arrays import polynomial
 from tallyhouse.functions.clock import HOUR, MINUTE, ceil_to, floor_to, instant, millis
 from tallyhouse.functions.money import or_zero, standing, total
 from tallyhouse.model import LEDGER, POSITIONS, QUOTES
@@ -160,7 +161,7 @@ def solve_growth(accounts: DataFrame, ledger: DataFrame) -> DataFrame:
 
     def halve(bounds: Column, _: Column) -> Column:
         growth = middle(bounds)
-        series = F.aggregate("coefficients", F.lit(0.0), lambda so_far, c: so_far * F.log(growth) + c)
+        series = polynomial("coefficients", F.log(growth))
         lower_half, upper_half = F.array(bounds[0], growth), F.array(growth, bounds[1])
         return F.when(F.sqrt(growth) * series >= target, lower_half).otherwise(upper_half)
 

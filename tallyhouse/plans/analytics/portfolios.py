@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import array_sum
-from tallyhouse.functions.money import exact_sum, negative_part, total, worth
+from tallyhouse.functions.money import doubles, exact_sum, negative_part, total, worth
 from tallyhouse.operators.joins import look_up
 from tallyhouse.plans.accounts.pricing import with_known_price
 from tallyhouse.plans.analytics.market import RETURN_WINDOW, window_closes
@@ -24,14 +24,13 @@ def measure_exposure(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     booked = with_known_price(open_holdings(positions), prices, like=(positions, prices))
     booked = booked.select("stock_id", "quantity", worth().alias("booked"))
     priced = look_up(booked, current_prices(quotes), ["stock_id"], "left")
-    market, book = exact_sum(worth()), exact_sum("booked")
-    values = {"market_value": market, "book_value": book, "drift": market - book}
     price = F.max("price")
+    market, book = (F.when(price.isNotNull(), exact_sum(value)) for value in (worth(), "booked"))
     return priced.groupBy("stock_id").agg(
         F.count("*").alias("holders"),
         total("quantity").alias("net_quantity"),
         price.alias("price"),
-        *(F.when(price.isNotNull(), one.cast("double")).alias(name) for name, one in values.items()),
+        *doubles(market_value=market, book_value=book, drift=market - book),
     )
 
 
@@ -60,9 +59,8 @@ def measure_concentration(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each portfolio's largest weight, and the sum of its squared weights."""
     exposure = F.abs(worth())
     gross = F.sum(exposure)
-    top = F.min_by(
-        F.struct("stock_id", exposure.alias("exposure")), F.struct(-F.round(exposure, 6), "stock_id")
-    )
+    largest_first = F.struct(-F.round(exposure, 6), "stock_id")
+    top = F.min_by(F.struct("stock_id", exposure.alias("exposure")), largest_first)
     return (
         open_holdings(positions)
         .join(current_prices(quotes).where(F.col("price") > 0), "stock_id")

@@ -2,7 +2,8 @@
 WITH pairs AS (
   SELECT a.stock_id, b.stock_id AS peer_id, corr(ln(a.ratio), ln(b.ratio)) AS correlation,
     count(*) AS common_windows
-  FROM five_minute_ratios a JOIN five_minute_ratios b ON a.slot = b.slot AND a.stock_id <> b.stock_id
+  FROM five_minute_ratios a
+  JOIN five_minute_ratios b ON a.slot = b.slot AND a.stock_id <> b.stock_id
   GROUP BY a.stock_id, b.stock_id
   HAVING count(*) >= 20 AND min(a.ratio) < max(a.ratio) AND min(b.ratio) < max(b.ratio)
 )

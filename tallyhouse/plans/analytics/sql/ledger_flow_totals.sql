@@ -2,7 +2,9 @@
 WITH typed AS (
   SELECT *,
     translate(
-      trim(coalesce(inout_type, ''), ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+      trim(coalesce(inout_type, ''), ' '),
+      'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+      'abcdefghijklmnopqrstuvwxyz'
     ) AS entry_type,
     make_timestamptz(epoch_ms(ts) // 3600000 * 3600000000) AS hour_start
   FROM ledger_table

@@ -6,7 +6,8 @@ WITH runs AS (
 )
 SELECT uid, first(seq ORDER BY ts, seq) AS first_seq, min(ts) AS started_at,
   last(next_ts ORDER BY ts, seq) AS ended_at,
-  epoch_ms(coalesce(ended_at, (SELECT max(ts) FROM cash_log))) - epoch_ms(started_at) AS duration_ms,
+  epoch_ms(coalesce(ended_at, (SELECT max(ts) FROM cash_log))) - epoch_ms(started_at)
+    AS duration_ms,
   min(cash_value) AS lowest_cash, count(*) AS records
 FROM runs
 WHERE cash_value < 0

@@ -13,10 +13,11 @@ from tallyhouse.functions.money import (
     total,
     worth,
 )
-from tallyhouse.model import CASH, POSITIONS, QUOTES
+from tallyhouse.model import CASH, POSITIONS
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.recurrence import solve_recurrence
 from tallyhouse.operators.timeline import Timeline, running_sum
+from tallyhouse.plans.accounts.pricing import with_last_price
 from tallyhouse.plans.basics import TRADE_ARGUMENTS, complete_trades, usable_quotes
 from tallyhouse.sources.inputs import Inputs
 
@@ -27,8 +28,9 @@ def attach_context(
     trades: DataFrame, cash: DataFrame, positions: DataFrame, quotes: DataFrame
 ) -> DataFrame:
     """Each trade with its price, and the cash and holding from just before it."""
-    rows = _with_price(trades, quotes)
-    for log, entity, name in ((cash, CASH, "cash_before"), (positions, POSITIONS, "quantity_before")):
+    rows = with_last_price(trades, usable_quotes(quotes))
+    balances = {"cash_before": (cash, CASH), "quantity_before": (positions, POSITIONS)}
+    for name, (log, entity) in balances.items():
         balance = {name: standing(entity.amount)}
         rows = join_as_of(rows, log, entity.key, balance, strict=True, like=(trades, log))
     status = first_that_applies(
@@ -64,9 +66,8 @@ def match_first_in_first_out(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
     is_buy, size = F.col("quantity") > 0, exact(F.abs("quantity"))
     ahead = exact(F.when(is_buy, F.col("bought")).otherwise(F.col("sold")) - size)
-    opposite = exact(
-        F.when(is_buy, F.col("sold") + F.col("to_sell")).otherwise(F.col("bought") + F.col("to_buy"))
-    )
+    all_bought, all_sold = F.col("bought") + F.col("to_buy"), F.col("sold") + F.col("to_sell")
+    opposite = exact(F.when(is_buy, all_sold).otherwise(all_bought))
     closed = exact(F.least(size, positive_part(opposite - ahead)))
 
     def signed(shares: Column) -> Column:
@@ -116,14 +117,10 @@ def track_average_cost(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def _priced_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    priced = _with_price(trades.where(F.col("quantity") != 0), quotes)
+    priced = with_last_price(trades.where(F.col("quantity") != 0), usable_quotes(quotes))
     return complete_trades(priced.dropna(subset="price"))
 
 
-def _with_price(trades: DataFrame, quotes: DataFrame) -> DataFrame:
-    return join_as_of(trades, usable_quotes(quotes), QUOTES.key, {"price": F.col("price")})
-
-
 def enrich_trades(spark: SparkSession, input_dir: str) -> DataFrame:
     """Attach to each trade the price, cash and holding in force when it was placed."""
     inputs = Inputs(spark, input_dir)

@@ -5,7 +5,7 @@ import logging
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import dot, number_array
@@ -66,24 +66,26 @@ def build_examples(cash: DataFrame, positions: DataFrame, trades: DataFrame) ->
 
     in_time = Window.partitionBy("uid").orderBy("hour")
     cutoff = F.col("hour") + HOUR
-    examples = hours.withColumn("cash_value", F.last("close", ignorenulls=True).over(in_time)).select(
+    hours = hours.withColumn("cash_value", F.last("close", ignorenulls=True).over(in_time))
+    examples = hours.select(
         "uid",
         instant(cutoff).alias("cutoff"),
         "cash_value",
         (or_zero(F.lead("low").over(in_time)) < 0).alias("went_negative"),
-        F.array(*_features(lambda aggregate: aggregate.over(in_time))).alias("features"),
+        F.array(*_features(in_time)).alias("features"),
         (cutoff > last_cutoff - HELD_OUT_HOURS * HOUR).alias("is_held_out"),
     )
     return examples.where((F.col("cash_value") >= 0) & (F.col("cutoff") <= instant(last_cutoff)))
 
 
-def _features(so_far) -> list[Column]:
+def _features(so_far: WindowSpec) -> list[Column]:
     """How much cash there is, how far it tends to swing, and whether debt is a habit."""
     cash, swing = F.col("cash_value"), or_zero(F.col("high") - F.col("low"))
     in_debt = (or_zero("low") < 0).cast("double")
     activity = [or_zero(name) for name in ("changes", "buys", "sells")]
-    sizes = [cash, so_far(F.max("high")), *activity, *(so_far(F.avg(one)) for one in activity)]
-    swings = [swing, so_far(F.avg(swing)), so_far(F.max(swing))]
+    usual_activity = [F.avg(count).over(so_far) for count in activity]
+    sizes = [cash, F.max("high").over(so_far), *activity, *usual_activity]
+    swings = [swing, F.avg(swing).over(so_far), F.max(swing).over(so_far)]
     return [
         in_debt,
         so_far(F.max(in_debt)),

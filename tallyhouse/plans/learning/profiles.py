@@ -123,7 +123,8 @@ def _scored(accounts: DataFrame, usual: DataFrame) -> DataFrame:
     means = np.nan_to_num(np.array(means, dtype=float))
     moments = np.zeros((len(names), len(names)))
     moments[pairs] = moments.T[pairs] = np.nan_to_num(np.array(mean_products, dtype=float))
-    precision = np.linalg.inv(moments - np.outer(means, means) + VARIANCE_FLOOR * np.eye(len(names)))
+    covariance = moments - np.outer(means, means)
+    precision = np.linalg.inv(covariance + VARIANCE_FLOOR * np.eye(len(names)))
 
     parts = F.col("parts")
     pulls = F.transform(number_array(precision), lambda row: dot(row, "offsets"))

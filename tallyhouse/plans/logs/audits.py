@@ -36,8 +36,8 @@ def find_breaks(events: DataFrame) -> DataFrame:
         no_before=needs_row & F.isnull("before"),
         before_differs=needs_row & ~F.col("before").eqNullSafe(F.col("last.after")),
     )
-    event = ("seq", "source_table", "op")
-    broken = chained.select(*event, problem.alias("problem"), F.col("last.seq").alias("previous_seq"))
+    event, previous_seq = ("seq", "source_table", "op"), F.col("last.seq").alias("previous_seq")
+    broken = chained.select(*event, problem.alias("problem"), previous_seq)
     invalid = events.dropna(subset="reason").select(*event, F.lit("invalid").alias("problem"))
     return stack(broken.dropna(subset="problem"), invalid.distinct())
 

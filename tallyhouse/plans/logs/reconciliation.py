@@ -70,7 +70,8 @@ def _cash_moves(cash: DataFrame) -> DataFrame:
         .withColumn("move", F.col("balance") - or_zero("before"))
         .groupBy("uid", millis().alias("moved_ms"), "move")
         .agg(F.min("seq").alias("seq"))
-        .withColumns({"cell": floor_to(F.col("moved_ms"), CASH_DELAY), "band": _band(F.col("move"))})
+        .withColumn("cell", floor_to(F.col("moved_ms"), CASH_DELAY))
+        .withColumn("band", _band(F.col("move")))
     )
 
 

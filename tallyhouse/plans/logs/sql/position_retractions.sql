@@ -6,4 +6,5 @@ WITH records AS (
 )
 SELECT uid, stock_id, seq AS cause_seq, true AS is_add, quantity, seq, ts FROM records
 UNION ALL
-SELECT uid, stock_id, next_seq, false, quantity, seq, next_ts FROM records WHERE next_seq IS NOT NULL
+SELECT uid, stock_id, next_seq, false, quantity, seq, next_ts FROM records
+WHERE next_seq IS NOT NULL

@@ -7,7 +7,7 @@ from tallyhouse.model import ASSETS, PROFITS, SOURCE_ENTITIES, SOURCE_FIELDS, En
 from tallyhouse.operators.latest import latest
 from tallyhouse.plans.accounts.lookups import CURRENT_ASSETS, CURRENT_PROFITS, store_current_values
 from tallyhouse.plans.accounts.valuation import value_as_booked
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, overridden
 from tallyhouse.sources.inputs import RECORD_SCHEMA, Inputs
 from tallyhouse.sources.records import RECORD_PLACE, decode, decoded_log, is_readable
 from tallyhouse.sources.scratch import materialize, output_folder
@@ -25,10 +25,14 @@ def typed_log_table(entity: Entity) -> Table:
 
 
 def decode_once(records: DataFrame) -> DataFrame:
-    """Decode each distinct record a single time. Only unreadable records keep their bytes."""
+    """Decode each distinct record a single time. Only unreadable records keep their bytes.
+
+    JSON allows an object to repeat a name; the last value counts.
+    """
     decoded = decode(records.distinct())
     raw = {name: F.when(~is_readable(), F.col(name)) for name in ("record_key", "record_value")}
-    return materialize(decoded.withColumns(raw))
+    with overridden(records.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        return materialize(decoded.withColumns(raw))
 
 
 def compact(records: DataFrame) -> DataFrame:

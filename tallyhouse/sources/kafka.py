@@ -42,8 +42,12 @@ class Kafka(Tables):
 
     def table(self, name: str) -> DataFrame:
         entity = LOG_TABLES[name]
-        reader = self.spark.readStream.format(FORMAT).option("kafka.bootstrap.servers", self.servers)
-        messages = reader.options(subscribe=entity.topic, startingOffsets="earliest").load()
+        messages = (
+            self.spark.readStream.format(FORMAT)
+            .option("kafka.bootstrap.servers", self.servers)
+            .options(subscribe=entity.topic, startingOffsets="earliest")
+            .load()
+        )
         return decode_trusted(from_kafka(messages), entity)
 
     def send(self, records: DataFrame) -> None:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.latest import latest
 from tallyhouse.session import concurrently
 from tallyhouse.sources import files
@@ -151,7 +152,7 @@ class Store:
         folders = (reader.parquet(f"{self.folder}/{part['path']}") for part in parts)
         rows = reduce(DataFrame.unionByName, folders)
         if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+            rows = look_up(rows, matching.distinct(), matching.columns, "left_semi")
         if table.key and len(parts) > 1:
             key = dict.fromkeys(table.key + table.partition_by)
             rows = latest(rows, list(key), (*table.version, _COMMIT))

@@ -120,7 +120,10 @@ class StreamJob(ABC):
     def catch_up(self) -> None:
         """Process what has arrived and stop, leaving open the windows that may still grow."""
         query = self._start(availableNow=True)
-        query.awaitTermination()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
         dropped = sum(
             operator.numRowsDroppedByWatermark
             for progress in query.recentProgress
@@ -177,18 +180,24 @@ def running(jobs: Sequence[StreamJob], every: str = TRIGGER) -> Iterator[list[St
 class WindowJob(StreamJob):
     """Aggregates by time window in Spark's state store, and appends each closed window once."""
 
-    identity: ClassVar[Sequence[str]]
+    @abstractmethod
+    def select(self, records: DataFrame) -> DataFrame:
+        """The records that take part, with the columns that are needed or tell them apart.
+
+        All filters belong here. Spark would push a later one down onto the end-of-input row too.
+        """
 
     @abstractmethod
     def aggregate(self, records: DataFrame) -> DataFrame:
-        """The windows of distinct records. It works on finished tables as well."""
+        """The windows of the distinct selected records."""
 
     def writer(self) -> DataStreamWriter:
-        timed = stack(self.records, self.input_end())
+        timed = stack(self.select(self.records), self.input_end())
         timed = timed.withWatermark("ts", f"{self.options.lateness_ms} milliseconds")
         # A filter on event time stays above the watermark, which therefore still sees the end.
         records = timed.where(F.col("ts") < instant(END_OF_TIME))
-        windows = self.aggregate(records.dropDuplicates([*self.identity, "ts"]))
+        # Unlike dropDuplicates on a stream, an aggregate merges copies before they are shuffled.
+        windows = self.aggregate(records.groupBy(*records.columns).count().drop("count"))
         return windows.writeStream.format("parquet").option("path", f"{self.folder}/output")
 
     def result(self) -> DataFrame:

@@ -52,9 +52,10 @@ def find_silences(prices: DataFrame, now_ms: int, gap_ms: int = LONGEST_QUOTE_GA
 def check_legs(trades: DataFrame, cash: DataFrame, positions: DataFrame) -> DataFrame:
     """For each trade, how soon its user's next cash and position record follow, if in time."""
     checked = trades.select("trade_id", "uid", "stock_id", "ts")
-    for lag, log, entity in (("cash_lag_ms", cash, CASH), ("position_lag_ms", positions, POSITIONS)):
+    legs = {"cash_lag_ms": (cash, CASH.key), "position_lag_ms": (positions, POSITIONS.key)}
+    for lag, (log, key) in legs.items():
         checked = join_as_of(
-            checked, log, entity.key, {lag: millis()}, order=["ts"], forward=True, like=(trades, log)
+            checked, log, key, {lag: millis()}, order=["ts"], forward=True, like=(trades, log)
         )
         delay = F.col(lag) - millis()
         checked = checked.withColumn(lag, F.when(delay <= LONGEST_LEG_DELAY, delay))

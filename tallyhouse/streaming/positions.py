@@ -29,7 +29,8 @@ class PositionValueJob(TimedJob):
         options: StreamOptions = DEFAULT_OPTIONS,
     ) -> None:
         changes = positions.withColumn("quantity", standing("quantity"))
-        super().__init__({"positions": changes, "quotes": usable_quotes(quotes)}, output_dir, options)
+        feeds = {"positions": changes, "quotes": usable_quotes(quotes)}
+        super().__init__(feeds, output_dir, options)
         schema = f"{fields_ddl(POSITIONS.fields)}, seq bigint, ts timestamp, position_value double"
         self.values = BatchLog(self.spark, f"{self.folder}/output", schema)
 

@@ -7,7 +7,9 @@ WITH effective AS (
   )
   QUALIFY NOT (is_delete AND lag(is_delete, 1, true) OVER (PARTITION BY uid, stock_id ORDER BY seq))
 ),
-gaps AS (SELECT *, ms - lag(ms) OVER (PARTITION BY uid, stock_id ORDER BY ms) AS gap FROM effective),
+gaps AS (
+  SELECT *, ms - lag(ms) OVER (PARTITION BY uid, stock_id ORDER BY ms) AS gap FROM effective
+),
 bursts AS (
   SELECT *, count(*) FILTER (gap > 1000) OVER (PARTITION BY uid, stock_id ORDER BY ms) AS burst
   FROM gaps

@@ -21,7 +21,10 @@ from tallyhouse.streaming.timed import Step, TimedJob
 
 CASH_TREND = Trend("cash_trend", "cash_value")
 MEMORY = Table(
-    "memory", "uid bigint, first_ms bigint, ts timestamp, seq bigint, value double", ("uid",), BY_SEQ
+    "memory",
+    "uid bigint, first_ms bigint, ts timestamp, seq bigint, value double",
+    key=("uid",),
+    version=BY_SEQ,
 )
 
 

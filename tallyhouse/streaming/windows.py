@@ -37,6 +37,9 @@ class DebounceJob(WindowJob):
     entity: ClassVar[Entity]
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
+    def select(self, records: DataFrame) -> DataFrame:
+        return records.select(*self.entity.fields, "seq", "ts", "is_delete")
+
     def aggregate(self, records: DataFrame) -> DataFrame:
         gap = self.options.cadence.balance_gap
         key, values = self.entity.key, ("seq", "is_delete", *self.entity.values)
@@ -52,24 +55,24 @@ class CashDebounceJob(DebounceJob):
     """The settled balance after each burst of changes to a user's cash."""
 
     name, reads, entity = "debounced_cash", ("cash_log",), CASH
-    identity = (*CASH.key, "seq")
 
 
 class PositionDebounceJob(DebounceJob):
     """The settled quantity after each burst of changes to a holding."""
 
     name, reads, entity = "debounced_positions", ("position_log",), POSITIONS
-    identity = (*POSITIONS.key, "seq")
 
 
 class QuoteThrottleJob(WindowJob):
     """The highest-seq usable quote of each stock and window."""
 
     name, reads = "throttled_quotes", ("quote_log",)
-    identity = (*QUOTES.key, "seq")
+
+    def select(self, records: DataFrame) -> DataFrame:
+        return usable_quotes(records)
 
     def aggregate(self, records: DataFrame) -> DataFrame:
-        windows = _throttled(usable_quotes(records), QUOTES, self.options.cadence.quote_window)
+        windows = _throttled(records, QUOTES, self.options.cadence.quote_window)
         return windows.withColumnRenamed("records", "quotes")
 
 
@@ -77,10 +80,12 @@ class LedgerThrottleJob(WindowJob):
     """The highest-seq version of each ledger entry and window, without deletes."""
 
     name, reads = "throttled_ledger", ("ledger_log",)
-    identity = (*LEDGER.key, "seq")
+
+    def select(self, records: DataFrame) -> DataFrame:
+        return upserts(records).select(*LEDGER.fields, "seq", "ts")
 
     def aggregate(self, records: DataFrame) -> DataFrame:
-        return _throttled(upserts(records), LEDGER, self.options.cadence.ledger_window)
+        return _throttled(records, LEDGER, self.options.cadence.ledger_window)
 
 
 class QuoteBarJob(WindowJob):
@@ -88,7 +93,9 @@ class QuoteBarJob(WindowJob):
 
     name = "quote_bars"
     reads = ("quote_log",)
-    identity = (*QUOTES.key, "seq")
+
+    def select(self, records: DataFrame) -> DataFrame:
+        return usable_quotes(records).where(F.col("price") > 0)
 
     def aggregate(self, records: DataFrame) -> DataFrame:
         bar = {
@@ -99,9 +106,7 @@ class QuoteBarJob(WindowJob):
             "quotes": F.count("*"),
         }
         return (
-            upserts(records)
-            .where(F.col("price") > 0)
-            .groupBy("stock_id", F.window("ts", "1 minute"))
+            records.groupBy("stock_id", F.window("ts", "1 minute"))
             .agg(*named(bar))
             .select("stock_id", F.col("window.start").alias("minute_start"), *bar)
         )
@@ -116,17 +121,15 @@ class TradeFlowJob(WindowJob):
 
     name = "trade_flow"
     reads = ("trade_journal",)
-    identity = ("trade_id",)
+
+    def select(self, records: DataFrame) -> DataFrame:
+        return records.dropna(subset=TRADE_ARGUMENTS)
 
     def aggregate(self, records: DataFrame) -> DataFrame:
-        by_trader = (
-            records.dropna(subset=TRADE_ARGUMENTS)
-            .groupBy("stock_id", "uid", F.window("ts", "5 minutes", "1 minute"))
-            .agg(
-                F.count("*").alias("trades"),
-                exact_sum(positive_part("quantity")).alias("bought"),
-                exact_sum(negative_part("quantity")).alias("sold"),
-            )
+        by_trader = records.groupBy("stock_id", "uid", F.window("ts", "5 minutes", "1 minute")).agg(
+            F.count("*").alias("trades"),
+            exact_sum(positive_part("quantity")).alias("bought"),
+            exact_sum(negative_part("quantity")).alias("sold"),
         )
         flow = {
             "trades": F.sum("trades"),

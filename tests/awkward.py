@@ -44,7 +44,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
 class _Maker:
     def __init__(self, random: Random) -> None:
         self.random = random
-        self.busy_times = [*range(79_200, CLOSES, 3600), *random.sample(range(OPENS, CLOSES, 30), 16)]
+        whole_hours = range(79_200, CLOSES, 3600)
+        self.busy_times = [*whole_hours, *random.sample(range(OPENS, CLOSES, 30), 16)]
 
     def chance(self, share: float) -> bool:
         return self.random.random() < share
@@ -76,7 +77,8 @@ class _Maker:
 
     def log(self, entity: Entity, size: int) -> list[dict]:
         is_quotes, records, taken = entity.topic == "quotes", [], set()
-        for place, arrival in enumerate(sorted(self.time(0.8 * is_quotes + 0.1) for _ in range(size))):
+        arrivals = sorted(self.time(0.8 * is_quotes + 0.1) for _ in range(size))
+        for place, arrival in enumerate(arrivals):
             key = {name: self.field(name) for name in entity.key}
             first_quoted = {"LATE": CLOSES - 3000, "NEVER": 2 * CLOSES}.get(key.get("stock_id"), 0)
             identity = (*key.values(), place // 2)
@@ -116,7 +118,8 @@ class _Maker:
                 *({image: row | {entity.key[0]: None}} for image in ("before_row", "after_row")),
             )
             event |= self.random.choice(damage) if self.chance(0.12) else {}
-            events.append(event | {"seq": 3 * seq, "ts": record["ts"], "arrival": record["arrival"]})
+            place = {"seq": 3 * seq, "ts": record["ts"], "arrival": record["arrival"]}
+            events.append(event | place)
         return events
 
     def topic_records(self) -> list[dict]:
@@ -147,7 +150,8 @@ class _Maker:
         calls = []
         for number in self.random.sample(range(size), size):
             call, arrival = self.nullable(*arguments), self.time()
-            call |= {name: strangers[name] for name in call if name in strangers and self.chance(0.1)}
+            strange = [name for name in call if name in strangers and self.chance(0.1)]
+            call |= {name: strangers[name] for name in strange}
             if "call_type" in call:
                 call["call_type"] = self.field("call_type")
             calls.append(call | {id_column: number, "ts": at(arrival), "arrival": arrival})
@@ -155,7 +159,8 @@ class _Maker:
 
     def requests(self) -> list[dict]:
         def bound():
-            return self.random.choice((None, -(2**63), 2**63 - 1, *(ms(self.time()) for _ in "abcde")))
+            ordinary = [ms(self.time()) for _ in range(5)]
+            return self.random.choice((None, -(2**63), 2**63 - 1, *ordinary))
 
         kinds = ("asset", "asset", "profit", "asset_trend", "profit_trend", "Asset")
         return [

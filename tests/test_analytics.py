@@ -21,8 +21,8 @@ from tests.comparing import assert_close, assert_same_rows, connect, defined
 
 def trades_by_holding(input_dir):
     holdings = defaultdict(list)
-    ordered = defined("priced_trades", input_dir).sort_by([("ts", "ascending"), ("trade_id", "ascending")])
-    for trade in ordered.to_pylist():
+    trades = defined("priced_trades", input_dir).to_pylist()
+    for trade in sorted(trades, key=lambda trade: (trade["ts"], trade["trade_id"])):
         holdings[trade["uid"], trade["stock_id"]].append(trade)
     return holdings
 
@@ -37,13 +37,14 @@ def test_fifo_equals_a_queue_of_lots(sample):
             while lots and lots[0][0] * rest < 0:
                 shares, price = lots.popleft()
                 matched = shares if abs(shares) <= abs(rest) else -rest
-                closed, realized = closed + abs(matched), realized + matched * (trade["price"] - price)
+                closed += abs(matched)
+                realized += matched * (trade["price"] - price)
                 rest += matched
                 if shares != matched:
                     lots.appendleft((shares - matched, price))
             if rest:
                 lots.append((rest, trade["price"]))
-        remaining = (sum(shares for shares, _ in lots), sum(shares * price for shares, price in lots))
+        remaining = sum(shares for shares, _ in lots), sum(map(math.prod, lots))
         expected.append((*holding, len(trades), *map(float, (closed, realized, *remaining))))
     assert_close(rows(fifo_realized_profit(spark, str(input_dir))), sorted(expected))
 
@@ -100,7 +101,7 @@ def test_similar_portfolios_equals_comparing_all_pairs(sample):
         held[row["uid"]].add(row["stock_id"])
     pairs = combinations(sorted(uid for uid in held if len(held[uid]) >= 4), 2)
     sizes = ((a, b, len(held[a] & held[b]), len(held[a] | held[b])) for a, b in pairs)
-    expected = [(a, b, both, both / either) for a, b, both, either in sizes if 5 * both >= 3 * either]
+    expected = [(a, b, both, both / union) for a, b, both, union in sizes if 5 * both >= 3 * union]
     assert expected
     assert rows(similar_portfolios(spark, str(input_dir))) == expected
 
@@ -134,9 +135,8 @@ def test_tied_peers_go_by_id_and_a_flat_stretch_is_not_comparable(spark, tmp_pat
         for step, price in enumerate(series)
     ]
     peers = find_peers(Inputs(spark, str(write_tables(tmp_path, quote_log=quotes))).quotes)
-    assert ["".join(map(str, row)) for row in rows(peers, "stock_id", "place", "peer_id")] == [
-        *("A1B", "A2C", "B1A", "B2C", "C1A", "C2B")
-    ]
+    listed = ["".join(map(str, row)) for row in rows(peers, "stock_id", "place", "peer_id")]
+    assert listed == ["A1B", "A2C", "B1A", "B2C", "C1A", "C2B"]
 
 
 def test_usual_prices_do_not_depend_on_the_chunks(spark, awkward_dir):

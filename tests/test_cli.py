@@ -25,7 +25,8 @@ def test_stream_links_jobs_by_their_logs(spark, small_dir, tmp_path):
     jobs = ["replication", "assets", "profits"]
     main(["stream", *jobs, *folders, "--logs-from", "replication", "--mode", "finish"])
     profits = ProfitJob.over(spark, str(small_dir), str(tmp_path)).table().drop("ts")
-    assert_same_rows(profits, defined("source_changes_to_accounts", small_dir).select(profits.columns))
+    accounts = defined("source_changes_to_accounts", small_dir)
+    assert_same_rows(profits, accounts.select(profits.columns))
 
 
 @pytest.mark.parametrize(

@@ -40,7 +40,8 @@ def test_factors_equal_a_dense_decomposition(sample, max_gram_windows):
         component = components[factor - 1]
         sign = np.sign(component[np.abs(component).argmax()])
         np.testing.assert_allclose(loadings["loading"], sign * component, atol=1e-9)
-        np.testing.assert_allclose(loadings["variance_share"], sizes[factor - 1] ** 2 / sum(sizes**2))
+        share = sizes[factor - 1] ** 2 / sum(sizes**2)
+        np.testing.assert_allclose(loadings["variance_share"], share)
 
 
 def test_stocks_that_move_alike_have_a_single_factor(spark, tmp_path):

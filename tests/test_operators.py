@@ -68,7 +68,7 @@ def test_running_values(either_spark, backward):
         known = [one for one in seen[key] if one is not None]
         folds = (sum(known), max(known), known[-1]) if known else (None,) * 3
         expected.append((seq, len(seen[key]), *folds, earlier[-1] if earlier else None))
-    assert rows(scanned, "seq", "number", "total", "greatest", "known", "before") == sorted(expected)
+    assert rows(scanned.drop("key", "time", "value")) == sorted(expected)
 
 
 def test_only_hot_keys_are_cut_and_no_slice_is_much_above_a_fair_share(spark):
@@ -85,8 +85,9 @@ def test_only_hot_keys_are_cut_and_no_slice_is_much_above_a_fair_share(spark):
 @pytest.mark.parametrize("strict", [False, True])
 @pytest.mark.parametrize("or_first", [False, True])
 def test_as_of_join(either_spark, or_first, strict, forward):
-    probes = skewed_rows(200, seed=1)
-    facts = [fact for fact in skewed_rows(120, seed=2) * 2 if 4 < fact[1] % 20 < 16 and fact[0] != "c"]
+    probes, facts = skewed_rows(200, seed=1), skewed_rows(120, seed=2) * 2
+    # Some stretches of time, and one key, are left without any facts.
+    facts = [fact for fact in facts if 4 < fact[1] % 20 < 16 and fact[0] != "c"]
     joined = join_as_of(
         frame(either_spark, probes),
         frame(either_spark, facts),
@@ -125,11 +126,11 @@ def test_recurrence_across_slices_and_arrow_batches(either_spark):
     timeline = Timeline.fit(table, ["key"], ["time", "seq"])
     factor = F.when(F.col("seq") % 97 == 0, 0).otherwise(0.99)
     with overridden(either_spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "11"}):
-        solved = dict(rows(solve_recurrence(table, timeline, factor, F.col("value")), "seq", "after"))
+        solved = rows(solve_recurrence(table, timeline, factor, F.col("value")), "seq", "after")
     expected, state = {}, {}
     for key, _, seq, value in sorted(data):
         expected[seq] = state[key] = state.get(key, 0) * (0.99 if seq % 97 else 0) + value
-    assert solved == pytest.approx(expected)
+    assert dict(solved) == pytest.approx(expected)
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None)
@@ -137,11 +138,10 @@ def test_recurrence_across_slices_and_arrow_batches(either_spark):
 def test_debounce_keeps_the_highest_seq_of_each_burst(spark, gaps, random):
     seqs = random.sample(range(len(gaps)), len(gaps))
     times, bursts = list(accumulate(gaps)), accumulate(gap > SECOND for gap in gaps)
-    log = spark.createDataFrame(
-        [(1, seq, at(time / SECOND)) for seq, time in zip(seqs, times)], "uid int, seq int, ts timestamp"
-    )
-    grouped = (list(burst) for _, burst in groupby(zip(bursts, times, seqs), lambda row: row[0]))
-    expected = [((burst[-1][1] + SECOND) / SECOND, max(row[2] for row in burst)) for burst in grouped]
+    records = [(1, seq, at(time / SECOND)) for seq, time in zip(seqs, times)]
+    log = spark.createDataFrame(records, "uid int, seq int, ts timestamp")
+    grouped = (zip(*burst) for _, burst in groupby(zip(bursts, times, seqs), lambda row: row[0]))
+    expected = [((max(when) + SECOND) / SECOND, max(which)) for _, when, which in grouped]
     assert rows(debounce(log, ["uid"], SECOND), "ts", "seq") == expected
 
 
@@ -179,7 +179,8 @@ def test_a_spread_join_equals_a_plain_one(spark):
 
 def test_components_of_a_long_shuffled_chain_a_hub_and_a_ring(spark):
     chain = Random(0).sample(range(1000, 1200), 200)
-    edges = [*zip(chain, chain[1:]), *((50, spoke) for spoke in range(10, 90)), (1, 2), (2, 3), (3, 1)]
+    hub, ring = [(50, spoke) for spoke in range(10, 90)], [(1, 2), (2, 3), (3, 1)]
+    edges = [*zip(chain, chain[1:]), *hub, *ring]
     found = connected_components(spark.createDataFrame([*edges, (7, 7)], "a bigint, b bigint"))
     groups = (range(1, 4), range(10, 90), range(1000, 1200))
     assert rows(found) == [(node, group[0]) for group in groups for node in group]

@@ -20,6 +20,7 @@ from tallyhouse.plans.logs.topics import (
     UNREADABLE_RECORDS,
     compact,
     compact_topic_records,
+    decode_once,
     decode_topic_records,
     typed_log_table,
 )
@@ -72,10 +73,11 @@ def test_writes_show_only_after_a_commit_and_a_second_writer_is_refused(spark, t
 
 @pytest.mark.parametrize("name", LOG_TABLES)
 def test_logs_survive_encoding_exactly(spark, awkward_dir, name):
-    entity, log = LOG_TABLES[name], Inputs(spark, str(awkward_dir)).table(name).drop("log_partition")
-    records = encode(log, entity)
+    entity = LOG_TABLES[name]
+    log = Inputs(spark, str(awkward_dir)).table(name).drop("log_partition")
+    records = scratch.materialize(encode(log, entity))
     assert rows(decode_trusted(records, entity), *log.columns) == rows(log)
-    assert rows(decoded_log(decode(scratch.materialize(records)), entity), *log.columns) == rows(log)
+    assert rows(decoded_log(decode(records), entity), *log.columns) == rows(log)
 
 
 # Damaged records, made up for the test: (key, value, status).
@@ -84,6 +86,7 @@ RECORDS = [
     (b'\n{ "\\u0069d" : -9223372036854775808 } ', b"{}", "upsert"),
     (b'{"id":1}', b'{"id":"ignored","uid":null,"UID":"other"}', "upsert"),
     (b'{"id":1}', b'{"inout_value":123456789012345678901234567890123456789012}', "upsert"),
+    (b'{"id":1}', b'{"memo":{"again":1,"again":2}}', "upsert"),
     (b'{"id":1}', None, "delete"),
     *(
         (key, None, "bad_key")
@@ -133,7 +136,7 @@ def ledger_records(spark, records):
 
 
 def test_decoding_is_strict(spark):
-    statuses = rows(decode(ledger_records(spark, RECORDS)), "log_offset", "status")
+    statuses = rows(decode_once(ledger_records(spark, RECORDS)), "log_offset", "status")
     assert [(*RECORDS[offset][:2], status) for offset, status in statuses] == RECORDS
 
 
@@ -146,7 +149,8 @@ def test_decoding_stores_typed_logs_and_keeps_unreadable_bytes(spark, awkward_di
     decoded = decode_topic_records(spark, str(awkward_dir), str(tmp_path))
     store, originals = Store.open(spark, str(tmp_path)), Inputs(spark, str(awkward_dir))
     readable = F.col("status").isin("upsert", "delete")
-    assert store.read(typed_log_table(CASH)).count() == decoded.where(readable & (F.col("topic") == "cash")).count()
+    cash_records = decoded.where(readable & (F.col("topic") == "cash"))
+    assert store.read(typed_log_table(CASH)).count() == cash_records.count()
     unreadable = store.read(UNREADABLE_RECORDS)
     assert unreadable.count() == decoded.where(~readable).count() > 0
     assert unreadable.drop("status").exceptAll(originals.table("topic_records")).isEmpty()
@@ -180,7 +184,8 @@ def test_database_reads_are_split_by_key_and_filtered_at_the_source(spark, monke
     target.create_table(VALUES)
     target.upsert(VALUES, values(spark, *((uid, 1, 1.0) for uid in range(-15, 15))))
     stored = target.read(VALUES)
-    assert rows(stored.groupBy(F.spark_partition_id()).count().agg(F.count("*"), F.sum("count"))) == [(3, 30)]
+    sizes = dict(rows(stored.groupBy(F.spark_partition_id()).count()))
+    assert (len(sizes), sum(sizes.values())) == (3, 30)
     stored.where(F.col("uid") == 3).explain()
     assert "EqualTo(uid,3)" in capsys.readouterr().out
 
@@ -235,7 +240,8 @@ def stand_in_broker():
             return "stand_in"
 
         def schema(self):
-            return "topic string, key binary, value binary, partition int, offset long, timestamp timestamp"
+            place = "partition int, offset long, timestamp timestamp"
+            return f"topic string, key binary, value binary, {place}"
 
         def writer(self, schema, overwrite):
             return Writer(Path(self.options["kafka.bootstrap.servers"]))

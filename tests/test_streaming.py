@@ -143,7 +143,8 @@ def test_assets_are_published_while_the_input_goes_on(spark, tmp_path):
     assert rows(later, "uid", "ts", "total_value") == [(1, 11, 5), (2, 22, 1)]
 
     # User 1's only record has left the inbox by now, yet the delete still counts; user 3's not.
-    feed.deliver(cash_log=[cash(4, 200, 1, DELETE), cash(5, 200, 3, DELETE)], **all_feeds_reach(200))
+    deletes = [cash(4, 200, 1, DELETE), cash(5, 200, 3, DELETE)]
+    feed.deliver(cash_log=deletes, **all_feeds_reach(200))
     feed.job().finish()
     assert rows(feed.job().table(), "uid", "total_value") == [(1, 0), (2, 2)]
     assert rows(feed.job().topic(ASSETS).records.read(), "ts", "record_key", "record_value")[0] == (
@@ -164,8 +165,8 @@ def test_ticks_go_on_for_quiet_users_and_late_records_are_set_aside(spark, tmp_p
 @pytest.mark.parametrize("job", [stream_cash_trend, stream_throttle_quotes])
 def test_any_lateness_counts_files_that_arrive_backwards(spark, tmp_path, job):
     for seq, seconds in enumerate((900_000, 4000, 0)):
-        records = {"cash_log": [cash(seq, seconds, 1, 1.0)], "quote_log": [quote(seq, seconds, "A", 1.0)]}
-        write_tables(tmp_path, **records)
+        balance, price = cash(seq, seconds, 1, 1.0), quote(seq, seconds, "A", 1.0)
+        write_tables(tmp_path, cash_log=[balance], quote_log=[price])
     options = StreamOptions(lateness_ms=ANY_LATENESS, files_per_batch=1)
     assert_same_rows(job(spark, str(tmp_path), options=options), defined(job.__name__, tmp_path))
 
