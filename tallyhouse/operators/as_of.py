@@ -88,7 +88,7 @@ def _seeds(facts: DataFrame, timeline: Timeline, forward: bool, or_first: bool)
 
     ends = (
         timeline.with_slices(facts.withColumn("_spread", F.lit(None).cast("bigint")))
-        .dropna(subset="_slice")
+        .dropna(subset="_last_slice")
         .groupBy(*timeline.key, "_last_slice", turned("_slice").alias("turn"))
         .agg(first("_fact", place).alias("first"), last("_fact", place).alias("last"))
     )

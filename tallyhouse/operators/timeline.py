@@ -55,11 +55,6 @@ def running_max(value: Column) -> Running:
     return Running(value, F.max)
 
 
-def last_known(value: Column) -> Running:
-    """The last non-null value up to and including this row."""
-    return Running(value, _last_known)
-
-
 def previous(value: Column) -> Running:
     """The last non-null value before this row. Wrap a nullable value in a struct to keep it."""
     return Running(value, _last_known, includes_own_row=False)
@@ -138,7 +133,11 @@ class Timeline:
         return _fold(seeded, in_slice, columns).where(~F.col("_seed")).drop("_seed", "_slice")
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, found by binary search, and the key's ``_last_slice``; null if uncut."""
+        """Add ``_slice``, found by binary search, and the key's ``_last_slice``; null if uncut.
+
+        Filter on the latter. A filter on ``_slice`` would be pushed down through the steps of the
+        search, tripling in size with each.
+        """
         rows = rows.withColumns({"_key": self._key_hash(), "_place": F.struct(*self.order)})
         rows = rows.join(F.broadcast(self.cuts), "_key", "left")
         rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))

@@ -88,7 +88,7 @@ def _features(so_far: WindowSpec) -> list[Column]:
     swings = [swing, F.avg(swing).over(so_far), F.max(swing).over(so_far)]
     return [
         in_debt,
-        so_far(F.max(in_debt)),
+        F.max(in_debt).over(so_far),
         *(F.log1p(positive_part(size)) for size in sizes),
         *(one / (one + F.abs(cash) + 1) for one in swings),
     ]

@@ -29,10 +29,9 @@ def decode_once(records: DataFrame) -> DataFrame:
 
     JSON allows an object to repeat a name; the last value counts.
     """
-    decoded = decode(records.distinct())
     raw = {name: F.when(~is_readable(), F.col(name)) for name in ("record_key", "record_value")}
     with overridden(records.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        return materialize(decoded.withColumns(raw))
+        return materialize(decode(records.distinct()).withColumns(raw))
 
 
 def compact(records: DataFrame) -> DataFrame:

@@ -7,14 +7,15 @@ reading takes the newest row of each key. One writer at a time is expected.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Container
 from dataclasses import dataclass, field
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators.combine import stack
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.latest import latest
 from tallyhouse.session import concurrently
@@ -118,12 +119,24 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Superseded and abandoned folders, which a retention job may remove."""
-        used = {part["path"] for parts in self.parts.values() for part in parts}
         return [
-            f"{self.folder}/{table}/{name}"
-            for table in sorted(self.parts)
-            for name in files.list_names(self.spark, f"{self.folder}/{table}")
-            if f"{table}/{name}" not in used and int(name.split("-")[0]) <= self.commits
+            unused
+            for table, parts in sorted(self.parts.items())
+            for unused in self.committed_folders(
+                f"{self.folder}/{table}", other_than=[part["name"] for part in parts]
+            )
+        ]
+
+    def new_folder_name(self) -> str:
+        """A name for a folder that is to be part of the next commit."""
+        return files.unique_name(f"{self.commits + 1:08d}")
+
+    def committed_folders(self, parent: str, other_than: Container[str]) -> list[str]:
+        """The folders so named under a parent, leaving out any that may still be being written."""
+        return [
+            f"{parent}/{name}"
+            for name in files.list_names(self.spark, parent)
+            if name not in other_than and int(name.split("-")[0]) <= self.commits
         ]
 
     def _write_all(self, write: Callable, rows: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
@@ -137,10 +150,10 @@ class Store:
         return no_rows(self.spark, f"{table.schema}, {_COMMIT} bigint")
 
     def _write(self, table: Table, rows: DataFrame, generation: int | None) -> dict:
-        path = f"{table.name}/{files.unique_name(f'{self.commits + 1:08d}')}"
+        name = self.new_folder_name()
         writer = rows.to(self._empty(table).schema).write.partitionBy(*table.partition_by)
-        writer.parquet(f"{self.folder}/{path}")
-        return {"path": path, "generation": generation}
+        writer.parquet(f"{self.folder}/{table.name}/{name}")
+        return {"name": name, "generation": generation}
 
     def _merged(
         self, table: Table, parts: list[dict], matching: DataFrame | None = None
@@ -148,9 +161,10 @@ class Store:
         empty = self._empty(table)
         if not parts:
             return empty
-        reader = self.spark.read.schema(empty.schema)
-        folders = (reader.parquet(f"{self.folder}/{part['path']}") for part in parts)
-        rows = reduce(DataFrame.unionByName, folders)
+        read = self.spark.read.schema(empty.schema).parquet
+        folders = [f"{self.folder}/{table.name}/{part['name']}" for part in parts]
+        # Spark discovers partitions under only one root at a time.
+        rows = stack(*map(read, folders)) if table.partition_by else read(*folders)
         if matching is not None:
             rows = look_up(rows, matching.distinct(), matching.columns, "left_semi")
         if table.key and len(parts) > 1:

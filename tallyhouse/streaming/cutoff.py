@@ -36,6 +36,7 @@ class CutoffAssetJob(TimedJob):
 
     name = "cutoff_assets"
     reads = ("cash_log", "position_log", "quote_log")
+    needs_event_time = True
 
     def __init__(
         self,
@@ -51,14 +52,14 @@ class CutoffAssetJob(TimedJob):
     def frontier(self, newest: dict[str, int]) -> int:
         return max(newest.values(), default=BEGINNING_OF_TIME) - self.options.lateness_ms
 
-    def screen(self, store: Store, records: DataFrame, frontier: int) -> DataFrame:
+    def screen(self, store: Store, batch: DataFrame, frontier: int) -> DataFrame:
         earlier = store.read(PARTITION_TIMES).withColumn("is_earlier", F.lit(True))
-        store.upsert(PARTITION_TIMES, PARTITION_TIMES.newest(records))
+        store.upsert(PARTITION_TIMES, PARTITION_TIMES.newest(batch))
         is_late = (F.col("late_ms") > self.options.lateness_ms) | (F.col("ts") < instant(frontier))
         return (
-            with_lateness(stack(earlier, records.distinct()), PARTITION_TIMES.key, like=records)
+            with_lateness(stack(earlier, batch.distinct()), PARTITION_TIMES.key, like=batch)
             .where(F.isnull("is_earlier"))
-            .select(*records.columns, is_late.alias("is_late"))
+            .select(*batch.columns, is_late.alias("is_late"))
         )
 
     def advance(self, step: Step) -> None:

@@ -1,0 +1,67 @@
+"""Where micro-batches wait, on shared storage, until their records are due."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tallyhouse.functions.clock import millis
+from tallyhouse.sources.inputs import no_rows
+from tallyhouse.sources.store import Store, Table
+
+# The feed whose rows carry no record, and only tell the time.
+CLOCK = "clock"
+
+
+class Inbox:
+    """The recent batches of some feeds. Which ones it holds is committed with the store.
+
+    ``newest`` is the greatest time seen on each feed, and ``batches`` that of each batch it holds.
+    """
+
+    def __init__(self, store: Store, feeds: Sequence[str], schema: str) -> None:
+        self.store, self.feeds, self.schema = store, feeds, schema
+        self.folder = f"{store.folder}/inbox"
+        self.late_table = Table("late_records", schema)
+        self.newest: dict[str, int] = store.notes.setdefault("newest", {})
+        self.batches: dict[str, int] = store.notes.setdefault("inbox", {})
+
+    def receive(self, batch: DataFrame) -> None:
+        """Take in a batch in one pass, and store its rows marked ``is_late`` aside."""
+        name, observation = self.store.new_folder_name(), Observation()
+        times = (
+            F.max(F.when(F.col("feed") == feed, millis())).alias(feed)
+            for feed in (*self.feeds, CLOCK)
+        )
+        batch = batch.observe(observation, F.count_if("is_late").alias("_late"), *times)
+        batch.write.parquet(f"{self.folder}/{name}")
+
+        seen = {feed: last for feed, last in observation.get.items() if last is not None}
+        if seen.pop("_late"):
+            self.store.upsert(self.late_table, self._read([name], late=True))
+        self.newest |= {feed: max(last, self.newest.get(feed, last)) for feed, last in seen.items()}
+        seen.pop(CLOCK, None)
+        if seen:
+            self.batches[name] = max(seen.values())
+
+    def records(self) -> DataFrame:
+        """All records that it holds, other than late ones."""
+        return self._read(list(self.batches))
+
+    def take_out(self, before_ms: int) -> DataFrame | None:
+        """Let go of the batches that lie wholly before a time, and return their records if any."""
+        names = [name for name, last in self.batches.items() if last < before_ms]
+        for name in names:
+            del self.batches[name]
+        return self._read(names) if names else None
+
+    def unused_folders(self) -> list[str]:
+        """The batches that it has let go of, which a retention job may remove."""
+        return self.store.committed_folders(self.folder, other_than=self.batches)
+
+    def _read(self, names: list[str], late: bool = False) -> DataFrame:
+        if not names:
+            return no_rows(self.store.spark, self.schema)
+        reader = self.store.spark.read.schema(f"{self.schema}, is_late boolean")
+        records = reader.parquet(*(f"{self.folder}/{name}" for name in names))
+        return records.where(F.col("is_late") == late).drop("is_late")

@@ -66,6 +66,7 @@ class StreamJob(ABC):
     # The streams that the constructor takes: input tables by name, other jobs' logs by entity.
     reads: ClassVar[Sequence[str | Entity]]
     settings: ClassVar[dict[str, str]] = {}
+    needs_event_time: ClassVar[bool] = False
 
     def __init__(
         self,
@@ -73,6 +74,8 @@ class StreamJob(ABC):
         output_dir: str | None = None,
         options: StreamOptions = DEFAULT_OPTIONS,
     ) -> None:
+        if options.wall_clock and self.needs_event_time:
+            raise ValueError(f"{self.name} goes by its records' own times, not by the wall clock")
         self.spark = records.sparkSession
         self.records = records
         self.output_dir = output_folder(self.spark, output_dir)
@@ -180,6 +183,8 @@ def running(jobs: Sequence[StreamJob], every: str = TRIGGER) -> Iterator[list[St
 class WindowJob(StreamJob):
     """Aggregates by time window in Spark's state store, and appends each closed window once."""
 
+    needs_event_time = True
+
     @abstractmethod
     def select(self, records: DataFrame) -> DataFrame:
         """The records that take part, with the columns that are needed or tell them apart.
@@ -220,6 +225,10 @@ class MergeJob(StreamJob):
         """The job's tables as of its last finished batch."""
         return Store.open(self.spark, f"{self.folder}/tables")
 
+    def unused_folders(self) -> list[str]:
+        """The folders that the job no longer needs, which a retention job may remove."""
+        return self.store().unused_folders()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch, at most once."""
         store = self.store()

@@ -100,6 +100,7 @@ class TradeLegJob(TimedJob):
 
     name = "trade_legs"
     reads = ("trade_journal", "cash_log", "position_log")
+    needs_event_time = True
 
     def __init__(
         self,

@@ -13,22 +13,20 @@ from dataclasses import dataclass, field
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import instant, millis
 from tallyhouse.operators.changelog import newer_than
 from tallyhouse.operators.combine import stack, stack_tagged
 from tallyhouse.session import concurrently
-from tallyhouse.sources import files
-from tallyhouse.sources.inputs import no_rows
 from tallyhouse.sources.store import Store, Table
+from tallyhouse.streaming.inbox import CLOCK, Inbox
 from tallyhouse.streaming.job import DEFAULT_OPTIONS, END_OF_TIME, MergeJob, StreamOptions
 
 # Epoch milliseconds in the year 68, earlier than any record.
 BEGINNING_OF_TIME = -60_000_000_000_000
 
-_CLOCK = "clock"
 _NEWEST_SEQS = Table("newest_seqs", "record_key string, seq bigint", ("record_key",), ("seq",))
 
 
@@ -127,7 +125,6 @@ class TimedJob(MergeJob):
         super().__init__(stack_tagged("feed", **feeds), output_dir, options)
         self.feeds = tuple(feeds)
         self.schema = ", ".join(f"{name} {kind}" for name, kind in self.records.dtypes)
-        self.late_table = Table("late_records", self.schema)
 
     @abstractmethod
     def advance(self, step: Step) -> None:
@@ -148,13 +145,14 @@ class TimedJob(MergeJob):
 
     def late_records(self) -> DataFrame:
         """The deliveries that came too late to be used."""
-        return self.store().read(self.late_table)
+        store = self.store()
+        return store.read(self._inbox(store).late_table)
 
     def progress(self) -> Progress:
         """The job's progress as of its last finished batch."""
-        notes = self.store().notes
-        frontier = notes.get("frontier", BEGINNING_OF_TIME)
-        return Progress(notes.get("batch", -1) + 1, frontier, bool(notes.get("inbox")))
+        store = self.store()
+        frontier = store.notes.get("frontier", BEGINNING_OF_TIME)
+        return Progress(store.commits, frontier, bool(self._inbox(store).batches))
 
     def frontier(self, newest: dict[str, int]) -> int:
         """Where the frontier may stand, given each feed's newest time: behind the slowest."""
@@ -178,54 +176,31 @@ class TimedJob(MergeJob):
             now = F.current_timestamp().alias("ts")
             records = records.withColumn("ts", now)
             clock = stack(clock, self.spark.readStream.format("rate").load().select(now))
-        return stack(records, clock.withColumn("feed", F.lit(_CLOCK)))
+        return stack(records, clock.withColumn("feed", F.lit(CLOCK)))
 
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        start = store.notes.get("frontier", BEGINNING_OF_TIME)
-        self._receive(store, batch, start)
-        newest, inbox = store.notes["newest"], store.notes["inbox"]
-        end = max(start, newest[_CLOCK] if _CLOCK in newest else self.frontier(newest))
-        if end == start:
+        inbox, start = self._inbox(store), store.notes.get("frontier", BEGINNING_OF_TIME)
+        inbox.receive(self.screen(store, batch, start))
+        end = inbox.newest.get(CLOCK) or self.frontier(inbox.newest)
+        if end <= start:
+            return
+        store.notes["frontier"] = end
+        if not (inbox.batches or self.works_when_idle(store)):
             return
 
         # Batches outstay their use by the allowed lateness, as context for records out of order.
         kept_ms = self.reach_ms() + (0 if self.options.wall_clock else self.options.lateness_ms)
-        leaving = [path for path, last in inbox.items() if last + kept_ms < end]
-        if inbox or self.works_when_idle(store):
-            departures = self._read_inbox(leaving) if leaving else None
-            step = Step(store, batch_id, start, end, self._read_inbox(list(inbox)), departures)
-            try:
-                self.advance(step)
-            finally:
-                step.release()
-        store.notes["frontier"] = end
-        store.notes["inbox"] = {path: last for path, last in inbox.items() if path not in leaving}
-
-    def _receive(self, store: Store, batch: DataFrame, frontier: int) -> None:
-        """Put a micro-batch in the inbox, noting the newest time of each feed in the same pass."""
-        feeds = (*self.feeds, _CLOCK)
-        path, observation = files.unique_name("inbox/batch"), Observation()
-        self.screen(store, batch, frontier).observe(
-            observation,
-            F.count_if("is_late").alias("late"),
-            *(F.max(F.when(F.col("feed") == feed, millis())).alias(feed) for feed in feeds),
-        ).write.parquet(f"{self.folder}/{path}")
-
-        seen = {feed: observation.get[feed] for feed in feeds if observation.get[feed] is not None}
-        newest = store.notes.setdefault("newest", {})
-        newest.update({feed: max(last, newest.get(feed, last)) for feed, last in seen.items()})
-        inbox = store.notes.setdefault("inbox", {})
-        if seen.keys() - {_CLOCK}:
-            inbox[path] = max(last for feed, last in seen.items() if feed != _CLOCK)
-        if observation.get["late"]:
-            store.upsert(self.late_table, self._read_inbox([path], late=True))
-
-    def _read_inbox(self, paths: list[str], late: bool = False) -> DataFrame:
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(f"{self.schema}, is_late boolean")
-        records = reader.parquet(*(f"{self.folder}/{path}" for path in paths))
-        return records.where(F.col("is_late") == late).drop("is_late")
+        step = Step(store, batch_id, start, end, inbox.records(), inbox.take_out(end - kept_ms))
+        try:
+            self.advance(step)
+        finally:
+            step.release()
+
+    def unused_folders(self) -> list[str]:
+        return super().unused_folders() + self._inbox(self.store()).unused_folders()
+
+    def _inbox(self, store: Store) -> Inbox:
+        return Inbox(store, self.feeds, self.schema)
 
     def _without_stale(self, store: Store, batch: DataFrame) -> DataFrame:
         """Timed by arrival, a redelivered record would pass for news; drop what is outdated."""

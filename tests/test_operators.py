@@ -19,8 +19,8 @@ from tallyhouse.operators.recurrence import solve_recurrence
 from tallyhouse.operators.series import expand
 from tallyhouse.operators.similar_sets import similar_sets
 from tallyhouse.operators.timeline import (
+    SHARES_SETTING,
     Timeline,
-    last_known,
     previous,
     row_count,
     running_max,
@@ -58,7 +58,6 @@ def test_running_values(either_spark, backward):
         number=row_count(),
         total=running_sum(value),
         greatest=running_max(value),
-        known=last_known(value),
         before=previous(value),
     )
     expected, seen = [], {}
@@ -66,7 +65,7 @@ def test_running_values(either_spark, backward):
         earlier = [one for one in seen.setdefault(key, []) if one is not None]
         seen[key].append(own)
         known = [one for one in seen[key] if one is not None]
-        folds = (sum(known), max(known), known[-1]) if known else (None,) * 3
+        folds = (sum(known), max(known)) if known else (None, None)
         expected.append((seq, len(seen[key]), *folds, earlier[-1] if earlier else None))
     assert rows(scanned.drop("key", "time", "value")) == sorted(expected)
 
@@ -109,6 +108,16 @@ def test_as_of_join(either_spark, or_first, strict, forward):
     assert rows(joined, "seq", "found_seq", "found") == expected
 
 
+def test_a_key_can_be_cut_into_thousands_of_slices(slicing_spark):
+    count = 200_000
+    probes = slicing_spark.range(count).selectExpr("1 AS key", "id AS time")
+    facts, found = probes.where("time % 7 = 0"), {"found": F.col("time")}
+    with overridden(slicing_spark, {SHARES_SETTING: "5000"}):
+        assert Timeline.fit(probes, ["key"], ["time"]).most_cuts > 10_000
+        joined = join_as_of(probes, facts, ["key"], found, order=["time"])
+    assert joined.where("found = time - time % 7").count() == count
+
+
 def test_a_flood_of_copies_is_merged_before_an_as_of_join(slicing_spark):
     probes, facts = [("a", 5, 0, None)] * 300, [("a", 4, 1, 7)] * 300
     joined = join_as_of(

@@ -29,7 +29,7 @@ from tallyhouse.sources import database, scratch
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import LOG_TABLES, RECORD_SCHEMA, Inputs, InputStreams
 from tallyhouse.sources.kafka import Kafka
-from tallyhouse.sources.logs import ReplicatedStreams
+from tallyhouse.sources.logs import BatchLog, ReplicatedStreams
 from tallyhouse.sources.records import decode, decode_trusted, decoded_log, encode
 from tallyhouse.sources.store import MERGE_FACTOR, Store, Table
 from tallyhouse.streaming.job import StreamOptions
@@ -71,6 +71,13 @@ def test_writes_show_only_after_a_commit_and_a_second_writer_is_refused(spark, t
     assert rows(Store.open(spark, str(tmp_path)).read(VALUES)) == [(1, 1, 1)]
 
 
+def test_a_log_shows_neither_a_failed_batch_nor_a_repeated_one(spark, tmp_path):
+    log = BatchLog(spark, str(tmp_path), VALUES.schema)
+    values(spark, (9, 9, 9.0)).write.parquet(str(tmp_path / "_drafts" / "abandoned"))
+    log.append(0, values(spark, (1, 1, 1.0)))
+    assert rows(log.append(0, values(spark, (2, 2, 2.0)))) == rows(log.read()) == [(1, 1, 1)]
+
+
 @pytest.mark.parametrize("name", LOG_TABLES)
 def test_logs_survive_encoding_exactly(spark, awkward_dir, name):
     entity = LOG_TABLES[name]

@@ -145,6 +145,8 @@ def test_assets_are_published_while_the_input_goes_on(spark, tmp_path):
     # User 1's only record has left the inbox by now, yet the delete still counts; user 3's not.
     deletes = [cash(4, 200, 1, DELETE), cash(5, 200, 3, DELETE)]
     feed.deliver(cash_log=deletes, **all_feeds_reach(200))
+    spent = [folder for folder in feed.job().unused_folders() if "/inbox/" in folder]
+    assert len(spent) == 2
     feed.job().finish()
     assert rows(feed.job().table(), "uid", "total_value") == [(1, 0), (2, 2)]
     assert rows(feed.job().topic(ASSETS).records.read(), "ts", "record_key", "record_value")[0] == (
@@ -267,3 +269,8 @@ def test_on_the_wall_clock_a_redelivered_record_is_not_news(spark, tmp_path):
     feed.deliver(cash_log=[cash(1, 0, 1, 5.0), cash(2, 0, 1, 6.0)])
     feed.deliver(cash_log=[cash(1, 0, 1, 5.0)])
     assert set(rows(feed.job().finish(), "cash_value")) == {(6,)}
+
+
+def test_a_job_that_needs_event_time_refuses_the_wall_clock(spark, awkward_dir):
+    with pytest.raises(ValueError, match="wall clock"):
+        QuoteBarJob.over(spark, str(awkward_dir), options=StreamOptions(wall_clock=True))
