@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import steps
 from tallyhouse.operators.combine import stack
 from tallyhouse.session import shuffle_partitions
 
@@ -37,7 +38,7 @@ def spread_join(
         stack(*marks)
         .groupBy(*key)
         .agg(*(F.ceil(F.count(side) / tile_rows).alias(side) for side in sides))
-        .where(F.col("_left") * F.col("_right") > 1)
+        .where(F.greatest(*sides) > 1)
     )
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
@@ -45,7 +46,7 @@ def spread_join(
             look_up(rows, grids, key, "left")
             .fillna(1, list(sides))
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .withColumn(other, F.explode(steps(F.lit(0), F.col(other) - 1, 1)))
         )
 
     tile, tasks = [*key, *sides], shuffle_partitions(left.sparkSession)
