@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def any_null(*names: str) -> Column:
     return any_of(F.col(name).isNull() for name in names)
 
 
+def present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet reader."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
 def first_that_applies(**rules: Column) -> Column:
     """The name of the first rule whose condition holds, or null if none does."""
     return F.coalesce(*(F.when(condition, F.lit(name)) for name, condition in rules.items()))

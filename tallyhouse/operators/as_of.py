@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import steps
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import named, present
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.latest import BY_TIME
 from tallyhouse.operators.timeline import Timeline
@@ -88,7 +88,7 @@ def _seeds(facts: DataFrame, timeline: Timeline, forward: bool, or_first: bool)
 
     ends = (
         timeline.with_slices(facts.withColumn("_spread", F.lit(None).cast("bigint")))
-        .dropna(subset="_last_slice")
+        .where(present("_last_slice"))
         .groupBy(*timeline.key, "_last_slice", turned("_slice").alias("turn"))
         .agg(first("_fact", place).alias("first"), last("_fact", place).alias("last"))
     )

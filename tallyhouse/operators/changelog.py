@@ -12,6 +12,8 @@ from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.latest import BY_SEQ, latest
 from tallyhouse.operators.timeline import Timeline, previous, running_max
 
+MAX_BROADCAST_KEYS = 1_000_000
+
 
 def distinct_records(log: DataFrame, key: Sequence[str]) -> DataFrame:
     """The log without repeated deliveries."""
@@ -67,15 +69,17 @@ def drop_void_deletes(
 ) -> DataFrame:
     """Drop the deletes whose key's previous record by ``seq`` is missing or a delete itself.
 
-    ``context`` holds the records among which to look, if ``log`` is only a stretch of them. Only
-    keys that have a delete are put in order.
+    ``context`` holds the records among which to look, if ``log`` is only a stretch of them. Unless
+    the deletes are too many to broadcast, it is narrowed to their keys before being put in order.
     """
     deletes = log.where("is_delete")
-    context = (log if context is None else context).select(*key, "seq", "is_delete")
-    deleted_keys = deletes.select(F.xxhash64(*key).alias("_deleted")).distinct()
-    related = context.join(deleted_keys, F.xxhash64(*key) == F.col("_deleted"), "left_semi")
-    was_live, like = {"_was_live": ~F.col("is_delete")}, (deletes, log)
-    checked = join_as_of(deletes, related, key, was_live, order=BY_SEQ, strict=True, like=like)
+    if context is None:
+        context = log
+    elif deletes.count() <= MAX_BROADCAST_KEYS:
+        deleted = F.broadcast(deletes.select(F.xxhash64(*key).alias("_deleted")))
+        context = context.join(deleted, F.xxhash64(*key) == F.col("_deleted"), "left_semi")
+    was_live = {"_was_live": ~F.col("is_delete")}
+    checked = join_as_of(deletes, context, key, was_live, order=BY_SEQ, strict=True)
     return upserts(log).unionByName(checked.where("_was_live").drop("_was_live"))
 
 

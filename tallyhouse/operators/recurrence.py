@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.columns import present
 from tallyhouse.functions.kernels import compose_earlier_steps
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.latest import latest
@@ -26,7 +27,7 @@ def solve_recurrence(
     before = F.col("_offset")
     if timeline.is_cut:
         steps = materialize(_compose(timeline.with_slices(steps), [*key, "_slice"], timeline.order))
-        last_steps = latest(steps.dropna(subset="_slice"), [*key, "_slice"], timeline.order)
+        last_steps = latest(steps.where(present("_slice")), [*key, "_slice"], timeline.order)
         whole_slices = last_steps.select(
             *key,
             "_slice",

@@ -62,7 +62,10 @@ def previous(value: Column) -> Running:
 
 @dataclass(frozen=True)
 class Timeline:
-    """An order of each key's rows, with the points at which hot keys are cut."""
+    """An order of each key's rows, with the points at which hot keys are cut.
+
+    With no key columns it orders a whole table, as one hot key.
+    """
 
     key: tuple[str, ...]
     order: tuple[str, ...]
@@ -139,7 +142,10 @@ class Timeline:
         search, tripling in size with each.
         """
         rows = rows.withColumns({"_key": self._key_hash(), "_place": F.struct(*self.order)})
-        rows = rows.join(F.broadcast(self.cuts), "_key", "left")
+        if self.key:
+            rows = rows.join(F.broadcast(self.cuts), "_key", "left")
+        else:
+            rows = rows.withColumn("_cuts", self.cuts.select("_cuts").scalar())
         rows = rows.withColumn("_slice", F.when(F.col("_cuts").isNotNull(), 0))
         for bit in reversed(range(self.most_cuts.bit_length())):
             further = F.col("_slice") + (1 << bit)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import DAY, HOUR, MINUTE, floor_to
+from tallyhouse.functions.columns import present
 from tallyhouse.model import ASSETS, PROFITS, STANDARD_CADENCE, fields_ddl
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.joins import TILE_ROWS, spread_join
@@ -35,7 +36,7 @@ def store_current_values(store: Store, accounts: DataFrame) -> None:
     accounts = materialize(accounts)
     concurrently(
         store.spark,
-        lambda: store.replace(CURRENT_ASSETS, accounts.dropna(subset="total_value")),
+        lambda: store.replace(CURRENT_ASSETS, accounts.where(present("total_value"))),
         lambda: store.replace(CURRENT_PROFITS, accounts),
     )
 
@@ -61,7 +62,7 @@ def look_up_points(requests: DataFrame, trend: DataFrame) -> DataFrame:
     short range is never compared with a user's whole history. If one user has very many requests,
     answering them is spread over tasks.
     """
-    ranges = requests.where(F.col("start_ts") <= F.col("end_ts")).dropna(subset="uid")
+    ranges = requests.where(F.col("start_ts") <= F.col("end_ts")).where(present("uid"))
     ranges = ranges.select("request_id", "uid", "start_ts", "end_ts")
     earliest, latest, most_per_user = (
         ranges.groupBy("uid")

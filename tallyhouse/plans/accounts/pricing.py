@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import millis
+from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import standing, total, worth
 from tallyhouse.model import POSITIONS, QUOTES
 from tallyhouse.operators.as_of import join_as_of
@@ -57,7 +58,7 @@ def price_position_log(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     )
     return (
         price_changes(changes, usable_quotes(quotes))
-        .dropna(subset="price")
+        .where(present("price"))
         .select("uid", "stock_id", "seq", "ts", "is_delete", "waited", "quantity", "price")
         .withColumn("position_value", worth())
     )

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import millis, utc_date
+from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import doubles, worth
 from tallyhouse.model import ASSETS, LEDGER, PROFITS, QUOTES, Cadence, fields_ddl
 from tallyhouse.operators.changelog import drop_void_deletes
@@ -94,7 +95,7 @@ def sum_assets(valued: DataFrame, cadence: Cadence) -> DataFrame:
     is_cash = F.col("stock_id").isNull()
     sums = {"cash": is_cash, "positions": ~is_cash}
     cash, positions = F.col("cash"), F.col("positions")
-    known = valued.dropna(subset="amount")
+    known = valued.where(present("amount"))
     return settled_sums(known, ["uid"], ["stock_id"], sums, cadence.asset_gap, BY_TIME).select(
         "uid",
         "ts",

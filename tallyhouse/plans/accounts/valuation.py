@@ -10,6 +10,7 @@ which a missing part counts as 0.
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import (
     doubles,
     exact_sum,
@@ -70,7 +71,7 @@ def value_as_booked(
     last_changes = latest(positions, POSITIONS.key).select(
         "uid", "stock_id", "ts", standing("quantity").alias("quantity")
     )
-    priced = with_known_price(last_changes, prices, (positions, prices)).dropna(subset="price")
+    priced = with_known_price(last_changes, prices, (positions, prices)).where(present("price"))
     parts = stack(
         current_cash(cash),
         priced.select("uid", worth().alias("position_value")),

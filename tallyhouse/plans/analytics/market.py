@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MINUTE, floor_to, millis
-from tallyhouse.functions.columns import first_that_applies
+from tallyhouse.functions.columns import first_that_applies, present
 from tallyhouse.functions.kernels import best_peers_in_tile
 from tallyhouse.functions.money import or_zero
 from tallyhouse.model import POSITIONS, QUOTES
@@ -49,7 +49,7 @@ def window_closes(quotes: DataFrame, window_ms: int) -> DataFrame:
 
 def log_returns(quotes: DataFrame, window_ms: int) -> DataFrame:
     """Each stock's log return, as ``value``, in the windows that have one."""
-    closes = window_closes(quotes, window_ms).dropna(subset="ratio")
+    closes = window_closes(quotes, window_ms).where(present("ratio"))
     return closes.select("stock_id", "window", F.log("ratio").alias("value"))
 
 
@@ -159,7 +159,7 @@ def flag_bad_quotes(quotes: DataFrame, positions: DataFrame) -> DataFrame:
     reason = first_that_applies(
         not_positive=F.col("price") <= 0, jump=F.abs(F.col("price") - usual) > usual / 10
     )
-    flagged = with_usual_price(prices).withColumn("reason", reason).dropna(subset="reason")
+    flagged = with_usual_price(prices).withColumn("reason", reason).where(present("reason"))
     priced = join_as_of(upserts(positions), prices, QUOTES.key, {"quote_seq": F.col("seq")})
     uses = distinct_records(priced, POSITIONS.key).groupBy("stock_id", "quote_seq").count()
     return (

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import any_null, first_that_applies
+from tallyhouse.functions.columns import any_null, first_that_applies, present
 from tallyhouse.functions.money import (
     exact,
     negative_part,
@@ -118,7 +118,7 @@ def track_average_cost(trades: DataFrame, quotes: DataFrame) -> DataFrame:
 
 def _priced_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     priced = with_last_price(trades.where(F.col("quantity") != 0), usable_quotes(quotes))
-    return complete_trades(priced.dropna(subset="price"))
+    return complete_trades(priced.where(present("price")))
 
 
 def enrich_trades(spark: SparkSession, input_dir: str) -> DataFrame:

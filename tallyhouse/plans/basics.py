@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import standing
 from tallyhouse.model import CASH, LEDGER, POSITIONS, QUOTES
 from tallyhouse.operators.changelog import current_rows, upserts
@@ -15,7 +16,7 @@ TRADE_ARGUMENTS = ("uid", "stock_id", "quantity")
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:
     """The quote log without deletes and null prices: a stock's last price lives on."""
-    return upserts(quotes).dropna(subset="price").select("stock_id", "price", "seq", "ts")
+    return upserts(quotes).where(present("price")).select("stock_id", "price", "seq", "ts")
 
 
 def current_prices(quotes: DataFrame) -> DataFrame:
@@ -49,14 +50,14 @@ def balance_records(cash: DataFrame, positions: DataFrame) -> DataFrame:
 
 def counted_ledger_records(ledger: DataFrame) -> DataFrame:
     """The ledger records that profit is measured against: no deletes, and a known user."""
-    return upserts(ledger).dropna(subset="uid").select("id", "uid", "inout_value", "seq", "ts")
+    return upserts(ledger).where(present("uid")).select("id", "uid", "inout_value", "seq", "ts")
 
 
 def standing_entries(ledger: DataFrame) -> DataFrame:
     """The ledger entries that still stand, each under its present owner."""
-    return current_rows(ledger, LEDGER).dropna(subset="uid")
+    return current_rows(ledger, LEDGER).where(present("uid"))
 
 
 def complete_trades(trades: DataFrame) -> DataFrame:
     """Each trade once, if it has all its arguments."""
-    return trades.dropna(subset=TRADE_ARGUMENTS).distinct()
+    return trades.where(present(*TRADE_ARGUMENTS)).distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import array_sum, dot, number_array, products
+from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import negative_part, positive_part, standing, total
 from tallyhouse.model import CASH, LEDGER
 from tallyhouse.operators.changelog import distinct_records
@@ -93,7 +94,7 @@ def describe_behaviour(
         rewrites,
     )
     features = [F.max(name).alias(name) for name in parts.columns if name != "uid"]
-    return parts.dropna(subset="uid").groupBy("uid").agg(*features).fillna(0)
+    return parts.where(present("uid")).groupBy("uid").agg(*features).fillna(0)
 
 
 def rank_unusual(behaviour: DataFrame) -> DataFrame:

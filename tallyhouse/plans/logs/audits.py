@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import first_that_applies
+from tallyhouse.functions.columns import first_that_applies, present
 from tallyhouse.functions.text import fold_upper
 from tallyhouse.operators.changelog import with_lateness
 from tallyhouse.operators.combine import stack, stack_tagged
@@ -38,8 +38,8 @@ def find_breaks(events: DataFrame) -> DataFrame:
     )
     event, previous_seq = ("seq", "source_table", "op"), F.col("last.seq").alias("previous_seq")
     broken = chained.select(*event, problem.alias("problem"), previous_seq)
-    invalid = events.dropna(subset="reason").select(*event, F.lit("invalid").alias("problem"))
-    return stack(broken.dropna(subset="problem"), invalid.distinct())
+    invalid = events.where(present("reason")).select(*event, F.lit("invalid").alias("problem"))
+    return stack(broken.where(present("problem")), invalid.distinct())
 
 
 def profile_partitions(logs: dict[str, DataFrame]) -> DataFrame:
@@ -79,7 +79,7 @@ def find_spelling_variants(positions: DataFrame, quotes: DataFrame, trades: Data
     }
     spellings = materialize(
         stack_tagged("used_in", **{name: rows.distinct() for name, rows in uses.items()})
-        .dropna(subset="stock_id")
+        .where(present("stock_id"))
         .groupBy("stock_id")
         .agg(*(F.count_if(F.col("used_in") == name).alias(name) for name in uses))
         .withColumn("folded_id", fold_upper("stock_id"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import present
 from tallyhouse.model import POSITIONS
 from tallyhouse.operators.changelog import distinct_records, to_messages
 from tallyhouse.operators.latest import BY_SEQ
@@ -35,7 +36,7 @@ def last_rows(positions: DataFrame) -> DataFrame:
             F.max_by("ts", row_seq).alias("ts"),
             (F.max(row_seq) == F.max("seq")).alias("is_add"),
         )
-        .dropna(subset="seq")
+        .where(present("seq"))
     )
 
 

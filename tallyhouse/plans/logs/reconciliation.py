@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import SECOND, floor_to, millis
+from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import doubles, exact, exact_sum, or_zero, standing
 from tallyhouse.model import CASH, LEDGER, POSITIONS
 from tallyhouse.operators.changelog import distinct_records
@@ -25,7 +26,7 @@ def match_entries_to_cash(ledger: DataFrame, cash: DataFrame) -> DataFrame:
     Entries meet only the moves that share their user, second and band of amounts, and equal moves
     of one millisecond count as one, so a busy account does not pair everything with everything.
     """
-    entries = earliest(counted_ledger_records(ledger).dropna(subset="inout_value"), LEDGER.key)
+    entries = earliest(counted_ledger_records(ledger).where(present("inout_value")), LEDGER.key)
     own_cell = floor_to(millis(), CASH_DELAY)
     nearby = entries.drop("seq").withColumn(
         "cell", F.explode(F.array(own_cell - CASH_DELAY, own_cell, own_cell + CASH_DELAY))

@@ -3,13 +3,20 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import present
 from tallyhouse.model import ASSETS, PROFITS, SOURCE_ENTITIES, SOURCE_FIELDS, Entity
 from tallyhouse.operators.latest import latest
 from tallyhouse.plans.accounts.lookups import CURRENT_ASSETS, CURRENT_PROFITS, store_current_values
 from tallyhouse.plans.accounts.valuation import value_as_booked
 from tallyhouse.session import concurrently, overridden
 from tallyhouse.sources.inputs import RECORD_SCHEMA, Inputs
-from tallyhouse.sources.records import RECORD_PLACE, decode, decoded_log, is_readable
+from tallyhouse.sources.records import (
+    DECODE_SETTINGS,
+    RECORD_PLACE,
+    decode,
+    decoded_log,
+    is_readable,
+)
 from tallyhouse.sources.scratch import materialize, output_folder
 from tallyhouse.sources.store import Store, Table
 
@@ -25,12 +32,9 @@ def typed_log_table(entity: Entity) -> Table:
 
 
 def decode_once(records: DataFrame) -> DataFrame:
-    """Decode each distinct record a single time. Only unreadable records keep their bytes.
-
-    JSON allows an object to repeat a name; the last value counts.
-    """
+    """Decode each distinct record a single time. Only unreadable records keep their bytes."""
     raw = {name: F.when(~is_readable(), F.col(name)) for name in ("record_key", "record_value")}
-    with overridden(records.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+    with overridden(records.sparkSession, DECODE_SETTINGS):
         return materialize(decode(records.distinct()).withColumns(raw))
 
 
@@ -40,7 +44,7 @@ def compact(records: DataFrame) -> DataFrame:
     Nothing is parsed. Counting runs on offsets alone, so superseded values are not shuffled.
     """
     key = ["topic", "log_partition", "record_key"]
-    keyed = records.dropna(subset="record_key")
+    keyed = records.where(present("record_key"))
     counts = keyed.groupBy(*key).agg((F.count_distinct("log_offset") - 1).alias("superseded"))
     return latest(keyed, key, ["log_offset"]).join(counts, key)
 

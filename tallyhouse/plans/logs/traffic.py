@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, floor_to, instant, millis
+from tallyhouse.functions.columns import present
 from tallyhouse.operators.combine import stack_tagged, with_subtotals
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import Inputs
@@ -67,7 +68,7 @@ def find_hot_values(rows: DataFrame, column: str, percent: int = HOT_PERCENT) ->
             F.sum("estimated_rows").alias("feed_rows"),
         )
         .select(F.inline("counts"), "feed_rows")
-        .dropna(subset="hot_key")
+        .where(present("hot_key"))
         .where(F.col("estimated_rows") * 100 >= F.col("feed_rows") * percent)
     )
 

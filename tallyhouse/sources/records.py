@@ -12,6 +12,12 @@ from tallyhouse.model import FIELD_TYPES, SOURCE_ENTITIES, Entity, fields_ddl
 LOG_PARTITIONS = 12
 RECORD_PLACE = ("topic", "log_partition", "log_offset")
 READABLE_STATUSES = ("upsert", "delete")
+DECODE_SETTINGS = {
+    # JSON allows an object to repeat a name; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    # Fused into one method, the checks outgrow what the JVM compiles and run at half the speed.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+}
 
 
 def encode(log: DataFrame, entity: Entity, partitions: int = LOG_PARTITIONS) -> DataFrame:
@@ -56,6 +62,7 @@ def decode(records: DataFrame, entities: Sequence[Entity] = SOURCE_ENTITIES) ->
 
     Adds the entities' fields and a ``status``: ``upsert``, ``delete``, or else ``unknown_topic``,
     ``bad_key`` or ``bad_value``. Deletes fill only their key fields, unreadable records none.
+    Build and run it under ``DECODE_SETTINGS``.
     """
     raw_key, raw_value = F.col("record_key"), F.col("record_value")
     key, value = F.col("_key"), F.col("_value")

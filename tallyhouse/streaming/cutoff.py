@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import SECOND, instant
+from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import doubles, exact_sum, or_zero
 from tallyhouse.operators.changelog import with_lateness
 from tallyhouse.operators.combine import stack
@@ -66,7 +67,7 @@ class CutoffAssetJob(TimedJob):
         prices = usable_quotes(step.due("quotes"))
         valued, state = value_in_step(step, step.due(*BALANCE_FEEDS), prices)
         earlier = step.store.read(VALUED_BALANCES, matching=valued.select("uid"))
-        balances = VALUED_BALANCES.newest(stack(earlier, valued)).dropna(subset="amount")
+        balances = VALUED_BALANCES.newest(stack(earlier, valued)).where(present("amount"))
         cash, assets = exact_sum(F.when(F.isnull("stock_id"), F.col("amount"))), exact_sum("amount")
         accounts = balances.groupBy("uid").agg(
             F.max("ts").alias("ts"),
@@ -78,7 +79,7 @@ class CutoffAssetJob(TimedJob):
     def result(self) -> DataFrame:
         """The asset table, with each user's ``late_records`` and the ``late_quotes`` overall."""
         late = self.late_records().distinct()
-        by_user = late.dropna(subset="uid").groupBy("uid").agg(F.count("*").alias("late_records"))
+        by_user = late.where(present("uid")).groupBy("uid").agg(F.count("*").alias("late_records"))
         late_quotes = late.agg(F.count_if(F.col("feed") == "quotes")).scalar()
         return (
             self.store()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MINUTE, SECOND, floor_to, millis
-from tallyhouse.functions.columns import first_that_applies
+from tallyhouse.functions.columns import first_that_applies, present
 from tallyhouse.model import CASH, POSITIONS
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.changelog import upserts
@@ -111,7 +111,7 @@ class TradeLegJob(TimedJob):
         options: StreamOptions = DEFAULT_OPTIONS,
     ) -> None:
         feeds = {
-            "trades": trades.dropna(subset=TRADE_ARGUMENTS).drop("quantity"),
+            "trades": trades.where(present(*TRADE_ARGUMENTS)).drop("quantity"),
             "cash": upserts(cash).select(*CASH.key, "ts"),
             "positions": upserts(positions).select(*POSITIONS.key, "ts"),
         }

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import standing
 from tallyhouse.model import POSITIONS, fields_ddl
 from tallyhouse.operators.changelog import newer_than, to_messages
@@ -36,7 +37,7 @@ class PositionValueJob(TimedJob):
 
     def advance(self, step: Step) -> None:
         valued, state = value_in_step(step, step.due("positions"), step.due("quotes"))
-        priced = valued.dropna(subset="amount").withColumnRenamed("amount", "position_value")
+        priced = valued.where(present("amount")).withColumnRenamed("amount", "position_value")
         self.values.append(step.batch_id, priced)
         step.carry(state)
 

@@ -5,6 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import present
 from tallyhouse.model import SOURCE_ENTITIES, SOURCE_FIELDS, Entity
 from tallyhouse.operators.combine import stack_tagged
 from tallyhouse.operators.latest import BY_SEQ
@@ -46,7 +47,7 @@ class ReplicationJob(MergeJob):
             concurrently(
                 self.spark,
                 partial(store.upsert, SEEN_EVENTS, events),
-                partial(store.upsert, INVALID_EVENTS, events.dropna(subset="reason")),
+                partial(store.upsert, INVALID_EVENTS, events.where(present("reason"))),
                 *(
                     partial(self.topic(entity).append, batch_id, event_log(events, entity))
                     for entity in SOURCE_ENTITIES

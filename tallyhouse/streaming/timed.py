@@ -57,8 +57,14 @@ class Step:
 
     @property
     def is_last(self) -> bool:
+        """Whether the input has ended."""
         return self.end >= END_OF_TIME
 
+    @property
+    def is_only(self) -> bool:
+        """Whether this one step covers all records."""
+        return self.is_last and self.start == BEGINNING_OF_TIME
+
     def within(self, rows: DataFrame, back_ms: int = 0) -> DataFrame:
         """The rows whose ``ts`` lies in this step, or up to ``back_ms`` before it."""
         ts = F.col("ts")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import floor_to, millis
-from tallyhouse.functions.columns import named
+from tallyhouse.functions.columns import named, present
 from tallyhouse.functions.money import exact_sum, negative_part, positive_part, total
 from tallyhouse.model import CASH, LEDGER, POSITIONS, QUOTES, Entity
 from tallyhouse.operators.changelog import upserts
@@ -123,7 +123,7 @@ class TradeFlowJob(WindowJob):
     reads = ("trade_journal",)
 
     def select(self, records: DataFrame) -> DataFrame:
-        return records.dropna(subset=TRADE_ARGUMENTS)
+        return records.where(present(*TRADE_ARGUMENTS))
 
     def aggregate(self, records: DataFrame) -> DataFrame:
         by_trader = records.groupBy("stock_id", "uid", F.window("ts", "5 minutes", "1 minute")).agg(

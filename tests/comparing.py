@@ -33,6 +33,12 @@ def defined(name: str, input_dir) -> pa.Table:
         return pa.table(connection.sql(sql_definition(name)))
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan by which Spark computes rows, in full."""
+    jvm = rows.sparkSession._jvm
+    return jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Assert equal columns, types and rows in any order, allowing for rounding in doubles."""
     actual, expected = _sorted(actual), _sorted(expected)

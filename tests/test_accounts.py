@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import MINUTE
 from tallyhouse.model import STANDARD_CADENCE
+from tallyhouse.operators.joins import TILE_ROWS
 from tallyhouse.operators.series import trend_points
 from tallyhouse.plans.accounts.backfill import backfill_account_tables
 from tallyhouse.plans.accounts.history import profit_history
@@ -148,6 +149,16 @@ def test_ticks_keep_the_phase_of_the_first_change_and_ranges_include_both_ends(s
     ]
 
 
+def test_a_user_with_very_many_requests_gets_all_their_points(spark):
+    count = 3 * TILE_ROWS
+    points = spark.createDataFrame([(1, ms(0), 5.0), (1, ms(4000), 6.0)], ["uid", "ts", "value"])
+    requests = spark.range(count).selectExpr(
+        "id AS request_id", "1L AS uid", f"{ms(0)} + id % 2 AS start_ts", f"{ms(4000)} AS end_ts"
+    )
+    answers = look_up_points(requests, ASSET_TREND.rows(points))
+    assert rows(answers.groupBy("asset").count()) == [(5, count // 2), (6, count)]
+
+
 def test_a_backfill_replaces_earlier_output(spark, scenario, awkward_dir, tmp_path):
     backfill_account_tables(spark, str(awkward_dir), str(tmp_path))
     again = backfill_account_tables(spark, scenario, str(tmp_path))

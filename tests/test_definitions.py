@@ -1,10 +1,12 @@
 """Every job that SQL can state gives the rows of its SQL definition."""
 
+import re
+
 import pytest
 
 from tallyhouse.catalog import entry_points
 from tallyhouse.definitions import definition_files
-from tests.comparing import assert_same_rows, defined
+from tests.comparing import assert_same_rows, defined, physical_plan
 
 JOBS = entry_points()
 DEFINED = sorted(JOBS.keys() & definition_files().keys())
@@ -13,6 +15,7 @@ DEFINED = sorted(JOBS.keys() & definition_files().keys())
 def check(name, spark, input_dir):
     result = JOBS[name](spark, str(input_dir))
     assert_same_rows(result, defined(name, input_dir))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("name", DEFINED)

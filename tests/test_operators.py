@@ -110,7 +110,7 @@ def test_as_of_join(either_spark, or_first, strict, forward):
 
 def test_a_key_can_be_cut_into_thousands_of_slices(slicing_spark):
     count = 200_000
-    probes = slicing_spark.range(count).selectExpr("1 AS key", "id AS time")
+    probes = slicing_spark.range(count).selectExpr("id >= 0 AS key", "id AS time")
     facts, found = probes.where("time % 7 = 0"), {"found": F.col("time")}
     with overridden(slicing_spark, {SHARES_SETTING: "5000"}):
         assert Timeline.fit(probes, ["key"], ["time"]).most_cuts > 10_000

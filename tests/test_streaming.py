@@ -8,7 +8,7 @@ import pytest
 from tallyhouse.functions.clock import MINUTE, SECOND
 from tallyhouse.model import ASSETS, CASH
 from tallyhouse.operators.latest import latest
-from tallyhouse.sources.inputs import InputStreams
+from tallyhouse.sources.inputs import Inputs, InputStreams
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.accounts import AssetJob
 from tallyhouse.streaming.cutoff import CUTOFF_OPTIONS, CutoffAssetJob
@@ -242,6 +242,15 @@ def test_replicated_keys_stay_in_one_partition_and_bad_events_get_a_reason(spark
     assert valid + len(reasons) == defined("interpreted_events", awkward_dir).num_rows
 
 
+def test_a_repeated_batch_leaves_the_mirror_alone(spark, awkward_dir):
+    job = MirrorJob.over(spark, str(awkward_dir))
+    events = Inputs(spark, str(awkward_dir)).table("change_feed")
+    for batch_id, batch in ((0, events), (0, events), (1, events.where("seq < 600"))):
+        job.process(batch, batch_id)
+    assert job.store().commits == 2
+    assert_same_rows(job.result(), defined("mirror_source_tables", awkward_dir))
+
+
 def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path):
     job = MirrorJob.over(spark, str(awkward_dir), str(tmp_path))
     job.store().commit()
