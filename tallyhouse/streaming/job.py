@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, and three ways to run."""
 
 import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
@@ -28,6 +29,7 @@ END_OF_TIME = 250_000_000_000_000
 # An allowed lateness under which no window closes before the input ends.
 ANY_LATENESS = END_OF_TIME // 2
 TRIGGER = "10 seconds"
+POLL_SECONDS = 0.1
 
 logger = logging.getLogger(__name__)
 
@@ -117,9 +119,13 @@ class StreamJob(ABC):
         """What the job has written so far."""
 
     def start(self, every: str = TRIGGER) -> StreamingQuery:
-        """Run live until the returned query is stopped."""
+        """Run live until the returned query is passed to :meth:`stop`."""
         return self._start(processingTime=every)
 
+    def stop(self, query: StreamingQuery) -> None:
+        """End a live run."""
+        query.stop()
+
     def catch_up(self) -> None:
         """Process what has arrived and stop, leaving open the windows that may still grow."""
         query = self._start(availableNow=True)
@@ -140,13 +146,13 @@ class StreamJob(ABC):
         if self.options.files_per_batch:
             # The end must not overtake files that are still waiting for a micro-batch.
             self.catch_up()
-        if not files.exists(self.spark, f"{self.folder}/input_end/ended"):
-            files.publish_text(self.spark, f"{self.folder}/input_end", "ended", "ended\n")
+        # Always a new row: after a restart, Spark closes pending windows only in a batch with data.
+        files.publish_text(self.spark, f"{self.folder}/input_end", files.unique_name("end"), "end")
         self.catch_up()
         return self.result()
 
     def input_end(self) -> DataFrame:
-        """A stream that gets one row, at the end of time, when :meth:`finish` is called."""
+        """A stream that gets a row, at the end of time, when :meth:`finish` is called."""
         files.make_folder(self.spark, f"{self.folder}/input_end")
         lines = self.spark.readStream.text(f"{self.folder}/input_end")
         return lines.select(instant(END_OF_TIME).alias("ts"))
@@ -176,7 +182,7 @@ def running(jobs: Sequence[StreamJob], every: str = TRIGGER) -> Iterator[list[St
         queries = []
         for job in jobs:
             queries.append(job.start(every))
-            started.callback(queries[-1].stop)
+            started.callback(job.stop, queries[-1])
         yield queries
 
 
@@ -184,6 +190,7 @@ class WindowJob(StreamJob):
     """Aggregates by time window in Spark's state store, and appends each closed window once."""
 
     needs_event_time = True
+    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
 
     @abstractmethod
     def select(self, records: DataFrame) -> DataFrame:
@@ -217,6 +224,9 @@ class MergeJob(StreamJob):
     stop is recognised and passed over.
     """
 
+    _stopping: StreamingQuery | None = None
+    _is_paused = False
+
     @abstractmethod
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         """Write a batch's effects to the store, without committing."""
@@ -236,6 +246,16 @@ class MergeJob(StreamJob):
             self.merge(store, batch, batch_id)
             store.notes["batch"] = batch_id
             store.commit()
+        while self._stopping and self._stopping.isActive:
+            self._is_paused = True
+            time.sleep(POLL_SECONDS)
+
+    def stop(self, query: StreamingQuery) -> None:
+        """End a live run after the batch under way. Interrupting one is safe, but wastes it."""
+        self._is_paused, self._stopping = False, query
+        while query.isActive and query.status["isTriggerActive"] and not self._is_paused:
+            time.sleep(POLL_SECONDS)
+        query.stop()
 
     def topic(self, entity: Entity) -> Topic:
         """The JSON log to which this job writes an entity's changes."""

@@ -14,13 +14,17 @@ from tallyhouse.sources.inputs import InputStreams, Tables
 from tallyhouse.sources.logs import ReplicatedStreams
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.streaming.accounts import AssetJob, ProfitJob
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions, running
+from tallyhouse.streaming.job import (
+    DEFAULT_OPTIONS,
+    POLL_SECONDS,
+    StreamJob,
+    StreamOptions,
+    running,
+)
 from tallyhouse.streaming.replication import ReplicationJob
 from tallyhouse.streaming.timed import TimedJob
 from tallyhouse.streaming.trends import AssetTrendJob, ProfitTrendJob
 
-_POLL_SECONDS = 0.2
-
 
 class AccountSystem:
     """The asset, profit and two trend jobs over four source logs.
@@ -88,7 +92,7 @@ def wait_until_idle(job: TimedJob, queries: Sequence[StreamingQuery], for_ms: in
             for query in queries:
                 if not query.isActive:
                     raise query.exception() or RuntimeError("a job was stopped")
-            time.sleep(_POLL_SECONDS)
+            time.sleep(POLL_SECONDS)
 
     # The batch under way may have been cut before the last input appeared; the next cannot be.
     batches = job.progress().batches + 2

@@ -35,7 +35,9 @@ class DebounceJob(WindowJob):
     """
 
     entity: ClassVar[Entity]
-    settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+    settings = WindowJob.settings | {
+        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+    }
 
     def select(self, records: DataFrame) -> DataFrame:
         return records.select(*self.entity.fields, "seq", "ts", "is_delete")
