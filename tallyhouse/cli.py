@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from contextlib import suppress
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import LOG_TABLES, InputStreams, Tables
 from tallyhouse.sources.kafka import Kafka
 from tallyhouse.sources.logs import ReplicatedStreams
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, TRIGGER, StreamOptions, running
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, TRIGGER, StreamOptions, running, watch
 
 
 @dataclass(frozen=True)
@@ -112,8 +113,8 @@ def run_streams(spark: SparkSession, parsed: argparse.Namespace) -> None:
     inputs, known = Sources(spark, logs, files), stream_jobs()
     jobs = [known[name].reading(inputs, parsed.output, options) for name in parsed.jobs]
     if parsed.mode == "live":
-        with running(jobs, parsed.every):
-            spark.streams.awaitAnyTermination()
+        with running(jobs, parsed.every) as queries, suppress(KeyboardInterrupt):
+            watch(queries)
     else:
         for job in jobs:
             if parsed.mode == "finish":

@@ -1,6 +1,6 @@
-"""Regular series from irregular changes: filled periods, and trends with repeated points.
+"""Regular series from irregular changes.
 
-Both order at most one row per key and period, so elapsed time bounds the work of a task however
+These order at most one row per key and period, so elapsed time bounds the work of a task however
 busy a key is.
 """
 
@@ -9,9 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import ceil_to, floor_to, millis, steps
-from tallyhouse.operators.joins import look_up
-from tallyhouse.operators.latest import latest
+from tallyhouse.functions.clock import steps
 
 # Long ranges are expanded in pieces, so that no row has to hold a huge array.
 _STEPS_PER_PIECE = 4096
@@ -47,80 +45,3 @@ def fill_periods(
         .drop(period)
         .withColumnRenamed("_period", period)
     )
-
-
-def trend_memory(records: DataFrame) -> DataFrame:
-    """All that later ticks need of a user's records: the first time and the highest-seq record."""
-    first_ms = F.coalesce("first_ms", millis()) if "first_ms" in records.columns else millis()
-    return records.groupBy("uid").agg(
-        F.min(first_ms).alias("first_ms"),
-        *(F.max_by(name, "seq").alias(name) for name in ("ts", "seq", "value")),
-    )
-
-
-def trend_points(
-    records: DataFrame,
-    tick_ms: int,
-    until_ms: Column,
-    memory: DataFrame | None = None,
-    after_ms: Column | None = None,
-    is_thinned: bool = False,
-) -> DataFrame:
-    """A point for every record, and one per tick that repeats the user's highest-seq value.
-
-    Ticks fall every ``tick_ms`` after a user's first record, up to ``until_ms``. They are stamped
-    with their time floored to ``tick_ms``, and replace a record's point with the same stamp. A tick
-    is skipped if the record that it would repeat has exactly its time.
-
-    :param records: rows of ``uid``, ``ts``, ``seq`` and ``value``.
-    :param memory: to continue a trend, the :func:`trend_memory` of the earlier records.
-    :param after_ms: to continue a trend, the time up to which ticks were written.
-    :param is_thinned: the records come from a time window, so a user's fit in one task.
-    :return: one row per ``uid`` and ``ts`` in epoch milliseconds, with its ``value``.
-    """
-    records = records.select("uid", "ts", "seq", "value")
-    on_stamp = F.pmod(millis(), tick_ms) == 0
-    known = records.withColumns({"first_ms": millis(), "contested": on_stamp})
-    if memory is not None:
-        known = known.unionByName(memory.withColumn("contested", F.lit(False)))
-    origin = F.min("first_ms")
-    if is_thinned:
-        known = known.withColumn("origin", origin.over(Window.partitionBy("uid")))
-    else:
-        known = look_up(known, known.groupBy("uid").agg(origin.alias("origin")), ["uid"])
-        records = latest(records, ["uid", "ts"])
-
-    # One row per user and tick that has records since the tick before. Of their points only one
-    # can be contested: the one at the stamp that this tick would take.
-    next_tick = F.col("origin") + ceil_to(millis() - F.col("origin"), tick_ms)
-    contested_seq = F.when(F.col("contested"), F.col("seq"))
-    intervals = known.groupBy("uid", next_tick.alias("tick")).agg(
-        F.max("seq").alias("seq"),
-        F.max_by(millis(), "seq").alias("at"),
-        F.max_by("value", "seq").alias("value"),
-        F.max_by("value", contested_seq).alias("contested_value"),
-    )
-    so_far = Window.partitionBy("uid").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
-    intervals = intervals.withColumn("until", until_ms).withColumns(
-        {
-            "held_since": F.max_by("at", "seq").over(so_far),
-            "held_value": F.max_by("value", "seq").over(so_far),
-            "last_tick": held_until(["uid"], "tick", tick_ms, F.col("until")),
-        }
-    )
-
-    tick = F.col("tick")
-    fires = (F.col("held_since") != tick) & (tick <= F.col("until"))
-    point_stays = ~fires & F.col("contested_value").isNotNull()
-    first = F.when(fires | point_stays, tick).otherwise(tick + tick_ms)
-    if after_ms is not None:
-        first = F.greatest(first, tick + ceil_to(after_ms + 1 - tick, tick_ms))
-    last = F.greatest("last_tick", F.when(point_stays, tick))
-    value = F.when(point_stays & (F.col("time") == tick), F.col("contested_value"))
-    on_stamps = expand(intervals, "time", first, last, tick_ms).select(
-        "uid",
-        floor_to(F.col("time"), tick_ms).alias("ts"),
-        F.coalesce(value, "held_value").alias("value"),
-    )
-    between_stamps = records.where(~on_stamp)
-    return on_stamps.unionByName(between_stamps.select("uid", millis().alias("ts"), "value"))

@@ -30,7 +30,8 @@ def mark_every_minute(cash: DataFrame, positions: DataFrame, quotes: DataFrame)
     """Each user's assets at every whole minute, from their first record to the end of the logs.
 
     Prices travel as one array per stock and hour. Holdings are only expanded into minutes after the
-    last shuffle, which is by user and hour, and are summed in the same task.
+    last shuffle, which is by user and hour, and are summed in the same task. They are added in a
+    fixed order, so that an account that did not move keeps exactly the same value.
     """
     end = newest_millis(cash, positions, quotes)
     spans = _held_spans(balance_records(cash, positions), end)
@@ -47,6 +48,7 @@ def mark_every_minute(cash: DataFrame, positions: DataFrame, quotes: DataFrame)
     return (
         hourly.join(_hourly_prices(usable_quotes(quotes), end), ["stock_id", "hour"], "left")
         .repartition(shuffle_partitions(cash.sparkSession), "uid", "hour")
+        .sortWithinPartitions("uid", "hour", "stock_id")
         .withColumn("minute", F.explode(minutes))
         .groupBy("uid", "hour", "minute")
         .agg(
@@ -124,7 +126,7 @@ def mark_at(
     if measured["followed"]:
         followed = holdings.where(is_followed)
         changes = stack(
-            spread_join(prices.select("stock_id", "ts"), followed, QUOTES.key),
+            spread_join(prices.select("stock_id", "ts").distinct(), followed, QUOTES.key),
             look_up(positions, followed, POSITIONS.key),
         )
         parts.append(_sum_in_force(moments, valued(changes.dropDuplicates([*POSITIONS.key, "ts"]))))

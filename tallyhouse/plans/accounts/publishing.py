@@ -24,7 +24,7 @@ from tallyhouse.model import ASSETS, LEDGER, PROFITS, QUOTES, Cadence, fields_dd
 from tallyhouse.operators.changelog import drop_void_deletes
 from tallyhouse.operators.combine import newest_millis, stack
 from tallyhouse.operators.latest import BY_TIME
-from tallyhouse.operators.series import trend_points
+from tallyhouse.operators.trends import trend_points
 from tallyhouse.operators.windows import debounce, settled_sums, throttle
 from tallyhouse.plans.accounts.pricing import price_changes
 from tallyhouse.plans.basics import (

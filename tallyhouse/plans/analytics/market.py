@@ -94,8 +94,9 @@ def find_peers(quotes: DataFrame, block_stocks: int = BLOCK_STOCKS) -> DataFrame
         stocks=F.count("*"),
         span=or_zero(F.max(F.array_max("windows")) - F.min(F.array_min("windows"))),
     )
-    windows = measured["span"] // RETURN_WINDOW + 1
-    blocks = math.ceil(measured["stocks"] / max(1, min(block_stocks, BLOCK_CELLS // windows))) or 1
+    windows, tasks = measured["span"] // RETURN_WINDOW + 1, shuffle_partitions(quotes.sparkSession)
+    block_size = max(1, min(block_stocks, BLOCK_CELLS // windows))
+    blocks = max(math.ceil(measured["stocks"] / block_size), math.ceil(math.sqrt(tasks)))
 
     def best_peers(tile: pd.DataFrame) -> pd.DataFrame:
         return best_peers_in_tile(tile, PEERS, MIN_COMMON_WINDOWS)
@@ -111,7 +112,7 @@ def find_peers(quotes: DataFrame, block_stocks: int = BLOCK_STOCKS) -> DataFrame
         series.withColumn("tile", F.explode(own_tiles))
         .withColumn("is_subject", F.floor(F.col("tile") / blocks) == block)
         .withColumn("is_peer", F.col("tile") % blocks == block)
-        .repartition(min(blocks**2, shuffle_partitions(quotes.sparkSession)), "tile")
+        .repartition(tasks, "tile")
         .groupBy("tile")
         .applyInPandas(
             best_peers,

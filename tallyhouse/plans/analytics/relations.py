@@ -20,7 +20,8 @@ MIN_SIMILARITY = Fraction(3, 5)
 def pair_similar_users(positions: DataFrame, threshold: Fraction = MIN_SIMILARITY) -> DataFrame:
     """All pairs of users whose sets of stocks overlap by at least ``threshold`` of their union.
 
-    Users with the same portfolio are searched as one, and only listed out at the end.
+    A portfolio is one array, which the number of listed stocks bounds. Users with the same one are
+    searched as one, and only listed out at the end.
     """
     holdings = materialize(open_holdings(positions).select("uid", "stock_id"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "stock_id")))["stock_id"]

@@ -26,7 +26,7 @@ typed AS (
     ) AS amount
   FROM documents
 ),
-judged AS (
+classified AS (
   SELECT *,
     CASE
       WHEN topic NOT IN ('cash', 'positions', 'quotes', 'ledger') THEN 'unknown_topic'
@@ -54,4 +54,4 @@ SELECT topic, log_partition, log_offset, ts, status,
   if(filled = 'quotes', amount, NULL) AS price,
   if(filled = 'ledger', entry_type, NULL) AS inout_type,
   if(filled = 'ledger', amount, NULL) AS inout_value
-FROM judged
+FROM classified

@@ -8,34 +8,42 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-RECOMMENDED_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Streaming jobs run the same plans for every batch; keep their generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even when an aggregate on the same key follows it.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Many small shuffles feed steps that multiply rows, so they are not worth squeezing together.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Streaming jobs run the same plans for every batch; keep their generated code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the default type, this one has statistics, by which filters on time skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings. Results do not depend on them."""
+    """Start a session, with the recommended settings wherever the deployment has none of its own.
+
+    Results do not depend on them.
+    """
     builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:

@@ -3,7 +3,7 @@
 import logging
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from typing import ClassVar, Self
@@ -186,6 +186,15 @@ def running(jobs: Sequence[StreamJob], every: str = TRIGGER) -> Iterator[list[St
         yield queries
 
 
+def watch(queries: Sequence[StreamingQuery], until: Callable[[], bool] = lambda: False) -> None:
+    """Block until a condition holds, and raise if any of the queries ends before that."""
+    while not until():
+        for query in queries:
+            if not query.isActive:
+                raise query.exception() or RuntimeError("a job was stopped")
+        time.sleep(POLL_SECONDS)
+
+
 class WindowJob(StreamJob):
     """Aggregates by time window in Spark's state store, and appends each closed window once."""
 

@@ -14,13 +14,7 @@ from tallyhouse.sources.inputs import InputStreams, Tables
 from tallyhouse.sources.logs import ReplicatedStreams
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.streaming.accounts import AssetJob, ProfitJob
-from tallyhouse.streaming.job import (
-    DEFAULT_OPTIONS,
-    POLL_SECONDS,
-    StreamJob,
-    StreamOptions,
-    running,
-)
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions, running, watch
 from tallyhouse.streaming.replication import ReplicationJob
 from tallyhouse.streaming.timed import TimedJob
 from tallyhouse.streaming.trends import AssetTrendJob, ProfitTrendJob
@@ -86,20 +80,12 @@ class AccountSystem:
 
 def wait_until_idle(job: TimedJob, queries: Sequence[StreamingQuery], for_ms: int = 0) -> None:
     """Block until a wall-clock job has published all that reached it, and then ``for_ms`` more."""
-
-    def wait_for(condition: Callable[[], bool]) -> None:
-        while not condition():
-            for query in queries:
-                if not query.isActive:
-                    raise query.exception() or RuntimeError("a job was stopped")
-            time.sleep(POLL_SECONDS)
-
     # The batch under way may have been cut before the last input appeared; the next cannot be.
     batches = job.progress().batches + 2
-    wait_for(lambda: (progress := job.progress()).batches >= batches and not progress.is_waiting)
+    watch(queries, until=lambda: (now := job.progress()).batches >= batches and not now.is_waiting)
     if for_ms:
         deadline = time.time() * SECOND + for_ms
-        wait_for(lambda: job.progress().frontier > deadline)
+        watch(queries, until=lambda: job.progress().frontier > deadline)
 
 
 def source_changes_to_accounts(

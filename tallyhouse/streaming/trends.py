@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero
 from tallyhouse.model import ASSETS, PROFITS
 from tallyhouse.operators.changelog import upserts
-from tallyhouse.operators.combine import stack
 from tallyhouse.operators.latest import BY_SEQ
-from tallyhouse.operators.series import trend_memory, trend_points
+from tallyhouse.operators.trends import remember, trend_points
 from tallyhouse.operators.windows import throttle
 from tallyhouse.plans.accounts.publishing import ASSET_TREND, PROFIT_TREND, Trend
 from tallyhouse.sources.store import Store, Table
@@ -72,7 +71,7 @@ class TrendJob(TimedJob):
         )
         self.publish(store, self.trend.table, self.trend.rows(points))
         remembered = store.read(MEMORY, matching=changes.select("uid"))
-        step.carry({MEMORY: trend_memory(stack(remembered, changes))})
+        step.carry({MEMORY: remember(remembered, changes)})
 
     def result(self) -> DataFrame:
         return self.trend.read(self.store())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.clock import MINUTE
 from tallyhouse.model import STANDARD_CADENCE
 from tallyhouse.operators.joins import TILE_ROWS
-from tallyhouse.operators.series import trend_points
+from tallyhouse.operators.trends import trend_points
 from tallyhouse.plans.accounts.backfill import backfill_account_tables
 from tallyhouse.plans.accounts.history import profit_history
 from tallyhouse.plans.accounts.lookups import look_up_points
