@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             # Any job that joins without a condition fails its tests.
             "spark.sql.crossJoin.enabled": "false",
+            "spark.stage.maxConsecutiveAttempts": "100",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
