@@ -48,7 +48,7 @@ def to_messages(log: DataFrame, entity: Entity) -> DataFrame:
     """
     row = F.struct(*entity.values, "seq", "is_delete")
     records = Timeline.fit(log, entity.key, BY_SEQ).scan(
-        distinct_records(log, entity.key), replaced=previous(row)
+        distinct_records(log, entity.key), seeds_from=log, replaced=previous(row)
     )
     messages = F.array(
         F.col("replaced").withField("is_add", F.lit(False)), row.withField("is_add", F.lit(True))
@@ -83,16 +83,14 @@ def drop_void_deletes(
     return upserts(log).unionByName(checked.where("_was_live").drop("_was_live"))
 
 
-def with_lateness(
-    records: DataFrame, partition: Sequence[str], like: DataFrame | None = None
-) -> DataFrame:
-    """Add ``late_ms``: how far a record's time lies behind the records before it in its partition.
+def with_lateness(records: DataFrame, partition: Sequence[str], log: DataFrame) -> DataFrame:
+    """Add to a log's distinct records ``late_ms``, their lag behind those before them.
 
-    Records that share a ``seq`` are taken in time order, so they never make each other late.
+    Within a partition, equal ``seq`` go in time order, so that they never make each other late.
     """
-    timeline = Timeline.fit(records if like is None else like, partition, ("seq", "ts"))
     return (
-        timeline.scan(records, _newest=running_max(millis()))
+        Timeline.fit(log, partition, ("seq", "ts"))
+        .scan(records, seeds_from=log, _newest=running_max(millis()))
         .withColumn("late_ms", F.col("_newest") - millis())
         .drop("_newest")
     )

@@ -1,24 +1,29 @@
 """Runs of consecutive rows that share a state."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import named
+from tallyhouse.operators.changelog import distinct_records
 from tallyhouse.operators.timeline import Timeline, previous, running_max
 
 
 def find_runs(
-    records: DataFrame, timeline: Timeline, state: Column, **aggregates: Column
+    log: DataFrame, key: Sequence[str], order: Sequence[str], state: Column, **aggregates: Column
 ) -> DataFrame:
-    """One row per longest run of a key's records with the same non-null ``state``.
+    """One row per longest run of a key's distinct records with the same non-null ``state``.
 
     The result has the key, ``first_seq``, ``started_at``, ``ended_at``, ``records`` and the given
     aggregates over the run's records. A run ends at the time of the record after it, if there is
     one. A record's time is the greatest ``ts`` so far, so that periods never run backwards.
     """
-    values = [name for name in records.columns if name not in timeline.key]
+    values = [name for name in log.columns if name not in key]
+    timeline = Timeline.fit(log, key, order)
     marked = timeline.scan(
-        records.withColumn("_state", state),
+        distinct_records(log, key).withColumn("_state", state),
+        seeds_from=log.withColumn("_state", state),
         _before=previous(F.struct("_state")),
         _time=running_max(F.col("ts")),
     ).withColumn("_turns", ~F.col("_state").eqNullSafe(F.col("_before._state")))
@@ -33,7 +38,7 @@ def find_runs(
         .where(F.when(is_member, F.col("_state").isNotNull()).otherwise(ends_run))
         .withColumn("first_seq", first_seq)
         .withColumns({name: F.when(is_member, F.col(name)) for name in values})
-        .groupBy(*timeline.key, "first_seq")
+        .groupBy(*key, "first_seq")
         .agg(
             F.min("_time").alias("started_at"),
             F.max(F.when(~is_member, F.col("_time"))).alias("ended_at"),

@@ -12,6 +12,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import present
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -101,26 +102,32 @@ class Timeline:
         *,
         within: Sequence[str] = (),
         backward: bool = False,
+        seeds_from: DataFrame | None = None,
         **columns: Running,
     ) -> DataFrame:
         """Add running columns.
 
-        ``within`` narrows the key, such as to each stock of a user. ``backward`` runs from the
-        last row to the first, which turns "previous" into "next".
+        :param within: narrows the key, such as to each stock of a user.
+        :param backward: run from the last row to the first, which turns "previous" into "next".
+        :param seeds_from: a cheap table from which to sum up slices, so that ``rows`` need not be
+            stored for that. It has the same rows; unless a column is a sum, also copies of them.
         """
         group = [*self.key, *within]
         direction = F.desc if backward else F.asc
         order = [direction(name) for name in self.order]
-        rows = rows.withColumns({name: running.value for name, running in columns.items()})
+        values = {name: running.value for name, running in columns.items()}
         if not self.is_cut:
             if within and self.key:
                 # Later steps on the whole key then need no shuffle of their own.
                 rows = rows.repartition(*self.key)
-            return _fold(rows, Window.partitionBy(*group).orderBy(*order), columns)
+            window = Window.partitionBy(*group).orderBy(*order)
+            return _fold(rows.withColumns(values), window, columns)
 
-        rows = materialize(self.with_slices(rows).drop("_last_slice"))
+        if seeds_from is None:
+            rows = seeds_from = materialize(rows)
+        rows, seeds_from = (self.with_slices(one.withColumns(values)) for one in (rows, seeds_from))
         slice_totals = (
-            rows.where(F.col("_slice").isNotNull())
+            seeds_from.where(present("_last_slice"))
             .groupBy(*group, "_slice")
             .agg(*(self._total(rows, name, one, backward) for name, one in columns.items()))
         )
@@ -133,7 +140,8 @@ class Timeline:
             seeds.withColumn("_seed", F.lit(True)), allowMissingColumns=True
         )
         in_slice = Window.partitionBy(*group, "_slice").orderBy(F.desc("_seed"), *order)
-        return _fold(seeded, in_slice, columns).where(~F.col("_seed")).drop("_seed", "_slice")
+        scanned = _fold(seeded, in_slice, columns).where(~F.col("_seed"))
+        return scanned.drop("_seed", "_slice", "_last_slice")
 
     def with_slices(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``, found by binary search, and the key's ``_last_slice``; null if uncut.
@@ -190,6 +198,12 @@ class Timeline:
         return running.fold(name).cast(rows.schema[name].dataType).alias(name)
 
 
+def with_rank(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Number all rows from 1 in the given order, in as many tasks as their count calls for."""
+    rows = materialize(rows)
+    return Timeline.fit(rows, [], order).scan(rows, seeds_from=rows, **{name: row_count()})
+
+
 def _fold(rows: DataFrame, window: WindowSpec, columns: dict[str, Running]) -> DataFrame:
     def folded(name: str, running: Running) -> Column:
         frame = window.rowsBetween(Window.unboundedPreceding, 0 if running.includes_own_row else -1)

@@ -143,7 +143,8 @@ def _sum_in_force(moments: DataFrame, values: DataFrame) -> DataFrame:
     """Add to each moment the sum of the last ``held`` value of each of its user's stocks."""
     values = materialize(values)
     timeline = Timeline.fit(values, CASH.key, ("ts", "stock_id"))
-    moves = timeline.scan(values, within=["stock_id"], before=previous(F.col("held")))
+    before = previous(F.col("held"))
+    moves = timeline.scan(values, within=["stock_id"], seeds_from=values, before=before)
     sums = timeline.scan(moves, held=running_sum(exact(F.col("held") - exact("before"))))
     held, like = {"held": F.col("held")}, (moments, values)
     return join_as_of(moments, sums, CASH.key, held, order=timeline.order, like=like)

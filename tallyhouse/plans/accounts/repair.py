@@ -27,7 +27,7 @@ CLOSES = Table(
 
 def mark_late(log: DataFrame, entity: Entity, allowed_ms: int = ALLOWED_LATENESS) -> DataFrame:
     """The log's distinct records, with ``is_late`` for those too far behind their partition."""
-    records = with_lateness(distinct_records(log, entity.key), ["log_partition"], like=log)
+    records = with_lateness(distinct_records(log, entity.key), ["log_partition"], log)
     return materialize(records.withColumn("is_late", F.col("late_ms") > allowed_ms).drop("late_ms"))
 
 

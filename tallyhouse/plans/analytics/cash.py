@@ -19,12 +19,7 @@ from tallyhouse.sources.inputs import Inputs
 def find_overdrafts(cash: DataFrame) -> DataFrame:
     """Every run of negative balances. One that is still open lasts until the end of the log."""
     overdrawn = F.when(standing("cash_value") < 0, True)
-    episodes = find_runs(
-        distinct_records(cash, CASH.key),
-        Timeline.fit(cash, CASH.key, BY_TIME),
-        overdrawn,
-        lowest_cash=F.min("cash_value"),
-    )
+    episodes = find_runs(cash, CASH.key, BY_TIME, overdrawn, lowest_cash=F.min("cash_value"))
     duration = F.coalesce(millis("ended_at"), newest_millis(cash)) - millis("started_at")
     return episodes.withColumn("duration_ms", duration).select(
         "uid", "first_seq", "started_at", "ended_at", "duration_ms", "lowest_cash", "records"
@@ -33,9 +28,10 @@ def find_overdrafts(cash: DataFrame) -> DataFrame:
 
 def average_daily_balances(cash: DataFrame) -> DataFrame:
     """Per user and UTC date, the balance and the debt weighted by how long each held."""
+    records = distinct_records(cash, CASH.key)
     periods = (
         Timeline.fit(cash, CASH.key, BY_TIME)
-        .scan(distinct_records(cash, CASH.key), backward=True, until=previous(millis()))
+        .scan(records, backward=True, seeds_from=cash, until=previous(millis()))
         .withColumn("until", F.coalesce("until", newest_millis(cash)))
         .where(F.col("until") > millis())
     )

@@ -58,7 +58,7 @@ def measure_volatility(quotes: DataFrame) -> DataFrame:
     returns = materialize(log_returns(quotes, MINUTE))
     # Ranking finds the exact median without holding a window's returns in memory.
     by_value = Timeline.fit(returns, ["window"], ("value", "stock_id"))
-    ranked = by_value.scan(returns, rank=row_count())
+    ranked = by_value.scan(returns, seeds_from=returns, rank=row_count())
     market = (
         look_up(ranked, returns.groupBy("window").count(), ["window"])
         .where((2 * F.col("rank") - F.col("count")).between(0, 2))

@@ -114,7 +114,7 @@ def _closing_rows(store: Store, book: Book, trades: DataFrame, open_missing: boo
 
 def _confirmations(store: Store, trades: DataFrame) -> DataFrame:
     timeline = Timeline.fit(trades, ["uid"], ("ts", "trade_id"))
-    running = timeline.scan(trades, paid=running_sum(exact(CASH_BOOK.leg())))
+    running = timeline.scan(trades, seeds_from=trades, paid=running_sum(exact(CASH_BOOK.leg())))
     running = timeline.scan(running, within=["stock_id"], bought=running_sum(exact("quantity")))
     cash = store.read(CASH_BOOK.table).select("uid", "cash_value")
     held = store.read(POSITION_BOOK.table).select(*POSITIONS.key, F.col("quantity").alias("held"))

@@ -14,7 +14,7 @@ from tallyhouse.functions.money import negative_part, positive_part, standing, t
 from tallyhouse.model import CASH, LEDGER
 from tallyhouse.operators.changelog import distinct_records
 from tallyhouse.operators.combine import stack
-from tallyhouse.operators.timeline import Timeline, row_count
+from tallyhouse.operators.timeline import with_rank
 from tallyhouse.plans.basics import complete_trades, counted_ledger_records, standing_entries
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import Inputs
@@ -106,10 +106,9 @@ def rank_unusual(behaviour: DataFrame) -> DataFrame:
     behaviour = materialize(behaviour)
     first_scores = _scored(behaviour, usual=behaviour)
     (limit,) = first_scores.agg(F.percentile_approx("score", 1 - TRIMMED_SHARE)).fillna(0).first()
-    scored = materialize(_scored(behaviour, usual=first_scores.where(F.col("score") <= limit)))
-
+    scored = _scored(behaviour, usual=first_scores.where(F.col("score") <= limit))
     scored = scored.withColumn("closeness", -F.round("score", 9))
-    ranked = Timeline.fit(scored, [], ("closeness", "uid")).scan(scored, place=row_count())
+    ranked = with_rank(scored, "place", order=("closeness", "uid"))
     return ranked.select("uid", "place", "score", "main_feature", *behaviour.columns[1:])
 
 

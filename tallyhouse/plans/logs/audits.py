@@ -26,7 +26,8 @@ def find_breaks(events: DataFrame) -> DataFrame:
         table_row("after_row").alias("after"),
     )
     timeline = Timeline.fit(keyed, ("source_table", *KEY_FIELDS), BY_SEQ)
-    chained = timeline.scan(keyed.distinct(), last=previous(F.struct("seq", "op", "after")))
+    last_event = previous(F.struct("seq", "op", "after"))
+    chained = timeline.scan(keyed.distinct(), seeds_from=keyed, last=last_event)
 
     op = F.col("op")
     is_live, needs_row = (F.col("last.op") != "d").eqNullSafe(True), op.isin("u", "d")
@@ -56,7 +57,7 @@ def profile_partitions(logs: dict[str, DataFrame]) -> DataFrame:
     records = delivered.groupBy(*delivered.columns).agg(F.count("*").alias("copies"))
     key = F.struct(*(name for name in KEY_FIELDS if name in delivered.columns))
     return (
-        with_lateness(records, partition, like=delivered)
+        with_lateness(records, partition, delivered)
         .groupBy(*partition)
         .agg(
             F.sum("copies").alias("delivered"),

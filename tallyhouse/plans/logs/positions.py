@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
 from tallyhouse.model import POSITIONS
-from tallyhouse.operators.changelog import distinct_records, to_messages
+from tallyhouse.operators.changelog import to_messages
 from tallyhouse.operators.latest import BY_SEQ
 from tallyhouse.operators.runs import find_runs
-from tallyhouse.operators.timeline import Timeline
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.sources.store import Store, Table
@@ -42,11 +41,8 @@ def last_rows(positions: DataFrame) -> DataFrame:
 
 def validity_periods(positions: DataFrame) -> DataFrame:
     """One row per stretch of the log over which a holding kept the same quantity."""
-    timeline = Timeline.fit(positions, POSITIONS.key, BY_SEQ)
     held = F.when(~F.col("is_delete"), F.struct("quantity"))
-    runs = find_runs(
-        distinct_records(positions, POSITIONS.key), timeline, held, quantity=F.max("quantity")
-    )
+    runs = find_runs(positions, POSITIONS.key, BY_SEQ, held, quantity=F.max("quantity"))
     return runs.withColumnsRenamed({"started_at": "valid_from", "ended_at": "valid_to"})
 
 

@@ -64,11 +64,11 @@ def _band(amount: Column) -> Column:
 
 
 def _cash_moves(cash: DataFrame) -> DataFrame:
-    records = distinct_records(cash, CASH.key).withColumn("balance", standing("cash_value"))
+    balance = standing("cash_value")
     return (
         Timeline.fit(cash, CASH.key, BY_SEQ)
-        .scan(records, before=previous(F.col("balance")))
-        .withColumn("move", F.col("balance") - or_zero("before"))
+        .scan(distinct_records(cash, CASH.key), seeds_from=cash, before=previous(balance))
+        .withColumn("move", balance - or_zero("before"))
         .groupBy("uid", millis().alias("moved_ms"), "move")
         .agg(F.min("seq").alias("seq"))
         .withColumn("cell", floor_to(F.col("moved_ms"), CASH_DELAY))

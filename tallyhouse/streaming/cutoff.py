@@ -54,11 +54,11 @@ class CutoffAssetJob(TimedJob):
         return max(newest.values(), default=BEGINNING_OF_TIME) - self.options.lateness_ms
 
     def screen(self, store: Store, batch: DataFrame, frontier: int) -> DataFrame:
-        earlier = store.read(PARTITION_TIMES).withColumn("is_earlier", F.lit(True))
+        log = stack(store.read(PARTITION_TIMES).withColumn("is_earlier", F.lit(True)), batch)
         store.upsert(PARTITION_TIMES, PARTITION_TIMES.newest(batch))
         is_late = (F.col("late_ms") > self.options.lateness_ms) | (F.col("ts") < instant(frontier))
         return (
-            with_lateness(stack(earlier, batch.distinct()), PARTITION_TIMES.key, like=batch)
+            with_lateness(log.distinct(), PARTITION_TIMES.key, log)
             .where(F.isnull("is_earlier"))
             .select(*batch.columns, is_late.alias("is_late"))
         )

@@ -15,6 +15,7 @@ from tests.building import write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
+    java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={folder / 'derby.log'}"
     session = build_session(
         "local[*]",
         {
@@ -23,7 +24,7 @@ def spark(tmp_path_factory):
             "spark.sql.crossJoin.enabled": "false",
             "spark.stage.maxConsecutiveAttempts": "100",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder / 'derby.log'}",
+            "spark.driver.extraJavaOptions": java_options,
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
         },
