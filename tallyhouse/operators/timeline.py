@@ -88,9 +88,10 @@ class Timeline:
         shares = min(shares, MAX_SHARES)
         min_rows = int(spark.conf.get(MIN_ROWS_SETTING, None) or MIN_ROWS)
         bucket = F.pmod(whole._key_hash(), BUCKETS_PER_SHARE * shares)
-        sizes = [size for (size,) in rows.groupBy(bucket).count().select("count").collect()]
-        hot_rows = max(min_rows, sum(sizes) // shares)
-        return whole._cut(rows, hot_rows) if max(sizes, default=0) > hot_rows else whole
+        sizes = rows.groupBy(bucket).count()
+        count, largest = sizes.agg(F.sum("count"), F.max("count")).fillna(0).first()
+        hot_rows = max(min_rows, count // shares)
+        return whole._cut(rows, hot_rows) if largest > hot_rows else whole
 
     @property
     def is_cut(self) -> bool:
@@ -173,9 +174,11 @@ class Timeline:
             .withColumn("place", place)
             .where(F.col("place") % spacing == 0)
             .groupBy("_key")
-            .agg(F.sort_array(F.collect_list("cut")).alias("_cuts"))
+            .agg(
+                F.sort_array(F.collect_list("cut")).alias("_cuts"),
+                (F.size(F.collect_set("cut")) < F.count("*")).alias("crowded"),
+            )
             .where(F.size("_cuts") >= SLICES_PER_SHARE)
-            .withColumn("crowded", F.size(F.array_distinct("_cuts")) < F.size("_cuts"))
             .toArrow()
         )
         if not cuts.num_rows:

@@ -60,8 +60,8 @@ class Trend:
         return store.read(self.table).drop("day")
 
 
-ASSET_TREND = Trend("asset_trend", "asset")
-PROFIT_TREND = Trend("profit_trend", "profit")
+ASSET_TREND = Trend("user_asset_snapshot", "asset")
+PROFIT_TREND = Trend("user_profit_snapshot", "profit")
 
 
 def settle_balances(balances: DataFrame, cadence: Cadence) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Keyed tables in a relational database, over JDBC.
+"""Keyed tables of numbers in a relational database, over JDBC.
 
 Spark's JDBC writer can only append. So the tasks load a batch into a staging table in parallel, and
 the database folds it into the target in one transaction, using only standard SQL.
@@ -19,13 +19,7 @@ from tallyhouse.sources.store import Table
 URL_SETTING = "spark.tallyhouse.database.url"
 ROWS_PER_CONNECTION = 100_000
 
-_COLUMN_TYPES = {
-    "bigint": "BIGINT",
-    "int": "INTEGER",
-    "double": "DOUBLE PRECISION",
-    "date": "DATE",
-    "timestamp": "TIMESTAMP",
-}
+_COLUMN_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION"}
 
 
 @dataclass(frozen=True)

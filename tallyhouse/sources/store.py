@@ -46,6 +46,12 @@ class Table:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).fieldNames()
 
+    def without(self, column: str) -> "Table":
+        """The same keyed table, less one column and unpartitioned."""
+        kept = (one for one in StructType.fromDDL(self.schema) if one.name != column)
+        schema = ", ".join(f"{one.name} {one.dataType.simpleString()}" for one in kept)
+        return Table(self.name, schema, self.key, self.version)
+
     def newest(self, rows: DataFrame) -> DataFrame:
         """Reduce rows to the one with the highest version per key."""
         return latest(rows.select(*self.columns), self.key, self.version)

@@ -270,15 +270,15 @@ class MergeJob(StreamJob):
         """The JSON log to which this job writes an entity's changes."""
         return Topic(self.spark, self.output_dir, entity, self.options.kafka)
 
-    def publish(self, store: Store, table: Table, rows: DataFrame) -> None:
-        """Upsert results into a stored table, and into the database too if there is one.
+    def publish(self, store: Store, table: Table, rows: DataFrame, internal: str) -> None:
+        """Upsert results into a stored table, and but for one column into the database, if any.
 
         The database comes before the commit, so a stop in between repeats the same upsert.
         """
         stored = store.upsert(table, rows)
         if database := self.options.database:
-            database.create_table(table)
-            database.upsert(table, stored)
+            database.create_table(table.without(internal))
+            database.upsert(table.without(internal), stored)
 
     def source(self) -> DataFrame:
         """The stream whose micro-batches are merged."""

@@ -18,7 +18,7 @@ from tallyhouse.streaming.accounts import AssetJob, ProfitJob
 from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions, replay
 from tallyhouse.streaming.timed import Step, TimedJob
 
-CASH_TREND = Trend("cash_trend", "cash_value")
+CASH_TREND = Trend("user_cash_snapshot", "cash_value")
 MEMORY = Table(
     "memory",
     "uid bigint, first_ms bigint, ts timestamp, seq bigint, value double",
@@ -69,7 +69,7 @@ class TrendJob(TimedJob):
             after_ms=F.lit(after),
             is_thinned=bool(window),
         )
-        self.publish(store, self.trend.table, self.trend.rows(points))
+        self.publish(store, self.trend.table, self.trend.rows(points), internal="day")
         remembered = store.read(MEMORY, matching=changes.select("uid"))
         step.carry({MEMORY: remember(remembered, changes)})
 

@@ -206,8 +206,8 @@ def test_streaming_jobs_also_fill_a_database(spark, tmp_path):
     options = StreamOptions(database=Database.configured(spark))
     system = AccountSystem(InputStreams(spark, str(tmp_path)), options=options)
     system.finish()
-    assert rows(options.database.read(ASSET_TABLE)) == [(1, 6, 0, 6, 211)]
-    trend = options.database.read(PROFIT_TREND.table).drop("day")
+    assert rows(options.database.read(ASSET_TABLE)) == [(1, 6, 0, 6)]
+    trend = options.database.read(PROFIT_TREND.table)
     assert_same_rows(trend, system.profit_trend.result())
 
 
