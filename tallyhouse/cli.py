@@ -16,7 +16,7 @@ from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import LOG_TABLES, InputStreams, Tables
 from tallyhouse.sources.kafka import Kafka
 from tallyhouse.sources.logs import ReplicatedStreams
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, TRIGGER, StreamOptions, running, watch
+from tallyhouse.streaming.job import LIVE_OPTIONS, TRIGGER, StreamOptions, running, watch
 
 
 @dataclass(frozen=True)
@@ -62,7 +62,7 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     stream.add_argument(
         "--lateness",
         type=float,
-        default=DEFAULT_OPTIONS.lateness_ms / SECOND,
+        default=LIVE_OPTIONS.lateness_ms / SECOND,
         metavar="SECONDS",
         help="how long to wait for late records",
     )

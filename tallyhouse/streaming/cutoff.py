@@ -1,7 +1,5 @@
 """Assets within a bounded delay, at the price of leaving out records that come too late."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +12,10 @@ from tallyhouse.plans.accounts.publishing import ASSET_TABLE
 from tallyhouse.plans.basics import as_balances, usable_quotes
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.streaming.accounts import BALANCE_FEEDS, VALUED_BALANCES, value_in_step
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions, replay
+from tallyhouse.streaming.job import StreamOptions, replay
 from tallyhouse.streaming.timed import BEGINNING_OF_TIME, Step, TimedJob
 
-CUTOFF_OPTIONS = replace(DEFAULT_OPTIONS, lateness_ms=10 * SECOND)
+CUTOFF_OPTIONS = StreamOptions(lateness_ms=10 * SECOND)
 
 PARTITION_TIMES = Table(
     "partition_times",

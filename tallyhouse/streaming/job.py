@@ -40,8 +40,7 @@ class StreamOptions:
 
     :param lateness_ms: how far behind the newest record of earlier micro-batches a record may lie
         and still count. Results are held back for that long.
-    :param files_per_batch: caps a micro-batch. Without it a replay reads all files in one, so that
-        no record is ever too late.
+    :param files_per_batch: caps a micro-batch, which otherwise takes all files that have arrived.
     :param wall_clock: time records by their arrival, and keep time running while inputs are idle.
     :param database: also upsert the asset, profit and trend tables into this database.
     :param kafka: also send the records of the JSON logs to this cluster.
@@ -55,7 +54,9 @@ class StreamOptions:
     kafka: Kafka | None = None
 
 
-DEFAULT_OPTIONS = StreamOptions()
+LIVE_OPTIONS = StreamOptions()
+# Finished tables come to an end, so a replay can afford to wait for every record.
+REPLAY_OPTIONS = StreamOptions(lateness_ms=ANY_LATENESS)
 
 
 class StreamJob(ABC):
@@ -74,7 +75,7 @@ class StreamJob(ABC):
         self,
         records: DataFrame,
         output_dir: str | None = None,
-        options: StreamOptions = DEFAULT_OPTIONS,
+        options: StreamOptions = LIVE_OPTIONS,
     ) -> None:
         if options.wall_clock and self.needs_event_time:
             raise ValueError(f"{self.name} goes by its records' own times, not by the wall clock")
@@ -86,7 +87,7 @@ class StreamJob(ABC):
 
     @classmethod
     def reading(
-        cls, inputs: Tables, output_dir: str | None = None, options: StreamOptions = DEFAULT_OPTIONS
+        cls, inputs: Tables, output_dir: str | None = None, options: StreamOptions = LIVE_OPTIONS
     ) -> Self:
         """The job over the streams that it ``reads``."""
         output_dir = output_folder(inputs.spark, output_dir)
@@ -104,7 +105,7 @@ class StreamJob(ABC):
         spark: SparkSession,
         input_dir: str,
         output_dir: str | None = None,
-        options: StreamOptions = DEFAULT_OPTIONS,
+        options: StreamOptions = LIVE_OPTIONS,
     ) -> Self:
         """The job over the files of an input folder."""
         inputs = InputStreams(spark, input_dir, options.files_per_batch)

@@ -13,7 +13,7 @@ from tallyhouse.plans.basics import TRADE_ARGUMENTS, usable_quotes
 from tallyhouse.sources.logs import BatchLog
 from tallyhouse.sources.store import Table
 from tallyhouse.streaming.accounts import LAST_PRICES
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions, replay
+from tallyhouse.streaming.job import LIVE_OPTIONS, REPLAY_OPTIONS, StreamOptions, replay
 from tallyhouse.streaming.timed import Step, TimedJob
 
 LONGEST_QUOTE_GAP = 5 * MINUTE
@@ -81,7 +81,7 @@ class QuoteSilenceJob(TimedJob):
         self,
         quotes: DataFrame,
         output_dir: str | None = None,
-        options: StreamOptions = DEFAULT_OPTIONS,
+        options: StreamOptions = LIVE_OPTIONS,
     ) -> None:
         super().__init__({"quotes": usable_quotes(quotes)}, output_dir, options)
 
@@ -108,7 +108,7 @@ class TradeLegJob(TimedJob):
         cash: DataFrame,
         positions: DataFrame,
         output_dir: str | None = None,
-        options: StreamOptions = DEFAULT_OPTIONS,
+        options: StreamOptions = LIVE_OPTIONS,
     ) -> None:
         feeds = {
             "trades": trades.where(present(*TRADE_ARGUMENTS)).drop("quantity"),
@@ -134,7 +134,7 @@ def stream_quote_silences(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Raise an alert when a stock goes unquoted for over five minutes."""
     return replay([QuoteSilenceJob], spark, input_dir, output_dir, options)
@@ -144,7 +144,7 @@ def stream_trade_legs(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Watch that each trade's cash and position changes both appear within five seconds."""
     return replay([TradeLegJob], spark, input_dir, output_dir, options)

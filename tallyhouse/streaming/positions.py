@@ -11,7 +11,7 @@ from tallyhouse.plans.basics import usable_quotes
 from tallyhouse.sources.logs import BatchLog
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.accounts import value_in_step
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, MergeJob, StreamOptions, replay
+from tallyhouse.streaming.job import LIVE_OPTIONS, REPLAY_OPTIONS, MergeJob, StreamOptions, replay
 from tallyhouse.streaming.replication import mirror_table
 from tallyhouse.streaming.timed import Step, TimedJob
 
@@ -27,7 +27,7 @@ class PositionValueJob(TimedJob):
         positions: DataFrame,
         quotes: DataFrame,
         output_dir: str | None = None,
-        options: StreamOptions = DEFAULT_OPTIONS,
+        options: StreamOptions = LIVE_OPTIONS,
     ) -> None:
         changes = positions.withColumn("quantity", standing("quantity"))
         feeds = {"positions": changes, "quotes": usable_quotes(quotes)}
@@ -77,7 +77,7 @@ def stream_position_values(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Value position changes live, holding each back until its stock's first quote."""
     return replay([PositionValueJob], spark, input_dir, output_dir, options)
@@ -87,7 +87,7 @@ def stream_position_retractions(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Turn the position stream into add and withdraw messages as it arrives."""
     return replay([PositionMessageJob], spark, input_dir, output_dir, options)

@@ -13,7 +13,7 @@ from tallyhouse.session import cached, concurrently
 from tallyhouse.sources.change_events import event_log, interpret
 from tallyhouse.sources.inputs import SCHEMAS
 from tallyhouse.sources.store import Store, Table
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, MergeJob, StreamOptions, replay
+from tallyhouse.streaming.job import REPLAY_OPTIONS, MergeJob, StreamOptions, replay
 
 SEQS_PER_STRETCH = 1 << 16
 
@@ -86,7 +86,7 @@ def replicate_source_changes(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Replicate captured changes into four keyed JSON logs, setting invalid events aside."""
     return replay([ReplicationJob], spark, input_dir, output_dir, options)
@@ -96,7 +96,7 @@ def mirror_source_tables(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Keep copies of the four source tables current by merging their captured changes."""
     return replay([MirrorJob], spark, input_dir, output_dir, options)

@@ -14,7 +14,14 @@ from tallyhouse.sources.inputs import InputStreams, Tables
 from tallyhouse.sources.logs import ReplicatedStreams
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.streaming.accounts import AssetJob, ProfitJob
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions, running, watch
+from tallyhouse.streaming.job import (
+    LIVE_OPTIONS,
+    REPLAY_OPTIONS,
+    StreamJob,
+    StreamOptions,
+    running,
+    watch,
+)
 from tallyhouse.streaming.replication import ReplicationJob
 from tallyhouse.streaming.timed import TimedJob
 from tallyhouse.streaming.trends import AssetTrendJob, ProfitTrendJob
@@ -31,7 +38,7 @@ class AccountSystem:
         self,
         inputs: Tables,
         output_dir: str | None = None,
-        options: StreamOptions = DEFAULT_OPTIONS,
+        options: StreamOptions = LIVE_OPTIONS,
         replicate: bool = False,
     ) -> None:
         """With ``replicate``, a fifth job in front makes the source logs from change events."""
@@ -92,7 +99,7 @@ def source_changes_to_accounts(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Run all five jobs, from captured database changes to the asset, profit and trend tables."""
     inputs = InputStreams(spark, input_dir, options.files_per_batch)

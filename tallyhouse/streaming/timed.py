@@ -22,7 +22,7 @@ from tallyhouse.operators.combine import stack, stack_tagged
 from tallyhouse.session import concurrently
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.streaming.inbox import CLOCK, Inbox
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, END_OF_TIME, MergeJob, StreamOptions
+from tallyhouse.streaming.job import END_OF_TIME, LIVE_OPTIONS, MergeJob, StreamOptions
 
 # Epoch milliseconds in the year 68, earlier than any record.
 BEGINNING_OF_TIME = -60_000_000_000_000
@@ -126,7 +126,7 @@ class TimedJob(MergeJob):
         self,
         feeds: dict[str, DataFrame],
         output_dir: str | None = None,
-        options: StreamOptions = DEFAULT_OPTIONS,
+        options: StreamOptions = LIVE_OPTIONS,
     ) -> None:
         super().__init__(stack_tagged("feed", **feeds), output_dir, options)
         self.feeds = tuple(feeds)

@@ -23,7 +23,7 @@ from tallyhouse.operators.combine import stack
 from tallyhouse.operators.latest import BY_SEQ
 from tallyhouse.plans.basics import BALANCE_KEY, balance_records, usable_quotes
 from tallyhouse.sources.store import Store, Table
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, MergeJob, StreamOptions, replay
+from tallyhouse.streaming.job import LIVE_OPTIONS, REPLAY_OPTIONS, MergeJob, StreamOptions, replay
 from tallyhouse.streaming.replication import mirror_table
 
 INFLOWS = Table(
@@ -126,7 +126,7 @@ class MarkedAssetJob(MergeJob):
         positions: DataFrame,
         quotes: DataFrame,
         output_dir: str | None = None,
-        options: StreamOptions = DEFAULT_OPTIONS,
+        options: StreamOptions = LIVE_OPTIONS,
     ) -> None:
         records = stack(balance_records(cash, positions), usable_quotes(quotes))
         super().__init__(records, output_dir, options)
@@ -159,7 +159,7 @@ def stream_standing_inflow(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Keep each user's net deposits current as entries are added, amended, deleted or moved."""
     return replay([StandingInflowJob], spark, input_dir, output_dir, options)
@@ -169,7 +169,7 @@ def stream_stock_holdings(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Keep the holders and the long and short quantity of every stock current."""
     return replay([StockHoldingsJob], spark, input_dir, output_dir, options)
@@ -179,7 +179,7 @@ def stream_marked_assets(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Keep every user's assets current at market prices, revaluing holders on each quote."""
     return replay([MarkedAssetJob], spark, input_dir, output_dir, options)

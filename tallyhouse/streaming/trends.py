@@ -15,7 +15,7 @@ from tallyhouse.operators.windows import throttle
 from tallyhouse.plans.accounts.publishing import ASSET_TREND, PROFIT_TREND, Trend
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.streaming.accounts import AssetJob, ProfitJob
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions, replay
+from tallyhouse.streaming.job import LIVE_OPTIONS, REPLAY_OPTIONS, StreamOptions, replay
 from tallyhouse.streaming.timed import Step, TimedJob
 
 CASH_TREND = Trend("user_cash_snapshot", "cash_value")
@@ -41,7 +41,7 @@ class TrendJob(TimedJob):
         self,
         log: DataFrame,
         output_dir: str | None = None,
-        options: StreamOptions = DEFAULT_OPTIONS,
+        options: StreamOptions = LIVE_OPTIONS,
     ) -> None:
         values = upserts(log).select("uid", "ts", "seq", or_zero(self.column).alias("value"))
         super().__init__({"values": values}, output_dir, options)
@@ -113,7 +113,7 @@ def asset_trend_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Maintain each user's asset trend: a point on every change, and one each minute."""
     return replay([AssetJob, AssetTrendJob], spark, input_dir, output_dir, options)
@@ -123,7 +123,7 @@ def profit_trend_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Maintain each user's profit trend: a point on every change, and one each minute."""
     return replay([AssetJob, ProfitJob, ProfitTrendJob], spark, input_dir, output_dir, options)
@@ -133,7 +133,7 @@ def stream_cash_trend(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Maintain each user's cash trend, without letting a stale record be the value repeated."""
     return replay([CashTrendJob], spark, input_dir, output_dir, options)

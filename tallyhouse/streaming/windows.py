@@ -11,7 +11,7 @@ from tallyhouse.functions.money import exact_sum, negative_part, positive_part,
 from tallyhouse.model import CASH, LEDGER, POSITIONS, QUOTES, Entity
 from tallyhouse.operators.changelog import upserts
 from tallyhouse.plans.basics import TRADE_ARGUMENTS, usable_quotes
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions, WindowJob, replay
+from tallyhouse.streaming.job import REPLAY_OPTIONS, StreamOptions, WindowJob, replay
 
 
 def _of_highest_seq(*names: str) -> list[Column]:
@@ -150,7 +150,7 @@ def stream_debounce_cash(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Pass on only the settled balance after each burst of cash changes."""
     return replay([CashDebounceJob], spark, input_dir, output_dir, options)
@@ -160,7 +160,7 @@ def stream_debounce_positions(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Pass on only the settled state of each burst of position changes."""
     return replay([PositionDebounceJob], spark, input_dir, output_dir, options)
@@ -170,7 +170,7 @@ def stream_throttle_quotes(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Thin the quote stream to at most one price per stock every 30 seconds."""
     return replay([QuoteThrottleJob], spark, input_dir, output_dir, options)
@@ -180,7 +180,7 @@ def stream_throttle_ledger(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Thin the ledger stream to at most one version of each entry every second."""
     return replay([LedgerThrottleJob], spark, input_dir, output_dir, options)
@@ -190,7 +190,7 @@ def stream_quote_bars(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Turn the quote stream into one-minute open, high, low and close bars."""
     return replay([QuoteBarJob], spark, input_dir, output_dir, options)
@@ -200,7 +200,7 @@ def stream_sliding_trade_flow(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = DEFAULT_OPTIONS,
+    options: StreamOptions = REPLAY_OPTIONS,
 ) -> DataFrame:
     """Track buying and selling in each stock over the last five minutes, every minute."""
     return replay([TradeFlowJob], spark, input_dir, output_dir, options)

@@ -281,6 +281,14 @@ def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):
     assert all(str(tmp_path) in path for path in files)
 
 
+def test_a_cluster_gets_no_machine_local_scratch_folder(spark, monkeypatch):
+    monkeypatch.setattr(scratch, "CHECKPOINT_SETTING", "spark.never.set")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(scratch, "is_local", lambda session: False)
+    with pytest.raises(ValueError, match="all executors"):
+        scratch.materialize(spark.range(1))
+
+
 def test_a_cluster_gets_no_private_database(spark, monkeypatch):
     monkeypatch.setattr(database, "is_local", lambda session: False)
     with pytest.raises(ValueError, match="all executors"):

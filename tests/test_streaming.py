@@ -12,7 +12,7 @@ from tallyhouse.sources.inputs import Inputs, InputStreams
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.accounts import AssetJob
 from tallyhouse.streaming.cutoff import CUTOFF_OPTIONS, CutoffAssetJob
-from tallyhouse.streaming.job import ANY_LATENESS, StreamOptions
+from tallyhouse.streaming.job import REPLAY_OPTIONS, StreamOptions
 from tallyhouse.streaming.monitors import QuoteSilenceJob, TradeLegJob
 from tallyhouse.streaming.positions import PositionMessageJob, PositionValueJob
 from tallyhouse.streaming.replication import MirrorJob, ReplicationJob
@@ -165,11 +165,11 @@ def test_ticks_go_on_for_quiet_users_and_late_records_are_set_aside(spark, tmp_p
 
 
 @pytest.mark.parametrize("job", [stream_cash_trend, stream_throttle_quotes])
-def test_any_lateness_counts_files_that_arrive_backwards(spark, tmp_path, job):
+def test_a_replay_counts_files_that_arrive_backwards(spark, tmp_path, job):
     for seq, seconds in enumerate((900_000, 4000, 0)):
         balance, price = cash(seq, seconds, 1, 1.0), quote(seq, seconds, "A", 1.0)
         write_tables(tmp_path, cash_log=[balance], quote_log=[price])
-    options = StreamOptions(lateness_ms=ANY_LATENESS, files_per_batch=1)
+    options = replace(REPLAY_OPTIONS, files_per_batch=1)
     assert_same_rows(job(spark, str(tmp_path), options=options), defined(job.__name__, tmp_path))
 
 
