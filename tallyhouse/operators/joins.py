@@ -40,6 +40,7 @@ def spread_join(
         .agg(*(F.ceil(F.count(side) / tile_rows).alias(side) for side in sides))
         .where(F.greatest(*sides) > 1)
     )
+    tile, tasks = [*key, *sides], shuffle_partitions(left.sparkSession)
 
     def placed(rows: DataFrame, own: str, other: str) -> DataFrame:
         return (
@@ -47,8 +48,7 @@ def spread_join(
             .fillna(1, list(sides))
             .withColumn(own, F.pmod(F.xxhash64(*rows.columns), F.col(own)))
             .withColumn(other, F.explode(steps(F.lit(0), F.col(other) - 1, 1)))
+            .repartition(tasks, *tile)
         )
 
-    tile, tasks = [*key, *sides], shuffle_partitions(left.sparkSession)
-    tiles = placed(left, "_left", "_right").repartition(tasks, *tile)
-    return tiles.join(placed(right, "_right", "_left"), tile).drop(*sides)
+    return placed(left, "_left", "_right").join(placed(right, "_right", "_left"), tile).drop(*sides)

@@ -46,7 +46,7 @@ def mark_every_minute(cash: DataFrame, positions: DataFrame, quotes: DataFrame)
     minutes = F.sequence(minutes_between("hour", "first"), minutes_between("hour", "last"))
     price = F.get("prices", F.col("minute") - minutes_between("hour", "priced_from"))
     return (
-        hourly.join(_hourly_prices(usable_quotes(quotes), end), ["stock_id", "hour"], "left")
+        hourly.join(_hourly_prices(quotes, end), ["stock_id", "hour"], "left")
         .repartition(shuffle_partitions(cash.sparkSession), "uid", "hour")
         .sortWithinPartitions("uid", "hour", "stock_id")
         .withColumn("minute", F.explode(minutes))
@@ -77,12 +77,16 @@ def _held_spans(balances: DataFrame, end: Column) -> DataFrame:
     return spans.where(F.col("first") <= F.col("last"))
 
 
-def _hourly_prices(prices: DataFrame, end: Column) -> DataFrame:
+def minute_quotes(quotes: DataFrame) -> DataFrame:
+    """The quote log thinned to the usable records that are in force at a whole ``minute``."""
+    minutes = usable_quotes(quotes).withColumn("minute", ceil_to(millis(), MINUTE))
+    return latest(minutes, [*QUOTES.key, "minute"], BY_TIME).withColumn("is_delete", F.lit(False))
+
+
+def _hourly_prices(quotes: DataFrame, end: Column) -> DataFrame:
     """Per stock and hour, its ``prices`` at each minute from ``priced_from`` on."""
-    minutes = prices.withColumn("minute", ceil_to(millis(), MINUTE))
-    closes = latest(minutes, [*QUOTES.key, "minute"], BY_TIME)
     return (
-        fill_periods(closes, QUOTES.key, "minute", MINUTE, end)
+        fill_periods(minute_quotes(quotes), QUOTES.key, "minute", MINUTE, end)
         .groupBy("stock_id", floor_to(F.col("minute"), HOUR).alias("hour"))
         .agg(
             F.min("minute").alias("priced_from"),

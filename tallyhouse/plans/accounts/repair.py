@@ -10,6 +10,7 @@ from tallyhouse.functions.money import doubles
 from tallyhouse.model import CASH, POSITIONS, QUOTES, Entity
 from tallyhouse.operators.changelog import distinct_records, with_lateness
 from tallyhouse.operators.combine import stack
+from tallyhouse.operators.joins import look_up
 from tallyhouse.plans.accounts.history import History, total_assets
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import Inputs
@@ -57,9 +58,8 @@ def merge_corrections(
         positions.join(requoted, "stock_id", "left_semi"),
     )
     users = materialize(touched.select("uid").distinct())
-    rebuilt = minute_closes(
-        cash.join(users, "uid", "left_semi"), positions.join(users, "uid", "left_semi"), quotes
-    )
+    their_logs = (look_up(log, users, ["uid"], "left_semi") for log in (cash, positions))
+    rebuilt = minute_closes(*their_logs, quotes)
     corrections = (
         _side_by_side(store.read(CLOSES, matching=users), rebuilt)
         .where(~F.col("old_total").eqNullSafe(F.col("new_total")))

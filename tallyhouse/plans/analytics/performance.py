@@ -15,7 +15,7 @@ from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.latest import BY_TIME, latest
 from tallyhouse.operators.series import expand
 from tallyhouse.operators.timeline import Timeline, previous
-from tallyhouse.plans.accounts.marking import mark_at, mark_every_minute
+from tallyhouse.plans.accounts.marking import mark_at, mark_every_minute, minute_quotes
 from tallyhouse.plans.accounts.pricing import with_known_price
 from tallyhouse.plans.accounts.valuation import value_at_market
 from tallyhouse.plans.basics import usable_quotes
@@ -102,7 +102,8 @@ def chain_hourly_returns(
         return instant(F.least(F.greatest(hour, first), last)).alias("ts")
 
     hours = expand(spans, "hour", floor_to(first, HOUR), ceil_to(last, HOUR), HOUR)
-    values = mark_at(hours.select("uid", valuation_at(F.col("hour"))), cash, positions, quotes)
+    moments = hours.select("uid", valuation_at(F.col("hour")))
+    values = mark_at(moments, cash, positions, materialize(minute_quotes(quotes)))
     flows = (
         look_up(dated_flows(ledger), spans, ["uid"])
         .where((millis() > first) & (millis() <= last))

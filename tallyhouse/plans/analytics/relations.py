@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.components import connected_components
-from tallyhouse.operators.joins import spread_join
+from tallyhouse.operators.joins import look_up, spread_join
 from tallyhouse.operators.similar_sets import similar_sets
 from tallyhouse.plans.basics import counted_ledger_records, open_holdings
 from tallyhouse.sources.inputs import Inputs
@@ -58,7 +58,7 @@ def group_linked_users(ledger: DataFrame) -> DataFrame:
     owners = counted_ledger_records(ledger).select("id", "uid")
     moved = owners.groupBy("id").agg(F.min("uid").alias("least"), F.max("uid").alias("greatest"))
     moved = moved.where(F.col("least") < F.col("greatest")).drop("greatest")
-    links = materialize(owners.join(moved, "id").distinct())
+    links = materialize(look_up(owners, moved, ["id"]).distinct())
     groups = connected_components(links.select("uid", "least")).toDF("uid", "group_id")
     return (
         groups.join(groups.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
