@@ -55,20 +55,22 @@ def join_as_of(
     pattern = stack(
         placed_rows(like_rows.select(*key, on), F.xxhash64(F.rand(1))), placed_facts(like_facts)
     )
-    timeline = Timeline.fit(pattern, key, (on, "_side", *tie_columns, "_spread"))
+    sort_columns = (on, "_side", *tie_columns)
+    timeline = Timeline.fit(pattern, key, (*sort_columns, "_spread"))
 
     columns, group = rows.columns, list(key)
-    in_order = [(F.desc if forward else F.asc)(name) for name in timeline.order]
+    in_order = [(F.desc if forward else F.asc)(name) for name in sort_columns]
     facts = placed_facts(facts, F.struct(*named(values)).alias("_fact"))
     if timeline.is_cut:
         both = stack(placed_rows(rows, F.xxhash64(*columns)), facts)
         both = timeline.with_slices(both.distinct() if timeline.has_crowded_point else both)
         both = stack(both, _seeds(facts, timeline, forward, or_first))
-        group, in_order = [*group, "_slice"], [F.isnotnull("_side"), *in_order]
+        seeds_first = F.isnotnull("_side")
+        group, in_order = [*group, "_slice"], [seeds_first, *in_order]
     else:
         both = stack(placed_rows(rows, F.lit(0)), facts)
 
-    window = Window.partitionBy(*group).orderBy(*in_order[:-1])
+    window = Window.partitionBy(*group).orderBy(*in_order)
     fact = F.last("_fact", ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, 0))
     if or_first:
         everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -79,7 +81,11 @@ def join_as_of(
 
 
 def _seeds(facts: DataFrame, timeline: Timeline, forward: bool, or_first: bool) -> DataFrame:
-    """The fact with which each slice of a hot key begins, also if it has no facts of its own."""
+    """The fact with which each slice of a hot key begins, also if it has no facts of its own.
+
+    A slice hands its last fact to the following ones, up to the next that has facts. With
+    ``or_first``, the first slice that has any also hands its first fact to those before it.
+    """
     place = F.struct(*timeline.order)
     first, last = (F.max_by, F.min_by) if forward else (F.min_by, F.max_by)
 

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.clock import SECOND
 from tallyhouse.model import STANDARD_CADENCE
 from tallyhouse.plans.accounts.backfill import summarize_accounts
+from tallyhouse.plans.accounts.lookups import look_up_accounts
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import InputStreams, Tables
 from tallyhouse.sources.logs import ReplicatedStreams
@@ -75,6 +76,10 @@ class AccountSystem:
             self.profit_trend.result(),
         )
 
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """Answer asset and profit requests from the tables as published so far."""
+        return look_up_accounts(requests, self.assets.table(), self.profits.table())
+
     def _in_order(self, run: Callable[[StreamJob], object]) -> None:
         def run_profit_jobs() -> None:
             run(self.profits)

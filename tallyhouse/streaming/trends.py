@@ -12,6 +12,7 @@ from tallyhouse.operators.changelog import upserts
 from tallyhouse.operators.latest import BY_SEQ
 from tallyhouse.operators.trends import remember, trend_points
 from tallyhouse.operators.windows import throttle
+from tallyhouse.plans.accounts.lookups import look_up_points
 from tallyhouse.plans.accounts.publishing import ASSET_TREND, PROFIT_TREND, Trend
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.streaming.accounts import AssetJob, ProfitJob
@@ -76,6 +77,10 @@ class TrendJob(TimedJob):
     def result(self) -> DataFrame:
         return self.trend.read(self.store())
 
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """The points written so far within each request's time range."""
+        return look_up_points(requests, self.store().read(self.trend.table))
+
 
 class AssetTrendJob(TrendJob):
     """The trend of total assets, from the asset log."""

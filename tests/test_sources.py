@@ -197,11 +197,12 @@ def test_database_reads_are_split_by_key_and_filtered_at_the_source(spark, monke
     assert "EqualTo(uid,3)" in capsys.readouterr().out
 
 
-def test_streaming_jobs_also_fill_a_database(spark, tmp_path):
+def test_streaming_jobs_fill_a_database_and_answer_requests(spark, tmp_path):
     write_tables(
         tmp_path,
         cash_log=[cash(1, 0, 1, 5.0), cash(2, 200, 1, 6.0)],
         ledger_log=[entry(1, 0, 1, 1, 2.0)],
+        lookup_requests=[{"request_id": 1, "kind": "profit", "uid": 1, "ts": at(0)}],
     )
     options = StreamOptions(database=Database.configured(spark))
     system = AccountSystem(InputStreams(spark, str(tmp_path)), options=options)
@@ -209,6 +210,7 @@ def test_streaming_jobs_also_fill_a_database(spark, tmp_path):
     assert rows(options.database.read(ASSET_TABLE)) == [(1, 6, 0, 6)]
     trend = options.database.read(PROFIT_TREND.table)
     assert_same_rows(trend, system.profit_trend.result())
+    assert rows(system.answer(Inputs(spark, str(tmp_path)).requests), "profit_value") == [(4,)]
 
 
 def stand_in_broker():

@@ -97,6 +97,8 @@ def check_resumed(name, spark, folders):
         jobs = ("user_asset_job", "user_profit_job", "asset_trend_job", "profit_trend_job")
         expected = {definition: job.result() for definition, job in zip(jobs, start().jobs)}
         expected["backfill_account_tables"] = result
+        requests = Inputs(spark, str(input_dir)).requests.where("kind = 'asset_trend'")
+        expected["asset_trend_lookup"] = start().asset_trend.answer(requests)
     elif name == "five_jobs":
         summary = result.drop("asset_ts", "profit_ts", "peak_asset", "peak_profit")
         logs = start().upstream[0].result()
