@@ -1,6 +1,7 @@
 """What all streaming jobs share: a folder, a checkpoint, and three ways to run."""
 
 import logging
+import math
 import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyhouse.functions.clock import MINUTE, instant
+from tallyhouse.functions.clock import MINUTE, instant, shifted
 from tallyhouse.model import STANDARD_CADENCE, Cadence, Entity
 from tallyhouse.operators.combine import stack
 from tallyhouse.session import overridden
@@ -214,18 +215,32 @@ class WindowJob(StreamJob):
         """The windows of the distinct selected records."""
 
     def writer(self) -> DataStreamWriter:
-        timed = stack(self.select(self.records), self.input_end())
+        ahead = self._calendar_shift()
+        timed = stack(self.select(self.records).withColumn("ts", shifted(ahead)), self.input_end())
         timed = timed.withWatermark("ts", f"{self.options.lateness_ms} milliseconds")
         # A filter on event time stays above the watermark, which therefore still sees the end.
         records = timed.where(F.col("ts") < instant(END_OF_TIME))
         # Unlike dropDuplicates on a stream, an aggregate merges copies before they are shuffled.
         windows = self.aggregate(records.groupBy(*records.columns).count().drop("count"))
+        times = [name for name, kind in windows.dtypes if kind == "timestamp"]
+        windows = windows.withColumns({name: shifted(-ahead, name) for name in times})
         return windows.writeStream.format("parquet").option("path", f"{self.folder}/output")
 
     def result(self) -> DataFrame:
         schema = self.aggregate(self.records).schema
         return self.spark.read.schema(schema).parquet(f"{self.folder}/output")
 
+    def _calendar_shift(self) -> int:
+        """Spark's watermark starts at 1970 and drops anything older.
+
+        To allow any lateness, the windows therefore run centuries ahead, by a whole number of each.
+        """
+        if self.options.lateness_ms < ANY_LATENESS:
+            return 0
+        cadence = self.options.cadence
+        period = math.lcm(MINUTE, cadence.quote_window, cadence.ledger_window)
+        return END_OF_TIME // 4 // period * period
+
 
 class MergeJob(StreamJob):
     """Merges each micro-batch into stored tables.

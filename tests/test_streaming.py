@@ -285,3 +285,10 @@ def test_on_the_wall_clock_a_redelivered_record_is_not_news(spark, tmp_path):
 def test_a_job_that_needs_event_time_refuses_the_wall_clock(spark, awkward_dir):
     with pytest.raises(ValueError, match="wall clock"):
         QuoteBarJob.over(spark, str(awkward_dir), options=StreamOptions(wall_clock=True))
+
+
+def test_records_from_1970_and_before_count_too(spark, tmp_path):
+    epoch = -ms(0) // SECOND
+    write_tables(tmp_path, quote_log=[quote(1, epoch - 31, "A", 1.0), quote(2, epoch, "A", 2.0)])
+    throttled = stream_throttle_quotes(spark, str(tmp_path))
+    assert rows(throttled, "ts", "price") == [(epoch - 30, 1), (epoch + 30, 2)]
