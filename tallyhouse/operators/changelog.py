@@ -75,7 +75,9 @@ def drop_void_deletes(
     deletes = log.where("is_delete")
     if context is None:
         context = log
-    elif deletes.count() <= MAX_BROADCAST_KEYS:
+    elif (count := deletes.count()) == 0:
+        return log
+    elif count <= MAX_BROADCAST_KEYS:
         deleted = F.broadcast(deletes.select(F.xxhash64(*key).alias("_deleted")))
         context = context.join(deleted, F.xxhash64(*key) == F.col("_deleted"), "left_semi")
     was_live = {"_was_live": ~F.col("is_delete")}

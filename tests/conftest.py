@@ -23,7 +23,7 @@ def spark(tmp_path_factory):
             # Any job that joins without a condition fails its tests.
             "spark.sql.crossJoin.enabled": "false",
             "spark.stage.maxConsecutiveAttempts": "100",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": java_options,
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
