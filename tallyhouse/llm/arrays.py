@@ -53,9 +53,7 @@ def portions(offsets: np.ndarray, size: int) -> list[tuple[int, int]]:
 
 
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
-    """Which of ``size`` positions lie in any of the half-open ranges, given in order of start."""
-    ends = np.maximum.accumulate(ends)
-    starts = np.maximum(starts, np.r_[0, ends][:-1])
+    """Which of ``size`` positions lie in any of some ordered, disjoint, half-open ranges."""
     edges = np.r_[0, np.column_stack([starts, ends]).ravel(), size]
     return np.repeat(np.arange(len(edges) - 1) % 2 == 1, np.diff(edges))
 

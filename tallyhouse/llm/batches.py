@@ -64,6 +64,19 @@ def group_offsets(batch: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:
     return run_offsets(*(numbers(batch[name]) for name in key))
 
 
+def gathered(arrays: Iterable[np.ndarray], size: int) -> Iterator[np.ndarray]:
+    """Concatenate successive arrays until they have ``size`` rows. None comes out empty."""
+    held, rows = [], 0
+    for array in arrays:
+        held.append(array)
+        rows += len(array)
+        if rows >= size:
+            yield np.concatenate(held)
+            held, rows = [], 0
+    if rows:
+        yield np.concatenate(held)
+
+
 def _run(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
     fields = to_arrow_schema(StructType.fromDDL(schema))
 

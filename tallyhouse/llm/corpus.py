@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.batches import Batches, Columns, map_slices
@@ -53,6 +53,11 @@ def group_key(name: str) -> Column:
     return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("null"))
 
 
+def group_value(name: str) -> Column:
+    """The value behind a :func:`group_key`."""
+    return F.when(F.col(name).startswith("="), F.substr(name, F.lit(2)))
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Rows written to the shared scratch folder and read back, with their shuffles released."""
     with overridden(rows.sparkSession, WRITE_SETTINGS):
@@ -80,3 +85,10 @@ def keep_only(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` has a verdict of ``kept``, with all their columns."""
     kept = documents.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
     return kept.to(documents.schema)
+
+
+def keep_once(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Like :func:`keep_only`, with one row per ``doc_id``: the one whose text sorts last."""
+    rows = documents.select("doc_id", F.struct("*").alias("row"))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row.text").desc()))
+    return keep_only(rows, verdicts).withColumn("place", place).where("place = 1").select("row.*")

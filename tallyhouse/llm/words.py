@@ -30,21 +30,21 @@ class Words:
         self.offsets = np.searchsorted(self.starts, self.bounds)
         self.counts = np.diff(self.offsets)
 
+    def strings(self) -> pa.Array:
+        """The bytes of each word."""
+        return binary_array(self.data[self.solid], offsets_of(self.ends - self.starts))
+
     def ids(self) -> np.ndarray:
         """Numbers from 0 that are equal exactly for equal words. They hold in this batch only."""
-        return numbers(self._encoded().indices)
+        return numbers(self.strings().dictionary_encode().indices)
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of each word, the same in every batch."""
-        encoded = self._encoded()
+        encoded = self.strings().dictionary_encode()
         distinct = numbers(encoded.dictionary)
         hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
         return hashes[numbers(encoded.indices)]
 
-    def _encoded(self) -> pa.DictionaryArray:
-        lengths = self.ends - self.starts
-        return binary_array(self.data[self.solid], offsets_of(lengths)).dictionary_encode()
-
 
 def lower_case(texts: pa.Array) -> pa.Array:
     """The texts with A to Z, and no other letters, in lower case."""
