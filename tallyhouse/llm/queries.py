@@ -9,11 +9,22 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.corpus import read_documents, read_labels
 from tallyhouse.llm.exact_duplicates import find_exact_duplicates
 from tallyhouse.llm.mixing import plan_mix
+from tallyhouse.llm.near_duplicates import find_near_duplicates
+from tallyhouse.llm.packing import pack_documents
+from tallyhouse.llm.perplexity import classify_by_perplexity
 from tallyhouse.llm.quality_rules import apply_quality_rules
 from tallyhouse.llm.sharding import write_shards
+from tallyhouse.llm.suffix_arrays import remove_repeated_bytes
+from tallyhouse.llm.suffix_trees import remove_repeated_passages
 from tallyhouse.llm.token_counts import count_tokens, tokenizer_file
 
 COUNTING_MODEL = "piece_bpe_32k.model"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+
+
+def near_duplicate_classes(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's class of near copies by word pairs, of which the least id stays."""
+    return find_near_duplicates(read_documents(spark, input_dir), shingle_words=2)
 
 
 def exact_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -21,6 +32,20 @@ def exact_duplicate_groups(spark: SparkSession, input_dir: str) -> DataFrame:
     return find_exact_duplicates(read_documents(spark, input_dir))
 
 
+def repeated_passage_removal(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What remains of each document without the runs of 50 words that an earlier one has."""
+    trimmed = remove_repeated_passages(read_documents(spark, input_dir))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return trimmed.select("doc_id", "n_words", "n_removed", digest)
+
+
+def repeated_byte_removal(spark: SparkSession, input_dir: str) -> DataFrame:
+    """What remains of each document without the runs of 200 bytes that occur anywhere else."""
+    trimmed = remove_repeated_bytes(read_documents(spark, input_dir))
+    digest = F.sha2("kept_bytes", 256).alias("kept_sha256")
+    return trimmed.select("doc_id", "n_bytes", "n_removed", "n_spans", digest)
+
+
 def document_token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it exceeds a context of 4,096."""
     return count_tokens(read_documents(spark, input_dir), tokenizer_file(COUNTING_MODEL))
@@ -38,12 +63,24 @@ def document_shards(spark: SparkSession, input_dir: str, output_dir: str | None
     )
 
 
+def perplexity_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Each document's perplexity, and whether it is within that of trusted text in its language."""
+    return classify_by_perplexity(read_documents(spark, input_dir), read_labels(spark, input_dir))
+
+
 def quality_rule_verdicts(spark: SparkSession, input_dir: str) -> DataFrame:
     """Each document's measures, and whether it passes the rules calibrated for its language."""
     verdicts = apply_quality_rules(read_documents(spark, input_dir), read_labels(spark, input_dir))
     return verdicts.drop("n_lines").withColumn("failed_rules", F.array_join("failed_rules", ","))
 
 
+def packed_pieces(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 1,024 tokens."""
+    pieces = pack_documents(read_documents(spark, input_dir), tokenizer_file(PACKING_TOKENIZER))
+    digest = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", digest, "doc_tokens", "sequence_id", "offset")
+
+
 def source_mix(spark: SparkSession, input_dir: str) -> DataFrame:
     """The words that a mix of the corpus's own size takes from each document."""
     return plan_mix(read_documents(spark, input_dir))
