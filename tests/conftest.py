@@ -13,7 +13,7 @@ from tests.building import write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def base_spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
     java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={folder / 'derby.log'}"
     session = build_session(
@@ -35,33 +35,52 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def slicing_spark(spark):
+def spark(base_spark):
+    return base_spark
+
+
+@pytest.fixture(scope="session")
+def slicing_spark(base_spark):
     """A session in which even a key of a few dozen rows is hot, and cut into slices."""
-    session = spark.newSession()
+    session = base_spark.newSession()
     session.conf.set(MIN_ROWS_SETTING, "24")
     session.conf.set(SHARES_SETTING, "200")
     return session
 
 
+@pytest.fixture(scope="session")
+def narrow_spark(base_spark):
+    """A session with few partitions, for jobs with many small stages or state stores."""
+    session = base_spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(params=["spark", "slicing_spark"])
 def either_spark(request):
     """Runs a test once with whole keys and once with sliced ones."""
     return request.getfixturevalue(request.param)
 
 
+def sample_dir(name: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
+    return Path(os.environ["TEST_DATA_DIR"]) / name
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.001"
+    return sample_dir("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.1"
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture(scope="session")
