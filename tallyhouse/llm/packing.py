@@ -6,7 +6,8 @@ neighbours, which fill the window in that order. The one that does not fit is cu
 the next window, so only the last window of a shard has any padding.
 
 The index is sharded by document, and one task owns each shard, which is what makes "unused" exact.
-A document goes to the shard of its most telling shared word, where its neighbours are likely to go.
+A document goes to the shard of one of its words, drawn by a weighted minimum hash. The more BM25
+weight two documents have in common, the likelier they draw the same word and so can meet.
 """
 
 from collections.abc import Iterator
@@ -28,7 +29,7 @@ from tallyhouse.llm.arrays import (
     scramble,
 )
 from tallyhouse.llm.batches import Batches, Columns, group_offsets, map_groups, map_slices
-from tallyhouse.llm.bm25 import TERM_BITS, InvertedIndex, Statistics, TermReader
+from tallyhouse.llm.bm25 import InvertedIndex, Statistics, TermReader
 from tallyhouse.llm.corpus import identified, stored, texts_of
 from tallyhouse.llm.encoding import ByteVocabulary, Encoder
 
@@ -113,7 +114,7 @@ class _Packer:
             topics = self._topics(batch["ids"])
             lanes = (4 * self.statistics.tokens[topics] // self.shard_tokens + 1).astype(np.uint64)
             draws = scramble(numbers(batch["doc_id"]))
-            homes = np.where(topics < 0, draws, scramble(topics) + draws % lanes)
+            homes = np.where(topics < 0, draws, scramble(~topics) + draws % lanes)
             shards = (homes % np.uint64(n_shards)).view(np.int64)
             yield {"shard": shards, "doc_id": batch["doc_id"], "ids": batch["ids"]}
 
@@ -126,13 +127,19 @@ class _Packer:
                 yield self._pieces(shard.take(order), copies[order])
 
     def _topics(self, ids: pa.Array) -> np.ndarray:
-        """Each document's weightiest term among those that others have too; -1 if there is none."""
+        """A term drawn for each document from those that others have too; -1 if there is none.
+
+        Every term has one exponential waiting time in all documents, which its weight shortens.
+        """
         postings = self.reader.read(ids)
-        is_shared = self.statistics.documents[postings.term] > 1
-        weights = (self.statistics.weigh(postings) * 1024).astype(np.int64)
-        best = np.full(len(ids), -1)
-        np.maximum.at(best, postings.row, np.where(is_shared, weights << TERM_BITS | postings.term, -1))
-        return np.where(best < 0, -1, best % (1 << TERM_BITS))
+        shared = np.flatnonzero(self.statistics.documents[postings.term] > 1)
+        rows, terms = postings.row[shared], postings.term[shared]
+        waits = -np.log(scramble(terms) / 2.0**64) / self.statistics.weigh(postings)[shared]
+        shortest, topics = np.full(len(ids), np.inf), np.full(len(ids), -1)
+        np.minimum.at(shortest, rows, waits)
+        wins = waits == shortest[rows]
+        topics[rows[wins]] = terms[wins]
+        return topics
 
     def _retrieval_order(self, ids: pa.Array, copies: np.ndarray) -> list[int]:
         postings = self.reader.read(ids)

@@ -72,7 +72,9 @@ def test_no_stratum_exceeds_the_risk_where_bad_rows_tempt_stricter_cutoffs(spark
     draw, sizes = np.random.default_rng(0), [2000] * 40 + [30] * 40
     holdout = pd.DataFrame({"group": np.repeat([f"g{n}" for n in range(80)], sizes)})
     holdout["is_good"] = draw.random(len(holdout)) < 0.4
-    holdout["x"], holdout["y"] = draw.random((2, len(holdout)))
+    # Good rows score evenly from 0 to 1, so a cutoff shows its true risk. Bad ones crowd both ends.
+    shape = np.where(holdout["is_good"], 1, 0.4)
+    holdout["x"], holdout["y"] = draw.beta(shape, shape, (2, len(holdout)))
     rules = [Rule("high", "x", lax=1, strict=0.7), Rule("low", "y", lax=0.001, strict=0.3)]
     found = calibrate(spark.createDataFrame(holdout), rules, Risk(rate=0.2, doubt=0.05)).collect()
     assert Counter(row.stratum == POOLED for row in found) == {True: 40, False: 40}
