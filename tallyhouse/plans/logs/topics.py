@@ -22,7 +22,7 @@ from tallyhouse.sources.store import Store, Table
 
 UNREADABLE_RECORDS = Table("unreadable_records", f"{RECORD_SCHEMA}, status string")
 COMPACTED_RECORDS = Table(
-    "compacted_records", f"{RECORD_SCHEMA}, superseded bigint", partition_by=("topic",)
+    "compacted_records", f"{RECORD_SCHEMA}, superseded bigint, shelf string", partition_by=("shelf",)
 )
 
 
@@ -67,7 +67,10 @@ def compact_topic_records(
     """Rewrite archived logs so that only the newest record of each key remains."""
     store = Store.open(spark, output_folder(spark, output_dir))
     records = Inputs(spark, input_dir).table("topic_records")
-    kept = store.replace(COMPACTED_RECORDS, compact(records))
+    # Not every topic is fit to name a folder.
+    plain = F.regexp_extract("topic", "^[a-z_]{0,32}", 0)
+    shelf = F.concat_ws("-", plain, F.hex(F.xxhash64("topic")))
+    kept = store.replace(COMPACTED_RECORDS, compact(records).withColumn("shelf", shelf))
     store.commit()
     value_bytes = F.length("record_value").cast("bigint").alias("value_bytes")
     return kept.select(*RECORD_PLACE, "ts", value_bytes, "superseded")
