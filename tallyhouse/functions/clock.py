@@ -7,6 +7,8 @@ SECOND = 1000
 MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
+# Epoch milliseconds in the year 9892, later than any record.
+END_OF_TIME = 250_000_000_000_000
 
 
 def millis(ts: Column | str = "ts") -> Column:
@@ -34,6 +36,11 @@ def ceil_to(ms: Column, step: Column | int) -> Column:
     return ms + F.pmod(-ms, step)
 
 
+def window_end(length_ms: int) -> Column:
+    """The exclusive end of the epoch-aligned window in which ``ts`` lies."""
+    return instant(floor_to(millis(), length_ms) + length_ms)
+
+
 def utc_date(ms: Column) -> Column:
     """The UTC date on which an instant falls."""
     return F.date_from_unix_date(F.floor(ms / DAY).cast("int"))

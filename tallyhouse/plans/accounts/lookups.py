@@ -1,10 +1,10 @@
 """Answering tables of customer requests from the stored tables, and chart candles."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import DAY, HOUR, MINUTE, floor_to
-from tallyhouse.functions.columns import present
+from tallyhouse.functions.clock import DAY, END_OF_TIME, HOUR, MINUTE, floor_to
+from tallyhouse.functions.columns import any_null, first_that_applies, present
 from tallyhouse.model import ASSETS, PROFITS, STANDARD_CADENCE, fields_ddl
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.joins import TILE_ROWS, spread_join
@@ -20,6 +20,9 @@ from tallyhouse.sources.store import Store, Table
 CURRENT_ASSETS = Table("current_assets", fields_ddl(ASSETS.fields), ASSETS.key)
 CURRENT_PROFITS = Table("current_profits", fields_ddl(PROFITS.fields), PROFITS.key)
 
+SHORT_RANGE = 2 * DAY
+MAX_PUSHED_USERS = 1_000
+
 # Each length divides the next, so longer candles are built from the shortest.
 CANDLE_MINUTES = (15, 60, 1440)
 CANDLES = Table(
@@ -58,32 +61,34 @@ def look_up_accounts(requests: DataFrame, assets: DataFrame, profits: DataFrame)
 def look_up_points(requests: DataFrame, trend: DataFrame) -> DataFrame:
     """One row per request and point of its user from ``start_ts`` to ``end_ts``, both included.
 
-    Only the days that some request touches are read. Requests then meet points hour by hour, so a
-    short range is never compared with a user's whole history. If one user has very many requests,
-    answering them is spread over tasks.
+    Short ranges read only the days that they touch, and meet points hour by hour. Long and open-ended
+    ones are answered apart, so they widen the scan only for their own users.
     """
+    # Bounds may be the extreme 64-bit integers, so they are clamped before any arithmetic.
+    first, last = (
+        floor_to(F.least(F.greatest(bound, F.lit(-END_OF_TIME)), F.lit(END_OF_TIME)), HOUR)
+        for bound in ("start_ts", "end_ts")
+    )
     ranges = requests.where(F.col("start_ts") <= F.col("end_ts")).where(present("uid"))
     ranges = ranges.select("request_id", "uid", "start_ts", "end_ts")
-    earliest, latest, most_per_user = (
-        ranges.groupBy("uid")
-        .agg(F.min("start_ts").alias("from"), F.max("end_ts").alias("to"), F.count("*").alias("n"))
-        .agg(F.min("from"), F.max("to"), F.max("n"))
-        .fillna(0)
-        .first()
-    )
-    points = trend.where(F.unix_date("day").between(earliest // DAY, latest // DAY)).drop("day")
-
-    # Bounds may be the extreme 64-bit integers, so they are clamped before any arithmetic.
-    first, last = points.agg(F.min("ts"), F.max("ts")).fillna(0).first()
+    is_short = last - first <= SHORT_RANGE
+    hours = expand(ranges.where(is_short), "hour", first, last, HOUR)
+    days = [day for (day,) in hours.select(F.floor(F.col("hour") / DAY)).distinct().collect()]
+    recent = trend.where(F.unix_date("day").isin(days)).withColumn("hour", floor_to(F.col("ts"), HOUR))
+    met = stack(_meet(hours, recent, ["uid", "hour"]), _meet(ranges.where(~is_short), trend, ["uid"]))
+    in_range = F.col("ts").between(F.col("start_ts"), F.col("end_ts"))
+    return met.where(in_range).select("request_id", *trend.drop("day").columns)
 
-    def clamped_hour(bound: str) -> Column:
-        return floor_to(F.least(F.greatest(bound, F.lit(first)), F.lit(last)), HOUR)
 
-    hours = expand(ranges, "hour", clamped_hour("start_ts"), clamped_hour("end_ts"), HOUR)
-    filed, key = points.withColumn("hour", floor_to(F.col("ts"), HOUR)), ["uid", "hour"]
-    met = spread_join(hours, filed, key) if most_per_user > TILE_ROWS else hours.join(filed, key)
-    in_range = F.col("ts").between(F.col("start_ts"), F.col("end_ts"))
-    return met.where(in_range).select("request_id", *points.columns)
+def _meet(ranges: DataFrame, points: DataFrame, key: list[str]) -> DataFrame:
+    """Join requests to points. A few users become a filter on the scan, and a busy one is spread."""
+    asked = ranges.groupBy("uid").agg(F.count_distinct("request_id").alias("requests"))
+    busiest = asked.orderBy(F.desc("requests")).take(MAX_PUSHED_USERS + 1)
+    if len(busiest) <= MAX_PUSHED_USERS:
+        points = points.where(F.col("uid").isin([user.uid for user in busiest]))
+    if busiest and busiest[0].requests > TILE_ROWS:
+        return spread_join(ranges, points, key)
+    return ranges.join(points, key)
 
 
 def look_up_series(requests: DataFrame, trend: DataFrame, column: str) -> DataFrame:
@@ -106,6 +111,29 @@ def look_up_series(requests: DataFrame, trend: DataFrame, column: str) -> DataFr
     )
 
 
+def answer_requests(
+    requests: DataFrame, assets: DataFrame, profits: DataFrame, trends: dict[str, DataFrame]
+) -> DataFrame:
+    """One row per request of any kind, with its ``status`` and, if found, its values or points.
+
+    :param trends: the stored trends by the name of their value, ``asset`` and ``profit``.
+    """
+    answers = [look_up_accounts(requests, assets, profits)]
+    for column, trend in trends.items():
+        series = look_up_series(of_kind(requests, f"{column}_trend"), trend, column)
+        answers.append(series.where("points > 0").withColumnRenamed("values", "point_values"))
+    is_trend = F.col("kind").isin([f"{column}_trend" for column in trends])
+    is_complete = F.col("kind").isin("asset", "profit") | (is_trend & present("start_ts", "end_ts"))
+    status = first_that_applies(
+        invalid=~is_complete | any_null("uid"),
+        found=present("total_value") | present("profit_value") | present("point_times"),
+        empty=F.lit(True),
+    )
+    answered = requests.join(stack(*answers).drop("kind", "uid"), "request_id", "left")
+    values = (*ASSETS.values, *PROFITS.values, "point_times", "point_values")
+    return answered.select("request_id", "kind", "uid", status.alias("status"), *values)
+
+
 def roll_up_candles(trend: DataFrame) -> DataFrame:
     """Open, high, low and close of each user's asset trend at every candle length."""
     shortest = trend.groupBy(

@@ -15,6 +15,7 @@ from tallyhouse.plans.analytics.trading import fifo_realized_profit
 from tallyhouse.plans.logs.positions import latest_positions
 from tallyhouse.session import overridden
 from tallyhouse.sources.store import Store
+from tests.building import rows
 from tests.comparing import physical_plan
 
 
@@ -38,15 +39,22 @@ def test_filters_and_column_choice_reach_the_scan(spark, small_dir):
     assert "struct<stock_id:string,price:double,ts:timestamp,is_delete:boolean>" in plan
 
 
-def test_a_trend_lookup_reads_only_the_days_asked_for(spark, tmp_path):
-    points = spark.range(10).selectExpr("1L AS uid", f"id * {DAY} AS ts", "1D AS value")
-    trend = Store.open(spark, str(tmp_path)).replace(ASSET_TREND.table, ASSET_TREND.rows(points))
-    request = spark.range(1).selectExpr(
-        "id AS request_id", "1L AS uid", f"{3 * DAY} AS start_ts", f"{4 * DAY} AS end_ts"
+def test_an_open_ended_request_widens_the_scan_only_for_its_own_user(spark, tmp_path):
+    points = spark.range(30).selectExpr("id % 3 AS uid", f"id div 3 * {DAY} AS ts", "1D AS value")
+    store = Store.open(spark, str(tmp_path))
+    for part in points.randomSplit([1.0, 1.0], seed=0):
+        store.upsert(ASSET_TREND.table, ASSET_TREND.rows(part))
+    requests = spark.createDataFrame(
+        [(0, 1, 3 * DAY, 4 * DAY), (1, 2, -(2**63), 2**63 - 1)],
+        "request_id long, uid long, start_ts long, end_ts long",
     )
-    answers = look_up_points(request, trend)
-    assert re.search(r"PartitionFilters: .*>= 3.*<= 4", physical_plan(answers))
-    assert answers.count() == 2
+    answers = look_up_points(requests, store.read(ASSET_TREND.table))
+    assert rows(answers.groupBy("uid").count()) == [(1, 2), (2, 10)]
+    scans = re.findall(r"Scan parquet \n(?:.+\n)+", physical_plan(answers))
+    assert len(scans) == 4
+    for scan in scans:
+        by_day = re.search(r"PartitionFilters: .* IN \((3,4|4,3)\)", scan)
+        assert f"EqualTo(uid,{1 if by_day else 2})" in scan
 
 
 def test_a_hot_key_is_split_in_a_lookup_that_an_aggregate_follows(spark):
