@@ -1,16 +1,22 @@
-"""Keyed tables of numbers in a relational database, over JDBC.
+"""Keyed tables in a relational database, over JDBC.
 
 Spark's JDBC writer can only append. So the tasks load a batch into a staging table in parallel, and
 the database folds it into the target in one transaction, using only standard SQL.
+
+Databases compare text regardless of trailing spaces, and often of case. A text column therefore has
+its digest beside it, which stands in for it in the primary key.
 """
 
 import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import pairwise
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.session import is_local
@@ -19,7 +25,13 @@ from tallyhouse.sources.store import Table
 URL_SETTING = "spark.tallyhouse.database.url"
 ROWS_PER_CONNECTION = 100_000
 
-_COLUMN_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION"}
+_COLUMN_TYPES = {
+    "bigint": "BIGINT",
+    "int": "INTEGER",
+    "double": "DOUBLE PRECISION",
+    "string": "VARCHAR(512)",
+}
+_DIGEST = "_sha256"
 
 
 @dataclass(frozen=True)
@@ -49,7 +61,7 @@ class Database:
         """Create a table with its primary key, unless it is there."""
         with self._connect() as connection:
             if not connection.has_table(table.name):
-                key = ", ".join(map(connection.quote, table.key))
+                key = ", ".join(map(connection.quote, _stored_key(table)))
                 columns = connection.column_definitions(table)
                 connection.run(f"CREATE TABLE {table.name} ({columns}, PRIMARY KEY ({key}))")
 
@@ -60,6 +72,9 @@ class Database:
         delivered row always replaces the stored one.
         """
         rows = table.newest(rows) if table.version else rows.select(*table.columns)
+        # Not every driver can send a null text, so the staging table marks one by an empty digest.
+        digests = {name + _DIGEST: F.coalesce(F.sha2(name, 256), F.lit("")) for name in _texts(table)}
+        rows = rows.withColumns(digests).fillna("")
         staging = f"staging_{uuid4().hex[:20]}"
         with self._connect() as connection:
             connection.run(f"CREATE TABLE {staging} ({connection.column_definitions(table)})")
@@ -71,21 +86,26 @@ class Database:
                 connection.run(f"DROP TABLE {staging}")
 
     def read(self, table: Table) -> DataFrame:
-        """Scan a table in parallel ranges of its first key column. Filters are pushed down."""
-        reader = self.spark.read.format("jdbc").options(url=self.url, **self.properties)
-        with self._connect() as connection:
-            key = connection.quote(table.key[0])
-            rows, lowest, highest = connection.numbers(
-                f"SELECT COUNT(*), MIN({key}), MAX({key}) FROM {table.name}"
-            )
-        return reader.options(
-            dbtable=table.name,
-            partitionColumn=table.key[0],
-            lowerBound=lowest,
-            upperBound=highest,
-            numPartitions=min(self.connections, math.ceil(rows / ROWS_PER_CONNECTION)) or 1,
-            fetchsize=10_000,
-        ).load()
+        """Scan a table in parallel ranges of its first key column. Filters are pushed down.
+
+        The table need not have been created here, but then a text key is read in one range.
+        """
+        properties = {"fetchsize": "10000", **self.properties}
+        scan = partial(self.spark.read.jdbc, self.url, table.name, properties=properties)
+        stored = {name.lower(): name for name in scan().columns}
+        key, is_text = stored.get(_stored_key(table)[0]), table.key[0] in _texts(table)
+        ranges = {}
+        if key:
+            with self._connect() as connection:
+                quoted = connection.quote(key)
+                bounds = "0, 0" if is_text else f"MIN({quoted}), MAX({quoted})"
+                rows, low, high = connection.numbers(f"SELECT COUNT(*), {bounds} FROM {table.name}")
+            count = min(self.connections, math.ceil(rows / ROWS_PER_CONNECTION)) or 1
+            ranges = {"column": key, "lowerBound": low, "upperBound": high, "numPartitions": count}
+            if is_text:
+                cuts = [*(f"{(part << 16) // count:04x}" for part in range(count)), "g"]
+                ranges = {"predicates": [f"{quoted} BETWEEN '{a}' AND '{b}'" for a, b in pairwise(cuts)]}
+        return scan(**ranges).select(*(F.col(one).alias(one) for one in table.columns if one in stored))
 
     @contextmanager
     def _connect(self) -> Iterator["_Connection"]:
@@ -113,10 +133,12 @@ class _Connection:
         return f"{self._quote_mark}{name}{self._quote_mark}"
 
     def column_definitions(self, table: Table) -> str:
+        fields = StructType.fromDDL(table.schema)
+        types = {one.name: _COLUMN_TYPES[one.dataType.simpleString()] for one in fields}
+        types |= {name + _DIGEST: "VARCHAR(64)" for name in _texts(table)}
         return ", ".join(
-            f"{self.quote(column.name)} {_COLUMN_TYPES[column.dataType.simpleString()]}"
-            + (" NOT NULL" if column.name in table.key else "")
-            for column in StructType.fromDDL(table.schema)
+            f"{self.quote(name)} {kind}" + (" NOT NULL" if name in _stored_key(table) else "")
+            for name, kind in types.items()
         )
 
     def has_table(self, name: str) -> bool:
@@ -143,8 +165,11 @@ class _Connection:
         return [result.getLong(at + 1) for at in range(result.getMetaData().getColumnCount())]
 
     def merge(self, staging: str, table: Table) -> None:
-        target, key = table.name, [self.quote(name) for name in table.key]
-        columns = [self.quote(name) for name in table.columns]
+        target, key = table.name, [self.quote(name) for name in _stored_key(table)]
+        columns = {name: f"s.{name}" for name in map(self.quote, table.columns)}
+        for text in _texts(table):
+            name, digest = self.quote(text), self.quote(text + _DIGEST)
+            columns |= {name: f"CASE WHEN s.{digest} <> '' THEN s.{name} END", digest: f"s.{digest}"}
         same_key = " AND ".join(f"s.{name} = {target}.{name}" for name in key)
         replaces = same_key
         if table.version:
@@ -155,6 +180,15 @@ class _Connection:
         self.run(
             f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {staging} s WHERE {replaces})",
             f"INSERT INTO {target} ({', '.join(columns)}) "
-            f"SELECT DISTINCT {', '.join(f's.{name}' for name in columns)} "
+            f"SELECT DISTINCT {', '.join(columns.values())} "
             f"FROM {staging} s LEFT JOIN {target} ON {same_key} WHERE {target}.{key[0]} IS NULL",
         )
+
+
+def _texts(table: Table) -> list[str]:
+    fields = StructType.fromDDL(table.schema)
+    return [one.name for one in fields if one.dataType.simpleString() == "string"]
+
+
+def _stored_key(table: Table) -> list[str]:
+    return [name + _DIGEST if name in _texts(table) else name for name in table.key]
