@@ -5,7 +5,8 @@ import inspect
 import logging
 from collections.abc import Sequence
 from contextlib import suppress
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +14,12 @@ from tallyhouse.catalog import entry_points, stream_jobs
 from tallyhouse.functions.clock import SECOND
 from tallyhouse.session import build_session
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.editions import current_edition
 from tallyhouse.sources.inputs import LOG_TABLES, InputStreams, Tables
 from tallyhouse.sources.kafka import Kafka
 from tallyhouse.sources.logs import ReplicatedStreams
-from tallyhouse.streaming.job import LIVE_OPTIONS, TRIGGER, StreamOptions, running, watch
+from tallyhouse.streaming.job import TRIGGER, StreamJob, StreamOptions, running, watch
+from tallyhouse.streaming.replays import merge_late_records
 
 
 @dataclass(frozen=True)
@@ -29,6 +32,15 @@ class Sources(Tables):
     def table(self, name: str) -> DataFrame:
         return (self.logs if name in LOG_TABLES else self.others).table(name)
 
+    def read_by(self, reader_dir: str) -> Self:
+        return replace(self, logs=self.logs.read_by(reader_dir))
+
+
+def setting(text: str) -> tuple[str, str]:
+    """The two sides of ``KEY=VALUE``."""
+    key, value = text.split("=", 1)
+    return key, value
+
 
 def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     """Read the command line."""
@@ -48,9 +60,9 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     stream.add_argument("--output", required=True, help="folder for logs, tables and checkpoints")
     stream.add_argument(
         "--mode",
-        choices=("live", "catch-up", "finish"),
+        choices=("live", "catch-up", "finish", "merge-late"),
         default="live",
-        help="keep running; stop when caught up; or also close all windows for good",
+        help="keep running; stop when caught up; also close all windows; or count late records",
     )
     stream.add_argument(
         "--logs-from",
@@ -62,14 +74,22 @@ def parse_arguments(arguments: Sequence[str] | None) -> argparse.Namespace:
     stream.add_argument(
         "--lateness",
         type=float,
-        default=LIVE_OPTIONS.lateness_ms / SECOND,
         metavar="SECONDS",
-        help="how long to wait for late records",
+        help="how long to wait before setting late records aside; by default until the input ends",
     )
     stream.add_argument("--files-per-batch", type=int, help="most input files per micro-batch")
     stream.add_argument("--wall-clock", action="store_true", help="time records by their arrival")
     stream.add_argument("--database", metavar="JDBC_URL", help="also upsert account tables here")
     stream.add_argument("--kafka", metavar="SERVERS", help="also send the JSON logs here")
+    stream.add_argument("--state-buckets", type=int, help="how finely new jobs divide their state")
+    for flag, meaning in (
+        ("--name", "another name for a table or log"),
+        ("--database-property", "a JDBC connection property"),
+        ("--kafka-option", "an option of Spark's Kafka connector"),
+    ):
+        stream.add_argument(
+            flag, type=setting, action="append", default=[], metavar="KEY=VALUE", help=meaning
+        )
 
     parsed = parser.parse_args(arguments)
     if parsed.command == "stream" and parsed.logs_from == "kafka" and not parsed.kafka:
@@ -100,27 +120,31 @@ def run_job(spark: SparkSession, parsed: argparse.Namespace) -> None:
 
 def run_streams(spark: SparkSession, parsed: argparse.Namespace) -> None:
     """Run streaming jobs from one configuration: live side by side, or else in the given order."""
+    names, url, servers = dict(parsed.name), parsed.database, parsed.kafka
     options = StreamOptions(
-        lateness_ms=round(parsed.lateness * SECOND),
+        lateness_ms=None if parsed.lateness is None else round(parsed.lateness * SECOND),
         files_per_batch=parsed.files_per_batch,
         wall_clock=parsed.wall_clock,
-        database=Database(spark, parsed.database) if parsed.database else None,
-        kafka=Kafka(spark, parsed.kafka) if parsed.kafka else None,
+        state_buckets=parsed.state_buckets,
+        names=names,
+        database=Database(spark, url, dict(parsed.database_property)) if url else None,
+        kafka=Kafka(spark, servers, dict(parsed.kafka_option), names=names) if servers else None,
     )
-    files = InputStreams(spark, parsed.input, parsed.files_per_batch)
-    replicated = ReplicatedStreams(spark, parsed.output)
-    logs = {"input": files, "replication": replicated, "kafka": options.kafka}[parsed.logs_from]
-    inputs, known = Sources(spark, logs, files), stream_jobs()
-    jobs = [known[name].reading(inputs, parsed.output, options) for name in parsed.jobs]
+    files, known = InputStreams(spark, parsed.input, parsed.files_per_batch, names=names), stream_jobs()
+
+    def jobs_in(folder: str) -> list[StreamJob]:
+        replicated = ReplicatedStreams(spark, current_edition(spark, folder), names=names)
+        logs = {"input": files, "replication": replicated, "kafka": options.kafka}[parsed.logs_from]
+        return [known[job].reading(Sources(spark, logs, files), folder, options) for job in parsed.jobs]
+
     if parsed.mode == "live":
-        with running(jobs, parsed.every) as queries, suppress(KeyboardInterrupt):
+        with running(jobs_in(parsed.output), parsed.every) as queries, suppress(KeyboardInterrupt):
             watch(queries)
+    elif parsed.mode == "merge-late":
+        merge_late_records(spark, parsed.output, jobs_in)
     else:
-        for job in jobs:
-            if parsed.mode == "finish":
-                job.finish()
-            else:
-                job.catch_up()
+        for job in jobs_in(parsed.output):
+            (job.finish if parsed.mode == "finish" else job.catch_up)()
 
 
 def main(arguments: Sequence[str] | None = None) -> None:

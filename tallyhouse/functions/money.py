@@ -2,13 +2,59 @@
 
 Totals are kept current by adding a new value and taking the old one away. In floating point that
 leaves a residue which grows with the history and depends on how rows were partitioned. In decimals
-it cancels exactly. Amounts of 1e21 or more do not fit and raise an overflow error.
+it cancels exactly.
 """
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-EXACT = "decimal(36,15)"
+_DECIMAL = "decimal(36,15)"
+# Whole multiples of this, about 1.1e12, are added as doubles. That is exact up to about 1e28.
+_VAST = float(1 << 40)
+
+
+@dataclass(frozen=True)
+class Exact:
+    """An amount of any size: a decimal, plus a double for the part that no decimal need hold.
+
+    In a DataFrame it is one struct column, made by :meth:`alias` and read back by :meth:`of`.
+    """
+
+    fine: Column
+    vast: Column
+
+    @classmethod
+    def of(cls, stored: Column | str) -> "Exact":
+        """The amount in a struct column, with null counting as 0."""
+        column = F.col(stored) if isinstance(stored, str) else stored
+        return cls(or_zero(column["fine"]), or_zero(column["vast"]))
+
+    def __add__(self, other: "Exact") -> "Exact":
+        return Exact((self.fine + other.fine).cast(_DECIMAL), self.vast + other.vast)
+
+    def __sub__(self, other: "Exact") -> "Exact":
+        return Exact((self.fine - other.fine).cast(_DECIMAL), self.vast - other.vast)
+
+    def where(self, applies: Column) -> "Exact":
+        """The amount if a condition holds, else 0."""
+        return Exact(*(F.when(applies, part).otherwise(0) for part in (self.fine, self.vast)))
+
+    def sum(self, frame: WindowSpec | None = None) -> "Exact":
+        """Aggregate, or window function: a sum that is the same in any order, and 0 over no rows."""
+        sums = [F.sum(part) for part in (self.fine, self.vast)]
+        fine, vast = (or_zero(one.over(frame) if frame else one) for one in sums)
+        return Exact(fine.cast(_DECIMAL), vast)
+
+    def double(self) -> Column:
+        return self.fine.cast("double") + self.vast
+
+    def stored(self) -> Column:
+        return F.struct(self.fine.alias("fine"), self.vast.alias("vast"))
+
+    def alias(self, name: str) -> Column:
+        return self.stored().alias(name)
 
 
 def or_zero(amount: Column | str) -> Column:
@@ -36,22 +82,23 @@ def negative_part(amount: Column | str) -> Column:
     return F.abs(F.least(amount, F.lit(0)))
 
 
-def exact(amount: Column | str) -> Column:
-    """An amount as a decimal, with null counting as 0."""
-    return or_zero(amount).cast(EXACT)
+def exact(amount: Column | str) -> Exact:
+    """A double as an exact amount, with null counting as 0."""
+    whole = or_zero(amount)
+    fine = F.when(F.abs(whole) < _VAST, whole).otherwise(whole % _VAST)
+    return Exact(fine.cast(_DECIMAL), whole - fine)
 
 
-def exact_sum(amount: Column | str) -> Column:
-    """Aggregate: a decimal sum that is the same in any row order, and 0 over no rows."""
-    column = F.col(amount) if isinstance(amount, str) else amount
-    return exact(F.sum(column.cast(EXACT)))
+def exact_sum(amount: Column | str) -> Exact:
+    """Aggregate: the exact sum of doubles."""
+    return exact(amount).sum()
 
 
 def total(amount: Column | str) -> Column:
     """Aggregate: :func:`exact_sum` as a double."""
-    return exact_sum(amount).cast("double")
+    return exact_sum(amount).double()
 
 
-def doubles(**amounts: Column) -> list[Column]:
+def doubles(**amounts: Exact) -> list[Column]:
     """Named result columns from exact amounts."""
-    return [amount.cast("double").alias(name) for name, amount in amounts.items()]
+    return [amount.double().alias(name) for name, amount in amounts.items()]

@@ -5,8 +5,8 @@ replaces its key's value. ``seq`` orders the records of one key, while ``ts`` ma
 record may be delivered more than once.
 """
 
-from collections.abc import Iterable
-from dataclasses import astuple, dataclass
+from collections.abc import Iterable, Mapping
+from dataclasses import astuple, dataclass, replace
 
 from tallyhouse.functions.clock import MINUTE, SECOND
 
@@ -51,6 +51,10 @@ class Entity:
     def log_schema(self) -> str:
         return f"{fields_ddl(self.fields)}, seq bigint, ts timestamp, is_delete boolean"
 
+    def renamed(self, names: Mapping[str, str]) -> "Entity":
+        """The same entity in the topic that ``names`` gives for its usual one, if any."""
+        return replace(self, topic=names.get(self.topic, self.topic))
+
 
 CASH = Entity("cash", ("uid",), ("cash_value",))
 POSITIONS = Entity("positions", ("uid", "stock_id"), ("quantity",))

@@ -64,22 +64,17 @@ def latest_messages(messages: DataFrame, key: Sequence[str]) -> DataFrame:
     return latest(ranked, key, ("seq", "_withdrawn")).drop("_withdrawn")
 
 
-def drop_void_deletes(
-    log: DataFrame, key: Sequence[str], context: DataFrame | None = None
-) -> DataFrame:
+def drop_void_deletes(log: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop the deletes whose key's previous record by ``seq`` is missing or a delete itself.
 
-    ``context`` holds the records among which to look, if ``log`` is only a stretch of them. Unless
-    the deletes are too many to broadcast, it is narrowed to their keys before being put in order.
+    Unless the deletes are too many to broadcast, only their keys' records are put in order.
     """
-    deletes = log.where("is_delete")
-    if context is None:
-        context = log
-    elif (count := deletes.count()) == 0:
+    deletes, context = log.where("is_delete"), log
+    if (count := deletes.count()) == 0:
         return log
-    elif count <= MAX_BROADCAST_KEYS:
+    if count <= MAX_BROADCAST_KEYS:
         deleted = F.broadcast(deletes.select(F.xxhash64(*key).alias("_deleted")))
-        context = context.join(deleted, F.xxhash64(*key) == F.col("_deleted"), "left_semi")
+        context = log.join(deleted, F.xxhash64(*key) == F.col("_deleted"), "left_semi")
     was_live = {"_was_live": ~F.col("is_delete")}
     checked = join_as_of(deletes, context, key, was_live, order=BY_SEQ, strict=True)
     return upserts(log).unionByName(checked.where("_was_live").drop("_was_live"))

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
+from tallyhouse.functions.money import Exact
 from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
@@ -41,9 +42,13 @@ def _last_known(name: str) -> Column:
     return F.last(name, ignorenulls=True)
 
 
-def running_sum(value: Column) -> Running:
+def _exact_sum(name: str, frame: WindowSpec | None = None) -> Column:
+    return Exact.of(name).sum(frame).stored()
+
+
+def running_sum(value: Column | Exact) -> Running:
     """The sum up to and including this row, in the value's own type."""
-    return Running(value, F.sum)
+    return Running(value.stored(), _exact_sum) if isinstance(value, Exact) else Running(value, F.sum)
 
 
 def row_count() -> Running:
@@ -198,7 +203,7 @@ class Timeline:
         if running.fold is _last_known:
             place = F.when(F.col(name).isNotNull(), F.struct(*self.order))
             return (F.min_by if backward else F.max_by)(name, place).alias(name)
-        return running.fold(name).cast(rows.schema[name].dataType).alias(name)
+        return running.fold(name).cast(rows.schema[name].dataType.simpleString()).alias(name)
 
 
 def with_rank(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
@@ -210,6 +215,8 @@ def with_rank(rows: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
 def _fold(rows: DataFrame, window: WindowSpec, columns: dict[str, Running]) -> DataFrame:
     def folded(name: str, running: Running) -> Column:
         frame = window.rowsBetween(Window.unboundedPreceding, 0 if running.includes_own_row else -1)
+        if running.fold is _exact_sum:
+            return _exact_sum(name, frame)
         return running.fold(name).over(frame).cast(rows.schema[name].dataType)
 
     return rows.withColumns({name: folded(name, running) for name, running in columns.items()})

@@ -29,7 +29,7 @@ def trend_points(
 
     :param records: rows of ``uid``, ``ts``, ``seq`` and a non-null ``value``.
     :param until_ms: the time of the last possible tick.
-    :param memory: to continue a trend, what :func:`remember` kept of the earlier records.
+    :param memory: to continue a trend, each user's ``first_ms`` and highest-seq record so far.
     :param after_ms: to continue a trend, the time up to which ticks were written.
     :param is_thinned: the records come from a time window, so that one user's fit in a task.
     """
@@ -50,13 +50,6 @@ def trend_points(
     return stack(on_stamps, between_stamps)
 
 
-def remember(memory: DataFrame, records: DataFrame) -> DataFrame:
-    """All that later ticks need of each user: the first time, and the highest-seq record."""
-    newest = (F.max_by(name, "seq").alias(name) for name in ("ts", "seq", "value"))
-    known = stack(memory, records.withColumn("first_ms", millis()))
-    return known.groupBy("uid").agg(F.min("first_ms").alias("first_ms"), *newest)
-
-
 def _tick_runs(known: DataFrame, tick_ms: int, until_ms: Column) -> DataFrame:
     """The runs from a ``tick`` that follows new records to the ``last_tick`` before more come.
 

@@ -10,15 +10,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import floor_to, instant, millis
-from tallyhouse.functions.money import exact
+from tallyhouse.functions.clock import floor_to, instant, millis, window_end
+from tallyhouse.functions.money import Exact, exact
 from tallyhouse.operators.latest import latest
 
 
 def throttle(log: DataFrame, key: Sequence[str], window_ms: int) -> DataFrame:
     """Each key's highest-seq record per epoch-aligned window, stamped with the window's end."""
-    window_end = instant(floor_to(millis(), window_ms) + window_ms)
-    return latest(log.withColumn("ts", window_end), [*key, "ts"])
+    return latest(log.withColumn("ts", window_end(window_ms)), [*key, "ts"])
 
 
 def debounce(log: DataFrame, key: Sequence[str], gap_ms: int) -> DataFrame:
@@ -54,13 +53,13 @@ def settled_sums(
         come from :func:`throttle` or :func:`debounce`, so elapsed time bounds the rows of a part.
     :param part: what tells a key's parts apart, such as the stocks of a user.
     :param sums: for each result column, the condition for the parts that it covers.
-    :return: one row per key and burst with exact sums, stamped one gap after its last change.
+    :return: one row per key and burst with :class:`Exact` sums, stamped one gap after its end.
     """
     in_part = Window.partitionBy(*key, *part).orderBy(*order)
-    moves = changes.withColumn("amount", exact("amount")).withColumn(
-        "_move", F.col("amount") - exact(F.lag("amount").over(in_part))
-    )
-    moved = [F.sum(F.when(covers, F.col("_move"))).alias(name) for name, covers in sums.items()]
+    moves = changes.withColumn("amount", exact("amount").stored())
+    moves = moves.withColumn("_replaced", F.lag("amount").over(in_part))
+    move = Exact.of("amount") - Exact.of("_replaced")
+    moved = [move.where(covers).sum().alias(name) for name, covers in sums.items()]
     in_time = Window.partitionBy(*key).orderBy("_cell")
     so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
     goes_on = F.lead("_first").over(in_time) - F.col("_last") <= gap_ms
@@ -69,7 +68,7 @@ def settled_sums(
         .select(
             *key,
             instant(F.col("_last") + gap_ms).alias("ts"),
-            *(exact(F.sum(name).over(so_far)).alias(name) for name in sums),
+            *(Exact.of(name).sum(so_far).alias(name) for name in sums),
             goes_on.eqNullSafe(True).alias("_goes_on"),
         )
         .where(~F.col("_goes_on"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, MINUTE, ceil_to, floor_to, instant, millis
-from tallyhouse.functions.money import exact, or_zero, standing, total, worth
+from tallyhouse.functions.money import Exact, doubles, exact, or_zero, standing, total, worth
 from tallyhouse.model import CASH, POSITIONS, QUOTES
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.combine import newest_millis, stack
@@ -138,7 +138,7 @@ def mark_at(
         stack(*parts)
         .dropna(how="all", subset=["cash", "held"])
         .groupBy("uid", "ts")
-        .agg(total("cash").alias("cash_value"), total("held").alias("position_value"))
+        .agg(total("cash").alias("cash_value"), *doubles(position_value=Exact.of("held").sum()))
         .select("uid", "ts", *_values())
     )
 
@@ -149,7 +149,7 @@ def _sum_in_force(moments: DataFrame, values: DataFrame) -> DataFrame:
     timeline = Timeline.fit(values, CASH.key, ("ts", "stock_id"))
     before = previous(F.col("held"))
     moves = timeline.scan(values, within=["stock_id"], seeds_from=values, before=before)
-    sums = timeline.scan(moves, held=running_sum(exact(F.col("held") - exact("before"))))
+    sums = timeline.scan(moves, held=running_sum(Exact.of("held") - Exact.of("before")))
     held, like = {"held": F.col("held")}, (moments, values)
     return join_as_of(moments, sums, CASH.key, held, order=timeline.order, like=like)
 

@@ -8,8 +8,8 @@
     ledger ---- throttle -------------------------------------------------+
     profit ---- throttle - ticks -> profit trend
 
-The backfill applies these steps to whole logs, and the streaming jobs apply the same steps to each
-new stretch of them. A window's output is stamped with the window's end.
+The backfill applies these steps to whole logs, and the streaming jobs arrive at the same rows record
+by record. A window's output is stamped with the window's end.
 """
 
 from dataclasses import dataclass
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import millis, utc_date
 from tallyhouse.functions.columns import present
-from tallyhouse.functions.money import doubles, worth
+from tallyhouse.functions.money import Exact, doubles, worth
 from tallyhouse.model import ASSETS, LEDGER, PROFITS, QUOTES, Cadence, fields_ddl
 from tallyhouse.operators.changelog import drop_void_deletes
 from tallyhouse.operators.combine import newest_millis, stack
@@ -94,7 +94,7 @@ def sum_assets(valued: DataFrame, cadence: Cadence) -> DataFrame:
     """One asset row after each burst of a user's valued balances."""
     is_cash = F.col("stock_id").isNull()
     sums = {"cash": is_cash, "positions": ~is_cash}
-    cash, positions = F.col("cash"), F.col("positions")
+    cash, positions = Exact.of("cash"), Exact.of("positions")
     known = valued.where(present("amount"))
     return settled_sums(known, ["uid"], ["stock_id"], sums, cadence.asset_gap, BY_TIME).select(
         "uid",
@@ -124,7 +124,7 @@ def sum_profits(throttled: DataFrame, cadence: Cadence) -> DataFrame:
     is_entry = F.col("id").isNotNull()
     sums = {"assets": ~is_entry, "inflow": is_entry}
     return settled_sums(throttled, ["uid"], ["id"], sums, cadence.profit_gap).select(
-        "uid", "ts", *doubles(profit_value=F.col("assets") - F.col("inflow"))
+        "uid", "ts", *doubles(profit_value=Exact.of("assets") - Exact.of("inflow"))
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import HOUR, MINUTE, ceil_to, floor_to, instant, millis
 from tallyhouse.functions.columns import named
-from tallyhouse.functions.money import doubles, exact, exact_sum, negative_part
+from tallyhouse.functions.money import Exact, doubles
 from tallyhouse.operators.series import fill_periods
 from tallyhouse.plans.accounts.history import History, total_assets
 from tallyhouse.sources.inputs import Inputs
@@ -35,12 +35,12 @@ def sample_on_minutes(history: History) -> DataFrame:
 
 def write_up_hours(history: History) -> DataFrame:
     """Per user and hour, the change in assets split into money paid in or out, and profit."""
-    asset_move = F.col("cash_move") + F.col("positions_move")
+    asset_move = Exact.of("cash_move") + Exact.of("positions_move")
     amounts = doubles(
-        opening_total=exact(total_assets()) - asset_move,
+        opening_total=total_assets() - asset_move,
         closing_total=total_assets(),
-        net_flow=F.col("inflow_move"),
-        hour_profit=asset_move - F.col("inflow_move"),
+        net_flow=Exact.of("inflow_move"),
+        hour_profit=asset_move - Exact.of("inflow_move"),
     )
     hours = _filled_closes(history, floor_to(millis(), HOUR), HOUR, *amounts, F.col("changes"))
 
@@ -64,31 +64,33 @@ def sum_firm_by_minute(history: History) -> DataFrame:
     Only the minutes in which an account changes contribute, so the work does not grow with users
     times minutes. The final running sums see one row per minute.
     """
-    closing, opening = F.col("cash"), exact(F.col("cash") - F.col("cash_move"))
-    overdrawn_move = (closing < 0).cast("int") - (opening < 0).cast("int")
-    moves = {
+    closing, opening = Exact.of("cash"), Exact.of("cash") - Exact.of("cash_move")
+    is_overdrawn, was_overdrawn = closing.double() < 0, opening.double() < 0
+    counts = {
         "accounts": F.count_if("is_first"),
-        "cash": exact_sum("cash_move"),
-        "positions": exact_sum("positions_move"),
-        "overdrawn_accounts": F.sum(overdrawn_move),
-        "margin_debt": exact_sum(negative_part(closing) - negative_part(opening)),
+        "overdrawn_accounts": F.count_if(is_overdrawn) - F.count_if(was_overdrawn),
+    }
+    moves = {
+        "cash": Exact.of("cash_move"),
+        "positions": Exact.of("positions_move"),
+        "margin_debt": opening.where(was_overdrawn) - closing.where(is_overdrawn),
     }
     so_far = Window.orderBy("period").rowsBetween(Window.unboundedPreceding, 0)
     minutes = (
         history.closes(floor_to(millis(), MINUTE))
         .groupBy("period")
-        .agg(*named(moves))
-        .withColumns({name: F.sum(name).over(so_far) for name in moves})
+        .agg(*named(counts), *(move.sum().alias(name) for name, move in moves.items()))
+        .withColumns({name: F.sum(name).over(so_far) for name in counts})
+        .withColumns({name: Exact.of(name).sum(so_far).stored() for name in moves})
     )
     last_minute = F.max("period").over(Window.partitionBy())
     return fill_periods(minutes, [], "period", MINUTE, last_minute).select(
         instant("period").alias("minute_start"),
         "accounts",
-        *doubles(
-            cash_value=F.col("cash"), position_value=F.col("positions"), total_value=total_assets()
-        ),
+        *doubles(cash_value=closing, position_value=Exact.of("positions")),
+        *doubles(total_value=total_assets()),
         "overdrawn_accounts",
-        *doubles(margin_debt=F.col("margin_debt")),
+        *doubles(margin_debt=Exact.of("margin_debt")),
     )
 
 

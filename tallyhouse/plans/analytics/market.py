@@ -13,6 +13,7 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.model import POSITIONS, QUOTES
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.changelog import distinct_records, upserts
+from tallyhouse.operators.combine import stack
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.latest import BY_TIME, latest
 from tallyhouse.operators.timeline import Timeline, row_count, running_sum
@@ -128,30 +129,32 @@ def with_usual_price(prices: DataFrame, chunk_size: int = PRICES_PER_CHUNK) -> D
     """Add to each distinct quote the median of its stock's preceding positive prices.
 
     Positive prices are numbered and cut into chunks. The last few of a chunk are lent to the next,
-    so that the sliding frame never reaches across tasks.
+    so that the sliding frame never reaches across tasks. The other quotes, however many in a row,
+    look up the median as of the last positive price.
     """
     is_positive = F.col("price") > 0
-    numbered = Timeline.fit(prices, QUOTES.key, BY_TIME).scan(
-        distinct_records(prices, QUOTES.key), number=running_sum(is_positive.cast("bigint"))
+    numbered = materialize(
+        Timeline.fit(prices, QUOTES.key, BY_TIME).scan(
+            distinct_records(prices, QUOTES.key), number=running_sum(is_positive.cast("bigint"))
+        )
     )
     own_chunk = F.floor(F.col("number") / chunk_size)
-    last_reached = F.floor((F.col("number") + USUAL_PRICES) / chunk_size)
-    chunks = F.sequence(own_chunk, F.when(is_positive, last_reached).otherwise(own_chunk))
-
-    # Positive prices take the even places, and others the odd place after the last positive one.
-    place = 2 * F.col("number") + (~is_positive).cast("int")
-    in_chunk = Window.partitionBy("stock_id", "chunk").orderBy(place)
-    frame = in_chunk.rangeBetween(-2 * USUAL_PRICES, -1)
-    count = F.size("before")
-    middle = (F.get("before", F.floor(at / 2).cast("int")) for at in (count - 1, count))
-    median = F.when(count >= MIN_USUAL_PRICES, sum(middle) / 2)
-    return (
-        numbered.withColumn("chunk", F.explode(chunks))
-        .withColumn("before", F.collect_list(F.when(is_positive, F.col("price"))).over(frame))
+    chunks = F.sequence(own_chunk, F.floor((F.col("number") + USUAL_PRICES) / chunk_size))
+    in_chunk = Window.partitionBy("stock_id", "chunk").orderBy("number")
+    recent = F.collect_list("price").over(in_chunk.rowsBetween(1 - USUAL_PRICES, 0))
+    count = F.size("recent")
+    middle = (F.get("recent", F.floor(at / 2).cast("int")) for at in (count - 1, count))
+    positives = (
+        numbered.where(is_positive)
+        .withColumn("chunk", F.explode(chunks))
+        .withColumn("recent", F.sort_array(recent))
+        .withColumn("median", F.when(count >= MIN_USUAL_PRICES, sum(middle) / 2))
+        .withColumn("usual_price", F.lag("median").over(in_chunk))
         .where(F.col("chunk") == own_chunk)
-        .withColumn("before", F.sort_array("before"))
-        .select(*prices.columns, median.alias("usual_price"))
     )
+    medians = positives.select("stock_id", "number", F.col("median").alias("usual_price"))
+    others = look_up(numbered.where(~is_positive), medians, ["stock_id", "number"], "left")
+    return stack(positives, others).select(*prices.columns, "usual_price")
 
 
 def flag_bad_quotes(quotes: DataFrame, positions: DataFrame) -> DataFrame:

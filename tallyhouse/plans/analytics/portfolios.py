@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.arrays import array_sum
-from tallyhouse.functions.money import doubles, exact_sum, negative_part, total, worth
+from tallyhouse.functions.money import exact_sum, negative_part, total, worth
 from tallyhouse.operators.joins import look_up
 from tallyhouse.plans.accounts.pricing import with_known_price
 from tallyhouse.plans.analytics.market import RETURN_WINDOW, window_closes
@@ -16,6 +16,7 @@ from tallyhouse.sources.scratch import materialize
 TOP_HOLDERS = 10
 # One scenario in this many lies in the tail, which makes it a 95% value at risk.
 TAIL_ONE_IN = 20
+HOLDINGS_PER_TASK = 500
 
 
 def measure_exposure(positions: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -25,12 +26,13 @@ def measure_exposure(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     booked = booked.select("stock_id", "quantity", worth().alias("booked"))
     priced = look_up(booked, current_prices(quotes), ["stock_id"], "left")
     price = F.max("price")
-    market, book = (F.when(price.isNotNull(), exact_sum(value)) for value in (worth(), "booked"))
+    market, book = exact_sum(worth()), exact_sum("booked")
+    values = {"market_value": market, "book_value": book, "drift": market - book}
     return priced.groupBy("stock_id").agg(
         F.count("*").alias("holders"),
         total("quantity").alias("net_quantity"),
         price.alias("price"),
-        *doubles(market_value=market, book_value=book, drift=market - book),
+        *(F.when(price.isNotNull(), value.double()).alias(name) for name, value in values.items()),
     )
 
 
@@ -76,10 +78,13 @@ def measure_concentration(positions: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
-def simulate_losses(positions: DataFrame, quotes: DataFrame) -> DataFrame:
+def simulate_losses(
+    positions: DataFrame, quotes: DataFrame, holdings_per_task: int = HOLDINGS_PER_TASK
+) -> DataFrame:
     """Value at risk and expected shortfall, replaying every window's price moves on each portfolio.
 
-    Moves travel as one array per stock, and are only expanded after the shuffle by user.
+    Moves travel as one array per stock, and are only expanded after the shuffle by user. A large
+    portfolio is expanded in several tasks, each of which hands on one sum per window.
     """
     move = F.when(F.isnotnull("ratio"), F.struct("window", (F.col("ratio") - 1).alias("move")))
     stocks = materialize(
@@ -92,10 +97,12 @@ def simulate_losses(positions: DataFrame, quotes: DataFrame) -> DataFrame:
 
     # A move of -1 outside any window loses everything, and so yields the market value.
     wipe_out = F.struct(F.lit(None).cast("bigint").alias("window"), F.lit(-1.0).alias("move"))
+    holdings = open_holdings(positions)
+    part = F.pmod(F.xxhash64("stock_id"), F.ceil(F.col("count") / holdings_per_task))
     losses = (
-        open_holdings(positions)
+        look_up(holdings, holdings.groupBy("uid").count(), ["uid"])
         .join(stocks, "stock_id")
-        .repartition(shuffle_partitions(quotes.sparkSession), "uid")
+        .repartition(shuffle_partitions(quotes.sparkSession), "uid", part)
         .select("uid", worth().alias("value"), F.inline(F.array_append("moves", wipe_out)))
         .groupBy("uid", "window")
         .agg(F.sum(-F.col("value") * F.col("move")).alias("loss"))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_null, first_that_applies, present
 from tallyhouse.functions.money import (
+    Exact,
     exact,
     negative_part,
     or_zero,
@@ -64,17 +65,18 @@ def match_first_in_first_out(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
     rows = timeline.scan(rows, backward=True, to_buy=running_sum(bought), to_sell=running_sum(sold))
 
-    is_buy, size = F.col("quantity") > 0, exact(F.abs("quantity"))
-    ahead = exact(F.when(is_buy, F.col("bought")).otherwise(F.col("sold")) - size)
-    all_bought, all_sold = F.col("bought") + F.col("to_buy"), F.col("sold") + F.col("to_sell")
-    opposite = exact(F.when(is_buy, all_sold).otherwise(all_bought))
-    closed = exact(F.least(size, positive_part(opposite - ahead)))
+    size = F.abs("quantity")
 
-    def signed(shares: Column) -> Column:
-        return F.signum("quantity") * shares.cast("double")
+    def unmatched(own: str, other: str, still_to_come: str) -> Column:
+        ahead = Exact.of(own) - exact(size)
+        return (Exact.of(other) + Exact.of(still_to_come) - ahead).double()
 
+    on_buying, on_selling = unmatched("bought", "sold", "to_sell"), unmatched("sold", "bought", "to_buy")
+    left = F.when(F.col("quantity") > 0, on_buying).otherwise(on_selling)
+    closed = F.signum("quantity") * F.least(size, positive_part(left))
     return (
-        rows.withColumns({"closed": signed(closed), "open": signed(size - closed)})
+        rows.withColumn("closed", closed)
+        .withColumn("open", (exact("quantity") - exact("closed")).double())
         .groupBy(*POSITIONS.key)
         .agg(
             F.count("*").alias("trades"),
@@ -92,8 +94,8 @@ def track_average_cost(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     rows = timeline.scan(_priced_trades(trades, quotes), held=running_sum(exact("quantity")))
     rows = rows.withColumns(
         {
-            "position_before": F.round(F.col("held") - exact("quantity"), 6).cast("double"),
-            "position_after": F.round("held", 6).cast("double"),
+            "position_before": F.round((Exact.of("held") - exact("quantity")).double(), 6),
+            "position_after": F.round(Exact.of("held").double(), 6),
         }
     ).drop("held")
 

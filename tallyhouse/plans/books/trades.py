@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import any_null, first_that_applies
-from tallyhouse.functions.money import doubles, exact, exact_sum, or_zero, worth
+from tallyhouse.functions.money import Exact, doubles, exact, exact_sum, or_zero, worth
 from tallyhouse.model import CASH, POSITIONS, QUOTES, Entity, fields_ddl
 from tallyhouse.operators.changelog import current_rows
 from tallyhouse.operators.combine import stack_tagged
@@ -68,15 +68,19 @@ def open_books(store: Store, cash: DataFrame, positions: DataFrame) -> None:
         store.commit()
 
 
-def check_trades(trades: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add each trade's ``price``, and a ``reason`` if it has to be rejected."""
+def with_reason(priced: DataFrame) -> DataFrame:
+    """Add a ``reason`` to the trades that have to be rejected, given their ``price``."""
     reason = first_that_applies(
         missing_argument=any_null("uid", "stock_id", "quantity"), no_price=F.isnull("price")
     )
-    priced = trades.join(prices.select(*QUOTES.fields), "stock_id", "left")
     return priced.withColumn("reason", reason)
 
 
+def check_trades(trades: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add each trade's ``price``, and a ``reason`` if it has to be rejected."""
+    return with_reason(trades.join(prices.select(*QUOTES.fields), "stock_id", "left"))
+
+
 def settle(
     store: Store,
     trades: DataFrame,
@@ -107,7 +111,7 @@ def _closing_rows(store: Store, book: Book, trades: DataFrame, open_missing: boo
     opening = store.read(book.table, matching=trades.select(*key))
     return legs.join(opening, key, "left" if open_missing else "inner").select(
         *key,
-        *doubles(**{book.balance: exact(book.balance) + F.col("moved")}),
+        *doubles(**{book.balance: exact(book.balance) + Exact.of("moved")}),
         (or_zero("trades") + F.col("new_trades")).alias("trades"),
     )
 
@@ -121,8 +125,8 @@ def _confirmations(store: Store, trades: DataFrame) -> DataFrame:
     return look_up(look_up(running, cash, CASH.key, "left"), held, POSITIONS.key, "left").select(
         "*",
         *doubles(
-            cash_after=exact("cash_value") + F.col("paid"),
-            quantity_after=exact("held") + F.col("bought"),
+            cash_after=exact("cash_value") + Exact.of("paid"),
+            quantity_after=exact("held") + Exact.of("bought"),
         ),
     )
 

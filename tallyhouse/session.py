@@ -22,6 +22,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default type, this one has statistics, by which filters on time skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+# Stateful processors need this store, so the streaming jobs always ask for it.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

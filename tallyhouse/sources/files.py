@@ -65,3 +65,10 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None
     finally:
         stream.close()
     publish(spark, draft, f"{folder}/{name}")
+
+
+def settle_text(spark: SparkSession, folder: str, name: str, proposal: str) -> str:
+    """The content of a small file, which is created with the proposal if it is not there yet."""
+    if not exists(spark, f"{folder}/{name}"):
+        publish_text(spark, folder, name, proposal)
+    return read_text(spark, f"{folder}/{name}")

@@ -1,7 +1,9 @@
 """The input tables: ``<name>.parquet``, a file or a folder, under one input folder."""
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,20 +45,25 @@ SCHEMAS = {
 def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
     """An empty table, which the optimizer removes from the joins and unions that it is in."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    nulls = [F.lit(None).cast(one.dataType).alias(one.name) for one in fields]
     return spark.range(0).select(*nulls).where(F.lit(False))
 
 
 @dataclass(frozen=True)
 class Tables(ABC):
-    """The input tables by name, wherever they come from."""
+    """The input tables by name, wherever they come from and whatever ``names`` they have there."""
 
     spark: SparkSession
+    names: Mapping[str, str] = field(default_factory=dict, kw_only=True)
 
     @abstractmethod
     def table(self, name: str) -> DataFrame:
         """One of the tables in ``SCHEMAS``."""
 
+    def read_by(self, reader_dir: str) -> Self:
+        """The tables for the job with a given folder, where a source may note its starting point."""
+        return self
+
     @property
     def cash(self) -> DataFrame:
         return self.table("cash_log")
@@ -99,7 +106,10 @@ class Inputs(Tables):
     folder: str
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{self._file(name)}")
+
+    def _file(self, name: str) -> str:
+        return f"{self.names.get(name, name)}.parquet"
 
 
 @dataclass(frozen=True)
@@ -113,4 +123,4 @@ class InputStreams(Inputs):
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         # A plain path has to be a folder, whereas a pattern may also match a single file.
-        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{self._file(name)}}}")

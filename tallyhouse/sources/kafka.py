@@ -1,56 +1,73 @@
 """Logs in Kafka topics. Reading and writing need Spark's Kafka connector on the classpath."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import instant, millis
 from tallyhouse.sources.inputs import LOG_TABLES, Tables
 from tallyhouse.sources.records import decode_trusted
 
 FORMAT = "kafka"
 
-_KAFKA_COLUMNS = {
-    "topic": "topic",
-    "log_partition": "partition",
-    "log_offset": "offset",
-    "ts": "timestamp",
-    "record_key": "key",
-    "record_value": "value",
-}
-
 
 def from_kafka(messages: DataFrame) -> DataFrame:
-    """Kafka's messages as log records."""
-    return messages.select(*(F.col(theirs).alias(ours) for ours, theirs in _KAFKA_COLUMNS.items()))
+    """Kafka's messages as log records, placed by their headers or else by the broker."""
+
+    def header(name: str) -> Column:
+        found = F.get(F.filter("headers", lambda one: one["key"] == name), 0)
+        return found["value"].cast("string").cast("bigint")
+
+    return messages.select(
+        "topic",
+        F.col("partition").alias("log_partition"),
+        F.coalesce(header("seq"), "offset").alias("log_offset"),
+        F.coalesce(instant(header("ts")), "timestamp").alias("ts"),
+        F.col("key").alias("record_key"),
+        F.col("value").alias("record_value"),
+    )
 
 
 def to_kafka(records: DataFrame) -> DataFrame:
-    """Log records as messages to send.
+    """Log records as messages to send, with ``seq`` and ``ts`` (epoch ms) in their headers.
 
-    The broker numbers messages as they come, so each key's have to leave one task in order.
+    A broker that compacts keeps the last message sent, so each key's leave one task in order.
     """
+    headers = (
+        F.struct(F.lit(name).alias("key"), value.cast("string").cast("binary").alias("value"))
+        for name, value in (("seq", F.col("log_offset")), ("ts", millis()))
+    )
     ordered = records.repartition("record_key").sortWithinPartitions("log_offset")
-    return ordered.withColumnsRenamed(_KAFKA_COLUMNS).select("topic", "key", "value")
+    return ordered.select(
+        "topic",
+        F.col("record_key").alias("key"),
+        F.col("record_value").alias("value"),
+        F.array(*headers).alias("headers"),
+    )
 
 
 @dataclass(frozen=True)
 class Kafka(Tables):
-    """A Kafka cluster with one topic per entity, whose source logs are read as streams."""
+    """A Kafka cluster with one topic per entity, whose source logs are read as streams.
+
+    :param options: further options of Spark's connector, such as ``maxOffsetsPerTrigger``.
+    """
 
     servers: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        entity = LOG_TABLES[name]
-        messages = (
-            self.spark.readStream.format(FORMAT)
-            .option("kafka.bootstrap.servers", self.servers)
-            .options(subscribe=entity.topic, startingOffsets="earliest")
-            .load()
+        entity = LOG_TABLES[name].renamed(self.names)
+        reader = self.spark.readStream.format(FORMAT).options(
+            subscribe=entity.topic, startingOffsets="earliest", includeHeaders=True
         )
-        return decode_trusted(from_kafka(messages), entity)
+        return decode_trusted(from_kafka(reader.options(**self._settings()).load()), entity)
 
     def send(self, records: DataFrame) -> None:
-        """Send records to their topics. Sending them again leaves every key's last value alone."""
-        writer = to_kafka(records).write.format(FORMAT).mode("append")
-        writer.option("kafka.bootstrap.servers", self.servers).save()
+        """Send records to their topics. Readers take any that are sent again for copies."""
+        to_kafka(records).write.format(FORMAT).mode("append").options(**self._settings()).save()
+
+    def _settings(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}

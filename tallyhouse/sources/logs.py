@@ -1,19 +1,31 @@
 """Append-only logs in folders, which link one streaming job to the next."""
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.model import Entity
+from tallyhouse.operators.latest import latest
 from tallyhouse.sources import files
-from tallyhouse.sources.inputs import LOG_TABLES, RECORD_SCHEMA, Tables
+from tallyhouse.sources.inputs import LOG_TABLES, RECORD_SCHEMA, Tables, no_rows
 from tallyhouse.sources.kafka import Kafka
 from tallyhouse.sources.records import decode_trusted, encode
 
+BATCH, COMPACTED = "batch", "compacted"
+# Comes before a writer's first batch, and holds the rows that were there before it started.
+OPENING_BATCH = -1
+_NONE = OPENING_BATCH - 1
+
 
 @dataclass(frozen=True)
 class BatchLog:
-    """Parquet rows in one folder per micro-batch. A batch appears whole, and only once."""
+    """Parquet rows in one folder per micro-batch. A batch appears whole, and only once.
+
+    A folder ``compacted-N`` stands for all batches up to N, which are then no longer part of the log.
+    """
 
     spark: SparkSession
     folder: str
@@ -21,27 +33,72 @@ class BatchLog:
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Write a batch unless an earlier attempt did, and return it as stored."""
-        path = self._batch_folder(batch_id)
-        if not files.exists(self.spark, path):
-            draft = f"{self.folder}/_drafts/{files.unique_name('batch')}"
-            rows.write.parquet(draft)
-            files.publish(self.spark, draft, path)
-        return self.spark.read.schema(self.schema).parquet(path)
+        return self._read(self._write_once(BATCH, batch_id, rows))
 
     def read(self) -> DataFrame:
-        """All batches so far."""
-        return self._load(self.spark.read)
-
-    def stream(self) -> DataFrame:
-        """All batches, as they appear."""
-        return self._load(self.spark.readStream)
+        """The log so far."""
+        return self._read(*self._parts().values())
 
-    def _batch_folder(self, batch_id: int) -> str:
-        return f"{self.folder}/batch-{batch_id:010d}"
+    def stream(self, reader_dir: str | None = None) -> DataFrame:
+        """The log from its newest compaction on, as it grows.
 
-    def _load(self, reader) -> DataFrame:
+        :param reader_dir: the reader's own folder. Its starting point is noted there, so that after
+            a restart it does not take a later compaction for new rows.
+        """
         files.make_folder(self.spark, self.folder)
-        return reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder)
+        start = max(self._numbers(COMPACTED), default=_NONE)
+        if reader_dir:
+            log_name = self.folder.rpartition("/")[2]
+            start = int(files.settle_text(self.spark, f"{reader_dir}/starts", log_name, str(start)))
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
+        part = F.element_at(F.split("_metadata.file_path", "/"), -2)
+        is_later = F.regexp_extract(part, f"^{BATCH}-(.*)", 1).try_cast("bigint") > start
+        return reader.parquet(self.folder).where(is_later | (part == _name(COMPACTED, start)))
+
+    def compact(self, reduce: Callable[[DataFrame], DataFrame]) -> tuple[int, int]:
+        """Replace the log so far by what ``reduce`` keeps of it; give the rows before and after.
+
+        The replacement appears in one step, and writers and readers may carry on meanwhile.
+        """
+        parts = self._parts()
+        if not parts:
+            return 0, 0
+        rows = self._read(*parts.values())
+        return rows.count(), self._read(self._write_once(COMPACTED, max(parts), reduce(rows))).count()
+
+    def unused_folders(self) -> list[str]:
+        """What compaction has replaced, which a retention job may remove once readers are past it.
+
+        The newest batch is never among them: it tells a writer that repeats it not to.
+        """
+        batches, older = self._numbers(BATCH)[:-1], self._numbers(COMPACTED)
+        replaced = [self._path(BATCH, one) for one in batches if one <= max(older, default=_NONE)]
+        return replaced + [self._path(COMPACTED, number) for number in older[:-1]]
+
+    def _parts(self) -> dict[int, str]:
+        """The folders that make up the log, by the last batch in each."""
+        parts = {number: self._path(COMPACTED, number) for number in self._numbers(COMPACTED)[-1:]}
+        start = max(parts, default=_NONE)
+        return parts | {one: self._path(BATCH, one) for one in self._numbers(BATCH) if one > start}
+
+    def _numbers(self, kind: str) -> list[int]:
+        names = files.list_names(self.spark, self.folder)
+        return [int(name.removeprefix(f"{kind}-")) for name in names if name.startswith(kind)]
+
+    def _path(self, kind: str, number: int) -> str:
+        return f"{self.folder}/{_name(kind, number)}"
+
+    def _write_once(self, kind: str, number: int, rows: DataFrame) -> str:
+        path = self._path(kind, number)
+        if not files.exists(self.spark, path):
+            draft = f"{self.folder}/_drafts/{files.unique_name(kind)}"
+            rows.write.parquet(draft)
+            files.publish(self.spark, draft, path)
+        return path
+
+    def _read(self, *paths: str) -> DataFrame:
+        reader = self.spark.read.schema(self.schema)
+        return reader.parquet(*paths) if paths else no_rows(self.spark, self.schema)
 
 
 @dataclass(frozen=True)
@@ -59,8 +116,7 @@ class Topic:
 
     def append(self, batch_id: int, log: DataFrame) -> DataFrame:
         """Write a batch of log rows unless an earlier attempt did, and return them as stored."""
-        records = encode(log, self.entity).sortWithinPartitions("log_partition", "log_offset")
-        stored = self.records.append(batch_id, records)
+        stored = self.records.append(batch_id, _in_order(encode(log, self.entity)))
         if self.copy_to:
             self.copy_to.send(stored)
         return decode_trusted(stored, self.entity)
@@ -69,9 +125,13 @@ class Topic:
         """The log so far."""
         return decode_trusted(self.records.read(), self.entity)
 
-    def stream(self) -> DataFrame:
-        """The log, as it grows."""
-        return decode_trusted(self.records.stream(), self.entity)
+    def stream(self, reader_dir: str | None = None) -> DataFrame:
+        """The log, as it grows; see :meth:`BatchLog.stream`."""
+        return decode_trusted(self.records.stream(reader_dir), self.entity)
+
+    def compact(self) -> tuple[int, int]:
+        """Keep each key's newest record, byte for byte; give the records before and after."""
+        return self.records.compact(lambda log: _in_order(latest(log, ["record_key"], ["log_offset"])))
 
 
 @dataclass(frozen=True)
@@ -79,6 +139,19 @@ class ReplicatedStreams(Tables):
     """The four source logs as streams, from the folder to which they are being replicated."""
 
     output_dir: str
+    reader_dir: str | None = None
 
     def table(self, name: str) -> DataFrame:
-        return Topic(self.spark, self.output_dir, LOG_TABLES[name]).stream()
+        entity = LOG_TABLES[name].renamed(self.names)
+        return Topic(self.spark, self.output_dir, entity).stream(self.reader_dir)
+
+    def read_by(self, reader_dir: str) -> Self:
+        return replace(self, reader_dir=reader_dir)
+
+
+def _name(kind: str, number: int) -> str:
+    return f"{kind}-{number:010d}"
+
+
+def _in_order(records: DataFrame) -> DataFrame:
+    return records.sortWithinPartitions("log_partition", "log_offset")

@@ -7,8 +7,8 @@ reading takes the newest row of each key. One writer at a time is expected.
 """
 
 import json
-from collections.abc import Callable, Container
-from dataclasses import dataclass, field
+from collections.abc import Callable, Container, Mapping
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +52,10 @@ class Table:
         schema = ", ".join(f"{one.name} {one.dataType.simpleString()}" for one in kept)
         return Table(self.name, schema, self.key, self.version)
 
+    def renamed(self, names: Mapping[str, str]) -> "Table":
+        """The same table under the name that ``names`` gives for its usual one, if any."""
+        return replace(self, name=names.get(self.name, self.name))
+
     def newest(self, rows: DataFrame) -> DataFrame:
         """Reduce rows to the one with the highest version per key."""
         return latest(rows.select(*self.columns), self.key, self.version)
@@ -62,6 +66,7 @@ class Store:
     """The tables under one folder as of their newest commit, plus any uncommitted writes.
 
     ``notes`` is a small JSON object that is committed with the tables, such as a job's progress.
+    ``names`` has the names under which tables are stored, where those are not their usual ones.
     """
 
     spark: SparkSession
@@ -69,14 +74,17 @@ class Store:
     commits: int = 0
     parts: dict[str, list[dict]] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    names: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "Store":
+    def open(
+        cls, spark: SparkSession, folder: str, names: Mapping[str, str] | None = None
+    ) -> "Store":
         commits = _count_commits(spark, folder)
         if not commits:
-            return cls(spark, folder)
+            return cls(spark, folder, names=names or {})
         content = json.loads(files.read_text(spark, f"{folder}/_commits/{commits}.json"))
-        return cls(spark, folder, commits, content["parts"], content["notes"])
+        return cls(spark, folder, commits, content["parts"], content["notes"], names or {})
 
     def commit(self) -> None:
         """Make all writes since the last commit visible at once."""
@@ -87,32 +95,32 @@ class Store:
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written."""
-        return table.name in self.parts
+        return self._name(table) in self.parts
 
     def read(
         self, table: Table, matching: DataFrame | None = None, with_deletes: bool = False
     ) -> DataFrame:
         """A table's rows, or only those whose key columns occur in ``matching``."""
-        rows = self._merged(table, self.parts.get(table.name, []), matching).drop(_COMMIT)
+        rows = self._merged(table, self.parts.get(self._name(table), []), matching).drop(_COMMIT)
         if table.key and "is_delete" in rows.columns and not with_deletes:
             return rows.where(~F.col("is_delete")).drop("is_delete")
         return rows
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows``, at most one per key, the whole table, and return them as stored."""
-        self.parts[table.name] = [self._write(table, self._stamped(rows), generation=None)]
+        self.parts[self._name(table)] = [self._write(table, self._stamped(rows), generation=None)]
         return self.read(table)
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add ``rows``, at most one per key, to the table, and return them as stored."""
         added = self._write(table, self._stamped(rows), generation=0)
-        parts = [*self.parts.get(table.name, []), added]
+        parts = [*self.parts.get(self._name(table), []), added]
         generation = 0
         while [part["generation"] for part in parts[-MERGE_FACTOR:]] == [generation] * MERGE_FACTOR:
             generation += 1
             merged = self._merged(table, parts[-MERGE_FACTOR:])
             parts[-MERGE_FACTOR:] = [self._write(table, merged, generation)]
-        self.parts[table.name] = parts
+        self.parts[self._name(table)] = parts
         return self._merged(table, [added]).drop(_COMMIT)
 
     def replace_all(self, contents: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
@@ -145,6 +153,9 @@ class Store:
             if name not in other_than and int(name.split("-")[0]) <= self.commits
         ]
 
+    def _name(self, table: Table) -> str:
+        return table.renamed(self.names).name
+
     def _write_all(self, write: Callable, rows: dict[Table, DataFrame]) -> dict[Table, DataFrame]:
         writes = (partial(write, table, rows[table]) for table in rows)
         return dict(zip(rows, concurrently(self.spark, *writes)))
@@ -157,8 +168,12 @@ class Store:
 
     def _write(self, table: Table, rows: DataFrame, generation: int | None) -> dict:
         name = self.new_folder_name()
-        writer = rows.to(self._empty(table).schema).write.partitionBy(*table.partition_by)
-        writer.parquet(f"{self.folder}/{table.name}/{name}")
+        rows = rows.to(self._empty(table).schema)
+        if table.partition_by:
+            # The writer sorts by partition anyway. In key order, a filter on the key skips pages.
+            rows = rows.sortWithinPartitions(*table.partition_by, *table.key[:1])
+        writer = rows.write.partitionBy(*table.partition_by)
+        writer.parquet(f"{self.folder}/{self._name(table)}/{name}")
         return {"name": name, "generation": generation}
 
     def _merged(
@@ -168,7 +183,7 @@ class Store:
         if not parts:
             return empty
         read = self.spark.read.schema(empty.schema).parquet
-        folders = [f"{self.folder}/{table.name}/{part['name']}" for part in parts]
+        folders = [f"{self.folder}/{self._name(table)}/{part['name']}" for part in parts]
         # Spark discovers partitions under only one root at a time.
         rows = stack(*map(read, folders)) if table.partition_by else read(*folders)
         if matching is not None:

@@ -1,41 +1,40 @@
 """Assets within a bounded delay, at the price of leaving out records that come too late."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import SECOND, instant
+from tallyhouse.functions.clock import SECOND
 from tallyhouse.functions.columns import present
-from tallyhouse.functions.money import doubles, exact_sum, or_zero
-from tallyhouse.operators.changelog import with_lateness
-from tallyhouse.operators.combine import stack
+from tallyhouse.functions.money import or_zero
+from tallyhouse.operators.combine import stack, stack_tagged
 from tallyhouse.plans.accounts.publishing import ASSET_TABLE
-from tallyhouse.plans.basics import as_balances, usable_quotes
+from tallyhouse.plans.basics import as_balances
 from tallyhouse.sources.store import Store, Table
-from tallyhouse.streaming.accounts import BALANCE_FEEDS, VALUED_BALANCES, value_in_step
-from tallyhouse.streaming.job import StreamOptions, replay
-from tallyhouse.streaming.timed import BEGINNING_OF_TIME, Step, TimedJob
+from tallyhouse.streaming import steps
+from tallyhouse.streaming.accounts import SEQS_PER_STRETCH
+from tallyhouse.streaming.job import StreamJob, StreamOptions
+from tallyhouse.streaming.state import stateful
+from tallyhouse.streaming.totals import running_assets
 
 CUTOFF_OPTIONS = StreamOptions(lateness_ms=10 * SECOND)
-
-PARTITION_TIMES = Table(
-    "partition_times",
-    "feed string, log_partition int, seq bigint, ts timestamp",
-    key=("feed", "log_partition"),
-    version=("ts", "seq"),
-)
+# A record is judged by the median time of this many offsets before it.
+WITNESSES = 5
 
 
-class CutoffAssetJob(TimedJob):
-    """Keeps the asset table no further behind the newest record than the allowed lateness.
+class CutoffAssetJob(StreamJob):
+    """Updates the asset table in the very batch that brings a record, unless that is late.
 
-    Unlike the asset job it waits neither for a slow feed nor for a burst to end. A record is late,
-    and set aside, if it lies further than that behind the records before it in its log partition,
-    or behind what has already been published.
+    Unlike the asset job it waits neither for a feed nor for a burst to end. A record is late, and set
+    aside, if it lies more than the allowed lateness behind most of the records just before it in its
+    log partition. There is no common clock, so a few records with wrong times cannot stop the job.
     """
 
     name = "cutoff_assets"
     reads = ("cash_log", "position_log", "quote_log")
     needs_event_time = True
+    output_mode = "update"
 
     def __init__(
         self,
@@ -45,34 +44,35 @@ class CutoffAssetJob(TimedJob):
         output_dir: str | None = None,
         options: StreamOptions = CUTOFF_OPTIONS,
     ) -> None:
-        feeds = dict(zip(BALANCE_FEEDS, as_balances(cash, positions)), quotes=quotes)
-        super().__init__(feeds, output_dir, options)
-
-    def frontier(self, newest: dict[str, int]) -> int:
-        return max(newest.values(), default=BEGINNING_OF_TIME) - self.options.lateness_ms
+        if options.lateness_ms is None:
+            raise ValueError(f"{self.name} needs an allowed lateness")
+        cash, positions = as_balances(cash, positions)
+        records = stack_tagged("feed", cash=cash, positions=positions, quotes=quotes)
+        super().__init__(records, output_dir, options)
+        self.late_table = Table("late_records", records.schema.toNullable().toDDL())
 
-    def screen(self, store: Store, batch: DataFrame, frontier: int) -> DataFrame:
-        log = stack(store.read(PARTITION_TIMES).withColumn("is_earlier", F.lit(True)), batch)
-        store.upsert(PARTITION_TIMES, PARTITION_TIMES.newest(batch))
-        is_late = (F.col("late_ms") > self.options.lateness_ms) | (F.col("ts") < instant(frontier))
-        return (
-            with_lateness(log.distinct(), PARTITION_TIMES.key, log)
-            .where(F.isnull("is_earlier"))
-            .select(*batch.columns, is_late.alias("is_late"))
+    def source(self) -> DataFrame:
+        """Changed accounts, and beside them the late records."""
+        log = ["feed", "log_partition", "stretch"]
+        records = stateful(
+            self.records.withColumn("stretch", F.floor(F.col("seq") / SEQS_PER_STRETCH)),
+            self.bucket(*log),
+            partial(steps.measure_lag, log=log, witnesses=WITNESSES),
+            f"{self.late_table.schema}, lag_ms bigint",
         )
+        is_late = F.col("lag_ms") > self.options.lateness_ms
+        is_usable = present("uid") | (present("price") & ~F.col("is_delete"))
+        used = records.where(~is_late & is_usable).drop("feed", "lag_ms")
+        late = records.where(is_late).select(F.struct(*self.records.columns).alias("late_record"))
+        return stack(running_assets(used, self.buckets, at_market=False), late)
 
-    def advance(self, step: Step) -> None:
-        prices = usable_quotes(step.due("quotes"))
-        valued, state = value_in_step(step, step.due(*BALANCE_FEEDS), prices)
-        earlier = step.store.read(VALUED_BALANCES, matching=valued.select("uid"))
-        balances = VALUED_BALANCES.newest(stack(earlier, valued)).where(present("amount"))
-        cash, assets = exact_sum(F.when(F.isnull("stock_id"), F.col("amount"))), exact_sum("amount")
-        accounts = balances.groupBy("uid").agg(
-            F.max("ts").alias("ts"),
-            *doubles(cash_value=cash, position_value=assets - cash, total_value=assets),
-        )
-        step.store.upsert(ASSET_TABLE, accounts)
-        step.carry(state)
+    def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
+        late = batch.where(present("late_record")).select("late_record.*")
+        store.upsert_all({ASSET_TABLE: batch.where(present("uid")), self.late_table: late})
+
+    def late_records(self) -> DataFrame:
+        """The deliveries that came too late to be used."""
+        return self.store().read(self.late_table)
 
     def result(self) -> DataFrame:
         """The asset table, with each user's ``late_records`` and the ``late_quotes`` overall."""
@@ -94,4 +94,4 @@ def live_assets_with_late_cutoff(
     options: StreamOptions = CUTOFF_OPTIONS,
 ) -> DataFrame:
     """Publish assets within a bounded delay, setting aside and counting records that are late."""
-    return replay([CutoffAssetJob], spark, input_dir, output_dir, options)
+    return CutoffAssetJob.over(spark, input_dir, output_dir, options).finish()

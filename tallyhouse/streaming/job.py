@@ -1,102 +1,114 @@
 """What all streaming jobs share: a folder, a checkpoint, and three ways to run."""
 
-import logging
-import math
 import time
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from functools import cached_property, partial
+from threading import Lock
 from typing import ClassVar, Self
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.clock import MINUTE, instant, shifted
 from tallyhouse.model import STANDARD_CADENCE, Cadence, Entity
-from tallyhouse.operators.combine import stack
-from tallyhouse.session import overridden
+from tallyhouse.session import STATE_SETTINGS, cached, overridden, shuffle_partitions
 from tallyhouse.sources import files
 from tallyhouse.sources.database import Database
+from tallyhouse.sources.editions import current_edition
 from tallyhouse.sources.inputs import InputStreams, Tables
 from tallyhouse.sources.kafka import Kafka
 from tallyhouse.sources.logs import Topic
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.sources.store import Store, Table
+from tallyhouse.streaming import steps
+from tallyhouse.streaming.state import hashed, stateful
 
-# Epoch milliseconds in the year 9892, later than any record.
-END_OF_TIME = 250_000_000_000_000
-# An allowed lateness under which no window closes before the input ends.
-ANY_LATENESS = END_OF_TIME // 2
 TRIGGER = "10 seconds"
 POLL_SECONDS = 0.1
+BUCKETS_PER_PARTITION = 4
 
-logger = logging.getLogger(__name__)
+# A query copies the session's settings as it starts, so jobs take turns in changing them.
+_starting = Lock()
 
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a job treats time.
+    """How a job treats time, and where else it writes.
 
-    :param lateness_ms: how far behind the newest record of earlier micro-batches a record may lie
-        and still count. Results are held back for that long.
+    :param lateness_ms: how far behind the newest record of earlier micro-batches a record may lie.
+        Results are held back for that long, and a later record is set aside until it is merged in.
+        By default there is no cutoff, and windows close only when the input ends.
+    :param is_replay: the input is complete and ``lateness_ms`` holds for each feed of it, so time
+        follows the slowest feed. Otherwise it follows the fastest, and a quiet one holds nothing up.
     :param files_per_batch: caps a micro-batch, which otherwise takes all files that have arrived.
     :param wall_clock: time records by their arrival, and keep time running while inputs are idle.
+    :param state_buckets: how finely state is divided; a batch loads only the buckets that it touches.
+        It is fixed at a job's first start, by default at four per shuffle partition.
+    :param names: other names for input tables, logs and published tables, by their usual ones.
     :param database: also upsert the asset, profit and trend tables into this database.
     :param kafka: also send the records of the JSON logs to this cluster.
     """
 
-    lateness_ms: int = 20 * MINUTE
+    lateness_ms: int | None = None
+    is_replay: bool = False
     files_per_batch: int | None = None
     wall_clock: bool = False
     cadence: Cadence = STANDARD_CADENCE
+    state_buckets: int | None = None
+    names: Mapping[str, str] = field(default_factory=dict)
     database: Database | None = None
     kafka: Kafka | None = None
 
 
-LIVE_OPTIONS = StreamOptions()
-# Finished tables come to an end, so a replay can afford to wait for every record.
-REPLAY_OPTIONS = StreamOptions(lateness_ms=ANY_LATENESS)
+DEFAULT_OPTIONS = StreamOptions()
 
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and output in ``<output folder>/<name>``.
 
-    A new instance over the same output folder resumes where the last one stopped.
+    What a job has to remember lives in Spark's state store. Its results are written batch by batch,
+    and each batch's number is committed with them, so that one which Spark repeats after a stop is
+    passed over. A new instance over the same output folder resumes where the last one stopped.
     """
 
     name: ClassVar[str]
     # The streams that the constructor takes: input tables by name, other jobs' logs by entity.
     reads: ClassVar[Sequence[str | Entity]]
-    settings: ClassVar[dict[str, str]] = {}
     needs_event_time: ClassVar[bool] = False
+    is_stateful: ClassVar[bool] = True
+    output_mode: ClassVar[str] = "append"
+
+    _stopping: StreamingQuery | None = None
+    _is_paused = False
 
     def __init__(
         self,
         records: DataFrame,
         output_dir: str | None = None,
-        options: StreamOptions = LIVE_OPTIONS,
+        options: StreamOptions = DEFAULT_OPTIONS,
     ) -> None:
         if options.wall_clock and self.needs_event_time:
             raise ValueError(f"{self.name} goes by its records' own times, not by the wall clock")
         self.spark = records.sparkSession
         self.records = records
-        self.output_dir = output_folder(self.spark, output_dir)
+        self.output_dir = current_edition(self.spark, output_folder(self.spark, output_dir))
         self.folder = f"{self.output_dir}/{self.name}"
         self.options = options
 
     @classmethod
     def reading(
-        cls, inputs: Tables, output_dir: str | None = None, options: StreamOptions = LIVE_OPTIONS
+        cls, inputs: Tables, output_dir: str | None = None, options: StreamOptions = DEFAULT_OPTIONS
     ) -> Self:
         """The job over the streams that it ``reads``."""
-        output_dir = output_folder(inputs.spark, output_dir)
+        output_dir = current_edition(inputs.spark, output_folder(inputs.spark, output_dir))
+        folder = f"{output_dir}/{cls.name}"
 
         def stream(source: str | Entity) -> DataFrame:
             if isinstance(source, Entity):
-                return Topic(inputs.spark, output_dir, source).stream()
-            return inputs.table(source)
+                return Topic(inputs.spark, output_dir, source.renamed(options.names)).stream(folder)
+            return inputs.read_by(folder).table(source)
 
         return cls(*map(stream, cls.reads), output_dir, options)
 
@@ -106,15 +118,19 @@ class StreamJob(ABC):
         spark: SparkSession,
         input_dir: str,
         output_dir: str | None = None,
-        options: StreamOptions = LIVE_OPTIONS,
+        options: StreamOptions = DEFAULT_OPTIONS,
     ) -> Self:
         """The job over the files of an input folder."""
-        inputs = InputStreams(spark, input_dir, options.files_per_batch)
+        inputs = InputStreams(spark, input_dir, options.files_per_batch, names=options.names)
         return cls.reading(inputs, output_dir, options)
 
+    def source(self) -> DataFrame:
+        """The stream whose micro-batches are written."""
+        return self.records
+
     @abstractmethod
-    def writer(self) -> DataStreamWriter:
-        """The query, complete but for its checkpoint and trigger."""
+    def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
+        """Write a batch's effects to the store and any logs, without committing."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -125,166 +141,76 @@ class StreamJob(ABC):
         return self._start(processingTime=every)
 
     def stop(self, query: StreamingQuery) -> None:
-        """End a live run."""
+        """End a live run after the batch under way. Interrupting one is safe, but wastes it."""
+        self._is_paused, self._stopping = False, query
+        while query.isActive and query.status["isTriggerActive"] and not self._is_paused:
+            time.sleep(POLL_SECONDS)
         query.stop()
 
-    def catch_up(self) -> None:
-        """Process what has arrived and stop, leaving open the windows that may still grow."""
+    def catch_up(self) -> StreamingQuery:
+        """Process what has arrived, leaving open any windows that may grow; give the ended query."""
         query = self._start(availableNow=True)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        dropped = sum(
-            operator.numRowsDroppedByWatermark
-            for progress in query.recentProgress
-            for operator in progress.stateOperators
-        )
-        if dropped:
-            logger.warning("%s dropped %d rows beyond the allowed lateness", self.name, dropped)
+        return query
 
     def finish(self) -> DataFrame:
-        """Process what has arrived, close all windows for good, and return the result."""
-        if self.options.files_per_batch:
-            # The end must not overtake files that are still waiting for a micro-batch.
-            self.catch_up()
-        # Always a new row: after a restart, Spark closes pending windows only in a batch with data.
-        files.publish_text(self.spark, f"{self.folder}/input_end", files.unique_name("end"), "end")
+        """Process what has arrived, close any windows for good, and return the result."""
         self.catch_up()
         return self.result()
 
-    def input_end(self) -> DataFrame:
-        """A stream that gets a row, at the end of time, when :meth:`finish` is called."""
-        files.make_folder(self.spark, f"{self.folder}/input_end")
-        lines = self.spark.readStream.text(f"{self.folder}/input_end")
-        return lines.select(instant(END_OF_TIME).alias("ts"))
-
-    def _start(self, **trigger) -> StreamingQuery:
-        writer = self.writer().option("checkpointLocation", f"{self.folder}/checkpoint")
-        with overridden(self.spark, self.settings):
-            return writer.trigger(**trigger).start()
-
-
-def replay(
-    jobs: Sequence[type[StreamJob]],
-    spark: SparkSession,
-    input_dir: str,
-    output_dir: str | None,
-    options: StreamOptions,
-) -> DataFrame:
-    """Run jobs in turn over an input folder to its end, and return the result of the last."""
-    output_dir = output_folder(spark, output_dir)
-    return [job.over(spark, input_dir, output_dir, options).finish() for job in jobs][-1]
-
-
-@contextmanager
-def running(jobs: Sequence[StreamJob], every: str = TRIGGER) -> Iterator[list[StreamingQuery]]:
-    """Run jobs live for the length of a block."""
-    with ExitStack() as started:
-        queries = []
-        for job in jobs:
-            queries.append(job.start(every))
-            started.callback(job.stop, queries[-1])
-        yield queries
-
-
-def watch(queries: Sequence[StreamingQuery], until: Callable[[], bool] = lambda: False) -> None:
-    """Block until a condition holds, and raise if any of the queries ends before that."""
-    while not until():
-        for query in queries:
-            if not query.isActive:
-                raise query.exception() or RuntimeError("a job was stopped")
-        time.sleep(POLL_SECONDS)
-
-
-class WindowJob(StreamJob):
-    """Aggregates by time window in Spark's state store, and appends each closed window once."""
-
-    needs_event_time = True
-    settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "true"}
-
-    @abstractmethod
-    def select(self, records: DataFrame) -> DataFrame:
-        """The records that take part, with the columns that are needed or tell them apart.
-
-        All filters belong here. Spark would push a later one down onto the end-of-input row too.
-        """
-
-    @abstractmethod
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        """The windows of the distinct selected records."""
-
-    def writer(self) -> DataStreamWriter:
-        ahead = self._calendar_shift()
-        timed = stack(self.select(self.records).withColumn("ts", shifted(ahead)), self.input_end())
-        timed = timed.withWatermark("ts", f"{self.options.lateness_ms} milliseconds")
-        # A filter on event time stays above the watermark, which therefore still sees the end.
-        records = timed.where(F.col("ts") < instant(END_OF_TIME))
-        # Unlike dropDuplicates on a stream, an aggregate merges copies before they are shuffled.
-        windows = self.aggregate(records.groupBy(*records.columns).count().drop("count"))
-        times = [name for name, kind in windows.dtypes if kind == "timestamp"]
-        windows = windows.withColumns({name: shifted(-ahead, name) for name in times})
-        return windows.writeStream.format("parquet").option("path", f"{self.folder}/output")
-
-    def result(self) -> DataFrame:
-        schema = self.aggregate(self.records).schema
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/output")
-
-    def _calendar_shift(self) -> int:
-        """Spark's watermark starts at 1970 and drops anything older.
-
-        To allow any lateness, the windows therefore run centuries ahead, by a whole number of each.
-        """
-        if self.options.lateness_ms < ANY_LATENESS:
-            return 0
-        cadence = self.options.cadence
-        period = math.lcm(MINUTE, cadence.quote_window, cadence.ledger_window)
-        return END_OF_TIME // 4 // period * period
-
-
-class MergeJob(StreamJob):
-    """Merges each micro-batch into stored tables.
-
-    The batch's number is committed together with the tables, so a batch that Spark repeats after a
-    stop is recognised and passed over.
-    """
-
-    _stopping: StreamingQuery | None = None
-    _is_paused = False
-
-    @abstractmethod
-    def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        """Write a batch's effects to the store, without committing."""
-
     def store(self) -> Store:
         """The job's tables as of its last finished batch."""
-        return Store.open(self.spark, f"{self.folder}/tables")
+        return Store.open(self.spark, f"{self.folder}/tables", self.options.names)
 
     def unused_folders(self) -> list[str]:
         """The folders that the job no longer needs, which a retention job may remove."""
         return self.store().unused_folders()
 
+    @cached_property
+    def buckets(self) -> int:
+        """The number of state buckets with which the job was first started."""
+        wanted = self.options.state_buckets or BUCKETS_PER_PARTITION * shuffle_partitions(self.spark)
+        return int(files.settle_text(self.spark, self.folder, "state_buckets", str(wanted)))
+
+    def bucket(self, *key: Column | str) -> Column:
+        """The state bucket of a key."""
+        return hashed(self.buckets, *key)
+
+    def replacements(self, records: DataFrame, key: Sequence[str]) -> DataFrame:
+        """For each key in a batch, its last record before, which ``is_stored``, and any newer one.
+
+        Of these, the one with the highest ``seq`` so far ``is_current``.
+        """
+        return stateful(
+            records,
+            self.bucket(*key),
+            partial(steps.replace_records, key=list(key)),
+            f"{records.schema.toDDL()}, is_stored boolean, is_current boolean",
+            combine=partial(steps.newest, key=key),
+        )
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Apply one micro-batch, at most once."""
+        """Write one micro-batch, at most once."""
         store = self.store()
-        if batch_id > store.notes.get("batch", -1):
-            self.merge(store, batch, batch_id)
-            store.notes["batch"] = batch_id
-            store.commit()
+        with ExitStack() as held:
+            if self.is_stateful:
+                # Computing a batch is what advances the state: once, and also if it is passed over.
+                held.enter_context(cached(batch)).write.format("noop").mode("append").save()
+            if batch_id > store.notes.get("batch", -1):
+                self.merge(store, batch, batch_id)
+                store.notes["batch"] = batch_id
+                store.commit()
         while self._stopping and self._stopping.isActive:
             self._is_paused = True
             time.sleep(POLL_SECONDS)
 
-    def stop(self, query: StreamingQuery) -> None:
-        """End a live run after the batch under way. Interrupting one is safe, but wastes it."""
-        self._is_paused, self._stopping = False, query
-        while query.isActive and query.status["isTriggerActive"] and not self._is_paused:
-            time.sleep(POLL_SECONDS)
-        query.stop()
-
     def topic(self, entity: Entity) -> Topic:
         """The JSON log to which this job writes an entity's changes."""
-        return Topic(self.spark, self.output_dir, entity, self.options.kafka)
+        named = entity.renamed(self.options.names)
+        return Topic(self.spark, self.output_dir, named, self.options.kafka)
 
     def publish(self, store: Store, table: Table, rows: DataFrame, internal: str) -> None:
         """Upsert results into a stored table, and but for one column into the database, if any.
@@ -293,16 +219,45 @@ class MergeJob(StreamJob):
         """
         stored = store.upsert(table, rows)
         if database := self.options.database:
-            database.create_table(table.without(internal))
-            database.upsert(table.without(internal), stored)
+            target = table.without(internal).renamed(self.options.names)
+            database.create_table(target)
+            database.upsert(target, stored)
 
-    def source(self) -> DataFrame:
-        """The stream whose micro-batches are merged."""
-        return self.records
+    def settings(self) -> dict[str, str]:
+        """The session settings that the query needs."""
+        return STATE_SETTINGS
 
-    def writer(self) -> DataStreamWriter:
-        if self.store().commits and not files.exists(self.spark, f"{self.folder}/checkpoint"):
+    def _start(self, **trigger) -> StreamingQuery:
+        checkpoint = f"{self.folder}/checkpoint"
+        if self.store().commits and not files.exists(self.spark, checkpoint):
             raise RuntimeError(
                 f"{self.folder} has tables but no checkpoint; new batches would pass for old ones"
             )
-        return self.source().writeStream.foreachBatch(self.process)
+        writer = self.source().writeStream.outputMode(self.output_mode).foreachBatch(self.process)
+        with _starting, overridden(self.spark, self.settings()):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+
+
+@contextmanager
+def running(jobs: Sequence[StreamJob], every: str = TRIGGER) -> Iterator[list[StreamingQuery]]:
+    """Run jobs live for the length of a block.
+
+    In event time each first works off its backlog, so that none runs ahead of the logs that it reads.
+    """
+    with ExitStack() as started:
+        queries = []
+        for job in jobs:
+            if not job.options.wall_clock:
+                job.catch_up()
+            queries.append(job.start(every))
+            started.callback(job.stop, queries[-1])
+        yield queries
+
+
+def watch(queries: Sequence[StreamingQuery], until: Callable[[], bool] = lambda: False) -> None:
+    """Block until a condition holds, and raise if any of the queries ends before that."""
+    while not until():
+        for query in queries:
+            if not query.isActive:
+                raise query.exception() or RuntimeError("a job was stopped")
+        time.sleep(POLL_SECONDS)

@@ -1,20 +1,24 @@
 """Watching for what fails to arrive: quotes of a stock, and the two legs of a trade."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import MINUTE, SECOND, floor_to, millis
+from tallyhouse.functions.clock import MINUTE, SECOND, floor_to, instant, millis, shifted
 from tallyhouse.functions.columns import first_that_applies, present
 from tallyhouse.model import CASH, POSITIONS
 from tallyhouse.operators.as_of import join_as_of
 from tallyhouse.operators.changelog import upserts
-from tallyhouse.operators.combine import stack
+from tallyhouse.operators.combine import stack_tagged
 from tallyhouse.plans.basics import TRADE_ARGUMENTS, usable_quotes
 from tallyhouse.sources.logs import BatchLog
-from tallyhouse.sources.store import Table
-from tallyhouse.streaming.accounts import LAST_PRICES
-from tallyhouse.streaming.job import LIVE_OPTIONS, REPLAY_OPTIONS, StreamOptions, replay
-from tallyhouse.streaming.timed import Step, TimedJob
+from tallyhouse.sources.store import Store, Table
+from tallyhouse.streaming import steps
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions
+from tallyhouse.streaming.replays import replay
+from tallyhouse.streaming.state import restamped, stateful
+from tallyhouse.streaming.timed import TimedJob
 
 LONGEST_QUOTE_GAP = 5 * MINUTE
 LONGEST_LEG_DELAY = 5 * SECOND
@@ -30,20 +34,15 @@ VERDICT_SCHEMA = (
 )
 
 
-def find_silences(prices: DataFrame, now_ms: int, gap_ms: int = LONGEST_QUOTE_GAP) -> DataFrame:
+def find_silences(cells: DataFrame, gap_ms: int = LONGEST_QUOTE_GAP) -> DataFrame:
     """The gaps of over ``gap_ms`` between a stock's quotes, or between its last and ``now_ms``.
 
-    Such a gap cannot lie inside a cell of that length, so only the cells' ends are put in order.
+    :param cells: short stretches of quotes, with their ``first_ts, last_ts, last_price``.
     """
-    cells = prices.groupBy("stock_id", floor_to(millis(), gap_ms).alias("cell")).agg(
-        F.min("ts").alias("first_ts"),
-        F.max("ts").alias("silent_from"),
-        F.max_by("price", F.struct("ts", "seq")).alias("last_price"),
-    )
-    resumed_at = F.lead("first_ts").over(Window.partitionBy("stock_id").orderBy("cell"))
-    silent_ms = F.coalesce(millis("resumed_at"), F.lit(now_ms)) - millis("silent_from")
+    resumed_at = F.lead("first_ts").over(Window.partitionBy("stock_id").orderBy("last_ts"))
+    silent_ms = F.coalesce(millis("resumed_at"), "now_ms") - millis("silent_from")
     return (
-        cells.select("stock_id", "silent_from", "last_price", resumed_at.alias("resumed_at"))
+        cells.withColumns({"silent_from": F.col("last_ts"), "resumed_at": resumed_at})
         .withColumn("silent_ms", silent_ms)
         .where(F.col("silent_ms") > gap_ms)
     )
@@ -81,15 +80,20 @@ class QuoteSilenceJob(TimedJob):
         self,
         quotes: DataFrame,
         output_dir: str | None = None,
-        options: StreamOptions = LIVE_OPTIONS,
+        options: StreamOptions = DEFAULT_OPTIONS,
     ) -> None:
         super().__init__({"quotes": usable_quotes(quotes)}, output_dir, options)
 
-    def advance(self, step: Step) -> None:
-        quotes = step.due("quotes")
-        _, now = step.newest("last_quote", quotes)
-        step.store.upsert(SILENCES, find_silences(stack(step.store.read(LAST_PRICES), quotes), now))
-        step.carry({LAST_PRICES: quotes})
+    def plan(self, quotes: DataFrame) -> DataFrame:
+        last_instant = instant(floor_to(millis(), SECOND) + (SECOND - 1))
+        cells = restamped(quotes.withColumn("last_ts", shifted(0)), last_instant)
+        last_price = F.max_by("price", F.struct("last_ts", "seq"))
+        return self.with_memory(cells, "stock_id", "last_ts", last_price=last_price)
+
+    def write(self, store: Store, rows: DataFrame, batch_id: int) -> None:
+        last_whole_second = floor_to(millis("until") + 1, SECOND) - SECOND
+        now = F.when(F.col("has_ended"), millis("until")).otherwise(last_whole_second)
+        store.upsert(SILENCES, find_silences(rows.withColumn("now_ms", now)))
 
     def result(self) -> DataFrame:
         return self.store().read(SILENCES)
@@ -108,7 +112,7 @@ class TradeLegJob(TimedJob):
         cash: DataFrame,
         positions: DataFrame,
         output_dir: str | None = None,
-        options: StreamOptions = LIVE_OPTIONS,
+        options: StreamOptions = DEFAULT_OPTIONS,
     ) -> None:
         feeds = {
             "trades": trades.where(present(*TRADE_ARGUMENTS)).drop("quantity"),
@@ -121,10 +125,15 @@ class TradeLegJob(TimedJob):
     def reach_ms(self) -> int:
         return LONGEST_LEG_DELAY
 
-    def advance(self, step: Step) -> None:
-        trades, cash, positions = (step.due(feed, back_ms=LONGEST_LEG_DELAY) for feed in self.feeds)
-        expired = trades.where(millis() + LONGEST_LEG_DELAY < step.end)
-        self.verdicts.append(step.batch_id, check_legs(expired, cash, positions))
+    def plan(self, **feeds: DataFrame) -> DataFrame:
+        """Rows only wait here, so they are spread evenly; trades meet their legs when written."""
+        rows = stack_tagged("feed", **feeds).withColumn("is_subject", F.col("feed") == "trades")
+        step = partial(steps.look_ahead, reach_ms=LONGEST_LEG_DELAY)
+        return stateful(rows, self.bucket(*rows.columns), step, rows.schema, timed=True)
+
+    def write(self, store: Store, rows: DataFrame, batch_id: int) -> None:
+        feeds = (rows.where(F.col("feed") == feed) for feed in self.feeds)
+        self.verdicts.append(batch_id, check_legs(*feeds))
 
     def result(self) -> DataFrame:
         return self.verdicts.read()
@@ -134,7 +143,7 @@ def stream_quote_silences(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Raise an alert when a stock goes unquoted for over five minutes."""
     return replay([QuoteSilenceJob], spark, input_dir, output_dir, options)
@@ -144,7 +153,7 @@ def stream_trade_legs(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Watch that each trade's cash and position changes both appear within five seconds."""
     return replay([TradeLegJob], spark, input_dir, output_dir, options)

@@ -1,23 +1,26 @@
 """The position stream for other consumers: with prices, or as add and withdraw messages."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyhouse.functions.columns import present
-from tallyhouse.functions.money import standing
-from tallyhouse.model import POSITIONS, fields_ddl
+from tallyhouse.functions.money import standing, worth
+from tallyhouse.model import POSITIONS
 from tallyhouse.operators.changelog import newer_than, to_messages
 from tallyhouse.operators.combine import stack
+from tallyhouse.operators.latest import latest
 from tallyhouse.plans.basics import usable_quotes
 from tallyhouse.sources.logs import BatchLog
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.accounts import value_in_step
-from tallyhouse.streaming.job import LIVE_OPTIONS, REPLAY_OPTIONS, MergeJob, StreamOptions, replay
-from tallyhouse.streaming.replication import mirror_table
-from tallyhouse.streaming.timed import Step, TimedJob
+from tallyhouse.streaming import steps
+from tallyhouse.streaming.accounts import as_items, in_lanes
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
+from tallyhouse.streaming.replays import replay
+from tallyhouse.streaming.state import stateful
+from tallyhouse.streaming.timed import TimedJob
 
 
 class PositionValueJob(TimedJob):
-    """Appends each position change with its value, as soon as its stock has a quote."""
+    """Appends each position change with its price and value, as soon as its stock has a quote."""
 
     name = "position_values"
     reads = ("position_log", "quote_log")
@@ -27,28 +30,32 @@ class PositionValueJob(TimedJob):
         positions: DataFrame,
         quotes: DataFrame,
         output_dir: str | None = None,
-        options: StreamOptions = LIVE_OPTIONS,
+        options: StreamOptions = DEFAULT_OPTIONS,
     ) -> None:
         changes = positions.withColumn("quantity", standing("quantity"))
         feeds = {"positions": changes, "quotes": usable_quotes(quotes)}
         super().__init__(feeds, output_dir, options)
-        schema = f"{fields_ddl(POSITIONS.fields)}, seq bigint, ts timestamp, position_value double"
+        schema = f"{POSITIONS.log_schema}, price double, position_value double"
         self.values = BatchLog(self.spark, f"{self.folder}/output", schema)
 
-    def advance(self, step: Step) -> None:
-        valued, state = value_in_step(step, step.due("positions"), step.due("quotes"))
-        priced = valued.where(present("amount")).withColumnRenamed("amount", "position_value")
-        self.values.append(step.batch_id, priced)
-        step.carry(state)
+    def plan(self, positions: DataFrame, quotes: DataFrame) -> DataFrame:
+        due = latest(as_items(stack(positions, quotes)), [*steps.BALANCE, "seq", "ts"])
+        rows = in_lanes(due, self.buckets)
+        priced = stateful(rows, F.col("bucket"), steps.price_changes, rows.drop("bucket").schema)
+        return priced.withColumn("stock_id", F.substr("item", F.lit(2))).drop("item")
+
+    def write(self, store: Store, rows: DataFrame, batch_id: int) -> None:
+        self.values.append(batch_id, rows.withColumn("position_value", worth()))
 
     def result(self) -> DataFrame:
         return self.values.read()
 
 
-class PositionMessageJob(MergeJob):
+class PositionMessageJob(StreamJob):
     """Appends add and withdraw messages, whose sums always equal the current holdings.
 
-    A record that arrives after a newer one of its key is outdated, and gives no message.
+    A record that arrives in a later batch than a newer one of its key is outdated, and gives no
+    message. So the messages depend on batch boundaries, though their sums do not.
     """
 
     name = "position_messages"
@@ -62,12 +69,13 @@ class PositionMessageJob(MergeJob):
         )
         return BatchLog(self.spark, f"{self.folder}/output", schema)
 
+    def source(self) -> DataFrame:
+        """The records, and for each of their keys the last one of earlier batches."""
+        return stack(self.records, self.replacements(self.records, POSITIONS.key).where("is_stored"))
+
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        table, key = mirror_table(POSITIONS), list(POSITIONS.key)
-        stored = store.read(table, matching=batch.select(*key), with_deletes=True)
-        messages = to_messages(stack(stored, batch), POSITIONS)
-        self.messages.append(batch_id, newer_than(messages, stored, key, seq="cause_seq"))
-        store.upsert(table, table.newest(batch))
+        messages, stored = to_messages(batch, POSITIONS), batch.where("is_stored")
+        self.messages.append(batch_id, newer_than(messages, stored, POSITIONS.key, seq="cause_seq"))
 
     def result(self) -> DataFrame:
         return self.messages.read()
@@ -77,7 +85,7 @@ def stream_position_values(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Value position changes live, holding each back until its stock's first quote."""
     return replay([PositionValueJob], spark, input_dir, output_dir, options)
@@ -87,7 +95,7 @@ def stream_position_retractions(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Turn the position stream into add and withdraw messages as it arrives."""
     return replay([PositionMessageJob], spark, input_dir, output_dir, options)

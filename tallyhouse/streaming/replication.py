@@ -13,7 +13,8 @@ from tallyhouse.session import cached, concurrently
 from tallyhouse.sources.change_events import event_log, interpret
 from tallyhouse.sources.inputs import SCHEMAS
 from tallyhouse.sources.store import Store, Table
-from tallyhouse.streaming.job import REPLAY_OPTIONS, MergeJob, StreamOptions, replay
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
+from tallyhouse.streaming.replays import replay
 
 SEQS_PER_STRETCH = 1 << 16
 
@@ -26,7 +27,7 @@ def mirror_table(entity: Entity) -> Table:
     return Table(entity.topic, entity.log_schema, entity.key, BY_SEQ)
 
 
-class ReplicationJob(MergeJob):
+class ReplicationJob(StreamJob):
     """Writes each valid change event once to its table's log, and invalid ones aside.
 
     Repeats are recognised by ``seq`` however late they come. Only the range that a batch spans is
@@ -35,6 +36,7 @@ class ReplicationJob(MergeJob):
 
     name = "replication"
     reads = ("change_feed",)
+    is_stateful = False
 
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         events = batch.distinct()
@@ -64,11 +66,12 @@ class ReplicationJob(MergeJob):
         return rows.select("source_table", "seq", "ts", "is_delete", *SOURCE_FIELDS)
 
 
-class MirrorJob(MergeJob):
+class MirrorJob(StreamJob):
     """Merges change events into stored copies of the four source tables."""
 
     name = "mirror"
     reads = ("change_feed",)
+    is_stateful = False
 
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         events = interpret(batch)
@@ -86,7 +89,7 @@ def replicate_source_changes(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Replicate captured changes into four keyed JSON logs, setting invalid events aside."""
     return replay([ReplicationJob], spark, input_dir, output_dir, options)
@@ -96,7 +99,7 @@ def mirror_source_tables(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Keep copies of the four source tables current by merging their captured changes."""
     return replay([MirrorJob], spark, input_dir, output_dir, options)

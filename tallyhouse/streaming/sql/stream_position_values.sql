@@ -1,2 +1,3 @@
 -- uses: price_position_changes
-SELECT uid, stock_id, quantity, seq, ts, position_value FROM price_position_changes
+SELECT uid, stock_id, quantity, seq, ts, is_delete, price, position_value
+FROM price_position_changes

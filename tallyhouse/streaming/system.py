@@ -1,28 +1,24 @@
 """The account jobs together, linked by their logs and started from one configuration."""
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from dataclasses import replace
+from operator import methodcaller
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.functions.clock import SECOND
-from tallyhouse.model import STANDARD_CADENCE
 from tallyhouse.plans.accounts.backfill import summarize_accounts
 from tallyhouse.plans.accounts.lookups import look_up_accounts
 from tallyhouse.session import concurrently
-from tallyhouse.sources.inputs import InputStreams, Tables
+from tallyhouse.sources.editions import current_edition
+from tallyhouse.sources.inputs import Inputs, InputStreams, Tables
 from tallyhouse.sources.logs import ReplicatedStreams
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.streaming.accounts import AssetJob, ProfitJob
-from tallyhouse.streaming.job import (
-    LIVE_OPTIONS,
-    REPLAY_OPTIONS,
-    StreamJob,
-    StreamOptions,
-    running,
-    watch,
-)
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions, running, watch
+from tallyhouse.streaming.replays import replay_with
 from tallyhouse.streaming.replication import ReplicationJob
 from tallyhouse.streaming.timed import TimedJob
 from tallyhouse.streaming.trends import AssetTrendJob, ProfitTrendJob
@@ -39,15 +35,15 @@ class AccountSystem:
         self,
         inputs: Tables,
         output_dir: str | None = None,
-        options: StreamOptions = LIVE_OPTIONS,
+        options: StreamOptions = DEFAULT_OPTIONS,
         replicate: bool = False,
     ) -> None:
         """With ``replicate``, a fifth job in front makes the source logs from change events."""
-        output_dir = output_folder(inputs.spark, output_dir)
+        output_dir = current_edition(inputs.spark, output_folder(inputs.spark, output_dir))
         self.upstream = []
         if replicate:
             self.upstream.append(ReplicationJob.reading(inputs, output_dir, options))
-            inputs = ReplicatedStreams(inputs.spark, output_dir)
+            inputs = ReplicatedStreams(inputs.spark, output_dir, names=options.names)
         self.assets = AssetJob.reading(inputs, output_dir, options)
         self.profits = ProfitJob.reading(inputs, output_dir, options)
         self.asset_trend = AssetTrendJob.reading(inputs, output_dir, options)
@@ -60,11 +56,11 @@ class AccountSystem:
 
     def catch_up(self) -> None:
         """Pass what has arrived through all jobs, and stop."""
-        self._in_order(StreamJob.catch_up)
+        self._in_order(methodcaller("catch_up"))
 
     def finish(self) -> DataFrame:
         """Pass what has arrived through all jobs, close all windows, and return the summary."""
-        self._in_order(StreamJob.finish)
+        self._in_order(methodcaller("finish"))
         return self.summary()
 
     def summary(self) -> DataFrame:
@@ -90,44 +86,58 @@ class AccountSystem:
         concurrently(self.assets.spark, run_profit_jobs, lambda: run(self.asset_trend))
 
 
-def wait_until_idle(job: TimedJob, queries: Sequence[StreamingQuery], for_ms: int = 0) -> None:
-    """Block until a wall-clock job has published all that reached it, and then ``for_ms`` more."""
-    # The batch under way may have been cut before the last input appeared; the next cannot be.
-    batches = job.progress().batches + 2
-    watch(queries, until=lambda: (now := job.progress()).batches >= batches and not now.is_waiting)
-    if for_ms:
-        deadline = time.time() * SECOND + for_ms
-        watch(queries, until=lambda: job.progress().frontier > deadline)
+def wait_until_published(
+    job: TimedJob, queries: dict[StreamJob, StreamingQuery], more_ms: int = 0
+) -> None:
+    """Block until a wall-clock job has published all that is in its inputs, and ``more_ms`` on."""
+    query, everything, now = queries[job], list(queries.values()), time.time() * SECOND
+    # The watermark is the time of a finished batch. The first beyond now may have been cut before
+    # the last input appeared; the next cannot have been.
+    for _ in range(2):
+        watch(everything, until=lambda: job.watermark(query) > now)
+        now = job.watermark(query)
+    watch(everything, until=lambda: job.watermark(query) >= now + job.reach_ms() + more_ms)
 
 
 def source_changes_to_accounts(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Run all five jobs, from captured database changes to the asset, profit and trend tables."""
-    inputs = InputStreams(spark, input_dir, options.files_per_batch)
-    summary = AccountSystem(inputs, output_dir, options, replicate=True).finish()
+
+    def run(inputs: Tables, folder: str, measured: StreamOptions) -> DataFrame:
+        return AccountSystem(inputs, folder, measured, replicate=True).finish()
+
+    jobs = (ReplicationJob, AssetJob, ProfitJob, AssetTrendJob, ProfitTrendJob)
+    tables = {job.name: ReplicationJob.reads for job in jobs}
+    inputs = Inputs(spark, input_dir, names=options.names)
+    summary = replay_with(run, tables, inputs, output_dir, options)
     return summary.drop("asset_ts", "profit_ts", "peak_asset", "peak_profit")
 
 
 def wall_clock_account_jobs(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None, speed: int = 30
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Run the account jobs live on the wall clock, until they have ticked on over idle inputs.
 
-    All windows and ticks are shortened by ``speed``; at 1, the run takes over two minutes.
+    The windows and the first minute tick take their real time, which is about three minutes in all.
     """
-    options = StreamOptions(wall_clock=True, cadence=STANDARD_CADENCE.faster(speed))
-    system = AccountSystem(InputStreams(spark, input_dir), output_dir, options)
-    with running(system.jobs, every="1 second") as queries:
-        wait_until_idle(system.assets, queries)
-        wait_until_idle(system.profits, queries)
-        tick = options.cadence.tick
+    inputs = InputStreams(spark, input_dir, names=options.names)
+    system = AccountSystem(inputs, output_dir, replace(options, wall_clock=True))
+    with running(system.jobs, every="1 second") as started:
+        queries, tick = dict(zip(system.jobs, started)), options.cadence.tick
+
+        def wait_for_profits() -> None:
+            wait_until_published(system.profits, queries)
+            wait_until_published(system.profit_trend, queries, tick)
+
+        wait_until_published(system.assets, queries)
         concurrently(
-            spark,
-            lambda: wait_until_idle(system.asset_trend, queries, for_ms=tick),
-            lambda: wait_until_idle(system.profit_trend, queries, for_ms=tick),
+            spark, wait_for_profits, lambda: wait_until_published(system.asset_trend, queries, tick)
         )
     return system.summary()

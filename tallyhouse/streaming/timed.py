@@ -1,123 +1,40 @@
-"""Streaming jobs that need their records in time order.
+"""Streaming jobs that go by time, under Spark's event-time watermark.
 
-As-of joins, running sums and ticks cannot be chained from Spark's streaming aggregates, and a
-stateful Python processor would pull each hot key through one task. These jobs instead advance a
-*frontier*, the time before which all records are taken to have arrived. Micro-batches wait in an
-inbox on shared storage. Each step hands the stretch of time that the frontier has passed to the
-same DataFrame operators that batch jobs use, together with the stored last state of its keys.
+A job's feeds wait in the state store until the watermark has passed them, so its results depend
+neither on the order of arrival nor on batch boundaries. A record that arrives behind the watermark
+is stored in the job's late records.
 """
 
+import logging
+import math
 from abc import abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import astuple
+from datetime import datetime
 from functools import partial
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.clock import instant, millis
-from tallyhouse.operators.changelog import newer_than
+from tallyhouse.functions.clock import DAY, END_OF_TIME, MINUTE, SECOND, instant, shifted, window_end
+from tallyhouse.functions.columns import named
 from tallyhouse.operators.combine import stack, stack_tagged
-from tallyhouse.session import concurrently
+from tallyhouse.sources import files
 from tallyhouse.sources.store import Store, Table
-from tallyhouse.streaming.inbox import CLOCK, Inbox
-from tallyhouse.streaming.job import END_OF_TIME, LIVE_OPTIONS, MergeJob, StreamOptions
+from tallyhouse.streaming import steps
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, TRIGGER, StreamJob, StreamOptions
+from tallyhouse.streaming.state import restamped, stateful
 
-# Epoch milliseconds in the year 68, earlier than any record.
-BEGINNING_OF_TIME = -60_000_000_000_000
+# With this delay, only the end of the input moves the watermark past any record.
+_ANY_LATENESS = END_OF_TIME // 2
 
-_NEWEST_SEQS = Table("newest_seqs", "record_key string, seq bigint", ("record_key",), ("seq",))
+logger = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
-class Progress:
-    """How far a job has come, and whether records in its inbox may still give output."""
-
-    batches: int
-    frontier: int
-    is_waiting: bool
-
-
-@dataclass
-class Step:
-    """One advance of the frontier, from ``start`` up to but excluding ``end`` (epoch ms).
-
-    :param inbox: all accepted records that are still kept, including those that are not yet due.
-    :param leaving: the records that leave the inbox after this step, if any.
-    """
-
-    store: Store
-    batch_id: int
-    start: int
-    end: int
-    inbox: DataFrame
-    leaving: DataFrame | None
-    _cached: list[DataFrame] = field(default_factory=list)
-
-    @property
-    def is_last(self) -> bool:
-        """Whether the input has ended."""
-        return self.end >= END_OF_TIME
-
-    @property
-    def is_only(self) -> bool:
-        """Whether this one step covers all records."""
-        return self.is_last and self.start == BEGINNING_OF_TIME
-
-    def within(self, rows: DataFrame, back_ms: int = 0) -> DataFrame:
-        """The rows whose ``ts`` lies in this step, or up to ``back_ms`` before it."""
-        ts = F.col("ts")
-        return rows.where((ts >= instant(self.start - back_ms)) & (ts < instant(self.end)))
-
-    def beyond(self, rows: DataFrame) -> DataFrame:
-        """The rows stamped after this step: windows that later records may still change."""
-        return rows.where(F.col("ts") >= instant(self.end))
-
-    def due(self, *feeds: str, back_ms: int = 0) -> DataFrame:
-        """The records of some feeds that fall :meth:`within` this step."""
-        return self.within(of_feeds(self.inbox, *feeds), back_ms)
-
-    def shared(self, rows: DataFrame) -> DataFrame:
-        """Cache rows that go into both the output and what is carried to the next step."""
-        if not self.is_last:
-            self._cached.append(rows.persist())
-        return rows
-
-    def carry(self, state: dict[Table, DataFrame]) -> None:
-        """Save state for the next step. A keyed table takes each key's newest row; others, all."""
-
-        def save(table: Table) -> None:
-            if table.key:
-                self.store.upsert(table, table.newest(state[table]))
-            else:
-                self.store.replace(table, state[table])
-
-        if not self.is_last:
-            concurrently(self.store.spark, *(partial(save, table) for table in state))
-
-    def newest(self, name: str, rows: DataFrame) -> tuple[int, int]:
-        """Track the greatest ``ts`` of rows across steps; return it before and after this one."""
-        before = self.store.notes.get(name, BEGINNING_OF_TIME)
-        (after,) = rows.agg(F.greatest(millis(F.max("ts")), F.lit(before))).first()
-        self.store.notes[name] = after
-        return before, after
-
-    def release(self) -> None:
-        for rows in self._cached:
-            rows.unpersist()
-
-
-def of_feeds(records: DataFrame, *feeds: str) -> DataFrame:
-    """The inbox records that came from the named feeds."""
-    return records.where(F.col("feed").isin(*feeds))
-
-
-class TimedJob(MergeJob):
-    """Processes named feeds in event-time order, whatever the order in which they arrive.
-
-    A record that arrives behind the frontier is stored in :meth:`late_records` instead.
-    """
+class TimedJob(StreamJob):
+    """Processes named feeds in event-time order, whatever the order in which they arrive."""
 
     # Feeds that another timed job wrote, which arrive in time order and need no waiting.
     punctual_feeds: ClassVar[Sequence[str]] = ()
@@ -126,94 +43,146 @@ class TimedJob(MergeJob):
         self,
         feeds: dict[str, DataFrame],
         output_dir: str | None = None,
-        options: StreamOptions = LIVE_OPTIONS,
+        options: StreamOptions = DEFAULT_OPTIONS,
     ) -> None:
+        """:param feeds: already filtered. Spark would push a later filter onto the end of input."""
         super().__init__(stack_tagged("feed", **feeds), output_dir, options)
-        self.feeds = tuple(feeds)
-        self.schema = ", ".join(f"{name} {kind}" for name, kind in self.records.dtypes)
+        self.feeds = feeds
+        self.late_table = Table("late_records", self.records.schema.toNullable().toDDL())
+
+    @abstractmethod
+    def plan(self, **feeds: DataFrame) -> DataFrame:
+        """The stream of rows to write, from the feeds with their watermark."""
 
     @abstractmethod
-    def advance(self, step: Step) -> None:
-        """Write all output stamped within the step, and carry what later steps will need."""
+    def write(self, store: Store, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch of those rows, which is not empty."""
 
     def reach_ms(self) -> int:
         """For how long after its own time a record can still give rise to output."""
         return 0
 
-    def works_when_idle(self, store: Store) -> bool:
-        """Whether a step has work to do even when the inbox is empty."""
-        return False
-
-    def record_key(self) -> Column:
+    def record_key(self, feed: str) -> list[str]:
         """The key among whose records ``seq`` decides."""
-        key = [name for name in ("uid", "stock_id") if name in self.records.columns]
-        return F.struct("feed", *key)
+        columns = self.feeds[feed].columns
+        return ["id"] if "id" in columns else [one for one in ("uid", "stock_id") if one in columns]
 
-    def late_records(self) -> DataFrame:
-        """The deliveries that came too late to be used."""
-        store = self.store()
-        return store.read(self._inbox(store).late_table)
-
-    def progress(self) -> Progress:
-        """The job's progress as of its last finished batch."""
-        store = self.store()
-        frontier = store.notes.get("frontier", BEGINNING_OF_TIME)
-        return Progress(store.commits, frontier, bool(self._inbox(store).batches))
-
-    def frontier(self, newest: dict[str, int]) -> int:
-        """Where the frontier may stand, given each feed's newest time: behind the slowest."""
-        return min(
-            newest.get(feed, BEGINNING_OF_TIME)
-            + (1 if feed in self.punctual_feeds else -self.options.lateness_ms)
-            for feed in self.feeds
-        )
+    def delay_ms(self, feed: str) -> int:
+        """How far the watermark stays behind a feed's newest record.
 
-    def screen(self, store: Store, batch: DataFrame, frontier: int) -> DataFrame:
-        """Add ``is_late`` to the rows of a micro-batch, among which may be rows of the clock."""
+        Beside a punctual feed, which has waited once already, a feed gives way for as long again and
+        a minute more. It then moves time on only while the punctual one is quiet.
+        """
+        lateness = self.options.lateness_ms
         if self.options.wall_clock:
-            batch = self._without_stale(store, batch)
-            batch = batch.withColumn("ts", F.greatest("ts", instant(frontier)))
-        return batch.withColumn("is_late", F.col("ts") < instant(frontier))
+            return 1
+        if feed in self.punctual_feeds and (lateness is not None or self.options.is_replay):
+            return 0
+        if lateness is None:
+            return _ANY_LATENESS
+        gives_way = self.punctual_feeds and not self.options.is_replay
+        return min(_ANY_LATENESS, 2 * lateness + MINUTE if gives_way else lateness + 1)
+
+    def late_records(self) -> DataFrame:
+        """The deliveries that came later than allowed. Results may lack them until they are merged."""
+        return self.store().read(self.late_table)
+
+    def watermark(self, query: StreamingQuery) -> int:
+        """The time, in epoch milliseconds, up to which a running query has written its results."""
+        stamp = query.lastProgress and query.lastProgress.eventTime.get("watermark")
+        seconds = datetime.fromisoformat(stamp).timestamp() if stamp else 0
+        return round(seconds * SECOND) - self._calendar_shift()
+
+    def with_memory(self, cells: DataFrame, key: str, order: str, **values) -> DataFrame:
+        """Aggregate rows by key and ``ts``, and pass them on with all keys' last earlier ones.
+
+        See :func:`steps.recall`. The rows' own times are in ``last_ts``.
+        """
+        horizon = restamped(cells.select("ts", "last_ts"), window_end(DAY))
+        times = {"first_ts": F.min("last_ts"), "last_ts": F.max("last_ts")}
+        due = stack(cells, horizon).groupBy(key, "ts").agg(*named(times | values))
+        everywhere = F.sequence(F.lit(0), F.lit(self.buckets - 1))
+        buckets = F.when(F.isnull(key), everywhere).otherwise(F.array(self.bucket(key)))
+        return stateful(
+            due.withColumn("bucket", F.explode(buckets)),
+            F.col("bucket"),
+            partial(steps.recall, key=key, order=order),
+            f"{due.schema.toDDL()}, is_memory boolean, until timestamp, has_ended boolean",
+            timed=True,
+        )
 
     def source(self) -> DataFrame:
-        records, clock = self.records, self.input_end()
+        feeds = {name: self._timed(name) for name in self.feeds}
+        rows = self._in_real_time(self.plan(**feeds)).withColumn("is_late", F.lit(False))
+        if self.options.is_replay or self.options.wall_clock:
+            return rows
+        records = stack_tagged("feed", **feeds)
+        late = stateful(records, self.bucket("ts"), steps.overdue, records.schema, timed=True)
+        late = self._in_real_time(late).select(F.struct("*").alias("late_record"))
+        return stack(rows, late.withColumn("is_late", F.lit(True)))
+
+    def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
+        n_rows, n_late = batch.agg(F.count("*"), F.count_if("is_late")).first()
+        if n_late:
+            logger.warning("%s set %d late records aside", self.name, n_late)
+            store.upsert(self.late_table, batch.where("is_late").select("late_record.*"))
+        if n_rows > n_late:
+            self.write(store, batch.where("not is_late").drop("is_late", "late_record"), batch_id)
+
+    def start(self, every: str = TRIGGER) -> StreamingQuery:
+        if self.options.lateness_ms is None and not self.options.wall_clock:
+            raise ValueError(f"to run live, {self.name} needs an allowed lateness or the wall clock")
+        return super().start(every)
+
+    def finish(self) -> DataFrame:
+        if self.options.files_per_batch:
+            # The end must not overtake files that are still waiting for a micro-batch.
+            self.catch_up()
+        # Always a new row: after a restart, Spark closes pending windows only in a batch with data.
+        files.publish_text(self.spark, f"{self.folder}/input_end", files.unique_name("end"), "end")
+        return super().finish()
+
+    def settings(self) -> dict[str, str]:
+        policy = "min" if self.options.is_replay else "max"
+        return super().settings() | {
+            "spark.sql.streaming.multipleWatermarkPolicy": policy,
+            "spark.sql.streaming.noDataMicroBatches.enabled": "true",
+            "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+        }
+
+    def _timed(self, feed: str) -> DataFrame:
+        """A feed with its watermark, which :meth:`finish` moves to the end of time."""
+        records, ahead = self.feeds[feed], self._calendar_shift()
+        files.make_folder(self.spark, f"{self.folder}/input_end")
+        end = self.spark.readStream.text(f"{self.folder}/input_end")
+        clock = end.select(instant(END_OF_TIME - ahead).alias("ts"))
         if self.options.wall_clock:
             # This is the micro-batch's own time, which Spark restores when it repeats a batch.
             now = F.current_timestamp().alias("ts")
-            records = records.withColumn("ts", now)
+            records = self._news(feed).withColumn("ts", now)
             clock = stack(clock, self.spark.readStream.format("rate").load().select(now))
-        return stack(records, clock.withColumn("feed", F.lit(CLOCK)))
+        timed = (
+            stack(records.withColumn("is_record", F.lit(True)), clock)
+            .withColumn("ts", shifted(ahead))
+            .withWatermark("ts", f"{self.delay_ms(feed)} milliseconds")
+        )
+        # A filter that reads event time stays above the watermark, which thus still sees the clock.
+        return timed.where(F.coalesce("is_record", F.col("ts") > instant(END_OF_TIME))).drop("is_record")
 
-    def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        inbox, start = self._inbox(store), store.notes.get("frontier", BEGINNING_OF_TIME)
-        inbox.receive(self.screen(store, batch, start))
-        end = inbox.newest.get(CLOCK) or self.frontier(inbox.newest)
-        if end <= start:
-            return
-        store.notes["frontier"] = end
-        if not (inbox.batches or self.works_when_idle(store)):
-            return
-
-        # Batches outstay their use by the allowed lateness, as context for records out of order.
-        kept_ms = self.reach_ms() + (0 if self.options.wall_clock else self.options.lateness_ms)
-        step = Step(store, batch_id, start, end, inbox.records(), inbox.take_out(end - kept_ms))
-        try:
-            self.advance(step)
-        finally:
-            step.release()
-
-    def unused_folders(self) -> list[str]:
-        return super().unused_folders() + self._inbox(self.store()).unused_folders()
-
-    def _inbox(self, store: Store) -> Inbox:
-        return Inbox(store, self.feeds, self.schema)
-
-    def _without_stale(self, store: Store, batch: DataFrame) -> DataFrame:
+    def _news(self, feed: str) -> DataFrame:
         """Timed by arrival, a redelivered record would pass for news; drop what is outdated."""
-        keyed = batch.withColumn("record_key", F.to_json(self.record_key()))
-        records = of_feeds(keyed, *self.feeds)
-        if records.isEmpty():
-            return batch
-        known = store.read(_NEWEST_SEQS, matching=records.select("record_key"))
-        store.upsert(_NEWEST_SEQS, _NEWEST_SEQS.newest(records))
-        return newer_than(keyed, known, _NEWEST_SEQS.key).drop("record_key")
+        records = self.feeds[feed].drop("ts")
+        versions = self.replacements(records, self.record_key(feed))
+        return versions.where(~F.col("is_stored")).select(*records.columns)
+
+    def _calendar_shift(self) -> int:
+        """Spark's watermark starts at 1970 and drops anything older.
+
+        Event time therefore runs centuries ahead inside a query, by a whole number of every window.
+        """
+        period = math.lcm(MINUTE, *astuple(self.options.cadence))
+        return END_OF_TIME // 4 // period * period
+
+    def _in_real_time(self, rows: DataFrame) -> DataFrame:
+        times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+        return rows.withColumns({name: shifted(-self._calendar_shift(), name) for name in times})

@@ -1,123 +1,113 @@
 """Totals that stay current while the rows beneath them are replaced and deleted.
 
 A key's state is its highest-seq record, so these jobs need no time order and no record is ever too
-late. Each batch rewrites only the totals that it touches.
+late. A new record withdraws the stored one from the totals and adds itself. Spark keeps the totals,
+and each batch writes only those that it touches.
 """
 
+from functools import partial
+from typing import ClassVar
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import (
-    EXACT,
-    doubles,
-    exact,
-    exact_sum,
-    negative_part,
-    positive_part,
-    standing,
-    worth,
-)
-from tallyhouse.model import ASSETS, LEDGER, POSITIONS, QUOTES, fields_ddl
-from tallyhouse.operators.changelog import newer_than
+from tallyhouse.functions.columns import present
+from tallyhouse.functions.money import doubles, negative_part, positive_part, standing, total
+from tallyhouse.model import ASSETS, LEDGER, POSITIONS, Entity, fields_ddl
+from tallyhouse.operators.changelog import upserts
 from tallyhouse.operators.combine import stack
-from tallyhouse.operators.latest import BY_SEQ
-from tallyhouse.plans.basics import BALANCE_KEY, balance_records, usable_quotes
+from tallyhouse.plans.basics import balance_records, usable_quotes
 from tallyhouse.sources.store import Store, Table
-from tallyhouse.streaming.job import LIVE_OPTIONS, REPLAY_OPTIONS, MergeJob, StreamOptions, replay
-from tallyhouse.streaming.replication import mirror_table
+from tallyhouse.streaming import steps
+from tallyhouse.streaming.accounts import MOVES, as_items, asset_moves, in_lanes
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
+from tallyhouse.streaming.replays import replay
+from tallyhouse.streaming.state import stateful
 
 INFLOWS = Table(
-    "inflows", f"uid bigint, entries bigint, net_inflow {EXACT}, is_delete boolean", ("uid",)
+    "inflows", "uid bigint, entries bigint, net_inflow double, is_delete boolean", ("uid",)
 )
 STOCK_TOTALS = Table(
     "stock_totals",
     "stock_id string, long_holders bigint, short_holders bigint, "
-    f"long_quantity {EXACT}, short_quantity {EXACT}",
+    "long_quantity double, short_quantity double",
     ("stock_id",),
 )
-BALANCES = Table(
-    "balances", "uid bigint, stock_id string, quantity double, seq bigint", BALANCE_KEY, BY_SEQ
-)
-PRICES = Table("prices", "stock_id string, price double, seq bigint", QUOTES.key, BY_SEQ)
 MARKED_ASSETS = Table("marked_assets", fields_ddl(ASSETS.fields), ASSETS.key)
 
 
-def apply_records(store: Store, table: Table, batch: DataFrame) -> DataFrame:
-    """Merge log records into their table, and return the change as add and withdraw messages.
+def running_assets(records: DataFrame, buckets: int, at_market: bool) -> DataFrame:
+    """Each user's assets and newest ``ts``, from a stream of balances and of quotes without a user.
 
-    Records that are repeated or older than the stored one give no message.
+    :param at_market: value holdings at the newest quote, rather than at that of their own time. A
+        user with only unquoted holdings then has a row too.
     """
-    key = list(table.key)
-    stored = store.read(table, matching=batch.select(*key), with_deletes=True)
-    added = store.upsert(table, newer_than(table.newest(batch), stored, key))
-    withdrawn = stored.join(added, key, "left_semi")
-    return stack(
-        added.withColumn("is_add", F.lit(True)), withdrawn.withColumn("is_add", F.lit(False))
-    )
-
-
-def moved_totals(store: Store, table: Table, messages: DataFrame, **shares: Column) -> DataFrame:
-    """The totals that messages touch, after adding or withdrawing each row's shares in them."""
-    moves = messages.select(
-        *table.key,
-        *(
-            F.when(F.col("is_add"), share).otherwise(-share).alias(name)
-            for name, share in shares.items()
-        ),
-    )
-    before = store.read(table, matching=messages.select(*table.key))
-    totals = stack(before, moves).groupBy(*table.key)
-    return totals.agg(*(F.sum(name).alias(name) for name in shares))
-
-
-class StandingInflowJob(MergeJob):
-    """Each user's number and sum of ledger entries that still stand."""
+    # Of a balance only the newest record matters, and at market prices the same goes for quotes.
+    is_history = present("price") & F.lit(not at_market)
+    rows = in_lanes(as_items(records), buckets).withColumn("kept_seq", F.when(is_history, F.col("seq")))
+    step = partial(steps.revalue, at_market=at_market)
+    combine = partial(steps.newest, key=["bucket", *steps.BALANCE, "kept_seq"])
+    valued = stateful(rows, F.col("bucket"), step, MOVES, combine=combine)
+    sums = doubles(**{name: moved.sum() for name, moved in asset_moves().items()})
+    counted = valued if at_market else valued.where(present("amount"))
+    return counted.groupBy("uid").agg(*sums, F.max("ts").alias("ts"))
+
+
+class TotalsJob(StreamJob):
+    """Upserts the rows of a streaming aggregate into a table as they change."""
 
-    name = "standing_inflow"
-    reads = ("ledger_log",)
+    table: ClassVar[Table]
+    output_mode = "update"
+
+    def messages(self, entity: Entity) -> DataFrame:
+        """The records that replace others with a ``sign`` of 1, and those replaced with -1."""
+        versions = self.replacements(self.records.drop("ts", "log_partition"), entity.key)
+        changed = versions.where(F.col("is_stored") != F.col("is_current"))
+        return changed.withColumn("sign", F.when(F.col("is_current"), 1).otherwise(-1))
 
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        messages = apply_records(store, mirror_table(LEDGER), batch)
-        entries = messages.where(~F.col("is_delete") & F.col("uid").isNotNull())
-        totals = moved_totals(
-            store, INFLOWS, entries, entries=F.lit(1), net_inflow=exact("inout_value")
-        )
-        store.upsert(INFLOWS, totals.withColumn("is_delete", F.col("entries") == 0))
+        store.upsert(self.table, batch)
 
     def result(self) -> DataFrame:
-        inflows = self.store().read(INFLOWS)
-        return inflows.select("uid", "entries", *doubles(net_inflow=F.col("net_inflow")))
+        return self.store().read(self.table)
 
 
-class StockHoldingsJob(MergeJob):
-    """Each stock's long and short holders and quantities."""
+class StandingInflowJob(TotalsJob):
+    """Each user's number and sum of ledger entries that still stand."""
 
-    name = "stock_holdings"
-    reads = ("position_log",)
+    name, reads, table = "standing_inflow", ("ledger_log",), INFLOWS
 
-    def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        quantity = standing("quantity")
-        totals = moved_totals(
-            store,
-            STOCK_TOTALS,
-            apply_records(store, mirror_table(POSITIONS), batch),
-            long_holders=(quantity > 0).cast("int"),
-            short_holders=(quantity < 0).cast("int"),
-            long_quantity=exact(positive_part(quantity)),
-            short_quantity=exact(negative_part(quantity)),
+    def source(self) -> DataFrame:
+        inflow = total(F.col("sign") * F.col("inout_value"))
+        return (
+            upserts(self.messages(LEDGER))
+            .where(present("uid"))
+            .groupBy("uid")
+            .agg(F.sum("sign").alias("entries"), inflow.alias("net_inflow"))
+            .withColumn("is_delete", F.col("entries") == 0)
         )
-        store.upsert(STOCK_TOTALS, totals)
 
-    def result(self) -> DataFrame:
-        quantities = ("long_quantity", "short_quantity")
-        totals = self.store().read(STOCK_TOTALS)
-        return totals.withColumns({name: F.col(name).cast("double") for name in quantities})
+
+class StockHoldingsJob(TotalsJob):
+    """Each stock's long and short holders and quantities."""
+
+    name, reads, table = "stock_holdings", ("position_log",), STOCK_TOTALS
+
+    def source(self) -> DataFrame:
+        def side(name: str, size: Column) -> tuple[Column, Column]:
+            holders = F.sum(F.col("sign") * (size > 0).cast("int"))
+            quantity = total(F.col("sign") * size)
+            return holders.alias(f"{name}_holders"), quantity.alias(f"{name}_quantity")
+
+        held = standing("quantity")
+        sides = *side("long", positive_part(held)), *side("short", negative_part(held))
+        return self.messages(POSITIONS).groupBy("stock_id").agg(*sides)
 
 
-class MarkedAssetJob(MergeJob):
+class MarkedAssetJob(TotalsJob):
     """Each user's assets at current prices. A quote revalues all holders of its stock."""
 
-    name = "marked_assets"
+    name, table = "marked_assets", MARKED_ASSETS
     reads = ("cash_log", "position_log", "quote_log")
 
     def __init__(
@@ -126,40 +116,20 @@ class MarkedAssetJob(MergeJob):
         positions: DataFrame,
         quotes: DataFrame,
         output_dir: str | None = None,
-        options: StreamOptions = LIVE_OPTIONS,
+        options: StreamOptions = DEFAULT_OPTIONS,
     ) -> None:
         records = stack(balance_records(cash, positions), usable_quotes(quotes))
         super().__init__(records, output_dir, options)
 
-    def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        is_quote = F.isnull("uid")
-        changed = store.upsert_all(
-            {
-                BALANCES: BALANCES.newest(batch.where(~is_quote)),
-                PRICES: PRICES.newest(batch.where(is_quote)),
-            }
-        )
-        requoted = store.read(BALANCES, matching=changed[PRICES].select("stock_id"))
-        users = stack(changed[BALANCES], requoted.where(F.col("quantity") != 0)).select("uid")
-        cash = exact_sum(F.when(F.isnull("stock_id"), F.col("quantity")))
-        positions = exact_sum(worth())
-        accounts = (
-            store.read(BALANCES, matching=users)
-            .join(store.read(PRICES).drop("seq"), "stock_id", "left")
-            .groupBy("uid")
-            .agg(*doubles(cash_value=cash, position_value=positions, total_value=cash + positions))
-        )
-        store.upsert(MARKED_ASSETS, accounts)
-
-    def result(self) -> DataFrame:
-        return self.store().read(MARKED_ASSETS)
+    def source(self) -> DataFrame:
+        return running_assets(self.records, self.buckets, at_market=True)
 
 
 def stream_standing_inflow(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Keep each user's net deposits current as entries are added, amended, deleted or moved."""
     return replay([StandingInflowJob], spark, input_dir, output_dir, options)
@@ -169,7 +139,7 @@ def stream_stock_holdings(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Keep the holders and the long and short quantity of every stock current."""
     return replay([StockHoldingsJob], spark, input_dir, output_dir, options)
@@ -179,7 +149,7 @@ def stream_marked_assets(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Keep every user's assets current at market prices, revaluing holders on each quote."""
     return replay([MarkedAssetJob], spark, input_dir, output_dir, options)

@@ -6,33 +6,28 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.clock import END_OF_TIME, millis, shifted, window_end
 from tallyhouse.functions.money import or_zero
 from tallyhouse.model import ASSETS, PROFITS
 from tallyhouse.operators.changelog import upserts
-from tallyhouse.operators.latest import BY_SEQ
-from tallyhouse.operators.trends import remember, trend_points
-from tallyhouse.operators.windows import throttle
+from tallyhouse.operators.trends import trend_points
 from tallyhouse.plans.accounts.lookups import look_up_points
 from tallyhouse.plans.accounts.publishing import ASSET_TREND, PROFIT_TREND, Trend
-from tallyhouse.sources.store import Store, Table
+from tallyhouse.sources.store import Store
 from tallyhouse.streaming.accounts import AssetJob, ProfitJob
-from tallyhouse.streaming.job import LIVE_OPTIONS, REPLAY_OPTIONS, StreamOptions, replay
-from tallyhouse.streaming.timed import Step, TimedJob
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions
+from tallyhouse.streaming.replays import replay
+from tallyhouse.streaming.state import restamped
+from tallyhouse.streaming.timed import TimedJob
 
 CASH_TREND = Trend("user_cash_snapshot", "cash_value")
-MEMORY = Table(
-    "memory",
-    "uid bigint, first_ms bigint, ts timestamp, seq bigint, value double",
-    key=("uid",),
-    version=BY_SEQ,
-)
 
 
 class TrendJob(TimedJob):
     """Upserts the trend of one column of a log that is keyed by user.
 
-    Every step writes the ticks of all users, also of those without a new change. In event time
-    they reach up to the latest change of any user; on the wall clock, up to the present.
+    Whenever time moves on, it writes the ticks of all users, also of those without a new change. When
+    the input ends, they reach up to the latest change of any user.
     """
 
     trend: ClassVar[Trend]
@@ -42,7 +37,7 @@ class TrendJob(TimedJob):
         self,
         log: DataFrame,
         output_dir: str | None = None,
-        options: StreamOptions = LIVE_OPTIONS,
+        options: StreamOptions = DEFAULT_OPTIONS,
     ) -> None:
         values = upserts(log).select("uid", "ts", "seq", or_zero(self.column).alias("value"))
         super().__init__({"values": values}, output_dir, options)
@@ -51,28 +46,25 @@ class TrendJob(TimedJob):
     def reach_ms(self) -> int:
         """The window to which changes are thinned, or 0 to take every record."""
 
-    def works_when_idle(self, store: Store) -> bool:
-        return self.options.wall_clock and store.has(MEMORY)
-
-    def advance(self, step: Step) -> None:
-        store, window = step.store, self.reach_ms()
-        changes = step.due("values", back_ms=window).drop("feed")
-        if window:
-            changes = step.within(throttle(changes, ["uid"], window))
-        after, until = step.newest("last_change", changes)
-        if self.options.wall_clock:
-            after, until = step.start - 1, until if step.is_last else step.end - 1
+    def plan(self, values: DataFrame) -> DataFrame:
+        changes = restamped(values, window_end(self.reach_ms())) if self.reach_ms() else values
+        changes = changes.withColumn("last_ts", shifted(0))
+        newest = {"seq": F.max("seq"), "value": F.max_by("value", "seq")}
+        return self.with_memory(changes, "uid", "seq", **newest)
+
+    def write(self, store: Store, rows: DataFrame, batch_id: int) -> None:
+        (until,) = rows.agg(F.max(millis("until"))).first()
+        memory = rows.where("is_memory").withColumn("first_ms", millis("first_ts"))
         points = trend_points(
-            changes,
+            rows.where("not is_memory"),
             self.options.cadence.tick,
             until_ms=F.lit(until),
-            memory=store.read(MEMORY),
-            after_ms=F.lit(after),
-            is_thinned=bool(window),
+            memory=memory.select("uid", "first_ms", "ts", "seq", "value"),
+            after_ms=F.lit(store.notes.get("ticked_until", -END_OF_TIME)),
+            is_thinned=bool(self.reach_ms()),
         )
         self.publish(store, self.trend.table, self.trend.rows(points), internal="day")
-        remembered = store.read(MEMORY, matching=changes.select("uid"))
-        step.carry({MEMORY: remember(remembered, changes)})
+        store.notes["ticked_until"] = until
 
     def result(self) -> DataFrame:
         return self.trend.read(self.store())
@@ -118,7 +110,7 @@ def asset_trend_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Maintain each user's asset trend: a point on every change, and one each minute."""
     return replay([AssetJob, AssetTrendJob], spark, input_dir, output_dir, options)
@@ -128,7 +120,7 @@ def profit_trend_job(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Maintain each user's profit trend: a point on every change, and one each minute."""
     return replay([AssetJob, ProfitJob, ProfitTrendJob], spark, input_dir, output_dir, options)
@@ -138,7 +130,7 @@ def stream_cash_trend(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Maintain each user's cash trend, without letting a stale record be the value repeated."""
     return replay([CashTrendJob], spark, input_dir, output_dir, options)

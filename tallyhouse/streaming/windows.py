@@ -1,5 +1,6 @@
 """Windowed summaries of one stream, each closed window being appended once."""
 
+from abc import abstractmethod
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -7,11 +8,15 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import floor_to, millis
 from tallyhouse.functions.columns import named, present
-from tallyhouse.functions.money import exact_sum, negative_part, positive_part, total
+from tallyhouse.functions.money import Exact, exact_sum, negative_part, positive_part
 from tallyhouse.model import CASH, LEDGER, POSITIONS, QUOTES, Entity
 from tallyhouse.operators.changelog import upserts
 from tallyhouse.plans.basics import TRADE_ARGUMENTS, usable_quotes
-from tallyhouse.streaming.job import REPLAY_OPTIONS, StreamOptions, WindowJob, replay
+from tallyhouse.sources.logs import BatchLog
+from tallyhouse.sources.store import Store
+from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions
+from tallyhouse.streaming.replays import replay
+from tallyhouse.streaming.timed import TimedJob
 
 
 def _of_highest_seq(*names: str) -> list[Column]:
@@ -27,6 +32,44 @@ def _throttled(records: DataFrame, entity: Entity, window_ms: int) -> DataFrame:
     )
 
 
+class WindowJob(TimedJob):
+    """Aggregates by time window, and appends each closed window once.
+
+    To count repeated deliveries once, the state holds each record until the watermark passes it.
+    """
+
+    needs_event_time = True
+
+    def __init__(
+        self,
+        records: DataFrame,
+        output_dir: str | None = None,
+        options: StreamOptions = DEFAULT_OPTIONS,
+    ) -> None:
+        selected = self.select(records)
+        super().__init__({"records": selected}, output_dir, options)
+        schema = self.aggregate(selected).schema.toNullable().toDDL()
+        self.windows = BatchLog(self.spark, f"{self.folder}/output", schema)
+
+    @abstractmethod
+    def select(self, records: DataFrame) -> DataFrame:
+        """The records that take part, with the columns that are needed or tell them apart."""
+
+    @abstractmethod
+    def aggregate(self, records: DataFrame) -> DataFrame:
+        """The windows of the distinct selected records."""
+
+    def plan(self, records: DataFrame) -> DataFrame:
+        # Unlike dropDuplicates on a stream, an aggregate merges copies before they are shuffled.
+        return self.aggregate(records.groupBy(*records.columns).count().drop("count"))
+
+    def write(self, store: Store, rows: DataFrame, batch_id: int) -> None:
+        self.windows.append(batch_id, rows)
+
+    def result(self) -> DataFrame:
+        return self.windows.read()
+
+
 class DebounceJob(WindowJob):
     """The highest-seq record of each burst of changes to a key, deletes included.
 
@@ -35,9 +78,6 @@ class DebounceJob(WindowJob):
     """
 
     entity: ClassVar[Entity]
-    settings = WindowJob.settings | {
-        "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
-    }
 
     def select(self, records: DataFrame) -> DataFrame:
         return records.select(*self.entity.fields, "seq", "ts", "is_delete")
@@ -79,12 +119,12 @@ class QuoteThrottleJob(WindowJob):
 
 
 class LedgerThrottleJob(WindowJob):
-    """The highest-seq version of each ledger entry and window, without deletes."""
+    """The highest-seq version of each ledger entry and window, without deletes or null users."""
 
     name, reads = "throttled_ledger", ("ledger_log",)
 
     def select(self, records: DataFrame) -> DataFrame:
-        return upserts(records).select(*LEDGER.fields, "seq", "ts")
+        return upserts(records).where(present("uid")).select(*LEDGER.fields, "seq", "ts")
 
     def aggregate(self, records: DataFrame) -> DataFrame:
         return _throttled(records, LEDGER, self.options.cadence.ledger_window)
@@ -136,8 +176,8 @@ class TradeFlowJob(WindowJob):
         flow = {
             "trades": F.sum("trades"),
             "traders": F.count("*"),
-            "bought": total("bought"),
-            "sold": total("sold"),
+            "bought": Exact.of("bought").sum().double(),
+            "sold": Exact.of("sold").sum().double(),
         }
         return (
             by_trader.groupBy("stock_id", "window")
@@ -150,7 +190,7 @@ def stream_debounce_cash(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Pass on only the settled balance after each burst of cash changes."""
     return replay([CashDebounceJob], spark, input_dir, output_dir, options)
@@ -160,7 +200,7 @@ def stream_debounce_positions(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Pass on only the settled state of each burst of position changes."""
     return replay([PositionDebounceJob], spark, input_dir, output_dir, options)
@@ -170,7 +210,7 @@ def stream_throttle_quotes(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Thin the quote stream to at most one price per stock every 30 seconds."""
     return replay([QuoteThrottleJob], spark, input_dir, output_dir, options)
@@ -180,7 +220,7 @@ def stream_throttle_ledger(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Thin the ledger stream to at most one version of each entry every second."""
     return replay([LedgerThrottleJob], spark, input_dir, output_dir, options)
@@ -190,7 +230,7 @@ def stream_quote_bars(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Turn the quote stream into one-minute open, high, low and close bars."""
     return replay([QuoteBarJob], spark, input_dir, output_dir, options)
@@ -200,7 +240,7 @@ def stream_sliding_trade_flow(
     spark: SparkSession,
     input_dir: str,
     output_dir: str | None = None,
-    options: StreamOptions = REPLAY_OPTIONS,
+    options: StreamOptions = DEFAULT_OPTIONS,
 ) -> DataFrame:
     """Track buying and selling in each stock over the last five minutes, every minute."""
     return replay([TradeFlowJob], spark, input_dir, output_dir, options)
