@@ -2,6 +2,7 @@
 
 import os
 from concurrent.futures import ThreadPoolExecutor
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -11,6 +12,8 @@ from tallyhouse.session import build_session
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
+TESTS_AT_ONCE = 6
+
 
 @pytest.fixture(scope="session")
 def base_spark(tmp_path_factory):
@@ -23,7 +26,7 @@ def base_spark(tmp_path_factory):
             # Any job that joins without a condition fails its tests.
             "spark.sql.crossJoin.enabled": "false",
             "spark.stage.maxConsecutiveAttempts": "100",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": java_options,
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
@@ -48,14 +51,18 @@ def slicing_spark(base_spark):
     return session
 
 
-@pytest.fixture(scope="session")
-def narrow_spark(base_spark):
-    """A session with few partitions, for jobs with many small stages or state stores."""
-    session = base_spark.newSession()
+def narrowed(spark):
+    """A new session with few partitions, for jobs with many small stages or state stores."""
+    session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "2")
     return session
 
 
+@pytest.fixture(scope="session")
+def narrow_spark(base_spark):
+    return narrowed(base_spark)
+
+
 @pytest.fixture(params=["spark", "slicing_spark"])
 def either_spark(request):
     """Runs a test once with whole keys and once with sliced ones."""
@@ -116,8 +123,43 @@ def side_by_side(request, finished_cases):
         if test not in finished_cases:
             cases = [item for item in request.session.items if item.function is test]
             names = [case.callspec.params["name"] for case in cases]
-            with ThreadPoolExecutor(max_workers=4) as pool:
+            with ThreadPoolExecutor(max_workers=TESTS_AT_ONCE) as pool:
                 finished_cases[test] = {one: pool.submit(check, one, *arguments) for one in names}
         finished_cases[test][name].result()
 
     return run
+
+
+@pytest.fixture(scope="session")
+def independent_results(request, base_spark, tmp_path_factory):
+    """Runs all selected tests that are marked ``independent``, each in a session of its own."""
+
+    def argument(item, name):
+        given = item.callspec.params if hasattr(item, "callspec") else {}
+        if name == "spark":
+            return narrowed(base_spark)
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("case")
+        return given[name] if name in given else request.getfixturevalue(name)
+
+    marked = [item for item in request.session.items if item.get_closest_marker("independent")]
+    with ThreadPoolExecutor(max_workers=TESTS_AT_ONCE) as pool:
+        return {
+            item: pool.submit(
+                item.function, *(argument(item, name) for name in signature(item.function).parameters)
+            )
+            for item in sorted(marked, key=lambda item: not item.get_closest_marker("lengthy"))
+        }
+
+
+def pytest_collection_modifyitems(items):
+    for item in items:
+        if item.get_closest_marker("independent"):
+            item.fixturenames.append("independent_results")
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    if pyfuncitem.get_closest_marker("independent"):
+        pyfuncitem.funcargs["independent_results"][pyfuncitem].result()
+        return True
+    return None

@@ -15,9 +15,10 @@ from tallyhouse.plans.accounts.pricing import price_position_changes
 from tallyhouse.plans.accounts.publishing import ASSET_TREND, asset_rows, profit_rows
 from tallyhouse.plans.accounts.repair import CLOSES, minute_closes, repair_late_assets
 from tallyhouse.plans.accounts.valuation import account_values, marked_account_values
+from tallyhouse.session import overridden
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.accounts import user_profit_job
+from tallyhouse.streaming.accounts import user_asset_job, user_profit_job
 from tests.building import DELETE, at, cash, entry, ms, position, quote, rows, write_tables
 from tests.comparing import assert_same_rows, defined
 
@@ -130,6 +131,18 @@ def test_a_closed_position_leaves_no_residue(spark, tmp_path):
     assert rows(profit_history(spark, str(tmp_path)), "version", "total_value")[-1] == (4, 0.0)
 
 
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.independent
+def test_amounts_of_any_size_count_and_are_taken_back_exactly(spark, tmp_path, ansi):
+    balances = [cash(1, 0, 1, 2e21), cash(2, 0, 2, -1.5e300), cash(3, 100, 2, 0.1)]
+    folder = str(write_tables(tmp_path, cash_log=balances))
+    every_value = [(1, 2e21), (2, -1.5e300), (2, 0.1)]
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
+        assert rows(account_values(spark, folder), "uid", "total_value") == [(1, 2e21), (2, 0.1)]
+        assert rows(profit_history(spark, folder), "uid", "profit_value") == every_value
+        assert rows(user_asset_job(spark, folder), "uid", "total_value") == every_value
+
+
 def test_ticks_keep_the_phase_of_the_first_change_and_ranges_include_both_ends(spark):
     changes = spark.createDataFrame(
         [(1, at(20), 1, 100.0), (1, at(70), 2, 110.0), (1, at(200), 3, 120.0)],

@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallyhouse.model import CASH, POSITIONS
 from tallyhouse.plans.books.ledger import LEDGER_CALLS, post_ledger_calls
 from tallyhouse.plans.books.quotes import REJECTED_CALLS, upsert_quotes
 from tallyhouse.plans.books.trades import (
@@ -11,6 +12,7 @@ from tallyhouse.plans.books.trades import (
     settle_trades,
     settle_trades_in_order,
 )
+from tallyhouse.plans.books.trading_day import change_log, closing_table, trading_calls_to_accounts
 from tallyhouse.sources.store import Store
 from tests.awkward import awkward_tables
 from tests.building import at, cash, position, quote, rows, trade, write_tables
@@ -118,3 +120,23 @@ def test_replaying_old_price_updates_does_not_undo_newer_ones(spark, tmp_path):
     assert rows(replayed, "stock_id", "price") == [("A", 5), ("K", 1), ("a", -3)]
     rejected = Store.open(spark, output_dir).read(REJECTED_CALLS)
     assert rows(rejected, "call_id", "reason") == [(3, "stock_id_too_long")]
+
+
+@pytest.mark.independent
+def test_trades_take_the_price_in_force_and_a_rerun_applies_no_call_twice(spark, tmp_path):
+    deposit = {"call_type": "add", "id": 1, "uid": 1, "inout_type": "in", "inout_value": 50.0}
+    write_tables(
+        tmp_path / "in",
+        cash_log=[cash(7, 0, 1, 100.0)],
+        position_log=[position(1, 0, 1, "A", 1.0)],
+        quote_log=[quote(1, 0, "A", 10.0)],
+        quote_calls=[{"call_id": 9, "stock_id": "A", "price": 20.0, "ts": at(2)}],
+        trade_calls=[trade(1, 1, 1, "A", 2.0), trade(2, 2, 1, "A", 1.0), trade(3, 2, 1, "B", 1.0)],
+        ledger_calls=[deposit | {"call_id": 1, "ts": at(3)}],
+    )
+    for _ in range(2):
+        accounts = trading_calls_to_accounts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert rows(accounts) == [(1, 60, 80, 140, 90, 2, 1)]
+    store = Store.open(spark, str(tmp_path / "out"))
+    assert rows(store.read(change_log(CASH)), "seq", "ts", "cash_value") == [(8, 1, 80), (10, 2, 60)]
+    assert rows(store.read(closing_table(POSITIONS))) == [(1, "A", 4)]

@@ -3,19 +3,39 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.catalog import entry_points
 from tallyhouse.definitions import definition_files
+from tallyhouse.model import STANDARD_CADENCE
+from tallyhouse.streaming.job import StreamOptions
 from tests.comparing import assert_same_rows, defined, physical_plan
 
 JOBS = entry_points()
 DEFINED = sorted(JOBS.keys() & definition_files().keys())
+HURRIED = StreamOptions(cadence=STANDARD_CADENCE.faster(100))
+
+
+@pytest.fixture(autouse=True)
+def checked_writes(monkeypatch):
+    """Much of a job's work is in what it stores, so those plans are checked like its result's."""
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, *arguments, **options):
+        assert_sound_plan(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+
+
+def assert_sound_plan(rows):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(rows))
 
 
 def check(name, spark, input_dir):
     result = JOBS[name](spark, str(input_dir))
     assert_same_rows(result, defined(name, input_dir))
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert_sound_plan(result)
 
 
 @pytest.mark.parametrize("name", DEFINED)
@@ -32,6 +52,7 @@ def test_on_awkward_data_with_hot_keys_sliced(name, slicing_spark, awkward_dir,
 def test_on_empty_tables(name, spark, empty_dir, side_by_side):
     def check_empty(job):
         has_grand_total = job in ("ledger_flow_totals", "approx_active_accounts")
-        assert len(JOBS[job](spark, str(empty_dir)).collect()) == int(has_grand_total)
+        hurried = {"options": HURRIED} if job == "wall_clock_account_jobs" else {}
+        assert len(JOBS[job](spark, str(empty_dir), **hurried).collect()) == int(has_grand_total)
 
     side_by_side(check_empty, name)

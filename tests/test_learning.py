@@ -19,7 +19,12 @@ from tallyhouse.plans.learning.profiles import (
     rank_unusual,
     unusual_account_scores,
 )
-from tallyhouse.plans.learning.recommendations import RECOMMENDATION_QUALITY, stock_recommendations
+from tallyhouse.plans.learning.recommendations import (
+    RECOMMENDATION_QUALITY,
+    learn_pulls,
+    rank_by_popularity,
+    stock_recommendations,
+)
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.store import Store
 from tests.building import quote, rows, write_tables
@@ -151,11 +156,18 @@ def check_suggestions(suggestions, input_dir):
     return len(held_out), hits, popularity_hits
 
 
+@pytest.mark.independent
 def test_suggestions_beat_popularity_and_say_so(spark, large_dir, tmp_path):
     suggestions = stock_recommendations(spark, str(large_dir), str(tmp_path))
     _, hits, popularity_hits = counts = check_suggestions(suggestions, large_dir)
     assert hits > 1.2 * popularity_hits
-    assert rows(Store.open(spark, str(tmp_path)).read(RECOMMENDATION_QUALITY)) == [counts]
+    quality = Store.open(spark, str(tmp_path)).read(RECOMMENDATION_QUALITY)
+    assert rows(quality.drop("pull_weight")) == [counts]
+
+
+def test_every_two_stocks_of_a_user_count_however_many_they_have(spark):
+    training = spark.range(1200).selectExpr("1L AS uid", "string(id) AS stock_id")
+    assert learn_pulls(training, rank_by_popularity(training)).count() == 1200 * 1199
 
 
 def test_users_with_few_candidates_get_them_all(slicing_spark, awkward_dir):

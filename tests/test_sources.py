@@ -1,6 +1,7 @@
 """Stored tables, record codecs, the database and Kafka adapters, and scratch space."""
 
 import pickle
+from dataclasses import replace
 from pathlib import Path
 from uuid import uuid4
 
@@ -13,8 +14,9 @@ from pyspark.sql.datasource import (
     WriterCommitMessage,
 )
 
-from tallyhouse.model import CASH, LEDGER
+from tallyhouse.model import CASH, LEDGER, QUOTES
 from tallyhouse.plans.accounts.publishing import ASSET_TABLE, PROFIT_TREND
+from tallyhouse.plans.books.snapshot import REJECTED_ROWS, copy_to_logs, snapshot_source_database
 from tallyhouse.plans.logs.topics import (
     COMPACTED_RECORDS,
     UNREADABLE_RECORDS,
@@ -25,18 +27,19 @@ from tallyhouse.plans.logs.topics import (
     typed_log_table,
 )
 from tallyhouse.session import overridden
-from tallyhouse.sources import database, scratch
+from tallyhouse.sources import database, files, scratch
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.inputs import LOG_TABLES, RECORD_SCHEMA, Inputs, InputStreams
 from tallyhouse.sources.kafka import Kafka
-from tallyhouse.sources.logs import BatchLog, ReplicatedStreams
+from tallyhouse.sources.logs import BatchLog, ReplicatedStreams, Topic
 from tallyhouse.sources.records import decode, decode_trusted, decoded_log, encode
 from tallyhouse.sources.store import MERGE_FACTOR, Store, Table
+from tallyhouse.streaming.accounts import AssetJob
 from tallyhouse.streaming.job import StreamOptions
 from tallyhouse.streaming.replication import ReplicationJob
 from tallyhouse.streaming.system import AccountSystem
 from tallyhouse.streaming.totals import StandingInflowJob
-from tests.building import at, cash, entry, rows, write_tables
+from tests.building import at, cash, entry, quote, rows, write_tables
 from tests.comparing import assert_same_rows
 
 VALUES = Table("amounts", "uid bigint, seq bigint, amount double", ("uid",), ("seq",))
@@ -171,6 +174,70 @@ def test_compaction_keeps_bytes_and_changes_nothing_the_second_time(spark, awkwa
     assert rows(compact(kept), *originals.columns) == rows(kept)
 
 
+def test_compaction_keeps_topics_that_cannot_name_a_folder(spark, tmp_path):
+    topics = ["", "%2F", "../up", "Cash", "cash", "x" * 300]
+    record = {"log_partition": 0, "log_offset": 1, "ts": at(0), "record_key": b"k"}
+    write_tables(tmp_path, topic_records=[record | {"topic": topic} for topic in topics])
+    assert rows(compact_topic_records(spark, str(tmp_path)), "topic") == [(one,) for one in topics]
+
+
+def test_old_and_new_readers_and_the_writer_carry_on_over_a_compacted_log(spark, tmp_path, monkeypatch):
+    log = Topic(spark, str(tmp_path), CASH)
+
+    def write(batch_id, *records):
+        data = [(uid, None, seq, at(-seq), uid == 2) for uid, seq in records]
+        log.append(batch_id, spark.createDataFrame(data, CASH.log_schema))
+
+    def read(reader):
+        folder = str(tmp_path / reader)
+        writer = log.stream(folder).writeStream.option("checkpointLocation", f"{folder}/checkpoint")
+        writer.trigger(availableNow=True).start(f"{folder}/seen").awaitTermination()
+        return rows(spark.read.parquet(f"{folder}/seen"), "uid", "seq")
+
+    write(0, (1, 1), (2, 2))
+    write(1, (1, 3), (1, 4))
+    everything = read("old")
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(files, "publish", None)
+        log.compact()
+    assert rows(log.read(), "uid", "seq") == everything
+
+    assert (log.compact(), log.compact()) == ((4, 2), (2, 2))
+    write(1, (1, 3), (1, 4))
+    write(2, (1, 5))
+    assert read("new") == rows(log.read(), "uid", "seq") == [(1, 4), (1, 5), (2, 2)]
+    assert log.compact() == (3, 2)
+    assert read("old") == sorted([*everything, (1, 5)])
+    assert read("new") == [(1, 4), (1, 5), (2, 2)]
+    assert len(log.records.unused_folders()) == 3
+
+
+def test_database_texts_come_back_exactly_and_are_read_in_ranges(spark, monkeypatch):
+    monkeypatch.setattr(database, "ROWS_PER_CONNECTION", 2)
+    target, table = Database.configured(spark), Table("notes", "code string, note string", ("code",))
+    data = [("", None), (" ", ""), ("A", "'"), ("A ", " x "), ("a", "\U0001f600" * 128)]
+    target.create_table(table)
+    for _ in range(2):
+        target.upsert(table, spark.createDataFrame(data, table.schema))
+    assert rows(target.read(table)) == data
+    assert target.read(table).rdd.getNumPartitions() == 3
+
+
+@pytest.mark.independent
+def test_a_snapshot_can_be_repeated_and_is_followed_by_later_changes(spark, tmp_path):
+    folders, names = (str(tmp_path / "in"), str(tmp_path / "out")), {"source_quotes": "prices"}
+    write_tables(tmp_path / "in", quote_log=[quote(1, 0, "A", 1.0), quote(1, 0, "x" * 129, 1.0)])
+    source = Database.configured(spark)
+    copied = snapshot_source_database(spark, *folders, source, names)
+    assert rows(copy_to_logs(source, folders[1], names)) == rows(copied)
+    rejected = Store.open(spark, folders[1]).read(REJECTED_ROWS)
+    assert rows(rejected, "reason") == [("stock_id_too_long",)]
+    log = Topic(spark, folders[1], QUOTES)
+    log.append(0, spark.createDataFrame([("A", 2.0, 0, at(0), False)], QUOTES.log_schema))
+    assert log.compact() == (2, 1)
+    assert rows(log.read(), "price") == [(2,)]
+
+
 def test_database_batches_may_be_interrupted_repeated_and_out_of_order(spark):
     target = Database.configured(spark)
     target.create_table(VALUES)
@@ -197,6 +264,7 @@ def test_database_reads_are_split_by_key_and_filtered_at_the_source(spark, monke
     assert "EqualTo(uid,3)" in capsys.readouterr().out
 
 
+@pytest.mark.independent
 def test_streaming_jobs_fill_a_database_and_answer_requests(spark, tmp_path):
     write_tables(
         tmp_path,
@@ -221,7 +289,7 @@ def stand_in_broker():
             self.folder = folder
 
         def write(self, iterator):
-            messages = [(row.topic, row.key, row.value) for row in iterator]
+            messages = [(*row[:3], list(map(tuple, row.headers))) for row in iterator]
             (self.folder / uuid4().hex).write_bytes(pickle.dumps(messages))
             return WriterCommitMessage()
 
@@ -250,7 +318,8 @@ def stand_in_broker():
 
         def schema(self):
             place = "partition int, offset long, timestamp timestamp"
-            return f"topic string, key binary, value binary, {place}"
+            headers = "headers array<struct<key: string, value: binary>>"
+            return f"topic string, key binary, value binary, {headers}, {place}"
 
         def writer(self, schema, overwrite):
             return Writer(Path(self.options["kafka.bootstrap.servers"]))
@@ -262,17 +331,21 @@ def stand_in_broker():
     return Broker
 
 
-def test_a_log_sent_through_kafka_keeps_the_order_of_each_key(
+def test_a_log_sent_through_kafka_keeps_its_order_and_times(
     spark, awkward_dir, tmp_path, monkeypatch
 ):
     monkeypatch.setattr("tallyhouse.sources.kafka.FORMAT", "stand_in")
     spark.dataSource.register(stand_in_broker())
-    kafka = Kafka(spark, str(tmp_path))
-    replication = ReplicationJob.over(spark, str(awkward_dir), options=StreamOptions(kafka=kafka))
+    names = {"cash": "branch.cash", "ledger": "branch.ledger"}
+    kafka = Kafka(spark, str(tmp_path), names=names)
+    options = StreamOptions(is_replay=True, names=names)
+    replication = ReplicationJob.over(spark, str(awkward_dir), options=replace(options, kafka=kafka))
     replication.finish()
-    direct = StandingInflowJob.reading(ReplicatedStreams(spark, replication.output_dir)).finish()
-    assert direct.count() > 0
-    assert_same_rows(StandingInflowJob.reading(kafka).finish(), direct)
+    logs = ReplicatedStreams(spark, replication.output_dir, names=names)
+    for job in (StandingInflowJob, AssetJob):
+        direct = job.reading(logs, options=options).finish()
+        assert direct.count() > 0
+        assert_same_rows(job.reading(kafka, options=options).finish(), direct)
 
 
 def test_intermediate_results_go_to_the_configured_folder(spark, tmp_path):

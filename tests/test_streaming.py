@@ -9,12 +9,14 @@ from tallyhouse.functions.clock import MINUTE, SECOND
 from tallyhouse.model import ASSETS, CASH
 from tallyhouse.operators.latest import latest
 from tallyhouse.sources.inputs import Inputs, InputStreams
+from tallyhouse.sources.logs import Topic
 from tallyhouse.sources.store import Store
-from tallyhouse.streaming.accounts import AssetJob
+from tallyhouse.streaming.accounts import AssetJob, ProfitJob, user_asset_job
 from tallyhouse.streaming.cutoff import CUTOFF_OPTIONS, CutoffAssetJob
-from tallyhouse.streaming.job import REPLAY_OPTIONS, StreamOptions
+from tallyhouse.streaming.job import StreamOptions
 from tallyhouse.streaming.monitors import QuoteSilenceJob, TradeLegJob
 from tallyhouse.streaming.positions import PositionMessageJob, PositionValueJob
+from tallyhouse.streaming.replays import merge_late_records
 from tallyhouse.streaming.replication import MirrorJob, ReplicationJob
 from tallyhouse.streaming.system import AccountSystem, wall_clock_account_jobs
 from tallyhouse.streaming.totals import MarkedAssetJob, StandingInflowJob, StockHoldingsJob
@@ -29,7 +31,7 @@ from tallyhouse.streaming.windows import (
     stream_throttle_quotes,
 )
 from tests.awkward import CLOSES, MAX_DELAY, awkward_tables
-from tests.building import DELETE, cash, entry, ms, position, quote, rows, trade, write_tables
+from tests.building import DELETE, at, cash, entry, ms, position, quote, rows, trade, write_tables
 from tests.comparing import assert_same_rows, defined
 
 PATIENT = StreamOptions(lateness_ms=(MAX_DELAY + 1) * SECOND)
@@ -37,6 +39,7 @@ PROMPT = StreamOptions(lateness_ms=0)
 # Deliveries end inside bursts of records, and so do the frontiers that trail them.
 DELIVERY_ENDS = (0, 79_202, 83_711, 86_405, 87_331, 2 * CLOSES)
 
+SYSTEMS = [pytest.param(name, marks=pytest.mark.lengthy) for name in ("five_jobs", "four_jobs")]
 SINGLE_JOBS = {
     "mirror_source_tables": MirrorJob,
     "stream_cash_trend": CashTrendJob,
@@ -55,6 +58,11 @@ SINGLE_JOBS = {
 }
 
 
+@pytest.fixture(scope="module")
+def spark(narrow_spark):
+    return narrow_spark
+
+
 def deliveries(folder):
     """Add the awkward tables to a folder piece by piece, pausing after each."""
     tables = awkward_tables(seed=2)
@@ -79,9 +87,10 @@ class Feed:
         return self.job().result()
 
 
-def check_resumed(name, spark, folders):
-    folder = folders / name
-    input_dir, output_dir = folder / "in", str(folder / "out")
+@pytest.mark.parametrize("name", [*SYSTEMS, *SINGLE_JOBS])
+@pytest.mark.independent
+def test_batch_boundaries_and_restarts_do_not_matter(spark, tmp_path, name):
+    input_dir, output_dir = tmp_path / "in", str(tmp_path / "out")
 
     def start():
         inputs = InputStreams(spark, str(input_dir))
@@ -109,11 +118,6 @@ def check_resumed(name, spark, folders):
         assert_same_rows(actual, defined(definition, input_dir))
 
 
-@pytest.mark.parametrize("name", ["five_jobs", "four_jobs", *SINGLE_JOBS])
-def test_batch_boundaries_and_restarts_do_not_matter(name, spark, tmp_path, side_by_side):
-    side_by_side(check_resumed, name, spark, tmp_path)
-
-
 def test_a_stop_between_log_and_table_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
     def fail(store):
         raise OSError("stopped before the commit")
@@ -131,6 +135,7 @@ def test_a_stop_between_log_and_table_loses_and_repeats_nothing(spark, tmp_path,
     assert_same_rows(feed.job().finish(), log)
 
 
+@pytest.mark.independent
 def test_assets_are_published_while_the_input_goes_on(spark, tmp_path):
     def all_feeds_reach(seconds):
         return {
@@ -144,11 +149,9 @@ def test_assets_are_published_while_the_input_goes_on(spark, tmp_path):
     later = feed.deliver(cash_log=[cash(3, 100, 2, 2.0)], **all_feeds_reach(100))
     assert rows(later, "uid", "ts", "total_value") == [(1, 11, 5), (2, 22, 1)]
 
-    # User 1's only record has left the inbox by now, yet the delete still counts; user 3's not.
+    # User 1's only record has long been let go of, yet the delete still counts; user 3's not.
     deletes = [cash(4, 200, 1, DELETE), cash(5, 200, 3, DELETE)]
     feed.deliver(cash_log=deletes, **all_feeds_reach(200))
-    spent = [folder for folder in feed.job().unused_folders() if "/inbox/" in folder]
-    assert len(spent) == 2
     feed.job().finish()
     assert rows(feed.job().table(), "uid", "total_value") == [(1, 0), (2, 2)]
     assert rows(feed.job().topic(ASSETS).records.read(), "ts", "record_key", "record_value")[0] == (
@@ -158,6 +161,7 @@ def test_assets_are_published_while_the_input_goes_on(spark, tmp_path):
     )
 
 
+@pytest.mark.independent
 def test_ticks_go_on_for_quiet_users_and_late_records_are_set_aside(spark, tmp_path):
     feed = Feed(spark, tmp_path, CashTrendJob)
     feed.deliver(cash_log=[cash(1, 10, 1, 5.0), cash(2, 20, 2, 1.0)])
@@ -166,21 +170,92 @@ def test_ticks_go_on_for_quiet_users_and_late_records_are_set_aside(spark, tmp_p
     assert rows(feed.job().late_records(), "uid", "seq") == [(1, 4)]
 
 
+@pytest.mark.independent
+def test_a_row_beyond_the_chosen_cutoff_is_stored_and_can_be_merged_in(spark, tmp_path):
+    feed = Feed(spark, tmp_path, QuoteThrottleJob)
+    feed.deliver(quote_log=[quote(1, 3600, "A", 5.0)])
+    assert rows(feed.deliver(quote_log=[quote(2, 0, "A", 4.0)])) == []
+    assert rows(feed.job().late_records(), "seq", "ts") == [(2, 0)]
+
+    def jobs_in(folder):
+        return [QuoteThrottleJob.over(spark, str(feed.input_dir), folder, PROMPT)]
+
+    merge_late_records(spark, str(tmp_path / "out"), jobs_in)
+    carried_on = feed.deliver(quote_log=[quote(3, 3700, "A", 6.0)])
+    assert rows(carried_on, "ts", "price") == [(30, 4), (3630, 5)]
+    assert rows(feed.job().late_records()) == []
+
+
+@pytest.mark.independent
+def test_without_a_chosen_cutoff_any_late_row_counts(spark, tmp_path):
+    feed = Feed(spark, tmp_path, QuoteThrottleJob, StreamOptions())
+    feed.deliver(quote_log=[quote(1, 3600, "A", 5.0)])
+    write_tables(feed.input_dir, quote_log=[quote(2, 0, "A", 4.0)])
+    with pytest.raises(ValueError, match="needs an allowed lateness"):
+        feed.job().start()
+    assert rows(feed.job().finish(), "ts", "price") == [(30, 4), (3630, 5)]
+
+
+@pytest.mark.independent
+def test_a_second_run_with_new_files_equals_one_run_over_all(spark, tmp_path):
+    folders = str(tmp_path / "in"), str(tmp_path / "out")
+    write_tables(tmp_path / "in", cash_log=[cash(1, 0, 1, 5.0)])
+    assert rows(user_asset_job(spark, *folders), "ts", "total_value") == [(11, 5)]
+    write_tables(tmp_path / "in", cash_log=[cash(2, 3, 1, 6.0), cash(3, 100, 1, 7.0)])
+    assert rows(user_asset_job(spark, *folders), "ts", "total_value") == [(14, 6), (111, 7)]
+    assert rows(AssetJob.over(spark, *folders).table(), "total_value") == [(7,)]
+
+
+@pytest.mark.independent
+def test_profit_goes_on_while_either_feed_is_quiet(spark, tmp_path):
+    feed, log = Feed(spark, tmp_path, ProfitJob), Topic(spark, str(tmp_path / "out"), ASSETS)
+    assets = [(1, 0.0, 0.0, 10.0 * hour, hour, at(3600 * hour), False) for hour in (1, 2, 3)]
+    log.append(0, spark.createDataFrame(assets, ASSETS.log_schema))
+    profits = feed.deliver(ledger_log=[entry(1, 0, 1, 1, 4.0)])
+    assert rows(profits, "ts", "profit_value") == [(6, -4), (3615, 6), (7215, 16)]
+    profits = feed.deliver(ledger_log=[entry(2, 20_000, 2, 1, 1.0), entry(3, 21_000, 3, 1, 1.0)])
+    assert rows(profits, "ts", "profit_value")[3:] == [(10_815, 26), (20_006, 25)]
+
+
+@pytest.mark.independent
+def test_a_small_batch_touches_only_the_state_of_its_own_keys(spark, tmp_path):
+    feed = Feed(spark, tmp_path, StandingInflowJob, StreamOptions(state_buckets=200))
+    feed.deliver(ledger_log=[entry(1, 0, uid, uid, 1.0) for uid in range(3000)])
+    write_tables(feed.input_dir, ledger_log=[entry(2, 1, 7, 7, 5.0)])
+    operators = feed.job().catch_up().lastProgress.stateOperators
+    assert sorted((one.numRowsUpdated, one.numRowsTotal) for one in operators) == [(1, 200), (1, 3000)]
+
+
+def test_a_replay_of_many_files_lets_go_of_its_state(spark, tmp_path, monkeypatch):
+    for start in range(0, 3000, 200):
+        times = [seq - 100 * (seq % 50 == 0) for seq in range(start, start + 200)]
+        write_tables(tmp_path, quote_log=[quote(*one, "A", 1.0) for one in enumerate(times, start)])
+    queries, catch_up = [], QuoteThrottleJob.catch_up
+    monkeypatch.setattr(QuoteThrottleJob, "catch_up", lambda job: queries.append(catch_up(job)))
+    windows = stream_throttle_quotes(spark, str(tmp_path), options=StreamOptions(files_per_batch=2))
+    assert_same_rows(windows, defined("stream_throttle_quotes", tmp_path))
+    batches = [batch for query in queries for batch in query.recentProgress]
+    assert 0 < max(one.numRowsTotal for batch in batches for one in batch.stateOperators) < 1000
+
+
 @pytest.mark.parametrize("job", [stream_cash_trend, stream_throttle_quotes])
+@pytest.mark.independent
 def test_a_replay_counts_files_that_arrive_backwards(spark, tmp_path, job):
     for seq, seconds in enumerate((900_000, 4000, 0)):
         balance, price = cash(seq, seconds, 1, 1.0), quote(seq, seconds, "A", 1.0)
         write_tables(tmp_path, cash_log=[balance], quote_log=[price])
-    options = replace(REPLAY_OPTIONS, files_per_batch=1)
+    options = StreamOptions(files_per_batch=1)
     assert_same_rows(job(spark, str(tmp_path), options=options), defined(job.__name__, tmp_path))
 
 
+@pytest.mark.independent
 def test_a_window_is_appended_once_time_has_passed_it(spark, tmp_path):
     feed = Feed(spark, tmp_path, QuoteThrottleJob)
     closed = feed.deliver(quote_log=[quote(1, 1, "A", 5.0), quote(2, 31, "A", 6.0)])
     assert rows(closed, "ts", "price") == [(30, 5)]
 
 
+@pytest.mark.independent
 def test_a_silence_is_reported_before_the_next_quote_and_updated_by_it(spark, tmp_path):
     feed = Feed(spark, tmp_path, QuoteSilenceJob)
     others = [quote(seconds, seconds, "B", 1.0) for seconds in (200, 400, 401)]
@@ -191,6 +266,7 @@ def test_a_silence_is_reported_before_the_next_quote_and_updated_by_it(spark, tm
     assert rows(resumed) == [("A", 0, 5, 450, 450_000)]
 
 
+@pytest.mark.independent
 def test_a_trade_without_legs_gets_its_verdict_when_time_is_up(spark, tmp_path):
     verdicts = Feed(spark, tmp_path, TradeLegJob).deliver(
         trade_journal=[trade(1, 0, 1, "A", 1.0), trade(2, 6, 2, "A", 1.0)],
@@ -200,6 +276,7 @@ def test_a_trade_without_legs_gets_its_verdict_when_time_is_up(spark, tmp_path):
     assert rows(verdicts) == [(1, 1, None, None, "neither")]
 
 
+@pytest.mark.independent
 def test_a_batch_of_only_quotes_revalues_the_holders(spark, tmp_path):
     feed = Feed(spark, tmp_path, MarkedAssetJob)
     feed.deliver(position_log=[position(1, 0, 1, "A", 2.0)], quote_log=[quote(5, 0, "A", 10.0)])
@@ -207,6 +284,7 @@ def test_a_batch_of_only_quotes_revalues_the_holders(spark, tmp_path):
     assert rows(feed.deliver(quote_log=[quote(4, 2, "A", 1.0)])) == [(1, 0, 22, 22)]
 
 
+@pytest.mark.independent
 def test_inflow_follows_an_entry_that_moves_and_is_deleted(spark, tmp_path):
     feed = Feed(spark, tmp_path, StandingInflowJob)
     assert rows(feed.deliver(ledger_log=[entry(1, 0, 7, 1, 0.1)])) == [(1, 1, 0.1)]
@@ -215,6 +293,7 @@ def test_inflow_follows_an_entry_that_moves_and_is_deleted(spark, tmp_path):
     assert rows(feed.deliver(ledger_log=[entry(3, 3, 7, 1, 9.0)])) == []
 
 
+@pytest.mark.independent
 def test_messages_stay_balanced_when_records_arrive_out_of_order(spark, tmp_path):
     feed = Feed(spark, tmp_path, PositionMessageJob)
     feed.deliver(position_log=[position(2, 0, 1, "A", 20.0)])
@@ -223,17 +302,46 @@ def test_messages_stay_balanced_when_records_arrive_out_of_order(spark, tmp_path
     assert messages == [(2, True, 20), (3, False, 20), (3, True, 30)]
 
 
+@pytest.mark.independent
+def test_messages_add_up_to_the_holdings_across_restarts(spark, tmp_path):
+    feed = Feed(spark, tmp_path, PositionMessageJob)
+    records = awkward_tables(seed=2)["position_log"]
+    for first in range(3):
+        messages = feed.deliver(position_log=records[first::3])
+    signed = messages.selectExpr("uid", "stock_id", "seq", "quantity", "if(is_add, 1, -1) AS sign")
+    standing = signed.groupBy(signed.columns[:-1]).sum("sign").where("`sum(sign)` != 0")
+    holdings = defined("position_table", feed.input_dir).select(signed.columns[:-1])
+    assert_same_rows(standing.drop("sum(sign)"), holdings)
+    assert set(rows(standing, "sum(sign)")) == {(1,)}
+
+
+@pytest.mark.independent
 def test_the_cutoff_waits_for_no_feed_and_counts_what_it_leaves_out(spark, tmp_path):
     feed = Feed(spark, tmp_path, CutoffAssetJob, CUTOFF_OPTIONS)
     columns = ("uid", "total_value", "late_records", "late_quotes")
-    first = feed.deliver(cash_log=[cash(1, 0, 1, 5.0), cash(2, 60, 2, 7.0)])
-    assert rows(first, *columns) == [(1, 5, 0, 0)]
+    first = feed.deliver(
+        cash_log=[cash(1, 0, 1, 5.0), *(cash(seq, 60, 2, 7.0) for seq in (2, 3, 4))],
+        position_log=[position(1, 50, 2, "A", 2.0)],
+    )
+    assert rows(first, *columns) == [(1, 5, 0, 0), (2, 7, 0, 0)]
+    second = feed.deliver(
+        cash_log=[cash(5, 49, 1, 6.0), cash(6, 50, 3, 8.0)],
+        quote_log=[quote(1, 60, "A", 10.0), quote(2, 3, "A", 1.0)],
+    )
+    assert rows(second, *columns) == [(1, 5, 1, 1), (2, 27, 0, 1), (3, 8, 0, 1)]
+
+
+@pytest.mark.independent
+def test_records_dated_far_ahead_do_not_make_punctual_ones_late(spark, tmp_path):
+    feed = Feed(spark, tmp_path, CutoffAssetJob, CUTOFF_OPTIONS)
     feed.deliver(
-        cash_log=[cash(3, 49, 1, 6.0), cash(4, 50, 3, 8.0)], quote_log=[quote(1, 3, "A", 1.0)]
+        cash_log=[cash(1, 0, 1, 5.0), cash(2, 86_400, 1, 6.0)], quote_log=[quote(1, 86_400, "A", 1.0)]
     )
-    assert rows(feed.job().finish(), *columns) == [(1, 5, 1, 1), (2, 7, 0, 1), (3, 8, 0, 1)]
+    assets = feed.deliver(cash_log=[cash(3, 20, 1, 7.0), cash(4, 21, 2, 8.0)])
+    assert rows(assets, "uid", "total_value", "late_records") == [(1, 7, 0), (2, 8, 0)]
 
 
+@pytest.mark.independent
 def test_replicated_keys_stay_in_one_partition_and_bad_events_get_a_reason(spark, awkward_dir):
     job = ReplicationJob.over(spark, str(awkward_dir))
     valid = job.finish().count()
@@ -244,6 +352,7 @@ def test_replicated_keys_stay_in_one_partition_and_bad_events_get_a_reason(spark
     assert valid + len(reasons) == defined("interpreted_events", awkward_dir).num_rows
 
 
+@pytest.mark.independent
 def test_a_repeated_batch_leaves_the_mirror_alone(spark, awkward_dir):
     job = MirrorJob.over(spark, str(awkward_dir))
     events = Inputs(spark, str(awkward_dir)).table("change_feed")
@@ -253,6 +362,7 @@ def test_a_repeated_batch_leaves_the_mirror_alone(spark, awkward_dir):
     assert_same_rows(job.result(), defined("mirror_source_tables", awkward_dir))
 
 
+@pytest.mark.independent
 def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_path):
     job = MirrorJob.over(spark, str(awkward_dir), str(tmp_path))
     job.store().commit()
@@ -260,6 +370,8 @@ def test_tables_without_their_checkpoint_are_refused(spark, awkward_dir, tmp_pat
         job.catch_up()
 
 
+@pytest.mark.lengthy
+@pytest.mark.independent
 def test_on_the_wall_clock_windows_close_and_ticks_go_on_over_idle_inputs(spark, tmp_path):
     write_tables(
         tmp_path,
@@ -268,13 +380,19 @@ def test_on_the_wall_clock_windows_close_and_ticks_go_on_over_idle_inputs(spark,
         quote_log=[quote(1, 0, "A", 10.0)],
         ledger_log=[entry(1, 0, 1, 1, 30.0)],
     )
-    (account,) = wall_clock_account_jobs(spark, str(tmp_path), speed=60).collect()
+    output_dir = str(tmp_path / "out")
+    (account,) = wall_clock_account_jobs(spark, str(tmp_path), output_dir).collect()
     assert (account.total_value, account.profit_value) == (120, 90)
     assert account.asset_ts.timestamp() * SECOND > ms(9000) + MINUTE
-    assert account.asset_points > 3
-    assert account.profit_points > 3
+    system = AccountSystem(InputStreams(spark, str(tmp_path)), output_dir)
+    for trend, last_value in ((system.asset_trend, 120), (system.profit_trend, 90)):
+        points = rows(trend.result().drop("uid"))
+        ticks = [(stamp, value) for stamp, value in points[1:] if stamp % MINUTE == 0]
+        assert ticks[-1][1] == last_value
+        assert all(later[0] - earlier[0] == MINUTE for earlier, later in pairwise(ticks))
 
 
+@pytest.mark.independent
 def test_on_the_wall_clock_a_redelivered_record_is_not_news(spark, tmp_path):
     feed = Feed(spark, tmp_path, CashTrendJob, replace(PROMPT, wall_clock=True))
     feed.deliver(cash_log=[cash(1, 0, 1, 5.0), cash(2, 0, 1, 6.0)])
@@ -282,13 +400,27 @@ def test_on_the_wall_clock_a_redelivered_record_is_not_news(spark, tmp_path):
     assert set(rows(feed.job().finish(), "cash_value")) == {(6,)}
 
 
+@pytest.mark.independent
 def test_a_job_that_needs_event_time_refuses_the_wall_clock(spark, awkward_dir):
     with pytest.raises(ValueError, match="wall clock"):
         QuoteBarJob.over(spark, str(awkward_dir), options=StreamOptions(wall_clock=True))
 
 
+@pytest.mark.independent
 def test_records_from_1970_and_before_count_too(spark, tmp_path):
     epoch = -ms(0) // SECOND
     write_tables(tmp_path, quote_log=[quote(1, epoch - 31, "A", 1.0), quote(2, epoch, "A", 2.0)])
     throttled = stream_throttle_quotes(spark, str(tmp_path))
     assert rows(throttled, "ts", "price") == [(epoch - 30, 1), (epoch + 30, 2)]
+
+
+@pytest.mark.independent
+def test_each_request_is_answered_once_from_the_tables_as_they_stand(spark, tmp_path):
+    assets, lookups = Feed(spark, tmp_path, AssetJob), Feed(spark, tmp_path, LookupJob)
+    request = {"kind": "asset", "uid": 1, "ts": at(0)}
+    lookups.deliver(lookup_requests=[request | {"request_id": 1}])
+    assets.deliver(cash_log=[cash(1, 0, 1, 5.0), cash(2, 100, 2, 1.0)])
+    commits = assets.job().store().commits
+    answers = lookups.deliver(lookup_requests=[request | {"request_id": 2}])
+    assert rows(answers, "request_id", "status", "total_value") == [(1, "empty", None), (2, "found", 5)]
+    assert assets.job().store().commits == commits
