@@ -3,6 +3,7 @@
 from functools import cache
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as some
 from sentencepiece import SentencePieceProcessor
@@ -29,11 +30,13 @@ def by_library(rows):
     return sorted((one, len(text.encode()), count, count > 4096) for one, text, count in counted)
 
 
+@pytest.mark.independent
 def test_sample_documents(spark, medium_dir):
     found = document_token_counts(spark, str(medium_dir))
     assert listed(found) == by_library(sample_rows(medium_dir))
 
 
+@pytest.mark.independent
 def test_odd_rows_and_very_long_words(spark):
     long = [prose(0, 200_000), prose(1, 9000).replace(" ", ""), " " * 30_000, "=" * 30_001]
     rows = numbered([*ODD_TEXTS, *long, " ".join(["a"] * 4096), " ".join(["a"] * 4097)])
