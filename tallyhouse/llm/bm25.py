@@ -63,12 +63,14 @@ class TermReader:
         uses = np.sort(owners(np.searchsorted(starts, offsets)) << TERM_BITS | terms)
         runs = run_offsets(uses)
         uses = uses[runs[:-1]]
-        return Postings(uses >> TERM_BITS, uses & (1 << TERM_BITS) - 1, np.diff(runs), np.diff(offsets))
+        return Postings(
+            uses >> TERM_BITS, uses & (1 << TERM_BITS) - 1, np.diff(runs), np.diff(offsets)
+        )
 
 
 @dataclass(frozen=True)
 class Statistics:
-    """For each term, how many ``documents`` of the corpus hold it and how many ``tokens`` they have."""
+    """For each term, how many ``documents`` hold it and how many ``tokens`` they have."""
 
     n_documents: int
     n_tokens: int

@@ -33,7 +33,8 @@ def read_labels(spark: SparkSession, input_dir: str) -> DataFrame:
 def texts_of(documents: DataFrame, *others: Column | str) -> DataFrame:
     """``doc_id``, ``text`` as UTF-8 bytes with null as empty, and any other columns named.
 
-    A corpus in fewer files than there are cores is dealt out, since a row group is read by one task.
+    A corpus in fewer files than there are cores is dealt out, since a row group is read by one
+    task.
     """
     spark = documents.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
@@ -49,7 +50,7 @@ def identified(documents: DataFrame) -> DataFrame:
 
 
 def group_key(name: str) -> Column:
-    """A string for each value of a column, null included, that sorts as the value with null last."""
+    """A string for each value of a column, null too, that sorts as the value with null last."""
     return F.coalesce(F.concat(F.lit("="), F.col(name).cast("string")), F.lit("null"))
 
 

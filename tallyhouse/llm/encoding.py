@@ -1,7 +1,8 @@
 """Token ids under a byte-level BPE tokenizer, with each distinct word encoded once per task.
 
 Texts are cut only where the tokenizer's own pattern is sure to cut, so the ids are exactly those of
-the ``tokenizers`` library. Plain words are merged in bulk, and the library encodes all other chunks.
+the ``tokenizers`` library. Plain words are merged in bulk, and the library encodes all other
+chunks.
 """
 
 import json

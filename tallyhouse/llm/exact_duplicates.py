@@ -32,7 +32,9 @@ BUCKET_BYTES = 8 << 20
 MAX_DEPTH = 22
 COMBINE_BYTES = 16 << 20
 
-_ARRIVALS = "key long, text binary, n_bytes long, keep_id long, group_size long, doc_ids array<long>"
+_ARRIVALS = (
+    "key long, text binary, n_bytes long, keep_id long, group_size long, doc_ids array<long>"
+)
 _PAGES = (
     "bucket int, key long, link int, text binary, n_bytes long, text_sha256 string, "
     "keep_id long, group_size long, arrivals array<long>"
@@ -75,7 +77,7 @@ class Directory:
 
 @dataclass(frozen=True)
 class TextIndex:
-    """A finished index: ``directory.json``, and Parquet ``pages`` with one row per distinct text."""
+    """A finished index: ``directory.json``, and Parquet ``pages`` with a row per distinct text."""
 
     directory: Directory
     pages: DataFrame
@@ -128,7 +130,7 @@ def find_exact_duplicates(
 
 
 def _combine_copies(batches: Batches, key_bits: int) -> Iterator[Columns]:
-    """One arrival per distinct text of a slice, so that a much-copied text cannot swamp its owner."""
+    """One arrival per distinct text of a slice, so that copies cannot swamp their owner."""
     for batch in batches:
         texts, doc_ids = batch["text"], numbers(batch["doc_id"])
         hashes = np.fromiter((xxh3_64_intdigest(text.as_buffer()) for text in texts), np.uint64)
@@ -181,7 +183,7 @@ def _merge_arrivals(batches: Batches) -> Iterator[Columns]:
 
 
 def _chain(keys: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """An order that puts identical texts together, their offsets, and each one's place in its chain.
+    """An order that groups identical texts, their offsets, and each one's place in its chain.
 
     All chains are walked at once: a text that differs from the link it has reached moves on.
     """

@@ -2,9 +2,9 @@
 
 A signature keeps b = 8 bits of each of many minimum hashes (Li and König, 2010), so two sets of
 Jaccard similarity J differ in about ``1 - J`` of its places. It is split into ``m`` chunks (Norouzi
-et al., 2012). By pigeonhole, signatures that differ in fewer than ``m * (e + 1)`` places have a chunk
-with at most ``e`` errors. Each chunk is filed once for every choice of ``e`` places blanked out, so
-every pair within that radius is certain to meet under some key.
+et al., 2012). By pigeonhole, signatures that differ in fewer than ``m * (e + 1)`` places have a
+chunk with at most ``e`` errors. Each chunk is filed once for every choice of ``e`` places blanked
+out, so every pair within that radius is certain to meet under some key.
 """
 
 from collections.abc import Callable
@@ -45,7 +45,9 @@ class HammingIndex:
     def miss_chance(self, similarity: float) -> float:
         """The chance that two sets of some similarity get signatures beyond the radius."""
         return sum(
-            comb(self.size, errors) * (1 - similarity) ** errors * similarity ** (self.size - errors)
+            comb(self.size, errors) * (1 - similarity) ** errors * similarity ** (
+                self.size - errors
+            )
             for errors in range(self.radius + 1, self.size + 1)
         )
 

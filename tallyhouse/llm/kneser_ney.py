@@ -73,7 +73,7 @@ def train(texts: DataFrame, order: int = ORDER) -> LanguageModel:
 
 
 def ngram_keys(texts: pa.Array, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size up to ``order``, the keys whose weights count and the text that each is from."""
+    """For each size up to ``order``, the keys whose weights count and the text of each."""
     symbols, offsets = _padded(texts, order)
     rows, places = owners(offsets), ranges(0, np.diff(offsets))
     keys = symbols.copy()
@@ -116,7 +116,9 @@ def _key(words: Sequence[str]) -> Column:
     key = F.col(words[0])
     for back, word in enumerate(words[1:], 1):
         turn = _TURN * back
-        key = key.bitwiseXOR(F.shiftleft(word, turn).bitwiseOR(F.shiftrightunsigned(word, 64 - turn)))
+        key = key.bitwiseXOR(
+            F.shiftleft(word, turn).bitwiseOR(F.shiftrightunsigned(word, 64 - turn))
+        )
     return F.shiftrightunsigned(key, 64 - KEY_BITS)
 
 

@@ -9,7 +9,7 @@ targets, so a source misses its target by at most half a document.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.corpus import group_key, identified, stored, word_counts
@@ -32,8 +32,8 @@ def plan_mix(
     """``doc_id, size, source_size, target, taken, copies, inclusion`` for every document.
 
     Sizes are in words. The sources share ``budget_share`` of all words by weight, except that no
-    target exceeds ``max_copies`` times its source's size; the excess is shared out again. The result
-    depends on the seed, and not on the order or partitioning of the rows.
+    target exceeds ``max_copies`` times its source's size; the excess is shared out again. The
+    result depends on the seed, and not on the order or partitioning of the rows.
 
     A null source is a source. A null or empty text has size 0 and is never taken, and a long one is
     taken whole or not at all. Rows that share a ``doc_id`` are one document, the largest of them.
@@ -136,8 +136,8 @@ def _ranked(sizes: DataFrame, seed: int) -> DataFrame:
 def _draw(ranked: DataFrame) -> DataFrame:
     """Adds ``is_drawn`` for the best-ranked documents whose words come nearest to those left.
 
-    A source of n documents is cut into about sqrt(n) bands of rank. The bands' totals settle all but
-    the band in which the sample ends, and only that one is sorted.
+    A source of n documents is cut into about sqrt(n) bands of rank. The bands' totals settle all
+    but the band in which the sample ends, and only that one is sorted.
     """
     band = F.when(F.col("rank") > 0, F.floor(F.col("rank") * F.col("bands"))).otherwise(-1)
     banded = ranked.withColumn("band", band)

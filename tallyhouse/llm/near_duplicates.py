@@ -83,10 +83,13 @@ def find_near_duplicates(
 
     A text that is null or has no words is linked with nothing, and long texts are compared whole.
     Repeated rows get the same verdict. Different texts under one ``doc_id`` are each linked in the
-    name of that id. Rows without one are left out, other columns are ignored, and no rows give none.
+    name of that id. Rows without one are left out, other columns are ignored, and no rows give
+    none.
     """
     if index.miss_chance(min_percent / 100) > MAX_MISS_CHANCE:
-        raise ValueError(f"{index} would miss pairs of {min_percent}% similarity; shorten its chunks")
+        raise ValueError(
+            f"{index} would miss pairs of {min_percent}% similarity; shorten its chunks"
+        )
     texts = texts_of(identified(documents))
     signed = stored(
         map_slices(
@@ -149,7 +152,9 @@ def _confirmer(
         verdicts = is_near(row, others)
         near, own = others[verdicts], ids[offsets[row] : offsets[row + 1]]
         is_own[own] = True
-        common = row_counts(is_own[ids[ranges(offsets[near], sizes[near])]], offsets_of(sizes[near]))
+        common = row_counts(
+            is_own[ids[ranges(offsets[near], sizes[near])]], offsets_of(sizes[near])
+        )
         is_own[own] = False
         verdicts[verdicts] = 100 * common >= min_percent * (len(own) + sizes[near] - common)
         return verdicts

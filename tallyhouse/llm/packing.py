@@ -2,8 +2,8 @@
 
 See Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization"
 (2023). The document that opens a window is its seed. A BM25 index returns the seed's best unused
-neighbours, which fill the window in that order. The one that does not fit is cut, and its rest seeds
-the next window, so only the last window of a shard has any padding.
+neighbours, which fill the window in that order. The one that does not fit is cut, and its rest
+seeds the next window, so only the last window of a shard has any padding.
 
 The index is sharded by document, and one task owns each shard, which is what makes "unused" exact.
 A document goes to the shard of one of its words, drawn by a weighted minimum hash. The more BM25
@@ -54,18 +54,22 @@ def pack_documents(
 ) -> DataFrame:
     """One row per piece: ``doc_id, copy, start, length, doc_tokens, sequence_id, offset, ids``.
 
-    A document is its token ids followed by ``end_id``, and each id lies in exactly one piece. ``ids``
-    holds them as little-endian 32-bit numbers. Sequence ids are unique, but have gaps.
+    A document is its token ids followed by ``end_id``, and each id lies in exactly one piece.
+    ``ids`` holds them as little-endian 32-bit numbers. Sequence ids are unique, but have gaps.
 
-    A null or empty text is just ``end_id``, and a long one fills as many sequences as it needs. Rows
-    that share a ``doc_id`` are all packed. Repeated rows are numbered by ``copy`` from 0, and are not
-    retrieved for each other. Among equal scores, or with no match, the least ``doc_id`` comes next.
-    Rows without one are left out, other columns are ignored, and no rows give no rows.
+    A null or empty text is just ``end_id``, and a long one fills as many sequences as it needs.
+    Rows that share a ``doc_id`` are all packed. Repeated rows are numbered by ``copy`` from 0, and
+    are not retrieved for each other. Among equal scores, or with no match, the least ``doc_id``
+    comes next. Rows without one are left out, other columns are ignored, and no rows give no rows.
     """
     vocabulary = ByteVocabulary(tokenizer_file)
-    texts = texts_of(identified(documents).select("doc_id", F.make_valid_utf8("text").alias("text")))
+    texts = texts_of(
+        identified(documents).select("doc_id", F.make_valid_utf8("text").alias("text"))
+    )
     kernel = partial(_encode, vocabulary=vocabulary, end_id=end_id)
-    encoded = stored(map_slices(texts, kernel, "doc_id long, ids binary, n_tokens long", ENCODE_BYTES))
+    encoded = stored(
+        map_slices(texts, kernel, "doc_id long, ids binary, n_tokens long", ENCODE_BYTES)
+    )
 
     reader = TermReader(vocabulary.spellings(), vocabulary.id_type)
     packer = _Packer(reader, Statistics.of(encoded, reader), sequence_tokens, shard_tokens)
@@ -76,7 +80,7 @@ def pack_documents(
 def assemble_sequences(
     pieces: DataFrame, sequence_tokens: int = SEQUENCE_TOKENS, pad_id: int = END_ID
 ) -> DataFrame:
-    """``sequence_id, n_tokens, ids``, padded to full length unless ``n_tokens`` is a power of two."""
+    """``sequence_id, n_tokens, ids``, fully padded unless ``n_tokens`` is a power of two."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids")))["ids"]
     joined = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),

@@ -1,9 +1,9 @@
-"""What the two substring operators share: passages for their indexes, and cutting out what is found.
+"""What the two substring operators share: passages to index, and cutting out what is found.
 
 No machine can index a whole corpus, and shipping each suffix with its context would multiply it by
-the length of a window. Passages (see :mod:`tallyhouse.llm.windows`) take about three times the text,
-and equal windows are sure to be in passages with the same anchor. So an anchor that occurs once is
-left behind, and a passage that occurs many times is indexed once. Neither loses a repeat.
+the length of a window. Passages (see :mod:`tallyhouse.llm.windows`) take about three times the
+text, and equal windows are sure to be in passages with the same anchor. So an anchor that occurs
+once is left behind, and a passage that occurs many times is indexed once. Neither loses a repeat.
 """
 
 from collections.abc import Callable, Iterator
@@ -42,12 +42,12 @@ class Passages:
     places: DataFrame
 
     def locate(self, repeats: DataFrame) -> DataFrame:
-        """Turn ranges ``low, high`` in the passage with a ``digest`` into ``start, end`` in texts."""
+        """Turn ranges ``low, high`` in passages, by ``digest``, into ``start, end`` in texts."""
         start, end = (F.col("start") + F.col(bound) for bound in ("low", "high"))
         return look_up(self.places, repeats, ["digest"]).withColumns({"start": start, "end": end})
 
     def cut_out(self, spans: DataFrame, trim: Callable, schema: str) -> DataFrame:
-        """Every text's ``doc_id``, the columns that ``trim`` gives, and its merged ``removed`` spans.
+        """Every text's ``doc_id``, what ``trim`` gives, and its merged ``removed`` spans.
 
         :param trim: takes some texts, and which of their bytes lie in any of the spans.
         """
@@ -77,7 +77,9 @@ def find_passages(documents: DataFrame, windows: Windows, anchor_bytes: int) ->
         merged = stored(
             found.groupBy("anchor", "digest", "text")
             .agg(F.count("*").alias("copies"), F.min("doc_id").alias("first_doc"))
-            .withColumns({"anchor_length": F.lit(windows.anchor_length), "n_bytes": F.length("text")})
+            .withColumns(
+                {"anchor_length": F.lit(windows.anchor_length), "n_bytes": F.length("text")}
+            )
         )
         loads = merged.groupBy("anchor").agg(F.sum("n_bytes").alias("load"))
         crowded = stored(loads.where(F.col("load") > anchor_bytes))
@@ -143,6 +145,8 @@ def _merge_spans(batch: pa.RecordBatch) -> tuple[np.ndarray, pa.Array]:
     opens = np.ones(len(rows) + 1, bool)
     opens[1:-1] = (starts[1:] > ends[:-1]) | (rows[1:] != rows[:-1])
     rows, starts, ends = rows[opens[:-1]], starts[opens[:-1]], ends[opens[1:]]
-    runs = pa.StructArray.from_arrays([starts - bounds[rows], ends - bounds[rows]], ["start", "end"])
+    runs = pa.StructArray.from_arrays(
+        [starts - bounds[rows], ends - bounds[rows]], ["start", "end"]
+    )
     offsets = np.searchsorted(rows, np.arange(len(bounds)))
     return covered(starts, ends, len(data)), pa.LargeListArray.from_arrays(offsets, runs)

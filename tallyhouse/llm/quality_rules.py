@@ -46,10 +46,10 @@ def apply_quality_rules(
 
     The holdout is every labelled text that passes the fixed rules, with its copies counted once.
     Where it certifies no cutoff, as in a language without labels, only the fixed rules apply and
-    ``stratum`` is null. A null language is a language, and a null label is no label. A null or empty
-    text has no words and fails; texts of any length are measured whole. Repeated rows and rows
-    without a ``doc_id`` are judged like any other. A score equal to its cutoff passes. Other columns
-    are ignored, and no rows give no rows.
+    ``stratum`` is null. A null language is a language, and a null label is no label. A null or
+    empty text has no words and fails; texts of any length are measured whole. Repeated rows and
+    rows without a ``doc_id`` are judged like any other. A score equal to its cutoff passes. Other
+    columns are ignored, and no rows give no rows.
 
     :param labels: ``doc_id`` and ``quality``, which is 1 for good and 0 for bad.
     """

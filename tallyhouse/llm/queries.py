@@ -51,7 +51,9 @@ def document_token_counts(spark: SparkSession, input_dir: str) -> DataFrame:
     return count_tokens(read_documents(spark, input_dir), tokenizer_file(COUNTING_MODEL))
 
 
-def document_shards(spark: SparkSession, input_dir: str, output_dir: str | None = None) -> DataFrame:
+def document_shards(
+    spark: SparkSession, input_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Write the corpus as 64 shards, and list every document that the files hold."""
     written = write_shards(read_documents(spark, input_dir), output_dir)
     text = F.coalesce("text", F.lit(""))

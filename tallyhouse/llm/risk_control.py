@@ -42,7 +42,9 @@ class Rule:
     def rejects(self, cutoff: Column) -> Column:
         """False where the score or the cutoff is null."""
         score = F.expr(self.score)
-        return F.coalesce(score > cutoff if self.lax > self.strict else score < cutoff, F.lit(False))
+        return F.coalesce(
+            score > cutoff if self.lax > self.strict else score < cutoff, F.lit(False)
+        )
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,9 @@ class Risk:
 
     def is_met(self, errors: int, trials: int) -> bool:
         """Whether the Clopper-Pearson upper bound on the error rate is within ``rate``."""
-        return errors < trials * self.rate and binomial_tail(errors, trials, self.rate) <= self.doubt
+        return errors < trials * self.rate and binomial_tail(
+            errors, trials, self.rate
+        ) <= self.doubt
 
 
 def binomial_tail(errors: int, trials: int, rate: float) -> float:

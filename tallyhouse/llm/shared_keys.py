@@ -35,7 +35,9 @@ def shared_records(
     n_cells = max(2 * shuffle_partitions(rows.sparkSession), expected // CELL_RECORDS)
 
     def send(batches: Batches) -> Iterator[Columns]:
-        found = (np.stack(records_of(batch), 1, dtype=np.int64, casting="unsafe") for batch in batches)
+        found = (
+            np.stack(records_of(batch), 1, dtype=np.int64, casting="unsafe") for batch in batches
+        )
         for records in gathered(found, CELL_RECORDS):
             cells = _cells(records[:, 0], n_cells)
             order = np.argsort(cells)

@@ -5,9 +5,9 @@ Strings" (2011). Suffixes are grouped by their first words, and a prefix is leng
 group fits in memory. Each group is one subtree of the corpus's suffix tree, built by one task.
 
 The tree is sparse: its leaves are the suffixes that start at an anchor (see
-:mod:`tallyhouse.llm.passages`), and every long repeat holds one at the same place in all its copies.
-An internal node at least as deep as an anchor is a repeat that cannot be extended to the right.
-Following its leaves to the left, for as long as they agree, gives the maximal repeats.
+:mod:`tallyhouse.llm.passages`), and every long repeat holds one at the same place in all its
+copies. An internal node at least as deep as an anchor is a repeat that cannot be extended to the
+right. Following its leaves to the left, for as long as they agree, gives the maximal repeats.
 """
 
 from collections.abc import Iterator
@@ -48,9 +48,11 @@ class SuffixTree:
     """
 
     def __init__(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray):
-        """Index ``symbols[start : start + length]`` for one or more starts. No symbol is negative."""
+        """Index ``symbols[start : start + length]`` for each start. No symbol is negative."""
         order, shared = self._sort(symbols, starts, lengths)
-        self.depth, self.parent = np.r_[lengths, np.zeros_like(lengths)], np.full(2 * len(order), -1)
+        self.depth, self.parent = np.r_[
+            lengths, np.zeros_like(lengths)
+        ], np.full(2 * len(order), -1)
         # Going up from the deepest branches, neighbours that share that many symbols get a parent.
         subtrees, n_nodes = order, len(order)
         for depth in np.unique(shared[shared > 0])[::-1]:
@@ -59,7 +61,9 @@ class SuffixTree:
             branches = children > 1
             nodes = n_nodes + np.arange(np.count_nonzero(branches))
             self.depth[nodes] = depth
-            self.parent[subtrees[np.repeat(branches, children)]] = np.repeat(nodes, children[branches])
+            self.parent[
+                subtrees[np.repeat(branches, children)]
+            ] = np.repeat(nodes, children[branches])
             subtrees, shared = subtrees[offsets[:-1]], shared[shared < depth]
             subtrees[branches] = nodes
             n_nodes += len(nodes)
@@ -112,7 +116,7 @@ def remove_repeated_passages(
 
 
 def partition_by_prefix(passages: DataFrame, window_words: int, subtree_bytes: int) -> DataFrame:
-    """Adds ``prefix``: a hash of the first 1, 2, 4, ... words from the anchor, as few as will fit."""
+    """Adds ``prefix``: a hash of the anchor's first 1, 2, 4, ... words, the fewest that fit."""
     columns = "digest binary, text binary, n_bytes long, anchor_length int, first_doc long"
     kernel = partial(_hash_prefixes, window_words=window_words)
     passages = stored(map_slices(passages, kernel, f"{columns}, prefixes array<long>"))

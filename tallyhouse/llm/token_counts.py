@@ -82,7 +82,9 @@ def load_counter(model_file: str) -> PieceCounter:
     counts = counter.count(pa.array(probes).cast(pa.binary()))
     spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in scores)
     if spans_words or counts.tolist() != [len(model.encode(probe)) for probe in probes]:
-        raise ValueError(f"{model_file} is not a BPE model of unnormalised words with byte fallback")
+        raise ValueError(
+            f"{model_file} is not a BPE model of unnormalised words with byte fallback"
+        )
     return counter
 
 
@@ -111,7 +113,7 @@ def count_tokens(documents: DataFrame, model_file: str, limit: int = TOKEN_LIMIT
 
 
 def _pre_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Each word with the spaces before it, which no piece reaches across, and the texts' offsets."""
+    """Each word with the spaces before it, which no piece leaves, and the texts' offsets."""
     data, bounds = flat_bytes(pc.replace_substring(texts, SPACE_MARK, " "))
     # The model reads a space before every text that is not empty.
     is_filled = np.diff(bounds) > 0

@@ -89,7 +89,9 @@ class Windows:
         if self.in_words:
             start, end = words.starts[start], words.ends[end - 1]
         text = runs.text[heads]
-        return Cuts(text, runs.key[heads], start - bounds[text], end - bounds[text], np.diff(joined))
+        return Cuts(
+            text, runs.key[heads], start - bounds[text], end - bounds[text], np.diff(joined)
+        )
 
     def _anchors(self, symbols: np.ndarray) -> np.ndarray:
         """The windows at which the anchor changes, with the new anchors' positions and hashes."""

@@ -55,7 +55,7 @@ def numbered(texts):
 
 
 def documents(spark, rows, **columns):
-    """Documents from ``(doc_id, text)``, with null in other columns and many clashing extra ones."""
+    """Documents from ``(doc_id, text)``, with null in other columns and clashing extra ones."""
     ids, texts = zip(*rows) if rows else ((), ())
     strings = {"text": texts, "lang": [None] * len(rows), "source": [None] * len(rows)}
     strings |= {name: ["extra"] * len(rows) for name in CLASHING} | columns

@@ -75,4 +75,6 @@ def test_named_weights_and_the_frequency_of_inclusion(spark):
         assert copies.mean() == pytest.approx((source_size == 5000) + inclusion, abs=0.04)
     mixed = apply_mix(frame, plan)
     assert mixed.columns == frame.columns
-    assert Counter(row.doc_id for row in mixed.collect()) == Counter(dict(listed(plan, "doc_id", "copies")))
+    assert Counter(row.doc_id for row in mixed.collect()) == Counter(
+        dict(listed(plan, "doc_id", "copies"))
+    )

@@ -78,7 +78,9 @@ def test_the_join_finds_pairs_at_the_radius_however_the_errors_are_spread(spark,
     draw, rows = np.random.default_rng(0), []
     for pair in range(60):
         signature = draw.integers(0, 256, index.size, np.uint8)
-        chunks = [draw.permutation(index.chunk_size) <= index.chunk_errors for _ in range(index.chunks)]
+        chunks = [
+            draw.permutation(index.chunk_size) <= index.chunk_errors for _ in range(index.chunks)
+        ]
         errors = draw.permutation(np.flatnonzero(chunks))[: index.radius + pair % 2]
         changed = signature ^ np.isin(np.arange(index.size), errors)
         rows += [(2 * pair, signature.tobytes()), (2 * pair + 1, changed.tobytes())]

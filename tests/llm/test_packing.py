@@ -78,7 +78,9 @@ def test_odd_rows_and_a_crowd_of_copies_in_several_shards(spark):
     packed = pack_documents(frame, tokenizer_file(PACKING_TOKENIZER), 256, shard_tokens=30_000)
     pieces = packed.collect()
     by_copy = gapless(pieces, lambda piece: (piece.doc_id, piece["copy"]), "start")
-    expected = {(one, 0): text for one, text in rows} | {(one, 1): text for one, text in rows[50:60]}
+    expected = {(one, 0): text for one, text in rows} | {
+        (one, 1): text for one, text in rows[50:60]
+    }
     rejoined = {key: b"".join(piece.ids for piece in own) for key, own in by_copy.items()}
     assert rejoined == {key: ids_of(text).tobytes() for key, text in expected.items()}
 
@@ -97,7 +99,9 @@ def test_windows_gather_documents_of_one_topic(spark):
     draw, topics = random.Random(0), [prose(topic, 40).split() for topic in range(30)]
     rows = numbered([" ".join(draw.choices(topics[n % 30], k=25)) for n in range(900)])
     topic_of = {doc_id: n % 30 for n, (doc_id, _) in enumerate(rows)}
-    packed = pack_documents(documents(spark, rows), tokenizer_file(PACKING_TOKENIZER), shard_tokens=30_000)
+    packed = pack_documents(
+        documents(spark, rows), tokenizer_file(PACKING_TOKENIZER), shard_tokens=30_000
+    )
     pairs = [pair for own in sequences_of(packed.collect()).values() for pair in zip(own, own[1:])]
     assert np.mean([topic_of[one.doc_id] == topic_of[other.doc_id] for one, other in pairs]) > 0.6
 

@@ -58,8 +58,12 @@ def test_odd_rows_without_usable_labels_face_only_the_fixed_rules(spark):
 @pytest.mark.independent
 def test_documents_whose_labels_were_withheld(spark, large_dir):
     marks = read_labels(spark, str(large_dir))
-    found = apply_quality_rules(read_documents(spark, str(large_dir)), marks.where("doc_id % 3 > 0"))
-    withheld = found.join(marks.where("doc_id % 3 = 0"), "doc_id").where("not base_failed").toPandas()
+    found = apply_quality_rules(
+        read_documents(spark, str(large_dir)), marks.where("doc_id % 3 > 0")
+    )
+    withheld = found.join(
+        marks.where("doc_id % 3 = 0"), "doc_id"
+    ).where("not base_failed").toPandas()
     kept = withheld.groupby(["quality", "stratum"], dropna=False).kept.mean()
     assert len(kept[1]) == 4 and kept[1].min() > 0.95 and kept[0].max() < 0.05
 

@@ -22,7 +22,9 @@ def test_removing_a_shard_moves_few_other_slots():
     assert sum(old not in (new, 17) for old, new in zip(before, after)) < TABLE_SIZE / 100
 
 
-@pytest.mark.parametrize("shards, size", [([0], 9), ([0], 1), ([], 7), (range(8), 7), ([0], 2**31 - 1)])
+@pytest.mark.parametrize(
+    "shards, size", [([0], 9), ([0], 1), ([], 7), (range(8), 7), ([0], 2**31 - 1)]
+)
 def test_unusable_sizes_are_refused(shards, size):
     with pytest.raises(ValueError):
         fill_table(shards, size)
@@ -30,9 +32,14 @@ def test_unusable_sizes_are_refused(shards, size):
 
 @pytest.mark.independent
 def test_rows_are_placed_by_the_table_without_a_shuffle_or_python(spark):
-    placed, table = assign_shards(spark.range(500), [3, 5, 8], "id", 101), fill_table([3, 5, 8], 101)
+    placed, table = assign_shards(
+        spark.range(500), [3, 5, 8], "id", 101
+    ), fill_table([3, 5, 8], 101)
     assert not re.search("Python|Arrow|RDD|hashpartitioning", physical_plan(placed))
-    assert all(table[one % 101] == shard for one, shard in listed(placed.selectExpr("xxhash64(id)", "shard")))
+    assert all(
+        table[one % 101] == shard
+        for one, shard in listed(placed.selectExpr("xxhash64(id)", "shard"))
+    )
 
 
 @pytest.mark.independent

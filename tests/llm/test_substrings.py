@@ -30,7 +30,9 @@ from tests.llm.corpora import (
     words_of,
 )
 
-STRINGS = some.lists(some.lists(some.sampled_from([0, 1, 97, 255]), max_size=30).map(bytes), min_size=1)
+STRINGS = some.lists(
+    some.lists(some.sampled_from([0, 1, 97, 255]), max_size=30).map(bytes), min_size=1
+)
 
 
 def windows_of(symbols, size):
@@ -65,7 +67,9 @@ def without_repeated_bytes(rows, size):
 def odd_rows():
     passage, long, line = prose("passage", 80), prose("long", 40_000), prose("line", 30)
     texts = [*ODD_TEXTS, long, edited(long[100_000:130_000], 0, 40), f"{passage} {passage}"]
-    texts += [passage.replace(" ", "\n  "), "x" * 200, "y" * 201, "é" * 4000, "ab " * 3000, "ab " * 50]
+    texts += [
+        passage.replace(" ", "\n  "), "x" * 200, "y" * 201, "é" * 4000, "ab " * 3000, "ab " * 50
+    ]
     for size in (49, 50, 51):
         texts += [f"{mark} {prose(size, size)} {mark}" for mark in "pq"]
     for size in (199, 200, 201):
@@ -128,7 +132,9 @@ def test_the_transform_equals_that_of_sorted_suffixes(tmp_path_factory, strings,
     assert bwt.tolist() == [symbol for _, _, symbol in suffixes]
     assert lcp.tolist() == [0, *(min(count, depth) for count in common), 0]
     for length, numbers, ranks in collection.suffix_ranks(bwt):
-        assert [suffixes[rank][:2] for rank in ranks] == [(strings[n][-length:], n) for n in numbers]
+        assert [suffixes[rank][:2] for rank in ranks] == [
+            (strings[n][-length:], n) for n in numbers
+        ]
 
 
 @settings(deadline=None, database=None)

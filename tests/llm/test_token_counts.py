@@ -12,7 +12,9 @@ from tallyhouse.llm.queries import COUNTING_MODEL, document_token_counts
 from tallyhouse.llm.token_counts import count_tokens, load_counter, tokenizer_file
 from tests.llm.corpora import ODD_TEXTS, documents, listed, numbered, prose, sample_rows
 
-FRAGMENTS = [" ", "  ", " " * 17, "▁", "\n", "\r", "\t", "the", "ing", "a", "==", "<s>", "<0x41>", "7"]
+FRAGMENTS = [
+    " ", "  ", " " * 17, "▁", "\n", "\r", "\t", "the", "ing", "a", "==", "<s>", "<0x41>", "7"
+]
 
 
 @cache
