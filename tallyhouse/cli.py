@@ -130,12 +130,16 @@ def run_streams(spark: SparkSession, parsed: argparse.Namespace) -> None:
         database=Database(spark, url, dict(parsed.database_property)) if url else None,
         kafka=Kafka(spark, servers, dict(parsed.kafka_option), names=names) if servers else None,
     )
-    files, known = InputStreams(spark, parsed.input, parsed.files_per_batch, names=names), stream_jobs()
+    files, known = InputStreams(
+        spark, parsed.input, parsed.files_per_batch, names=names
+    ), stream_jobs()
 
     def jobs_in(folder: str) -> list[StreamJob]:
         replicated = ReplicatedStreams(spark, current_edition(spark, folder), names=names)
         logs = {"input": files, "replication": replicated, "kafka": options.kafka}[parsed.logs_from]
-        return [known[job].reading(Sources(spark, logs, files), folder, options) for job in parsed.jobs]
+        return [
+            known[job].reading(Sources(spark, logs, files), folder, options) for job in parsed.jobs
+        ]
 
     if parsed.mode == "live":
         with running(jobs_in(parsed.output), parsed.every) as queries, suppress(KeyboardInterrupt):

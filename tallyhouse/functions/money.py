@@ -42,7 +42,7 @@ class Exact:
         return Exact(*(F.when(applies, part).otherwise(0) for part in (self.fine, self.vast)))
 
     def sum(self, frame: WindowSpec | None = None) -> "Exact":
-        """Aggregate, or window function: a sum that is the same in any order, and 0 over no rows."""
+        """Aggregate or window function: the same sum in any row order, and 0 over no rows."""
         sums = [F.sum(part) for part in (self.fine, self.vast)]
         fine, vast = (or_zero(one.over(frame) if frame else one) for one in sums)
         return Exact(fine.cast(_DECIMAL), vast)

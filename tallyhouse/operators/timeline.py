@@ -48,7 +48,9 @@ def _exact_sum(name: str, frame: WindowSpec | None = None) -> Column:
 
 def running_sum(value: Column | Exact) -> Running:
     """The sum up to and including this row, in the value's own type."""
-    return Running(value.stored(), _exact_sum) if isinstance(value, Exact) else Running(value, F.sum)
+    return Running(
+        value.stored(), _exact_sum
+    ) if isinstance(value, Exact) else Running(value, F.sum)
 
 
 def row_count() -> Running:

@@ -61,8 +61,8 @@ def look_up_accounts(requests: DataFrame, assets: DataFrame, profits: DataFrame)
 def look_up_points(requests: DataFrame, trend: DataFrame) -> DataFrame:
     """One row per request and point of its user from ``start_ts`` to ``end_ts``, both included.
 
-    Short ranges read only the days that they touch, and meet points hour by hour. Long and open-ended
-    ones are answered apart, so they widen the scan only for their own users.
+    Short ranges read only the days that they touch, and meet points hour by hour. Long and
+    open-ended ones are answered apart, so they widen the scan only for their own users.
     """
     # Bounds may be the extreme 64-bit integers, so they are clamped before any arithmetic.
     first, last = (
@@ -74,14 +74,18 @@ def look_up_points(requests: DataFrame, trend: DataFrame) -> DataFrame:
     is_short = last - first <= SHORT_RANGE
     hours = expand(ranges.where(is_short), "hour", first, last, HOUR)
     days = [day for (day,) in hours.select(F.floor(F.col("hour") / DAY)).distinct().collect()]
-    recent = trend.where(F.unix_date("day").isin(days)).withColumn("hour", floor_to(F.col("ts"), HOUR))
-    met = stack(_meet(hours, recent, ["uid", "hour"]), _meet(ranges.where(~is_short), trend, ["uid"]))
+    recent = trend.where(F.unix_date("day").isin(days)).withColumn(
+        "hour", floor_to(F.col("ts"), HOUR)
+    )
+    met = stack(
+        _meet(hours, recent, ["uid", "hour"]), _meet(ranges.where(~is_short), trend, ["uid"])
+    )
     in_range = F.col("ts").between(F.col("start_ts"), F.col("end_ts"))
     return met.where(in_range).select("request_id", *trend.drop("day").columns)
 
 
 def _meet(ranges: DataFrame, points: DataFrame, key: list[str]) -> DataFrame:
-    """Join requests to points. A few users become a filter on the scan, and a busy one is spread."""
+    """Join requests to points. A few users become a filter on the scan; a busy one is tiled."""
     asked = ranges.groupBy("uid").agg(F.count_distinct("request_id").alias("requests"))
     busiest = asked.orderBy(F.desc("requests")).take(MAX_PUSHED_USERS + 1)
     if len(busiest) <= MAX_PUSHED_USERS:

@@ -8,8 +8,8 @@
     ledger ---- throttle -------------------------------------------------+
     profit ---- throttle - ticks -> profit trend
 
-The backfill applies these steps to whole logs, and the streaming jobs arrive at the same rows record
-by record. A window's output is stamped with the window's end.
+The backfill applies these steps to whole logs, and the streaming jobs arrive at the same rows
+record by record. A window's output is stamped with the window's end.
 """
 
 from dataclasses import dataclass

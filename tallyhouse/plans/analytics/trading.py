@@ -71,7 +71,9 @@ def match_first_in_first_out(trades: DataFrame, quotes: DataFrame) -> DataFrame:
         ahead = Exact.of(own) - exact(size)
         return (Exact.of(other) + Exact.of(still_to_come) - ahead).double()
 
-    on_buying, on_selling = unmatched("bought", "sold", "to_sell"), unmatched("sold", "bought", "to_buy")
+    on_buying, on_selling = unmatched(
+        "bought", "sold", "to_sell"
+    ), unmatched("sold", "bought", "to_buy")
     left = F.when(F.col("quantity") > 0, on_buying).otherwise(on_selling)
     closed = F.signum("quantity") * F.least(size, positive_part(left))
     return (

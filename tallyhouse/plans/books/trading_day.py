@@ -45,7 +45,7 @@ def closing_table(entity: Entity) -> Table:
 
 
 def apply_calls(store: Store, inputs: Inputs) -> None:
-    """Apply the calls that the store has not seen. Logs, tables and registers change in one commit."""
+    """Apply the calls that the store has not seen. Logs, tables and registers change together."""
 
     def extended_logs() -> dict[Entity, DataFrame]:
         return {
@@ -71,9 +71,13 @@ def apply_calls(store: Store, inputs: Inputs) -> None:
     entries = materialize(check_calls(entries, opening[LEDGER]))
     changes = {QUOTES: prices, LEDGER: _entry_versions(entries.where("applies"), opening[LEDGER])}
     for book in BOOKS:
-        changes[book.entity] = _balances(book, trades.where(F.isnull("reason")), opening[book.entity])
+        changes[book.entity] = _balances(
+            book, trades.where(F.isnull("reason")), opening[book.entity]
+        )
 
-    updates = {change_log(one): rows.withColumn("is_delete", F.lit(False)) for one, rows in changes.items()}
+    updates = {
+        change_log(one): rows.withColumn("is_delete", F.lit(False)) for one, rows in changes.items()
+    }
     for register, checked in zip(REGISTERS.values(), (quotes, trades, entries)):
         updates |= register.entries(checked)
     store.upsert_all(updates)
@@ -84,7 +88,7 @@ def apply_calls(store: Store, inputs: Inputs) -> None:
 
 
 def _in_turn(store: Store, inputs: Inputs, records: DataFrame) -> DataFrame:
-    """All new calls with their ``kind``, and a ``seq`` above that of all records and earlier calls."""
+    """All new calls with their ``kind``, and a ``seq`` above all records and earlier calls."""
     waiting = (
         register.unseen(store, inputs.table(name)).withColumns(
             {"kind": F.lit(kind), "number": F.col(register.id_column)}

@@ -73,7 +73,9 @@ class Database:
         """
         rows = table.newest(rows) if table.version else rows.select(*table.columns)
         # Not every driver can send a null text, so the staging table marks one by an empty digest.
-        digests = {name + _DIGEST: F.coalesce(F.sha2(name, 256), F.lit("")) for name in _texts(table)}
+        digests = {
+            name + _DIGEST: F.coalesce(F.sha2(name, 256), F.lit("")) for name in _texts(table)
+        }
         rows = rows.withColumns(digests).fillna("")
         staging = f"staging_{uuid4().hex[:20]}"
         with self._connect() as connection:
@@ -104,8 +106,12 @@ class Database:
             ranges = {"column": key, "lowerBound": low, "upperBound": high, "numPartitions": count}
             if is_text:
                 cuts = [*(f"{(part << 16) // count:04x}" for part in range(count)), "g"]
-                ranges = {"predicates": [f"{quoted} BETWEEN '{a}' AND '{b}'" for a, b in pairwise(cuts)]}
-        return scan(**ranges).select(*(F.col(one).alias(one) for one in table.columns if one in stored))
+                ranges = {
+                    "predicates": [f"{quoted} BETWEEN '{a}' AND '{b}'" for a, b in pairwise(cuts)]
+                }
+        return scan(**ranges).select(
+            *(F.col(one).alias(one) for one in table.columns if one in stored)
+        )
 
     @contextmanager
     def _connect(self) -> Iterator["_Connection"]:
@@ -169,7 +175,9 @@ class _Connection:
         columns = {name: f"s.{name}" for name in map(self.quote, table.columns)}
         for text in _texts(table):
             name, digest = self.quote(text), self.quote(text + _DIGEST)
-            columns |= {name: f"CASE WHEN s.{digest} <> '' THEN s.{name} END", digest: f"s.{digest}"}
+            columns |= {
+                name: f"CASE WHEN s.{digest} <> '' THEN s.{name} END", digest: f"s.{digest}"
+            }
         same_key = " AND ".join(f"s.{name} = {target}.{name}" for name in key)
         replaces = same_key
         if table.version:

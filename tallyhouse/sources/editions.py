@@ -1,7 +1,8 @@
 """Recomputing an output folder without disturbing its readers.
 
-Published logs cannot be taken back. Where results have to be worked out anew, the jobs write a whole
-new *edition* under ``<output folder>/editions``, and it becomes the current one once it is complete.
+Published logs cannot be taken back. Where results have to be worked out anew, the jobs write a
+whole new *edition* under ``<output folder>/editions``, and it becomes the current one once it is
+complete.
 """
 
 from collections.abc import Iterator

@@ -61,7 +61,7 @@ class Tables(ABC):
         """One of the tables in ``SCHEMAS``."""
 
     def read_by(self, reader_dir: str) -> Self:
-        """The tables for the job with a given folder, where a source may note its starting point."""
+        """The tables for the job with a given folder, where a source may note where it began."""
         return self
 
     @property

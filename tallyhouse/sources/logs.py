@@ -24,7 +24,8 @@ _NONE = OPENING_BATCH - 1
 class BatchLog:
     """Parquet rows in one folder per micro-batch. A batch appears whole, and only once.
 
-    A folder ``compacted-N`` stands for all batches up to N, which are then no longer part of the log.
+    A folder ``compacted-N`` stands for all batches up to N, which are then no longer part of the
+    log.
     """
 
     spark: SparkSession
@@ -64,7 +65,9 @@ class BatchLog:
         if not parts:
             return 0, 0
         rows = self._read(*parts.values())
-        return rows.count(), self._read(self._write_once(COMPACTED, max(parts), reduce(rows))).count()
+        return rows.count(), self._read(
+            self._write_once(COMPACTED, max(parts), reduce(rows))
+        ).count()
 
     def unused_folders(self) -> list[str]:
         """What compaction has replaced, which a retention job may remove once readers are past it.
@@ -131,7 +134,9 @@ class Topic:
 
     def compact(self) -> tuple[int, int]:
         """Keep each key's newest record, byte for byte; give the records before and after."""
-        return self.records.compact(lambda log: _in_order(latest(log, ["record_key"], ["log_offset"])))
+        return self.records.compact(
+            lambda log: _in_order(latest(log, ["record_key"], ["log_offset"]))
+        )
 
 
 @dataclass(frozen=True)

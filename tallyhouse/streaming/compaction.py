@@ -17,7 +17,9 @@ from tallyhouse.sources.scratch import output_folder
 from tallyhouse.streaming.job import StreamOptions
 from tallyhouse.streaming.system import AccountSystem
 
-JOB_LOGS = {entity.topic: entity for entity in SOURCE_ENTITIES} | {"asset": ASSETS, "profit": PROFITS}
+JOB_LOGS = {
+    entity.topic: entity for entity in SOURCE_ENTITIES
+} | {"asset": ASSETS, "profit": PROFITS}
 
 logger = logging.getLogger(__name__)
 

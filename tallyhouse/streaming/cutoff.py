@@ -26,9 +26,10 @@ WITNESSES = 5
 class CutoffAssetJob(StreamJob):
     """Updates the asset table in the very batch that brings a record, unless that is late.
 
-    Unlike the asset job it waits neither for a feed nor for a burst to end. A record is late, and set
-    aside, if it lies more than the allowed lateness behind most of the records just before it in its
-    log partition. There is no common clock, so a few records with wrong times cannot stop the job.
+    Unlike the asset job it waits neither for a feed nor for a burst to end. A record is late, and
+    set aside, if it lies more than the allowed lateness behind most of the records just before it
+    in its log partition. There is no common clock, so a few records with wrong times cannot stop
+    the job.
     """
 
     name = "cutoff_assets"

@@ -41,11 +41,12 @@ class StreamOptions:
         Results are held back for that long, and a later record is set aside until it is merged in.
         By default there is no cutoff, and windows close only when the input ends.
     :param is_replay: the input is complete and ``lateness_ms`` holds for each feed of it, so time
-        follows the slowest feed. Otherwise it follows the fastest, and a quiet one holds nothing up.
+        follows the slowest feed. Otherwise it follows the fastest, and a quiet one holds nothing
+        up.
     :param files_per_batch: caps a micro-batch, which otherwise takes all files that have arrived.
     :param wall_clock: time records by their arrival, and keep time running while inputs are idle.
-    :param state_buckets: how finely state is divided; a batch loads only the buckets that it touches.
-        It is fixed at a job's first start, by default at four per shuffle partition.
+    :param state_buckets: how finely state is divided; a batch loads only the buckets that it
+        touches. It is fixed at a job's first start, by default at four per shuffle partition.
     :param names: other names for input tables, logs and published tables, by their usual ones.
     :param database: also upsert the asset, profit and trend tables into this database.
     :param kafka: also send the records of the JSON logs to this cluster.
@@ -148,7 +149,7 @@ class StreamJob(ABC):
         query.stop()
 
     def catch_up(self) -> StreamingQuery:
-        """Process what has arrived, leaving open any windows that may grow; give the ended query."""
+        """Process what has arrived, leaving unfinished windows open; give the ended query."""
         query = self._start(availableNow=True)
         try:
             query.awaitTermination()
@@ -172,7 +173,9 @@ class StreamJob(ABC):
     @cached_property
     def buckets(self) -> int:
         """The number of state buckets with which the job was first started."""
-        wanted = self.options.state_buckets or BUCKETS_PER_PARTITION * shuffle_partitions(self.spark)
+        wanted = self.options.state_buckets or BUCKETS_PER_PARTITION * shuffle_partitions(
+            self.spark
+        )
         return int(files.settle_text(self.spark, self.folder, "state_buckets", str(wanted)))
 
     def bucket(self, *key: Column | str) -> Column:
@@ -242,7 +245,8 @@ class StreamJob(ABC):
 def running(jobs: Sequence[StreamJob], every: str = TRIGGER) -> Iterator[list[StreamingQuery]]:
     """Run jobs live for the length of a block.
 
-    In event time each first works off its backlog, so that none runs ahead of the logs that it reads.
+    In event time each first works off its backlog, so that none runs ahead of the logs that it
+    reads.
     """
     with ExitStack() as started:
         queries = []

@@ -71,7 +71,9 @@ class PositionMessageJob(StreamJob):
 
     def source(self) -> DataFrame:
         """The records, and for each of their keys the last one of earlier batches."""
-        return stack(self.records, self.replacements(self.records, POSITIONS.key).where("is_stored"))
+        return stack(
+            self.records, self.replacements(self.records, POSITIONS.key).where("is_stored")
+        )
 
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
         messages, stored = to_messages(batch, POSITIONS), batch.where("is_stored")

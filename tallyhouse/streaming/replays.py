@@ -32,7 +32,9 @@ def replay(
         return [job.reading(inputs, folder, measured).finish() for job in jobs][-1]
 
     tables = {job.name: [one for one in job.reads if isinstance(one, str)] for job in jobs}
-    return replay_with(run, tables, Inputs(spark, input_dir, names=options.names), output_dir, options)
+    return replay_with(
+        run, tables, Inputs(spark, input_dir, names=options.names), output_dir, options
+    )
 
 
 def replay_with(
@@ -76,8 +78,8 @@ def merge_late_records(
 ) -> None:
     """Count the records that were set aside, by running the jobs anew in a new edition.
 
-    Nothing in a job's first batch is late, so the jobs must not cap their batches. Stop the live jobs
-    first. When they are started again over ``output_dir``, they carry on from the new edition.
+    Nothing in a job's first batch is late, so the jobs must not cap their batches. Stop the live
+    jobs first. When they are started again over ``output_dir``, they carry on from the new edition.
 
     :param jobs_in: makes all jobs of the folder, in the order of their logs, for a given folder.
     """

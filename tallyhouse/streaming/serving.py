@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.model import ASSETS, PROFITS, fields_ddl
 from tallyhouse.plans.accounts.backfill import rebuild_tables
 from tallyhouse.plans.accounts.lookups import answer_requests
-from tallyhouse.plans.accounts.publishing import ASSET_TABLE, ASSET_TREND, PROFIT_TABLE, PROFIT_TREND
+from tallyhouse.plans.accounts.publishing import (
+    ASSET_TABLE,
+    ASSET_TREND,
+    PROFIT_TABLE,
+    PROFIT_TREND,
+)
 from tallyhouse.sources.editions import current_edition
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.logs import BatchLog
@@ -70,7 +75,9 @@ class LookupJob(StreamJob):
     ) -> None:
         """:param tables: where to answer from; by default the job's own output folder."""
         super().__init__(requests, output_dir, options)
-        self.tables = tables or PublishedTables(self.spark, output_dir or self.output_dir, options.names)
+        self.tables = tables or PublishedTables(
+            self.spark, output_dir or self.output_dir, options.names
+        )
         self.answers = BatchLog(self.spark, f"{self.folder}/output", ANSWER_SCHEMA)
 
     def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:

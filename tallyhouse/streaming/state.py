@@ -76,7 +76,9 @@ def stateful(
     """
     wanted = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     plain = rows.withColumns({one.name: millis(one.name) for one in rows.schema if _is_time(one)})
-    produced = [StructField(one.name, LongType() if _is_time(one) else one.dataType) for one in wanted]
+    produced = [
+        StructField(one.name, LongType() if _is_time(one) else one.dataType) for one in wanted
+    ]
 
     def split(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_by_bucket(pa.table(batch), combine) for batch in batches if len(batch))
@@ -108,8 +110,9 @@ def hashed(buckets: int, *key: Column | str) -> Column:
 class _Processor(StatefulProcessor):
     """Keeps each bucket's tables and its one timer.
 
-    At every start Spark loads a processor in a new Python process, only to learn its state's schema.
-    The step therefore stays pickled until it is needed, which spares that process loading pandas.
+    At every start Spark loads a processor in a new Python process, only to learn its state's
+    schema. The step therefore stays pickled until it is needed, which spares that process loading
+    pandas.
     """
 
     def __init__(self, advance: Callable) -> None:

@@ -1,7 +1,8 @@
 """The stateful steps that Spark's streaming aggregates cannot express, each over one bucket.
 
-They remember a key's last value; windows, sessions and sums stay with Spark. A *balance* is a user's
-``quantity`` of an ``item``, which is ``CASH`` or a stock, and a quote is an item's ``price``.
+They remember a key's last value; windows, sessions and sums stay with Spark. A *balance* is a
+user's ``quantity`` of an ``item``, which is ``CASH`` or a stock, and a quote is an item's
+``price``.
 
 The module is shipped with the tasks that use it, so executors need not have the package installed.
 """
@@ -31,7 +32,7 @@ def newest(rows: pd.DataFrame, key: Sequence[str], order: Sequence[str] = ("seq"
 
 
 def replace_records(bucket: Bucket, records: pd.DataFrame, key: list[str]) -> pd.DataFrame:
-    """For each key with records, the ``is_stored`` one and any newer; ``is_current`` on the winner."""
+    """For each key with records, the one that ``is_stored`` and any newer. One ``is_current``."""
     stored = bucket.kept("records", records)
     rows = _stack(stored.assign(is_stored=True), newest(records, key).assign(is_stored=False))
     rows["is_current"] = rows.index.isin(newest(rows, key).index)
@@ -50,7 +51,7 @@ def replace_amounts(bucket: Bucket, changes: pd.DataFrame, key: list[str]) -> pd
 
 
 def add_up(bucket: Bucket, moves: pd.DataFrame, names: list[str]) -> pd.DataFrame:
-    """Each user's exact running totals of moves that come as ``<name>_fine`` and ``<name>_vast``."""
+    """Each user's exact running totals of moves given as ``<name>_fine`` and ``<name>_vast``."""
     moves = moves.sort_values(["uid", "ts"])
     totals = bucket.kept("totals", moves[["uid"]].assign(**dict.fromkeys(names, "0")))
     users, firsts, counts = np.unique(moves.uid, return_index=True, return_counts=True)
@@ -67,11 +68,14 @@ def add_up(bucket: Bucket, moves: pd.DataFrame, names: list[str]) -> pd.DataFram
     return moves
 
 
-def thin_balances(bucket: Bucket, arrived: pd.DataFrame, gap_ms: int, context_ms: int) -> pd.DataFrame:
+def thin_balances(
+    bucket: Bucket, arrived: pd.DataFrame, gap_ms: int, context_ms: int
+) -> pd.DataFrame:
     """Hold balance records until they are due, then merge the upserts in each cell of ``gap_ms``.
 
-    A bucket has only a stretch of a balance's records. Whether a delete counts depends on the record
-    before it, so all that may be that record for some delete are passed on too, as ``is_context``.
+    A bucket has only a stretch of a balance's records. Whether a delete counts depends on the
+    record before it, so all that may be that record for some delete are passed on too, as
+    ``is_context``.
     """
     arrived = arrived[arrived.ts > bucket.watermark].assign(is_waiting=True)
     held = bucket.kept("records", arrived)
@@ -98,8 +102,10 @@ def thin_balances(bucket: Bucket, arrived: pd.DataFrame, gap_ms: int, context_ms
     )
 
 
-def settle_and_value(bucket: Bucket, rows: pd.DataFrame, gap_ms: int, context_ms: int) -> pd.DataFrame:
-    """The ``amount`` of each balance after each burst of thinned records, and the one ``replaced``."""
+def settle_and_value(
+    bucket: Bucket, rows: pd.DataFrame, gap_ms: int, context_ms: int
+) -> pd.DataFrame:
+    """The ``amount`` of each balance after each burst of records, and the one ``replaced``."""
     is_quote = rows.price.notna()
     changes = _without_void_deletes(bucket, rows[~is_quote], context_ms)
     priced = price_changes(bucket, _stack(_debounce(bucket, changes, gap_ms), rows[is_quote]))
@@ -150,8 +156,9 @@ def revalue(bucket: Bucket, rows: pd.DataFrame, at_market: bool) -> pd.DataFrame
 def recall(bucket: Bucket, rows: pd.DataFrame, key: str, order: str) -> pd.DataFrame:
     """Pass on due rows, and with each advance of time what ``is_memory`` of all keys' earlier ones.
 
-    That is the last row by ``order`` with the least ``first_ts``. ``until`` is the watermark, or once
-    the input has ended, the greatest ``last_ts`` of the rows without a key that all buckets get.
+    That is the last row by ``order`` with the least ``first_ts``. ``until`` is the watermark, or
+    once the input has ended, the greatest ``last_ts`` of the rows without a key that all buckets
+    get.
     """
     horizon = rows.loc[rows[key].isna(), ["last_ts"]]
     horizon = _stack(bucket.kept("horizon", horizon), horizon).nlargest(1, "last_ts")
@@ -181,8 +188,10 @@ def look_ahead(bucket: Bucket, arrived: pd.DataFrame, reach_ms: int) -> pd.DataF
     return rows[is_due]
 
 
-def measure_lag(bucket: Bucket, arrived: pd.DataFrame, log: list[str], witnesses: int) -> pd.DataFrame:
-    """Add ``lag_ms``: how far a record lies behind most of the offsets just before it in its log."""
+def measure_lag(
+    bucket: Bucket, arrived: pd.DataFrame, log: list[str], witnesses: int
+) -> pd.DataFrame:
+    """Add ``lag_ms``: how far a record lies behind most of the offsets just before it."""
     offsets = arrived[[*log, "seq", "ts"]]
     offsets = _stack(bucket.kept("offsets", offsets), offsets).groupby([*log, "seq"]).max()
     bucket.keep("offsets", offsets.groupby(log).tail(witnesses).reset_index())

@@ -18,7 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.functions.clock import DAY, END_OF_TIME, MINUTE, SECOND, instant, shifted, window_end
+from tallyhouse.functions.clock import (
+    DAY,
+    END_OF_TIME,
+    MINUTE,
+    SECOND,
+    instant,
+    shifted,
+    window_end,
+)
 from tallyhouse.functions.columns import named
 from tallyhouse.operators.combine import stack, stack_tagged
 from tallyhouse.sources import files
@@ -70,8 +78,8 @@ class TimedJob(StreamJob):
     def delay_ms(self, feed: str) -> int:
         """How far the watermark stays behind a feed's newest record.
 
-        Beside a punctual feed, which has waited once already, a feed gives way for as long again and
-        a minute more. It then moves time on only while the punctual one is quiet.
+        Beside a punctual feed, which has waited once already, a feed gives way for as long again
+        and a minute more. It then moves time on only while the punctual one is quiet.
         """
         lateness = self.options.lateness_ms
         if self.options.wall_clock:
@@ -84,7 +92,7 @@ class TimedJob(StreamJob):
         return min(_ANY_LATENESS, 2 * lateness + MINUTE if gives_way else lateness + 1)
 
     def late_records(self) -> DataFrame:
-        """The deliveries that came later than allowed. Results may lack them until they are merged."""
+        """The deliveries that came later than allowed. Results may lack them until a merge."""
         return self.store().read(self.late_table)
 
     def watermark(self, query: StreamingQuery) -> int:
@@ -131,7 +139,9 @@ class TimedJob(StreamJob):
 
     def start(self, every: str = TRIGGER) -> StreamingQuery:
         if self.options.lateness_ms is None and not self.options.wall_clock:
-            raise ValueError(f"to run live, {self.name} needs an allowed lateness or the wall clock")
+            raise ValueError(
+                f"to run live, {self.name} needs an allowed lateness or the wall clock"
+            )
         return super().start(every)
 
     def finish(self) -> DataFrame:
@@ -167,7 +177,9 @@ class TimedJob(StreamJob):
             .withWatermark("ts", f"{self.delay_ms(feed)} milliseconds")
         )
         # A filter that reads event time stays above the watermark, which thus still sees the clock.
-        return timed.where(F.coalesce("is_record", F.col("ts") > instant(END_OF_TIME))).drop("is_record")
+        return timed.where(
+            F.coalesce("is_record", F.col("ts") > instant(END_OF_TIME))
+        ).drop("is_record")
 
     def _news(self, feed: str) -> DataFrame:
         """Timed by arrival, a redelivered record would pass for news; drop what is outdated."""

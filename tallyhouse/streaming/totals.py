@@ -44,7 +44,9 @@ def running_assets(records: DataFrame, buckets: int, at_market: bool) -> DataFra
     """
     # Of a balance only the newest record matters, and at market prices the same goes for quotes.
     is_history = present("price") & F.lit(not at_market)
-    rows = in_lanes(as_items(records), buckets).withColumn("kept_seq", F.when(is_history, F.col("seq")))
+    rows = in_lanes(as_items(records), buckets).withColumn(
+        "kept_seq", F.when(is_history, F.col("seq"))
+    )
     step = partial(steps.revalue, at_market=at_market)
     combine = partial(steps.newest, key=["bucket", *steps.BALANCE, "kept_seq"])
     valued = stateful(rows, F.col("bucket"), step, MOVES, combine=combine)

@@ -26,8 +26,8 @@ CASH_TREND = Trend("user_cash_snapshot", "cash_value")
 class TrendJob(TimedJob):
     """Upserts the trend of one column of a log that is keyed by user.
 
-    Whenever time moves on, it writes the ticks of all users, also of those without a new change. When
-    the input ends, they reach up to the latest change of any user.
+    Whenever time moves on, it writes the ticks of all users, also of those without a new change.
+    When the input ends, they reach up to the latest change of any user.
     """
 
     trend: ClassVar[Trend]

@@ -146,7 +146,9 @@ def independent_results(request, base_spark, tmp_path_factory):
     with ThreadPoolExecutor(max_workers=TESTS_AT_ONCE) as pool:
         return {
             item: pool.submit(
-                item.function, *(argument(item, name) for name in signature(item.function).parameters)
+                item.function, *(
+                    argument(item, name) for name in signature(item.function).parameters
+                )
             )
             for item in sorted(marked, key=lambda item: not item.get_closest_marker("lengthy"))
         }

@@ -138,5 +138,7 @@ def test_trades_take_the_price_in_force_and_a_rerun_applies_no_call_twice(spark,
         accounts = trading_calls_to_accounts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
         assert rows(accounts) == [(1, 60, 80, 140, 90, 2, 1)]
     store = Store.open(spark, str(tmp_path / "out"))
-    assert rows(store.read(change_log(CASH)), "seq", "ts", "cash_value") == [(8, 1, 80), (10, 2, 60)]
+    assert rows(
+        store.read(change_log(CASH)), "seq", "ts", "cash_value"
+    ) == [(8, 1, 80), (10, 2, 60)]
     assert rows(store.read(closing_table(POSITIONS))) == [(1, "A", 4)]

@@ -181,7 +181,9 @@ def test_compaction_keeps_topics_that_cannot_name_a_folder(spark, tmp_path):
     assert rows(compact_topic_records(spark, str(tmp_path)), "topic") == [(one,) for one in topics]
 
 
-def test_old_and_new_readers_and_the_writer_carry_on_over_a_compacted_log(spark, tmp_path, monkeypatch):
+def test_old_and_new_readers_and_the_writer_carry_on_over_a_compacted_log(
+    spark, tmp_path, monkeypatch
+):
     log = Topic(spark, str(tmp_path), CASH)
 
     def write(batch_id, *records):
@@ -214,7 +216,9 @@ def test_old_and_new_readers_and_the_writer_carry_on_over_a_compacted_log(spark,
 
 def test_database_texts_come_back_exactly_and_are_read_in_ranges(spark, monkeypatch):
     monkeypatch.setattr(database, "ROWS_PER_CONNECTION", 2)
-    target, table = Database.configured(spark), Table("notes", "code string, note string", ("code",))
+    target, table = Database.configured(spark), Table(
+        "notes", "code string, note string", ("code",)
+    )
     data = [("", None), (" ", ""), ("A", "'"), ("A ", " x "), ("a", "\U0001f600" * 128)]
     target.create_table(table)
     for _ in range(2):
@@ -339,7 +343,9 @@ def test_a_log_sent_through_kafka_keeps_its_order_and_times(
     names = {"cash": "branch.cash", "ledger": "branch.ledger"}
     kafka = Kafka(spark, str(tmp_path), names=names)
     options = StreamOptions(is_replay=True, names=names)
-    replication = ReplicationJob.over(spark, str(awkward_dir), options=replace(options, kafka=kafka))
+    replication = ReplicationJob.over(
+        spark, str(awkward_dir), options=replace(options, kafka=kafka)
+    )
     replication.finish()
     logs = ReplicatedStreams(spark, replication.output_dir, names=names)
     for job in (StandingInflowJob, AssetJob):

@@ -18,6 +18,7 @@ from tallyhouse.streaming.monitors import QuoteSilenceJob, TradeLegJob
 from tallyhouse.streaming.positions import PositionMessageJob, PositionValueJob
 from tallyhouse.streaming.replays import merge_late_records
 from tallyhouse.streaming.replication import MirrorJob, ReplicationJob
+from tallyhouse.streaming.serving import LookupJob
 from tallyhouse.streaming.system import AccountSystem, wall_clock_account_jobs
 from tallyhouse.streaming.totals import MarkedAssetJob, StandingInflowJob, StockHoldingsJob
 from tallyhouse.streaming.trends import CashTrendJob, stream_cash_trend
@@ -223,7 +224,9 @@ def test_a_small_batch_touches_only_the_state_of_its_own_keys(spark, tmp_path):
     feed.deliver(ledger_log=[entry(1, 0, uid, uid, 1.0) for uid in range(3000)])
     write_tables(feed.input_dir, ledger_log=[entry(2, 1, 7, 7, 5.0)])
     operators = feed.job().catch_up().lastProgress.stateOperators
-    assert sorted((one.numRowsUpdated, one.numRowsTotal) for one in operators) == [(1, 200), (1, 3000)]
+    assert sorted(
+        (one.numRowsUpdated, one.numRowsTotal) for one in operators
+    ) == [(1, 200), (1, 3000)]
 
 
 def test_a_replay_of_many_files_lets_go_of_its_state(spark, tmp_path, monkeypatch):
@@ -335,7 +338,9 @@ def test_the_cutoff_waits_for_no_feed_and_counts_what_it_leaves_out(spark, tmp_p
 def test_records_dated_far_ahead_do_not_make_punctual_ones_late(spark, tmp_path):
     feed = Feed(spark, tmp_path, CutoffAssetJob, CUTOFF_OPTIONS)
     feed.deliver(
-        cash_log=[cash(1, 0, 1, 5.0), cash(2, 86_400, 1, 6.0)], quote_log=[quote(1, 86_400, "A", 1.0)]
+        cash_log=[
+            cash(1, 0, 1, 5.0), cash(2, 86_400, 1, 6.0)
+        ], quote_log=[quote(1, 86_400, "A", 1.0)]
     )
     assets = feed.deliver(cash_log=[cash(3, 20, 1, 7.0), cash(4, 21, 2, 8.0)])
     assert rows(assets, "uid", "total_value", "late_records") == [(1, 7, 0), (2, 8, 0)]
@@ -422,5 +427,7 @@ def test_each_request_is_answered_once_from_the_tables_as_they_stand(spark, tmp_
     assets.deliver(cash_log=[cash(1, 0, 1, 5.0), cash(2, 100, 2, 1.0)])
     commits = assets.job().store().commits
     answers = lookups.deliver(lookup_requests=[request | {"request_id": 2}])
-    assert rows(answers, "request_id", "status", "total_value") == [(1, "empty", None), (2, "found", 5)]
+    assert rows(
+        answers, "request_id", "status", "total_value"
+    ) == [(1, "empty", None), (2, "found", 5)]
     assert assets.job().store().commits == commits

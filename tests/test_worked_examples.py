@@ -39,7 +39,9 @@ def test_the_value_at_risk_of_a_portfolio_that_is_spread_over_tasks(spark, tmp_p
     write_tables(
         tmp_path,
         position_log=[position(1, 0, 1, "A", 10.0), position(1, 0, 1, "B", -4.0)],
-        quote_log=[quote(n, 300 * n, stock, closes[stock][n]) for stock in closes for n in range(3)],
+        quote_log=[
+            quote(n, 300 * n, stock, closes[stock][n]) for stock in closes for n in range(3)
+        ],
     )
     inputs = Inputs(spark, str(tmp_path))
     # The worse of two scenarios takes a fifth off 1,000 and adds a quarter to a debt of 200.
@@ -49,7 +51,9 @@ def test_the_value_at_risk_of_a_portfolio_that_is_spread_over_tasks(spark, tmp_p
 
 @pytest.mark.independent
 def test_cash_waits_for_as_long_as_its_account_keeps_changing(spark, tmp_path):
-    write_tables(tmp_path, cash_log=[cash(seconds, seconds, 1, 1.0) for seconds in range(0, 61, 10)])
+    write_tables(
+        tmp_path, cash_log=[cash(seconds, seconds, 1, 1.0) for seconds in range(0, 61, 10)]
+    )
     # All seven changes are published at 71 s, after 71, 61, ... 11 s.
     assert rows(asset_publication_delays(spark, str(tmp_path))) == [(1, 7, 41_000, 71_000, 2)]
 
@@ -57,7 +61,8 @@ def test_cash_waits_for_as_long_as_its_account_keeps_changing(spark, tmp_path):
 @pytest.mark.independent
 def test_a_deposit_shows_as_a_loss_until_its_cash_arrives(spark, tmp_path):
     write_tables(tmp_path, cash_log=[cash(1, 0, 1, 100.0)], ledger_log=[entry(1, 0, 1, 1, 100.0)])
-    # The ledger reaches profit after 1 + 5 s. Cash takes 1 + 10 s, waits until 20 s, and takes 5 more.
+    # The ledger reaches profit after 1 + 5 s. Cash takes 1 + 10 s, waits until 20 s, and takes 5
+    # more.
     assert rows(false_profit_swings(spark, str(tmp_path))) == [(1, 6, 0, -100, 0, 19_000)]
 
 
@@ -66,4 +71,6 @@ def test_a_long_run_of_bad_prices_keeps_the_usual_price_from_before_it(spark, tm
     prices = [5.0, 1.0, 4.0, 2.0, 3.0, *[0.0] * 100, 9.0, -1.0]
     write_tables(tmp_path, quote_log=[quote(n, n, "A", price) for n, price in enumerate(prices)])
     found = with_usual_price(usable_quotes(Inputs(spark, str(tmp_path)).quotes), chunk_size=4)
-    assert [usual for _, usual in rows(found, "seq", "usual_price")] == [None] * 5 + [3] * 101 + [3.5]
+    assert [
+        usual for _, usual in rows(found, "seq", "usual_price")
+    ] == [None] * 5 + [3] * 101 + [3.5]
