@@ -40,13 +40,10 @@ def map_groups(
     kernel: Kernel,
     schema: str,
     slice_bytes: int = SLICE_BYTES,
-    owner: Sequence[str] | None = None,
 ) -> DataFrame:
     """Shuffle rows by integer columns, and feed a kernel slices of whole groups in key order.
 
     Unlike ``applyInArrow`` this makes one call for many small groups. The caller bounds their size.
-
-    :param owner: the part of the key that chooses a group's task; by default all of it.
     """
 
     def slices(batches: Batches) -> Batches:
@@ -55,7 +52,7 @@ def map_groups(
             for first, end in portions(_byte_offsets(batch)[groups], slice_bytes):
                 yield batch[groups[first] : groups[end]]
 
-    grouped = rows.repartition(shuffle_partitions(rows.sparkSession), *(owner or key))
+    grouped = rows.repartition(shuffle_partitions(rows.sparkSession), *key)
     return _run(grouped.sortWithinPartitions(*key), lambda batches: kernel(slices(batches)), schema)
 
 

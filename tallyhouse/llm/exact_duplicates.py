@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.arrays import numbers, owners, run_offsets
-from tallyhouse.llm.batches import ROW_BYTES, Batches, Columns, map_groups, map_slices
+from tallyhouse.llm.batches import ROW_BYTES, Batches, Columns, map_slices
 from tallyhouse.llm.corpus import WRITE_SETTINGS, identified, stored, texts_of, total
-from tallyhouse.session import overridden
+from tallyhouse.session import overridden, shuffle_partitions
 from tallyhouse.sources.files import publish_text, read_text
 from tallyhouse.sources.scratch import output_folder
 
@@ -111,9 +111,9 @@ def find_exact_duplicates(
     combine = partial(_combine_copies, key_bits=directory.key_bits)
     arrivals = map_slices(texts_of(identified(documents)), combine, _ARRIVALS, COMBINE_BYTES)
     arrivals = stored(arrivals.withColumn("arrival", F.monotonically_increasing_id()))
-    entries = arrivals.drop("doc_ids")
+    entries = arrivals.withColumn("arrivals", F.array("arrival")).drop("doc_ids", "arrival")
     if earlier:
-        known = earlier.pages.withColumn("arrival", F.lit(-1))
+        known = earlier.pages.withColumn("arrivals", F.array().cast("array<long>"))
         entries = entries.unionByName(known.select(*entries.columns))
 
     directory = directory.grown(_loads(entries, directory, bucket_bytes), bucket_bytes)
@@ -164,22 +164,39 @@ def _fill_pages(entries: DataFrame, directory: Directory) -> DataFrame:
     placed = entries.withColumn("slot", directory.slot(directory.depth)).join(
         F.broadcast(entries.sparkSession.createDataFrame(slots)), "slot"
     )
-    return map_groups(placed, ["bucket", "key"], _merge_arrivals, _PAGES, owner=["bucket"])
+    owned = placed.drop("slot").repartition(shuffle_partitions(entries.sparkSession), "bucket")
+    return map_slices(owned.sortWithinPartitions("key"), _merge_key_range, _PAGES)
 
 
-def _merge_arrivals(batches: Batches) -> Iterator[Columns]:
+def _merge_key_range(batches: Batches) -> Iterator[Columns]:
+    """Merge entries that come in key order. Only the chain of the last key is held over."""
+
+    def page_rows(merged: pa.RecordBatch, links: np.ndarray) -> Columns:
+        digests = [sha256(text.as_buffer()).hexdigest() for text in merged["text"]]
+        return dict(zip(merged.column_names, merged.columns), link=links, text_sha256=digests)
+
+    held = None
     for batch in batches:
-        order, offsets, links = _chain(numbers(batch["key"]), batch["text"])
-        starts = offsets[:-1]
-        heads = batch.take(order[starts])
-        yield {
-            **{name: heads[name] for name in ("bucket", "key", "text", "n_bytes")},
-            "link": links,
-            "text_sha256": [sha256(text.as_buffer()).hexdigest() for text in heads["text"]],
-            "keep_id": np.maximum.reduceat(numbers(batch["keep_id"])[order], starts),
-            "group_size": np.add.reduceat(numbers(batch["group_size"])[order], starts),
-            "arrivals": pa.LargeListArray.from_arrays(offsets, batch["arrival"].take(order)),
-        }
+        merged, links = _merge(batch if held is None else pa.concat_batches([held, batch]))
+        last_chain = len(merged) - 1 - links[-1]
+        held = merged[last_chain:]
+        yield page_rows(merged[:last_chain], links[:last_chain])
+    if held is not None:
+        yield page_rows(held, np.arange(len(held)))
+
+
+def _merge(entries: pa.RecordBatch) -> tuple[pa.RecordBatch, np.ndarray]:
+    """One entry per distinct text, and each one's place in its chain."""
+    order, offsets, links = _chain(numbers(entries["key"]), entries["text"])
+    starts, arrivals = offsets[:-1], entries["arrivals"].take(order)
+    heads = entries.take(order[starts])
+    merged = dict(
+        zip(heads.column_names, heads.columns),
+        keep_id=np.maximum.reduceat(numbers(entries["keep_id"])[order], starts),
+        group_size=np.add.reduceat(numbers(entries["group_size"])[order], starts),
+        arrivals=pa.ListArray.from_arrays(arrivals.offsets.take(offsets), arrivals.values),
+    )
+    return pa.record_batch(merged, entries.schema), links
 
 
 def _chain(keys: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
