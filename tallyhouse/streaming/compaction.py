@@ -11,10 +11,13 @@ from tallyhouse.operators.combine import stack_tagged
 from tallyhouse.session import concurrently
 from tallyhouse.sources import files
 from tallyhouse.sources.editions import current_edition
-from tallyhouse.sources.inputs import InputStreams
+from tallyhouse.sources.inputs import Inputs, Tables
 from tallyhouse.sources.logs import Topic
 from tallyhouse.sources.scratch import output_folder
+from tallyhouse.streaming.accounts import AssetJob, ProfitJob
 from tallyhouse.streaming.job import StreamOptions
+from tallyhouse.streaming.replays import replay_with, was_replayed
+from tallyhouse.streaming.replication import ReplicationJob
 from tallyhouse.streaming.system import AccountSystem
 
 JOB_LOGS = {
@@ -38,13 +41,18 @@ def compact_job_logs(
     output_dir: str | None = None,
     names: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Reduce the six job logs to each key's newest record, first writing them if there are none."""
-    folder, names = current_edition(spark, output_folder(spark, output_dir)), names or {}
-    if not files.exists(spark, f"{folder}/logs"):
-        options = StreamOptions(is_replay=True, names=names)
-        system = AccountSystem(InputStreams(spark, input_dir, names=names), folder, options, True)
-        for job in (*system.upstream, system.assets, system.profits):
-            job.finish()
+    """Reduce the six job logs of an output folder to each key's newest record.
+
+    Unless running jobs keep those logs, they are first made by replaying the input's change events.
+    """
+    output_dir, names = output_folder(spark, output_dir), names or {}
+    folder = current_edition(spark, output_dir)
+    is_replay = was_replayed(spark, f"{folder}/{ReplicationJob.name}")
+    if is_replay or not files.exists(spark, f"{folder}/logs"):
+        tables = {job.name: ReplicationJob.reads for job in (ReplicationJob, AssetJob, ProfitJob)}
+        inputs = Inputs(spark, input_dir, names=names)
+        replay_with(_write_logs, tables, inputs, output_dir, StreamOptions(names=names))
+        folder = current_edition(spark, output_dir)
     topics = {log: Topic(spark, folder, entity.renamed(names)) for log, entity in JOB_LOGS.items()}
     compact_logs(list(topics.values()))
     return stack_tagged("log_name", **{log: _overview(one) for log, one in topics.items()}).select(
@@ -52,6 +60,11 @@ def compact_job_logs(
     )
 
 
+def _write_logs(inputs: Tables, folder: str, options: StreamOptions) -> DataFrame:
+    system = AccountSystem(inputs, folder, options, replicate=True)
+    return [job.finish() for job in (*system.upstream, system.assets, system.profits)][-1]
+
+
 def _overview(topic: Topic) -> DataFrame:
     key, amount = F.concat_ws("-", *topic.entity.key), F.col(topic.entity.amount)
     return topic.read().withColumns({"row_key": key, "amount": amount})

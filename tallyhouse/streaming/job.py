@@ -78,6 +78,7 @@ class StreamJob(ABC):
     # The streams that the constructor takes: input tables by name, other jobs' logs by entity.
     reads: ClassVar[Sequence[str | Entity]]
     needs_event_time: ClassVar[bool] = False
+    closes_windows: ClassVar[bool] = False
     is_stateful: ClassVar[bool] = True
     output_mode: ClassVar[str] = "append"
 

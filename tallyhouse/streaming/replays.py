@@ -31,6 +31,9 @@ def replay(
     def run(inputs: Tables, folder: str, measured: StreamOptions) -> DataFrame:
         return [job.reading(inputs, folder, measured).finish() for job in jobs][-1]
 
+    if not any(job.closes_windows for job in jobs):
+        streams = InputStreams(spark, input_dir, options.files_per_batch, names=options.names)
+        return run(streams, output_folder(spark, output_dir), options)
     tables = {job.name: [one for one in job.reads if isinstance(one, str)] for job in jobs}
     return replay_with(
         run, tables, Inputs(spark, input_dir, names=options.names), output_dir, options
@@ -73,6 +76,11 @@ def replay_with(
         return run(streams, folder, options)
 
 
+def was_replayed(spark: SparkSession, job_dir: str) -> bool:
+    """Whether a job's folder was written by a replay, rather than by a job that is kept running."""
+    return files.exists(spark, f"{job_dir}/replayed")
+
+
 def merge_late_records(
     spark: SparkSession, output_dir: str, jobs_in: Callable[[str], Sequence[StreamJob]]
 ) -> None:
@@ -94,7 +102,7 @@ def merge_late_records(
 
 
 def _can_resume(spark: SparkSession, job_dir: str, mark: str) -> bool:
-    if files.exists(spark, f"{job_dir}/replayed"):
+    if was_replayed(spark, job_dir):
         return files.read_text(spark, f"{job_dir}/replayed") == mark
     return not files.exists(spark, f"{job_dir}/checkpoint")
 

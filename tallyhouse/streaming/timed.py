@@ -44,6 +44,7 @@ logger = logging.getLogger(__name__)
 class TimedJob(StreamJob):
     """Processes named feeds in event-time order, whatever the order in which they arrive."""
 
+    closes_windows = True
     # Feeds that another timed job wrote, which arrive in time order and need no waiting.
     punctual_feeds: ClassVar[Sequence[str]] = ()
 
