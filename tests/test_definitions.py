@@ -49,10 +49,11 @@ def test_on_awkward_data_with_hot_keys_sliced(name, slicing_spark, awkward_dir,
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
-def test_on_empty_tables(name, spark, empty_dir, side_by_side):
+def test_on_empty_tables(name, narrow_spark, empty_dir, side_by_side):
     def check_empty(job):
         has_grand_total = job in ("ledger_flow_totals", "approx_active_accounts")
         hurried = {"options": HURRIED} if job == "wall_clock_account_jobs" else {}
-        assert len(JOBS[job](spark, str(empty_dir), **hurried).collect()) == int(has_grand_total)
+        found = JOBS[job](narrow_spark, str(empty_dir), **hurried).collect()
+        assert len(found) == int(has_grand_total)
 
     side_by_side(check_empty, name)
