@@ -1,8 +1,8 @@
 """The Burrows-Wheeler transform and common prefixes of string collections, built column by column.
 
 See Bauer, Cox, Rosone and Sciortino, "Lightweight LCP Construction for Next-Generation Sequencing
-Datasets" (2012). Round ``j`` inserts the suffix of length ``j`` of every string. Its place, and what
-it has in common with its neighbours, follow from the transform so far, so no suffixes are ever
+Datasets" (2012). Round ``j`` inserts the suffix of length ``j`` of every string. Its place, and
+what it has in common with its neighbours, follow from the transform so far, so no suffixes are ever
 compared or stored. Between passes the arrays lie in a file that is read and written front to back,
 and only one collection's are in memory at a time.
 """
@@ -26,7 +26,8 @@ class Collection:
     """Some strings, and the row of the newest suffix of each in their growing transform.
 
     The transform itself is passed in and out: ``bwt[r]`` precedes the suffix of rank ``r``, and
-    ``lcp[r]`` counts what that suffix shares with the one before, up to ``depth``. A last 0 ends it.
+    ``lcp[r]`` counts what that suffix shares with the one before, up to ``depth``. A last 0 ends
+    it.
     """
 
     def __init__(self, data: np.ndarray, offsets: np.ndarray, depth: int):
@@ -63,7 +64,7 @@ class Collection:
         occurrences = np.argsort(bwt, kind="stable")
         is_newest = np.zeros(len(bwt), bool)
         is_newest[rows] = True
-        ranked = np.flatnonzero(is_newest.take(occurrences))
+        ranked = np.flatnonzero(is_newest.take(occurrences, mode="wrap"))
         order = np.argsort(symbols, kind="stable")
         slots = np.empty_like(ranked)
         slots[order] = ranked
@@ -88,7 +89,7 @@ class Collection:
         return new_bwt, new_lcp
 
     def suffix_ranks(self, bwt: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """The finished suffix array: each length, the strings that long, and their suffixes' ranks."""
+        """The suffix array: each length, the strings that long, and their suffixes' ranks."""
         longer = np.empty(len(bwt), np.int64)
         longer[np.argsort(bwt, kind="stable")] = np.arange(len(bwt))
         strings = ranks = np.arange(len(self.lengths))

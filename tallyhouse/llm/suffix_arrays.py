@@ -11,10 +11,19 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import binary_array, flat_bytes, numbers, offsets_of, portions, row_counts
+from tallyhouse.llm.arrays import (
+    binary_array,
+    flat_bytes,
+    numbers,
+    offsets_of,
+    owners,
+    portions,
+    row_counts,
+)
 from tallyhouse.llm.batches import Batches, Columns, group_offsets, map_groups
 from tallyhouse.llm.collection_bwt import COLUMNS_PER_PASS, Collection, build_transforms
 from tallyhouse.llm.passages import find_passages
@@ -37,9 +46,9 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """``doc_id, kept_bytes, n_bytes, n_removed, removed, n_spans`` for every row.
 
-    A byte goes if it lies in ``window_bytes`` bytes of one text that also start anywhere else in the
-    input, be it in the same text and overlapping. No copy is spared. ``removed`` lists the maximal
-    ranges that went. They may split a character, so ``kept_bytes`` is binary.
+    A byte goes if it lies in ``window_bytes`` bytes of one text that also start anywhere else in
+    the input, be it in the same text and overlapping. No copy is spared. ``removed`` lists the
+    maximal ranges that went. They may split a character, so ``kept_bytes`` is binary.
 
     A null text is empty, and long texts are searched whole. Repeated rows are copies of each other.
     Rows without a ``doc_id`` are left out, other columns are ignored, and no rows give no rows.
@@ -56,7 +65,9 @@ def remove_repeated_bytes(
     indexed = passages.distinct.select("anchor", "digest", "text", "copies")
     schema = "digest binary, low long, high long"
     spans = passages.locate(map_groups(indexed, ["anchor"], kernel, schema, FILE_BYTES))
-    trimmed = passages.cut_out(spans, _drop_bytes, "kept_bytes binary, n_bytes long, n_removed long")
+    trimmed = passages.cut_out(
+        spans, _drop_bytes, "kept_bytes binary, n_bytes long, n_removed long"
+    )
     return trimmed.withColumn("n_spans", F.size("removed").cast("long"))
 
 
@@ -64,6 +75,17 @@ def _find_repeats(
     batches: Batches, window_bytes: int, columns_per_pass: int, work_dir: str
 ) -> Iterator[Columns]:
     for batch in batches:
+        # Where every passage of an anchor has copies, all their windows are known to repeat.
+        anchors = group_offsets(batch, ["anchor"])
+        is_open = (
+            np.minimum.reduceat(numbers(batch["copies"]), anchors[:-1]) == 1
+        )[owners(anchors)]
+        copied, batch = batch.filter(~is_open), batch.filter(is_open)
+        lengths = numbers(pc.binary_length(copied["text"]))
+        yield {"digest": copied["digest"], "low": np.zeros_like(lengths), "high": lengths}
+        if not len(batch):
+            continue
+
         anchors = group_offsets(batch, ["anchor"])
         bounds = portions(flat_bytes(batch["text"])[1][anchors], COLLECTION_BYTES)
         parts = [batch[anchors[first] : anchors[end]] for first, end in bounds]
