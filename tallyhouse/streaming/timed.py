@@ -150,8 +150,14 @@ class TimedJob(StreamJob):
             # The end must not overtake files that are still waiting for a micro-batch.
             self.catch_up()
         # Always a new row: after a restart, Spark closes pending windows only in a batch with data.
-        files.publish_text(self.spark, f"{self.folder}/input_end", files.unique_name("end"), "end")
-        return super().finish()
+        # With some sources it runs just one batch, and then it takes a second run to close them.
+        for _ in range(2):
+            files.publish_text(
+                self.spark, f"{self.folder}/input_end", files.unique_name("end"), "."
+            )
+            if self.watermark(self.catch_up()) + self._calendar_shift() >= _ANY_LATENESS:
+                break
+        return self.result()
 
     def settings(self) -> dict[str, str]:
         policy = "min" if self.options.is_replay else "max"

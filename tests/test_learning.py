@@ -166,7 +166,7 @@ def test_suggestions_beat_popularity_and_say_so(spark, large_dir, tmp_path):
 
 
 def test_every_two_stocks_of_a_user_count_however_many_they_have(spark):
-    training = spark.range(1200).selectExpr("1L AS uid", "string(id) AS stock_id")
+    training = spark.createDataFrame([(1, str(n)) for n in range(1200)], ["uid", "stock_id"])
     assert learn_pulls(training, rank_by_popularity(training)).count() == 1200 * 1199
 
 

@@ -23,7 +23,7 @@ def repeated_losses(spark):
 
     def keep_losing():
         for losses in count(1):
-            if done.wait(0.03 * losses):
+            if done.wait(0.05 * 1.12**losses):
                 return
             lose_shuffle_output(spark)
 

@@ -234,7 +234,12 @@ def test_a_replay_of_many_files_lets_go_of_its_state(spark, tmp_path, monkeypatc
         times = [seq - 100 * (seq % 50 == 0) for seq in range(start, start + 200)]
         write_tables(tmp_path, quote_log=[quote(*one, "A", 1.0) for one in enumerate(times, start)])
     queries, catch_up = [], QuoteThrottleJob.catch_up
-    monkeypatch.setattr(QuoteThrottleJob, "catch_up", lambda job: queries.append(catch_up(job)))
+
+    def catch_up_and_note(job):
+        queries.append(catch_up(job))
+        return queries[-1]
+
+    monkeypatch.setattr(QuoteThrottleJob, "catch_up", catch_up_and_note)
     windows = stream_throttle_quotes(spark, str(tmp_path), options=StreamOptions(files_per_batch=2))
     assert_same_rows(windows, defined("stream_throttle_quotes", tmp_path))
     batches = [batch for query in queries for batch in query.recentProgress]
