@@ -120,8 +120,12 @@ def test_batch_boundaries_and_restarts_do_not_matter(spark, tmp_path, name):
 
 
 def test_a_stop_between_log_and_table_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
+    commit = Store.commit
+
     def fail(store):
-        raise OSError("stopped before the commit")
+        if store.has(AssetJob.current):
+            raise OSError("stopped before the commit")
+        commit(store)
 
     feed = Feed(spark, tmp_path, AssetJob, PATIENT)
     for number, _ in enumerate(deliveries(feed.input_dir)):
