@@ -109,6 +109,8 @@ def find_near_duplicates(
         originals.join(near, "doc_id")
         .join(texts, "doc_id")
         .where(F.unhex(F.sha2("text", 256)) == F.col("digest"))
+        # A repeated row brings its text again, and the repeats would multiply in the next join.
+        .dropDuplicates(["doc_id", "digest"])
     )
     weight = F.col("n_bytes") + TEXT_OVERHEAD
     classes = link_groups(

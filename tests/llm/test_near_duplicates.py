@@ -64,6 +64,13 @@ def test_odd_rows_chains_and_a_group_that_needs_tiles(spark):
     assert listed(found) == by_all_pairs(rows, 5)
 
 
+@pytest.mark.independent
+def test_thousands_of_repeats_of_a_row_with_a_near_copy(spark):
+    text = prose(1, 200)
+    found = find_near_duplicates(documents(spark, [(5, text)] * 5000 + [(3, edited(text, 0, 1))]))
+    assert listed(found.groupBy("doc_id", "component_id").count()) == [(3, 3, 1), (5, 3, 5000)]
+
+
 @pytest.mark.independent
 def test_an_id_with_two_texts_is_linked_for_either(spark):
     one, other = prose(1, 200), prose(2, 200)
