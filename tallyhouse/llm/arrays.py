@@ -82,9 +82,8 @@ def flat_bytes(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def binary_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """An Arrow array with the bytes of each row, without copying them."""
-    buffers = offsets.astype(
-        np.int64
-    ) * values.itemsize, np.ascontiguousarray(values).view(np.uint8)
+    bounds = offsets.astype(np.int64) * values.itemsize
+    buffers = bounds, np.ascontiguousarray(values).view(np.uint8)
     return pa.Array.from_buffers(
         pa.large_binary(), len(offsets) - 1, [None, *map(pa.py_buffer, buffers)]
     )

@@ -45,10 +45,8 @@ class HammingIndex:
     def miss_chance(self, similarity: float) -> float:
         """The chance that two sets of some similarity get signatures beyond the radius."""
         return sum(
-            comb(self.size, errors) * (1 - similarity) ** errors * similarity ** (
-                self.size - errors
-            )
-            for errors in range(self.radius + 1, self.size + 1)
+            comb(self.size, equal) * similarity**equal * (1 - similarity) ** (self.size - equal)
+            for equal in range(self.size - self.radius)
         )
 
     def sign(self, hashes: np.ndarray, offsets: np.ndarray) -> pa.Array:

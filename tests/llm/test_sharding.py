@@ -32,9 +32,8 @@ def test_unusable_sizes_are_refused(shards, size):
 
 @pytest.mark.independent
 def test_rows_are_placed_by_the_table_without_a_shuffle_or_python(spark):
-    placed, table = assign_shards(
-        spark.range(500), [3, 5, 8], "id", 101
-    ), fill_table([3, 5, 8], 101)
+    placed = assign_shards(spark.range(500), [3, 5, 8], "id", 101)
+    table = fill_table([3, 5, 8], 101)
     assert not re.search("Python|Arrow|RDD|hashpartitioning", physical_plan(placed))
     assert all(
         table[one % 101] == shard
