@@ -130,9 +130,8 @@ def run_streams(spark: SparkSession, parsed: argparse.Namespace) -> None:
         database=Database(spark, url, dict(parsed.database_property)) if url else None,
         kafka=Kafka(spark, servers, dict(parsed.kafka_option), names=names) if servers else None,
     )
-    files, known = InputStreams(
-        spark, parsed.input, parsed.files_per_batch, names=names
-    ), stream_jobs()
+    files = InputStreams(spark, parsed.input, parsed.files_per_batch, names=names)
+    known = stream_jobs()
 
     def jobs_in(folder: str) -> list[StreamJob]:
         replicated = ReplicatedStreams(spark, current_edition(spark, folder), names=names)

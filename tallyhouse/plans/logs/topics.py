@@ -22,9 +22,9 @@ from tallyhouse.sources.store import Store, Table
 
 UNREADABLE_RECORDS = Table("unreadable_records", f"{RECORD_SCHEMA}, status string")
 COMPACTED_RECORDS = Table(
-    "compacted_records", f"{RECORD_SCHEMA}, superseded bigint, shelf string", partition_by=(
-        "shelf",
-    )
+    "compacted_records",
+    f"{RECORD_SCHEMA}, superseded bigint, shelf string",
+    partition_by=("shelf",),
 )
 
 

@@ -174,9 +174,8 @@ class StreamJob(ABC):
     @cached_property
     def buckets(self) -> int:
         """The number of state buckets with which the job was first started."""
-        wanted = self.options.state_buckets or BUCKETS_PER_PARTITION * shuffle_partitions(
-            self.spark
-        )
+        usual = BUCKETS_PER_PARTITION * shuffle_partitions(self.spark)
+        wanted = self.options.state_buckets or usual
         return int(files.settle_text(self.spark, self.folder, "state_buckets", str(wanted)))
 
     def bucket(self, *key: Column | str) -> Column:
