@@ -48,9 +48,9 @@ def _exact_sum(name: str, frame: WindowSpec | None = None) -> Column:
 
 def running_sum(value: Column | Exact) -> Running:
     """The sum up to and including this row, in the value's own type."""
-    return Running(
-        value.stored(), _exact_sum
-    ) if isinstance(value, Exact) else Running(value, F.sum)
+    if isinstance(value, Exact):
+        return Running(value.stored(), _exact_sum)
+    return Running(value, F.sum)
 
 
 def row_count() -> Running:
@@ -79,6 +79,7 @@ class Timeline:
     order: tuple[str, ...]
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    hot_hashes: tuple[int, ...] = ()
     # Whether over a slice's worth of rows are equal in key and order, which no cut can part.
     has_crowded_point: bool = False
 
@@ -104,6 +105,19 @@ class Timeline:
     def is_cut(self) -> bool:
         return self.cuts is not None
 
+    def apart(
+        self, rows: DataFrame, scans: Callable[["Timeline", DataFrame], DataFrame]
+    ) -> DataFrame:
+        """Apply scans to the hot keys and to the others separately, so only the former are stored.
+
+        The others take the plan that they would have without any hot key. If there is one, ``rows``
+        is computed twice, each time under a filter on the key.
+        """
+        if not (self.is_cut and self.key):
+            return scans(self, rows)
+        is_hot, whole = self._key_hash().isin(*self.hot_hashes), Timeline(self.key, self.order)
+        return scans(whole, rows.where(~is_hot)).unionByName(scans(self, rows.where(is_hot)))
+
     def scan(
         self,
         rows: DataFrame,
@@ -193,6 +207,7 @@ class Timeline:
         return replace(
             self,
             cuts=rows.sparkSession.createDataFrame(cuts.drop_columns("crowded")),
+            hot_hashes=tuple(cuts["_key"].to_pylist()),
             most_cuts=max(len(points) for points in cuts["_cuts"]),
             has_crowded_point=any(cuts["crowded"].to_pylist()),
         )

@@ -147,13 +147,17 @@ def _sum_in_force(moments: DataFrame, values: DataFrame) -> DataFrame:
     """Add to each moment the sum of the last ``held`` value of each of its user's stocks."""
     values = materialize(values)
     timeline = Timeline.fit(values, CASH.key, ("ts", "stock_id"))
-    before = previous(F.col("held"))
-    moves = timeline.scan(values, within=["stock_id"], seeds_from=values, before=before)
-    sums = timeline.scan(moves, held=running_sum(Exact.of("held") - Exact.of("before")))
+    sums = timeline.apart(values, _summed_over_stocks)
     held, like = {"held": F.col("held")}, (moments, values)
     return join_as_of(moments, sums, CASH.key, held, order=timeline.order, like=like)
 
 
+def _summed_over_stocks(timeline: Timeline, values: DataFrame) -> DataFrame:
+    before = previous(F.col("held"))
+    moves = timeline.scan(values, within=["stock_id"], seeds_from=values, before=before)
+    return timeline.scan(moves, held=running_sum(Exact.of("held") - Exact.of("before")))
+
+
 def _values() -> list[Column]:
     cash, positions = F.col("cash_value"), F.col("position_value")
     return [cash, positions, (cash + positions).alias("total_value")]

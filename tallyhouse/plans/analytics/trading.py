@@ -59,21 +59,15 @@ def match_first_in_first_out(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     stays within the other side's grand total.
     """
     timeline = Timeline.fit(trades, POSITIONS.key, TRADE_ORDER)
-    bought, sold = exact(positive_part("quantity")), exact(negative_part("quantity"))
-    rows = timeline.scan(
-        _priced_trades(trades, quotes), bought=running_sum(bought), sold=running_sum(sold)
-    )
-    rows = timeline.scan(rows, backward=True, to_buy=running_sum(bought), to_sell=running_sum(sold))
-
+    rows = timeline.apart(_priced_trades(trades, quotes), _with_side_totals)
     size = F.abs("quantity")
 
     def unmatched(own: str, other: str, still_to_come: str) -> Column:
         ahead = Exact.of(own) - exact(size)
         return (Exact.of(other) + Exact.of(still_to_come) - ahead).double()
 
-    on_buying, on_selling = unmatched(
-        "bought", "sold", "to_sell"
-    ), unmatched("sold", "bought", "to_buy")
+    on_buying = unmatched("bought", "sold", "to_sell")
+    on_selling = unmatched("sold", "bought", "to_buy")
     left = F.when(F.col("quantity") > 0, on_buying).otherwise(on_selling)
     closed = F.signum("quantity") * F.least(size, positive_part(left))
     return (
@@ -120,6 +114,14 @@ def track_average_cost(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def _with_side_totals(timeline: Timeline, trades: DataFrame) -> DataFrame:
+    """The shares ``bought`` and ``sold`` up to each trade, and ``to_buy, to_sell`` from it on."""
+    bought = running_sum(exact(positive_part("quantity")))
+    sold = running_sum(exact(negative_part("quantity")))
+    so_far = timeline.scan(trades, bought=bought, sold=sold)
+    return timeline.scan(so_far, backward=True, to_buy=bought, to_sell=sold)
+
+
 def _priced_trades(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     priced = with_last_price(trades.where(F.col("quantity") != 0), usable_quotes(quotes))
     return complete_trades(priced.where(present("price")))

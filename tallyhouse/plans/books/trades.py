@@ -116,10 +116,13 @@ def _closing_rows(store: Store, book: Book, trades: DataFrame, open_missing: boo
     )
 
 
+def _with_running_legs(timeline: Timeline, trades: DataFrame) -> DataFrame:
+    paid = timeline.scan(trades, seeds_from=trades, paid=running_sum(exact(CASH_BOOK.leg())))
+    return timeline.scan(paid, within=["stock_id"], bought=running_sum(exact("quantity")))
+
+
 def _confirmations(store: Store, trades: DataFrame) -> DataFrame:
-    timeline = Timeline.fit(trades, ["uid"], ("ts", "trade_id"))
-    running = timeline.scan(trades, seeds_from=trades, paid=running_sum(exact(CASH_BOOK.leg())))
-    running = timeline.scan(running, within=["stock_id"], bought=running_sum(exact("quantity")))
+    running = Timeline.fit(trades, ["uid"], ("ts", "trade_id")).apart(trades, _with_running_legs)
     cash = store.read(CASH_BOOK.table).select("uid", "cash_value")
     held = store.read(POSITION_BOOK.table).select(*POSITIONS.key, F.col("quantity").alias("held"))
     return look_up(look_up(running, cash, CASH.key, "left"), held, POSITIONS.key, "left").select(

@@ -80,6 +80,17 @@ def test_only_hot_keys_are_cut_and_no_slice_is_much_above_a_fair_share(spark):
     assert max(size for *_, size in sizes) < 1.4 * count / 8
 
 
+def test_scans_apart_give_the_same_rows_and_store_only_those_of_hot_keys(spark):
+    def numbered(timeline, table):
+        return timeline.scan(table, number=row_count())
+
+    table = spark.range(60_000).selectExpr("if(id % 3 = 0, null, id % 1000) AS key", "id")
+    scanned = Timeline.fit(table, ["key"], ["id"]).apart(table, numbered)
+    assert_same_rows(scanned, numbered(Timeline(("key",), ("id",)), table))
+    stored = spark.read.parquet(*scanned.inputFiles())
+    assert rows(stored.groupBy("key").count()) == [(None, 20_000)]
+
+
 @pytest.mark.parametrize("forward", [False, True])
 @pytest.mark.parametrize("strict", [False, True])
 @pytest.mark.parametrize("or_first", [False, True])
@@ -195,6 +206,14 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_a_ring(spark):
     assert rows(found) == [(node, group[0]) for group in groups for node in group]
 
 
+def test_components_around_hubs_that_are_dealt_into_lanes(spark):
+    # The hubs are the least, a middle and the greatest node of their components.
+    groups = {0: range(900), 1500: range(1000, 1900), 2899: range(2000, 2900)}
+    edges = [(hub, spoke) for hub, spokes in groups.items() for spoke in spokes]
+    found = connected_components(spark.createDataFrame(edges * 2, "a bigint, b bigint"))
+    assert rows(found) == [(node, group[0]) for group in groups.values() for node in group]
+
+
 @pytest.mark.parametrize("threshold", [Fraction(3, 5), Fraction(1, 3)])
 def test_similar_sets_misses_no_pair_of_any_size(spark, threshold):
     random, sets = Random(0), []
