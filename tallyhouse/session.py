@@ -1,10 +1,18 @@
 """Spark session set-up, and running independent Spark actions side by side."""
 
+import os
+import shlex
+import shutil
+import sys
+import tempfile
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 from typing import Any
 
+import py4j
+import pyspark
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +54,8 @@ def build_session(
     for name, value in RECOMMENDED_SETTINGS.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+    if is_local(spark):
+        _start_workers_precompiled(spark)
     return spark
 
 
@@ -98,3 +108,24 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
         started = [pool.submit(inheritable_thread_target(spark)(run), one) for one in actions]
         return [action.result() for action in started]
+
+
+def _start_workers_precompiled(spark: SparkSession) -> None:
+    """Let local workers that run this same Python import the installed PySpark.
+
+    Spark puts a zipped copy first on their path, which has to be compiled in every new process, and
+    it starts one process for each stateful step of each streaming query.
+    """
+    context = spark.sparkContext
+    chosen = shutil.which(context.pythonExec)
+    if os.name != "posix" or not chosen or not os.path.samefile(chosen, sys.executable):
+        return
+    installed = os.pathsep.join(str(Path(one.__file__).parents[1]) for one in (pyspark, py4j))
+    launcher = Path(tempfile.mkdtemp(prefix="tallyhouse-")) / "python"
+    launcher.write_text(
+        f'#!/bin/sh\nexport PYTHONPATH={shlex.quote(installed)}:"$PYTHONPATH"\n'
+        f'exec {shlex.quote(chosen)} "$@"\n'
+    )
+    launcher.chmod(0o700)
+    if os.access(launcher, os.X_OK):
+        context.pythonExec = str(launcher)

@@ -1,13 +1,10 @@
 """Sessions and input folders shared by all tests."""
 
 import os
-import sys
 from concurrent.futures import ThreadPoolExecutor
 from inspect import signature
 from pathlib import Path
 
-import py4j
-import pyspark
 import pytest
 
 from tallyhouse.operators.timeline import MIN_ROWS_SETTING, SHARES_SETTING
@@ -18,22 +15,9 @@ from tests.building import write_tables
 TESTS_AT_ONCE = 5
 
 
-def quick_python(folder: Path) -> str:
-    """An interpreter for workers that imports the installed PySpark, not the zipped copy of it.
-
-    Spark starts one for every stateful step of every query, and would compile the copy each time.
-    """
-    installed = os.pathsep.join(str(Path(one.__file__).parents[1]) for one in (pyspark, py4j))
-    script = folder / "python"
-    script.write_text(f'#!/bin/sh\nPYTHONPATH="{installed}" exec "{sys.executable}" "$@"\n')
-    script.chmod(0o755)
-    return str(script)
-
-
 @pytest.fixture(scope="session")
 def base_spark(tmp_path_factory):
     folder = tmp_path_factory.mktemp("spark")
-    os.environ["PYSPARK_PYTHON"] = quick_python(folder)
     java_options = f"-XX:+UseParallelGC -Dderby.stream.error.file={folder / 'derby.log'}"
     session = build_session(
         "local[*]",
