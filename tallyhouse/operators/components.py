@@ -2,50 +2,71 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of passes
 grows with the logarithm of a chain's length, the edges never grow in number, and each step is an
-aggregate and a join, so no node's neighbours are ever gathered in one place.
+aggregate and a join. A large component ends as a star around one node, so the joins deal the edges
+of such *hubs* into lanes, and no node's neighbours are ever gathered in one task.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.columns import present
 from tallyhouse.operators.combine import stack
+from tallyhouse.session import shuffle_partitions
 from tallyhouse.sources.scratch import materialize
 
+# Lanes are smaller than a task's share, since hashing will put several of them in one task.
+LANES_PER_PARTITION = 8
+MIN_LANE_EDGES = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For each ``node`` with an edge to another, the least node of its ``component``.
 
     :param edges: two columns of node ids, in either direction.
     """
-    ends = edges.columns
+    ends, all_lanes = edges.columns, LANES_PER_PARTITION * shuffle_partitions(edges.sparkSession)
     edges = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    edges = materialize(edges.where(F.col("high") != F.col("low")).distinct())
-    while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    members = edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
-    centres = edges.select(F.col("low").alias("node"), F.col("low").alias("component"))
-    return stack(members, centres.distinct())
+    edges = edges.where(F.col("high") != F.col("low"))
+    # Only stars are left once every node that has a lesser neighbour has no other edge.
+    is_inner = present("least") & (F.col("degree") > 1)
+    while True:
+        edges = materialize(edges.distinct())
+        nodes = materialize(_nodes(edges))
+        n_inner, n_ends = nodes.agg(F.count_if(is_inner), F.sum("degree")).first()
+        if not n_inner:
+            return nodes.select("node", F.coalesce("least", "node").alias("component"))
+        # However large the graph, at most ``all_lanes`` nodes can have more than a lane's edges.
+        lanes = F.ceil(F.col("degree") / max(MIN_LANE_EDGES, n_ends / all_lanes))
+        hubs = F.broadcast(nodes.select("node", lanes.alias("lanes")).where("lanes > 1"))
+        drawn = edges.withColumn("draw", F.xxhash64("high", "low"))
+        edges = _small_star(_large_star(drawn, nodes, hubs), hubs)
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("high").agg(F.min("low").alias("least"))
+def _nodes(edges: DataFrame) -> DataFrame:
+    """Each node's ``degree``, and its ``least`` neighbour if that is less than itself."""
+    ends = stack(edges.toDF("node", "least"), edges.select(F.col("low").alias("node")))
+    return ends.groupBy("node").agg(F.min("least").alias("least"), F.count("*").alias("degree"))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame, hubs: DataFrame) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
-    least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    joined = _with_least(edges, "low", nodes.where(present("least")), hubs)
+    return joined.select("high", F.coalesce("least", "low").alias("low"), "draw")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: DataFrame) -> DataFrame:
     """Attach each node and its lesser neighbours to the least of them."""
+    nodes = edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
-    joined = edges.join(_least_neighbours(edges), "high")
-    return joined.select(moved.alias("high"), F.col("least").alias("low")).distinct()
+    joined = _with_least(edges, "high", nodes, hubs)
+    return joined.select(moved.alias("high"), F.col("least").alias("low"))
 
 
-def _are_stars(edges: DataFrame) -> bool:
-    """Whether every node that has a lesser neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    is_inner = (F.max("is_high") == 1) & (F.count("*") > 1)
-    return ends.groupBy("node").agg(is_inner.alias("is_inner")).where("is_inner").isEmpty()
+def _with_least(edges: DataFrame, end: str, nodes: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Add the ``least`` neighbour of one end of each edge. A hub's is copied to all its lanes."""
+    lanes = F.coalesce("lanes", F.lit(1))
+    dealt = edges.withColumn("node", F.col(end)).join(hubs, "node", "left")
+    copies = nodes.join(hubs, "node", "left").select(
+        "node", "least", F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane")
+    )
+    return dealt.withColumn("lane", F.pmod("draw", lanes)).join(copies, ["node", "lane"], "left")
