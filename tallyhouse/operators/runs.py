@@ -20,14 +20,7 @@ def find_runs(
     one. A record's time is the greatest ``ts`` so far, so that periods never run backwards.
     """
     values = [name for name in log.columns if name not in key]
-    timeline = Timeline.fit(log, key, order)
-    marked = timeline.scan(
-        distinct_records(log, key).withColumn("_state", state),
-        seeds_from=log.withColumn("_state", state),
-        _before=previous(F.struct("_state")),
-        _time=running_max(F.col("ts")),
-    ).withColumn("_turns", ~F.col("_state").eqNullSafe(F.col("_before._state")))
-    marked = timeline.scan(marked, _last_turn=previous(F.when(F.col("_turns"), F.col("seq"))))
+    marked = Timeline.fit(log, key, order).apart(log.withColumn("_state", state), _with_turns)
 
     # A record plays up to two parts: a member of its own run, and the end of the run before it.
     is_member = F.col("_is_member")
@@ -46,3 +39,14 @@ def find_runs(
             *named(aggregates),
         )
     )
+
+
+def _with_turns(timeline: Timeline, log: DataFrame) -> DataFrame:
+    """The distinct records, with whether each turns the state and which did so last before it."""
+    marked = timeline.scan(
+        distinct_records(log, timeline.key),
+        seeds_from=log,
+        _before=previous(F.struct("_state")),
+        _time=running_max(F.col("ts")),
+    ).withColumn("_turns", ~F.col("_state").eqNullSafe(F.col("_before._state")))
+    return timeline.scan(marked, _last_turn=previous(F.when(F.col("_turns"), F.col("seq"))))
