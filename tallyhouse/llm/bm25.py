@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh32_intdigest
 
-from tallyhouse.llm.arrays import flat_bytes, owners, ranges, run_offsets
+from tallyhouse.llm.arrays import binary_array, flat_bytes, numbers, owners, ranges, run_offsets
 from tallyhouse.llm.batches import Batches, Columns, map_slices
 
 TERM_BITS = 20
@@ -22,6 +22,11 @@ TERM_BITS = 20
 SATURATION, LENGTH_EFFECT = 1.2, 0.75
 # A seed's query is its most telling words; the common ones would touch every document for nothing.
 QUERY_TERMS = 32
+# Weights are multiples of this, so their sums are exact and ties are ties in any order of adding.
+WEIGHT_STEP = 2.0**-24
+# Terms that join this share of all pairs of query and document are added faster as a matrix
+# product, which has room for so many of them. All other terms are added list by list.
+DENSE_SHARE, DENSE_TERMS = 0.004, 1024
 
 
 class Postings(NamedTuple):
@@ -36,6 +41,21 @@ class Postings(NamedTuple):
     def offsets(self) -> np.ndarray:
         return np.searchsorted(self.row, np.arange(len(self.n_tokens) + 1))
 
+    def columns(self) -> Columns:
+        """``terms, counts, n_tokens`` with one row per document."""
+        offsets = self.offsets
+        return {
+            "terms": binary_array(self.term.astype(np.int32), offsets),
+            "counts": binary_array(self.count.astype(np.int32), offsets),
+            "n_tokens": self.n_tokens,
+        }
+
+    @classmethod
+    def from_columns(cls, batch: pa.RecordBatch) -> "Postings":
+        (terms, bounds), (counts, _) = flat_bytes(batch["terms"]), flat_bytes(batch["counts"])
+        terms, counts = terms.view(np.int32).astype(np.int64), counts.view(np.int32)
+        return cls(owners(bounds // 4), terms, counts, numbers(batch["n_tokens"]))
+
 
 class TermReader:
     """Joins tokens into words, regardless of case and of a leading space."""
@@ -70,32 +90,29 @@ class TermReader:
 
 @dataclass(frozen=True)
 class Statistics:
-    """For each term, how many ``documents`` hold it and how many ``tokens`` they have."""
+    """For each term, how many ``documents`` hold it."""
 
     n_documents: int
     n_tokens: int
     documents: np.ndarray
-    tokens: np.ndarray
 
     @classmethod
     def of(cls, encoded: DataFrame, reader: TermReader) -> "Statistics":
         """Count over all rows of ``ids, n_tokens``."""
 
         def count(batches: Batches) -> Iterator[Columns]:
-            documents, tokens = np.zeros((2, 1 << TERM_BITS), np.int64)
+            documents = np.zeros(1 << TERM_BITS, np.int64)
             for batch in batches:
-                postings = reader.read(batch["ids"])
-                np.add.at(documents, postings.term, 1)
-                np.add.at(tokens, postings.term, postings.n_tokens[postings.row])
+                np.add.at(documents, reader.read(batch["ids"]).term, 1)
             terms = np.flatnonzero(documents)
-            yield {"term": terms, "documents": documents[terms], "tokens": tokens[terms]}
+            yield {"term": terms, "documents": documents[terms]}
 
-        counted = map_slices(encoded.select("ids"), count, "term int, documents long, tokens long")
-        found = counted.groupBy("term").sum("documents", "tokens").toArrow()
-        tables = np.zeros((2, 1 << TERM_BITS), np.float32)
-        tables[:, found[0].to_numpy()] = found[1].to_numpy(), found[2].to_numpy()
+        counted = map_slices(encoded.select("ids"), count, "term int, documents long")
+        found = counted.groupBy("term").sum("documents").toArrow()
+        holders = np.zeros(1 << TERM_BITS, np.float32)
+        holders[found[0].to_numpy()] = found[1].to_numpy()
         n_documents, n_tokens = encoded.agg(F.count("*"), F.sum("n_tokens")).first()
-        return cls(n_documents, n_tokens or 0, *tables)
+        return cls(n_documents, n_tokens or 0, holders)
 
     def weigh(self, postings: Postings) -> np.ndarray:
         """What each posting adds to its document's score for a query with its term."""
@@ -110,11 +127,12 @@ class InvertedIndex:
     """The postings of one shard by term, weighted by the statistics of the whole corpus."""
 
     def __init__(self, postings: Postings, statistics: Statistics):
-        weights = statistics.weigh(postings)
+        weights = np.ceil(statistics.weigh(postings) / WEIGHT_STEP) * WEIGHT_STEP
         by_term = np.sort(postings.term << 32 | np.arange(len(weights)))
         order, lists = by_term & 0xFFFFFFFF, run_offsets(by_term >> 32)
         self._rows, self._weights = postings.row[order], weights[order]
         self._starts, self._lengths = lists[:-1], np.diff(lists)
+        self._terms = by_term[self._starts] >> 32
         self._list_of = np.empty(len(order), np.int64)
         self._list_of[order] = owners(lists)
         # A term that no other document of the shard has would find nothing.
@@ -131,6 +149,38 @@ class InvertedIndex:
         scores = np.bincount(self._rows[hits], self._weights[hits], len(self._offsets) - 1)
         return scores.astype(float, copy=False)
 
+    def score_tiles(
+        self, terms: np.ndarray, offsets: np.ndarray, tile: int
+    ) -> Iterator[np.ndarray]:
+        """The scores of every document for queries of distinct terms, ``tile`` rows at a time."""
+        n_queries, n_documents = len(offsets) - 1, len(self._offsets) - 1
+        pairs = np.bincount(terms, minlength=1 << TERM_BITS)[self._terms] * self._lengths
+        dense = np.flatnonzero(pairs > DENSE_SHARE * n_queries * n_documents)
+        dense = dense[np.argsort(pairs[dense])[-DENSE_TERMS:]]
+        matrix = self._add_lists(np.arange(len(dense)), dense, len(dense))
+        # By term: its list, or -1 for none, or below that its row of the matrix.
+        places = np.full(1 << TERM_BITS, -1, np.int32)
+        places[self._terms] = np.arange(len(self._terms))
+        places[self._terms[dense]] = -2 - np.arange(len(dense))
+        for first in range(0, n_queries, tile):
+            bounds = offsets[first : first + tile + 1]
+            queries, found = owners(bounds), places.take(terms[bounds[0] : bounds[-1]])
+            listed, common = np.flatnonzero(found >= 0), np.flatnonzero(found < -1)
+            asked = np.zeros((len(bounds) - 1, len(dense)))
+            asked[queries[common], -2 - found[common]] = 1
+            scores = asked @ matrix
+            scores += self._add_lists(queries[listed], found[listed], len(asked))
+            yield scores
+
+    def _add_lists(self, targets: np.ndarray, lists: np.ndarray, n_rows: int) -> np.ndarray:
+        """A matrix with a column per document, and each list's weights added to its target row."""
+        n_documents, lengths = len(self._offsets) - 1, self._lengths.take(lists)
+        hits = ranges(self._starts.take(lists), lengths)
+        cells = np.repeat(targets * n_documents, lengths)
+        cells += self._rows.take(hits)
+        sums = np.bincount(cells, self._weights.take(hits), n_rows * n_documents)
+        return sums.astype(float, copy=False).reshape(n_rows, n_documents)
+
 
 def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """Wrapping sums from each start to the next."""

@@ -3,46 +3,40 @@
 See Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization"
 (2023). The document that opens a window is its seed. A BM25 index returns the seed's best unused
 neighbours, which fill the window in that order. The one that does not fit is cut, and its rest
-seeds the next window, so only the last window of a shard has any padding.
+seeds a later window, so only the very last window has any padding.
 
-The index is sharded by document, and one task owns each shard, which is what makes "unused" exact.
-A document goes to the shard of one of its words, drawn by a weighted minimum hash. The more BM25
-weight two documents have in common, the likelier they draw the same word and so can meet.
+The index is sharded by document, and every seed searches all shards (see ``neighbours``). Once the
+unused documents fit one shard, one task packs them together with the rests that still wait.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.arrays import (
-    binary_array,
-    flat_bytes,
-    numbers,
-    ranges,
-    run_offsets,
-    scramble,
-)
-from tallyhouse.llm.batches import Batches, Columns, group_offsets, map_groups, map_slices
-from tallyhouse.llm.bm25 import InvertedIndex, Statistics, TermReader
+from tallyhouse.llm.arrays import binary_array, flat_bytes, numbers, offsets_of, ranges
+from tallyhouse.llm.batches import Batches, Columns, gathered, map_groups, map_slices
+from tallyhouse.llm.bm25 import InvertedIndex, Postings, Statistics, TermReader
 from tallyhouse.llm.corpus import identified, stored, texts_of
 from tallyhouse.llm.encoding import ByteVocabulary, Encoder
+from tallyhouse.llm.neighbours import CorpusIndex, WindowFiller
 
 SEQUENCE_TOKENS = 1024
 END_ID = 0
 SHARD_TOKENS = 2 << 20
 ENCODE_BYTES = 6 << 20
+STORED_SPANS = 1 << 19
 ID_TYPE = np.dtype("<u4")
 
 _PIECES = (
     "doc_id long, copy int, start long, length long, doc_tokens long, "
     "sequence_id long, offset long, ids binary"
 )
+_SPANS = ["number", "start", "end", "turn", "offset"]
 
 
 def pack_documents(
@@ -61,20 +55,23 @@ def pack_documents(
     Rows that share a ``doc_id`` are all packed. Repeated rows are numbered by ``copy`` from 0, and
     are not retrieved for each other. Among equal scores, or with no match, the least ``doc_id``
     comes next. Rows without one are left out, other columns are ignored, and no rows give no rows.
+
+    Every seed is scored against all unused documents, so the work grows with the square of their
+    number. ``shard_tokens`` bounds what a task indexes at once, not what a seed can find.
     """
     vocabulary = ByteVocabulary(tokenizer_file)
     texts = texts_of(
         identified(documents).select("doc_id", F.make_valid_utf8("text").alias("text"))
     )
     kernel = partial(_encode, vocabulary=vocabulary, end_id=end_id)
+    encoded = map_slices(texts, kernel, "doc_id long, ids binary, n_tokens long", ENCODE_BYTES)
     encoded = stored(
-        map_slices(texts, kernel, "doc_id long, ids binary, n_tokens long", ENCODE_BYTES)
+        encoded.withColumns({"row": F.monotonically_increasing_id(), "digest": F.xxhash64("ids")})
     )
 
     reader = TermReader(vocabulary.spellings(), vocabulary.id_type)
     packer = _Packer(reader, Statistics.of(encoded, reader), sequence_tokens, shard_tokens)
-    routed = map_slices(encoded, packer.route, "shard long, doc_id long, ids binary")
-    return map_groups(routed, ["shard"], packer.pack, _PIECES)
+    return packer.pack(encoded)
 
 
 def assemble_sequences(
@@ -111,46 +108,72 @@ class _Packer:
     sequence_tokens: int
     shard_tokens: int
 
-    def route(self, batches: Batches) -> Iterator[Columns]:
-        """Choose shards. A word whose documents could crowd one shard is spread over several."""
-        n_shards = self.statistics.n_tokens // self.shard_tokens + 1
+    def pack(self, encoded: DataFrame) -> DataFrame:
+        spark = encoded.sparkSession
+        copy = F.row_number().over(Window.partitionBy("doc_id").orderBy("digest", "row")) - 1
+        listed = encoded.select("row", "doc_id", "n_tokens", copy.alias("copy")).toArrow()
+        listed = listed.sort_by([("copy", "ascending"), ("doc_id", "ascending")])
+        listed = listed.append_column("number", pa.array(np.arange(len(listed))))
+        numbering = stored(spark.createDataFrame(listed.select(["row", "number", "copy"])))
+        postings = self._postings(encoded, numbering)
+
+        doc_ids, copies, lengths = (
+            listed[name].to_numpy() for name in ("doc_id", "copy", "n_tokens")
+        )
+        filler = WindowFiller(doc_ids, copies, lengths, self.sequence_tokens)
+        sweeps = filler.sweeps(CorpusIndex(postings, self.statistics, self.shard_tokens))
+
+        def table(spans: np.ndarray) -> DataFrame:
+            rows = spark.createDataFrame(pa.table(list(spans.T), names=_SPANS))
+            return stored(rows.join(numbering, "number"))
+
+        def with_ids(spans: DataFrame) -> DataFrame:
+            size, start = self.reader.id_type.itemsize, F.col("start")
+            ids = F.substring("ids", start * size + 1, (F.col("end") - start) * size)
+            return encoded.join(spans, "row").withColumn("ids", ids)
+
+        settled = [table(spans) for spans in gathered(sweeps, STORED_SPANS)]
+        left = np.flatnonzero(filler.placed < lengths)
+        columns = np.broadcast_arrays(left, filler.placed[left], lengths[left], filler.turn, 0)
+        last = F.broadcast(table(np.column_stack(columns)))
+        terms = postings.drop("n_tokens").join(last, "number", "left_semi")
+        pieces = map_groups(with_ids(last).join(terms, "number"), ["turn"], self._finish, _PIECES)
+        if settled:
+            spans = with_ids(reduce(DataFrame.union, settled).hint("shuffle_hash"))
+            pieces = pieces.union(map_slices(spans, self._cut, _PIECES))
+        return pieces
+
+    def _postings(self, encoded: DataFrame, numbering: DataFrame) -> DataFrame:
+        """``number, terms, counts, n_tokens``, dealt evenly into a file per core."""
+
+        def read(batches: Batches) -> Iterator[Columns]:
+            for batch in batches:
+                yield {"row": batch["row"], **self.reader.read(batch["ids"]).columns()}
+
+        schema = "row long, terms binary, counts binary, n_tokens long"
+        n_files = encoded.sparkSession.sparkContext.defaultParallelism
+        postings = map_slices(encoded.select("row", "ids"), read, schema)
+        numbered = postings.join(numbering.hint("shuffle_hash"), "row").drop("row", "copy")
+        return stored(numbered.repartition(n_files, "number"))
+
+    def _cut(self, batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            topics = self._topics(batch["ids"])
-            lanes = (4 * self.statistics.tokens[topics] // self.shard_tokens + 1).astype(np.uint64)
-            draws = scramble(numbers(batch["doc_id"]))
-            homes = np.where(topics < 0, draws, scramble(~topics) + draws % lanes)
-            shards = (homes % np.uint64(n_shards)).view(np.int64)
-            yield {"shard": shards, "doc_id": batch["doc_id"], "ids": batch["ids"]}
-
-    def pack(self, batches: Batches) -> Iterator[Columns]:
+            yield self._pieces(batch, numbers(batch["offset"]))
+
+    def _finish(self, batches: Batches) -> Iterator[Columns]:
+        """Pack all that is left, which comes as one group."""
         for batch in batches:
-            for first, end in pairwise(group_offsets(batch, ["shard"])):
-                shard = batch[first:end].sort_by([("doc_id", "ascending"), ("ids", "ascending")])
-                copies = ranges(0, np.diff(run_offsets(numbers(shard["doc_id"]))))
-                order = self._retrieval_order(shard["ids"], copies)
-                yield self._pieces(shard.take(order), copies[order])
-
-    def _topics(self, ids: pa.Array) -> np.ndarray:
-        """A term drawn for each document from those that others have too; -1 if there is none.
-
-        Every term has one exponential waiting time in all documents, which its weight shortens.
-        """
-        postings = self.reader.read(ids)
-        shared = np.flatnonzero(self.statistics.documents[postings.term] > 1)
-        rows, terms = postings.row[shared], postings.term[shared]
-        waits = -np.log(scramble(terms) / 2.0**64) / self.statistics.weigh(postings)[shared]
-        shortest, topics = np.full(len(ids), np.inf), np.full(len(ids), -1)
-        np.minimum.at(shortest, rows, waits)
-        wins = waits == shortest[rows]
-        topics[rows[wins]] = terms[wins]
-        return topics
-
-    def _retrieval_order(self, ids: pa.Array, copies: np.ndarray) -> list[int]:
-        postings = self.reader.read(ids)
-        index, lengths = InvertedIndex(postings, self.statistics), postings.n_tokens.tolist()
+            spans = batch.sort_by("number")
+            lengths = numbers(spans["end"]) - numbers(spans["start"])
+            order = self._retrieval_order(spans, lengths.tolist())
+            yield self._pieces(spans.take(order), offsets_of(lengths[order])[:-1])
+
+    def _retrieval_order(self, spans: pa.RecordBatch, lengths: list[int]) -> list[int]:
+        index = InvertedIndex(Postings.from_columns(spans), self.statistics)
+        copies = numbers(spans["copy"])
         order, filled = [], 0
         # All first copies are placed before any second one, which would be their best match.
-        for copy in range(copies.max() + 1):
+        for copy in np.unique(copies):
             barred = np.where(copies == copy, 0.0, -np.inf)
             scores = barred.copy()
             for _ in range(np.count_nonzero(copies == copy)):
@@ -162,20 +185,22 @@ class _Packer:
                 filled = (filled + lengths[best]) % self.sequence_tokens
         return order
 
-    def _pieces(self, shard: pa.RecordBatch, copies: np.ndarray) -> Columns:
-        """Cut documents that lie end to end wherever a document or a sequence ends."""
-        data, bounds = flat_bytes(shard["ids"])
-        ids, offsets = data.view(self.reader.id_type), bounds // self.reader.id_type.itemsize
-        cuts = np.union1d(offsets, np.arange(0, len(ids), self.sequence_tokens))
-        rows = np.searchsorted(offsets, cuts[:-1], "right") - 1
-        sequences, places = np.divmod(cuts[:-1], self.sequence_tokens)
+    def _pieces(self, spans: pa.RecordBatch, offsets: np.ndarray) -> Columns:
+        """Cut spans of documents, which lie at ``offsets`` in their turns, where sequences end."""
+        size, starts = self.sequence_tokens, numbers(spans["start"])
+        ends = offsets + numbers(spans["end"]) - starts
+        counts = (ends - 1) // size - offsets // size + 1
+        rows, sequences = np.repeat(np.arange(len(spans)), counts), ranges(offsets // size, counts)
+        cuts = np.maximum(sequences * size, offsets[rows])
+        lengths = np.minimum((sequences + 1) * size, ends[rows]) - cuts
+        ids = flat_bytes(spans["ids"])[0].view(self.reader.id_type)
         return {
-            "doc_id": shard["doc_id"].take(rows),
-            "copy": copies[rows],
-            "start": cuts[:-1] - offsets[rows],
-            "length": np.diff(cuts),
-            "doc_tokens": np.diff(offsets)[rows],
-            "sequence_id": shard["shard"][0].as_py() << 32 | sequences,
-            "offset": places,
-            "ids": binary_array(ids.astype(ID_TYPE), cuts),
+            "doc_id": spans["doc_id"].take(rows),
+            "copy": spans["copy"].take(rows),
+            "start": (starts - offsets)[rows] + cuts,
+            "length": lengths,
+            "doc_tokens": spans["n_tokens"].take(rows),
+            "sequence_id": numbers(spans["turn"])[rows] << 32 | sequences,
+            "offset": cuts % size,
+            "ids": binary_array(ids.astype(ID_TYPE), offsets_of(lengths)),
         }

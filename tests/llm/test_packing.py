@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import binary_array
 from tallyhouse.llm.bm25 import InvertedIndex, Statistics, TermReader
 from tallyhouse.llm.encoding import ByteVocabulary, Encoder
+from tallyhouse.llm.neighbours import WindowFiller
 from tallyhouse.llm.packing import assemble_sequences, pack_documents
 from tallyhouse.llm.queries import PACKING_TOKENIZER, packed_pieces
 from tallyhouse.llm.token_counts import tokenizer_file
@@ -106,6 +107,85 @@ def test_windows_gather_documents_of_one_topic(spark):
     assert np.mean([topic_of[one.doc_id] == topic_of[other.doc_id] for one, other in pairs]) > 0.6
 
 
+def all_scores(texts):
+    """BM25 of every text for all terms of every other, straight from the formula."""
+    ids = [ids_of(text).astype(vocabulary().id_type) for text in texts]
+    reader = TermReader(vocabulary().spellings(), vocabulary().id_type)
+    postings = reader.read(pa.array([one.tobytes() for one in ids]))
+    terms, columns = np.unique(postings.term, return_inverse=True)
+    counts = np.zeros((len(texts), len(terms)))
+    counts[postings.row, columns] = postings.count
+    holders, lengths = (counts > 0).sum(0), np.array([[len(one)] for one in ids])
+    rarity = np.log(1 + (len(texts) - holders + 0.5) / (holders + 0.5))
+    weights = rarity * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    return (counts > 0) @ weights.T
+
+
+def assert_best_neighbours(pieces, texts):
+    """In order of sequence, no window passes over an unused document that scores higher."""
+    scores, unused = all_scores(texts), np.ones(len(texts), bool)
+    for _, (seed, *neighbours) in sorted(sequences_of(pieces).items()):
+        unused[seed.doc_id] = False
+        for piece in neighbours:
+            best = scores[seed.doc_id, unused].max(initial=0)
+            assert scores[seed.doc_id, piece.doc_id] >= best * (1 - 1e-5)
+            unused[piece.doc_id] = False
+    assert not unused.any()
+
+
+@pytest.mark.independent
+def test_seeds_find_their_best_unused_neighbours_in_any_shard(spark):
+    texts = [prose(n, 5 + n % 25) for n in range(240)] + [prose("crowd", 20)] * 40
+    frame = documents(spark, list(enumerate(texts)))
+    packed = pack_documents(frame, tokenizer_file(PACKING_TOKENIZER), 128, shard_tokens=2000)
+    pieces = packed.collect()
+    assert_best_neighbours(pieces, texts)
+    sizes = sorted(sum(one.length for one in own) for own in sequences_of(pieces).values())
+    assert set(sizes[1:]) == {128}
+
+
+def test_seeds_that_lose_their_neighbours_ask_again(monkeypatch):
+    class SameForAll:
+        shard_tokens = 200
+
+        def rank(self, seeds, eligible, depth):
+            return np.tile(np.flatnonzero(eligible)[::-1][:depth], (len(seeds), 1))
+
+    monkeypatch.setattr("tallyhouse.llm.neighbours.RANKED_PLACES", 20)
+    lengths = np.arange(500) % 7 + 1
+    filler = WindowFiller(np.arange(500), np.zeros(500, int), lengths, 32)
+    spans = np.concatenate(list(filler.sweeps(SameForAll())))
+    number, start, end, turn, offset = spans.T
+    neighbours = number[offset > 0].tolist()
+    assert neighbours == list(range(499, 499 - len(neighbours), -1))
+    assert set(np.bincount(turn, end - start)) == {32}
+    assert lengths[filler.placed == 0].sum() <= 200
+
+
+@pytest.mark.parametrize("draw", range(20))
+def test_repeated_rows_are_placed_once_and_not_retrieved_for_each_other(draw):
+    copies, doc_ids = np.divmod(np.arange(160), 40)
+    chance = np.random.default_rng(draw)
+    lengths, places = chance.integers(1, 50, 40)[doc_ids], chance.random(40)[doc_ids]
+
+    class Nearest:
+        shard_tokens = 64
+
+        def rank(self, seeds, eligible, depth):
+            pool = np.flatnonzero(eligible)
+            return pool[np.abs(places[seeds, None] - places[pool]).argsort()[:, :depth]]
+
+    filler = WindowFiller(doc_ids, copies, lengths, 32)
+    placed = np.zeros_like(lengths)
+    for number, start, end, _, offset in np.concatenate(list(filler.sweeps(Nearest()))):
+        assert placed[number] == start < end
+        placed[number] = end
+        if offset == 0:
+            seed = number
+        elif doc_ids[number] == doc_ids[seed]:
+            assert placed[copies == copies[number]].all()
+
+
 @pytest.mark.independent
 def test_scores_are_those_of_the_bm25_formula(spark):
     texts = ["red fox red hen", "The fox, the dog", "dog eats fish today", "red", "?"]
