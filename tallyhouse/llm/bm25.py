@@ -20,8 +20,6 @@ from tallyhouse.llm.batches import Batches, Columns, map_slices
 TERM_BITS = 20
 # The customary values of BM25's k1 and b.
 SATURATION, LENGTH_EFFECT = 1.2, 0.75
-# A seed's query is its most telling words; the common ones would touch every document for nothing.
-QUERY_TERMS = 32
 # Weights are multiples of this, so their sums are exact and ties are ties in any order of adding.
 WEIGHT_STEP = 2.0**-24
 # Terms that join this share of all pairs of query and document are added faster as a matrix
@@ -135,19 +133,12 @@ class InvertedIndex:
         self._terms = by_term[self._starts] >> 32
         self._list_of = np.empty(len(order), np.int64)
         self._list_of[order] = owners(lists)
-        # A term that no other document of the shard has would find nothing.
-        self._telling = weights * (self._lengths[self._list_of] > 1)
         self._offsets = postings.offsets
 
     def scores(self, seed: int) -> np.ndarray:
-        """The BM25 score of every document for the query of one of them."""
-        own = slice(self._offsets[seed], self._offsets[seed + 1])
-        lists, telling = self._list_of[own], self._telling[own]
-        if len(lists) > QUERY_TERMS:
-            lists = lists[telling >= np.partition(telling, -QUERY_TERMS)[-QUERY_TERMS]]
-        hits = ranges(self._starts[lists], self._lengths[lists])
-        scores = np.bincount(self._rows[hits], self._weights[hits], len(self._offsets) - 1)
-        return scores.astype(float, copy=False)
+        """The BM25 score of every document for all the terms of one of them."""
+        lists = self._list_of[self._offsets[seed] : self._offsets[seed + 1]]
+        return self._add_lists(np.zeros_like(lists), lists, 1)[0]
 
     def score_tiles(
         self, terms: np.ndarray, offsets: np.ndarray, tile: int

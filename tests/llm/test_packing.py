@@ -144,6 +144,16 @@ def test_seeds_find_their_best_unused_neighbours_in_any_shard(spark):
     assert set(sizes[1:]) == {128}
 
 
+@pytest.mark.independent
+@pytest.mark.parametrize("shard_tokens", [8000, 1 << 20])
+def test_long_seeds_ask_with_all_their_words(spark, shard_tokens):
+    texts = [prose(n, 80 + n) for n in range(80)]
+    assert min(len(set(text.split())) for text in texts) > 50
+    frame = documents(spark, list(enumerate(texts)))
+    packed = pack_documents(frame, tokenizer_file(PACKING_TOKENIZER), shard_tokens=shard_tokens)
+    assert_best_neighbours(packed.collect(), texts)
+
+
 def test_seeds_that_lose_their_neighbours_ask_again(monkeypatch):
     class SameForAll:
         shard_tokens = 200
