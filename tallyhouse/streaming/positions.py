@@ -12,7 +12,7 @@ from tallyhouse.plans.basics import usable_quotes
 from tallyhouse.sources.logs import BatchLog
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import steps
-from tallyhouse.streaming.accounts import as_items, in_lanes
+from tallyhouse.streaming.accounts import as_items, in_lanes, with_lanes
 from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
 from tallyhouse.streaming.replays import replay
 from tallyhouse.streaming.state import stateful
@@ -40,7 +40,7 @@ class PositionValueJob(TimedJob):
 
     def plan(self, positions: DataFrame, quotes: DataFrame) -> DataFrame:
         due = latest(as_items(stack(positions, quotes)), [*steps.BALANCE, "seq", "ts"])
-        rows = in_lanes(due, self.buckets)
+        rows = in_lanes(with_lanes(due, self.buckets), self.buckets)
         priced = stateful(rows, F.col("bucket"), steps.price_changes, rows.drop("bucket").schema)
         return priced.withColumn("stock_id", F.substr("item", F.lit(2))).drop("item")
 

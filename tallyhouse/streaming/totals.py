@@ -19,7 +19,14 @@ from tallyhouse.operators.combine import stack
 from tallyhouse.plans.basics import balance_records, usable_quotes
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.streaming import steps
-from tallyhouse.streaming.accounts import MOVES, as_items, asset_moves, in_lanes
+from tallyhouse.streaming.accounts import (
+    MOVES,
+    as_items,
+    asset_moves,
+    in_lanes,
+    route_quotes,
+    with_lanes,
+)
 from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
 from tallyhouse.streaming.replays import replay
 from tallyhouse.streaming.state import stateful
@@ -42,11 +49,14 @@ def running_assets(records: DataFrame, buckets: int, at_market: bool) -> DataFra
     :param at_market: value holdings at the newest quote, rather than at that of their own time. A
         user with only unquoted holdings then has a row too.
     """
+    rows = as_items(records)
+    if at_market:
+        rows = with_lanes(rows, buckets)
+    else:
+        rows = route_quotes(rows, buckets, steps.route_arrivals)
     # Of a balance only the newest record matters, and at market prices the same goes for quotes.
     is_history = present("price") & F.lit(not at_market)
-    rows = in_lanes(as_items(records), buckets).withColumn(
-        "kept_seq", F.when(is_history, F.col("seq"))
-    )
+    rows = in_lanes(rows, buckets).withColumn("kept_seq", F.when(is_history, F.col("seq")))
     step = partial(steps.revalue, at_market=at_market)
     combine = partial(steps.newest, key=["bucket", *steps.BALANCE, "kept_seq"])
     valued = stateful(rows, F.col("bucket"), step, MOVES, combine=combine)

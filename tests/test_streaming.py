@@ -11,6 +11,7 @@ from tallyhouse.operators.latest import latest
 from tallyhouse.sources.inputs import Inputs, InputStreams
 from tallyhouse.sources.logs import Topic
 from tallyhouse.sources.store import Store
+from tallyhouse.streaming import steps
 from tallyhouse.streaming.accounts import AssetJob, ProfitJob, user_asset_job
 from tallyhouse.streaming.cutoff import CUTOFF_OPTIONS, CutoffAssetJob
 from tallyhouse.streaming.job import StreamOptions
@@ -440,3 +441,31 @@ def test_each_request_is_answered_once_from_the_tables_as_they_stand(spark, tmp_
         answers, "request_id", "status", "total_value"
     ) == [(1, "empty", None), (2, "found", 5)]
     assert assets.job().store().commits == commits
+
+
+def count_rows_into(spark, monkeypatch, name):
+    """An accumulator of the rows that a stateful step is given."""
+    step, counted = getattr(steps, name), spark.sparkContext.accumulator(0)
+
+    def counting(bucket, arrived, **options):
+        counted.add(len(arrived))
+        return step(bucket, arrived, **options)
+
+    monkeypatch.setattr(steps, name, counting)
+    return counted
+
+
+def busy_stock(step_seconds=1):
+    """A thousand quotes of one stock, each priced at its time, and two holders."""
+    return {
+        "quote_log": [quote(n, n * step_seconds, "A", 1.0 * n * step_seconds) for n in range(1000)],
+        "position_log": [position(1, 100.5, 1, "A", 2.0), position(2, 950, 2, "A", 1.0)],
+    }
+
+
+def test_the_cutoff_sends_holders_only_the_quotes_that_they_need(spark, tmp_path, monkeypatch):
+    sent, tables = count_rows_into(spark, monkeypatch, "revalue"), busy_stock()
+    feed = Feed(spark, tmp_path, CutoffAssetJob, CUTOFF_OPTIONS)
+    feed.deliver(position_log=[tables["position_log"].pop(0)])
+    assert rows(feed.deliver(**tables), "uid", "total_value") == [(1, 200), (2, 950)]
+    assert 0 < sent.value < 20
