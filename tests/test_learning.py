@@ -20,10 +20,14 @@ from tallyhouse.plans.learning.profiles import (
     unusual_account_scores,
 )
 from tallyhouse.plans.learning.recommendations import (
+    PULL_UNITS,
+    PULL_WEIGHTS,
     RECOMMENDATION_QUALITY,
+    find_candidates,
     learn_pulls,
     rank_by_popularity,
     stock_recommendations,
+    suggest,
 )
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.store import Store
@@ -172,3 +176,25 @@ def test_every_two_stocks_of_a_user_count_however_many_they_have(spark):
 
 def test_users_with_few_candidates_get_them_all(slicing_spark, awkward_dir):
     check_suggestions(stock_recommendations(slicing_spark, str(awkward_dir)), awkward_dir)
+
+
+def test_few_candidates_are_kept_yet_the_lists_are_those_of_all_stocks(spark, monkeypatch):
+    held = np.random.default_rng(0).random((60, 300)) < 0.06
+    held[0] = True
+    together = held.T.astype(int) @ held
+    monkeypatch.setattr(
+        "tallyhouse.plans.learning.recommendations.TILE_PULLS", int((together > 0).sum()) - 400
+    )
+    pairs = [(int(uid), f"{stock:03d}") for uid, stock in np.argwhere(held)]
+    candidates = find_candidates(spark.createDataFrame(pairs, ["uid", "stock_id"]))
+    assert candidates.count() < held.size / 4
+
+    pulls = held @ np.floor(together / held.sum(0)[:, None] * PULL_UNITS) / PULL_UNITS
+    expected = [
+        (weight, uid, place, f"{stock:03d}")
+        for weight in PULL_WEIGHTS
+        for uid, scores in enumerate(np.where(held, -1, weight * pulls + held.mean(0)))
+        for place, stock in enumerate(np.argsort(-scores, kind="stable")[:10], 1)
+        if not held[uid, stock]
+    ]
+    assert rows(suggest(candidates, PULL_WEIGHTS), "weight", "uid", "place", "stock_id") == expected
