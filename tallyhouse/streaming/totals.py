@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.columns import present
 from tallyhouse.functions.money import doubles, negative_part, positive_part, standing, total
-from tallyhouse.model import ASSETS, LEDGER, POSITIONS, Entity, fields_ddl
+from tallyhouse.model import ASSETS, LEDGER, POSITIONS, QUOTES, Entity, fields_ddl
 from tallyhouse.operators.changelog import upserts
 from tallyhouse.operators.combine import stack
 from tallyhouse.plans.basics import balance_records, usable_quotes
@@ -130,11 +130,14 @@ class MarkedAssetJob(TotalsJob):
         output_dir: str | None = None,
         options: StreamOptions = DEFAULT_OPTIONS,
     ) -> None:
-        records = stack(balance_records(cash, positions), usable_quotes(quotes))
-        super().__init__(records, output_dir, options)
+        self.balances, self.quotes = balance_records(cash, positions), usable_quotes(quotes)
+        super().__init__(stack(self.balances, self.quotes), output_dir, options)
 
     def source(self) -> DataFrame:
-        return running_assets(self.records, self.buckets, at_market=True)
+        """Only a stock's newest quote is copied to the lanes of its holders."""
+        prices = self.replacements(self.quotes, QUOTES.key).where(~F.col("is_stored"))
+        records = stack(self.balances, prices.select(*self.quotes.columns))
+        return running_assets(records, self.buckets, at_market=True)
 
 
 def stream_standing_inflow(

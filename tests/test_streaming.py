@@ -469,3 +469,12 @@ def test_the_cutoff_sends_holders_only_the_quotes_that_they_need(spark, tmp_path
     feed.deliver(position_log=[tables["position_log"].pop(0)])
     assert rows(feed.deliver(**tables), "uid", "total_value") == [(1, 200), (2, 950)]
     assert 0 < sent.value < 20
+
+
+def test_only_the_newest_quote_is_sent_to_revalue_the_holders(spark, tmp_path, monkeypatch):
+    sent, tables = count_rows_into(spark, monkeypatch, "revalue"), busy_stock()
+    feed, quotes = Feed(spark, tmp_path, MarkedAssetJob), tables.pop("quote_log")
+    for first in range(4):
+        write_tables(feed.input_dir, quote_log=quotes[first::4])
+    assert rows(feed.deliver(**tables), "uid", "total_value") == [(1, 1998), (2, 999)]
+    assert sent.value == 4
