@@ -7,12 +7,11 @@ from tallyhouse.functions.money import standing, worth
 from tallyhouse.model import POSITIONS
 from tallyhouse.operators.changelog import newer_than, to_messages
 from tallyhouse.operators.combine import stack
-from tallyhouse.operators.latest import latest
 from tallyhouse.plans.basics import usable_quotes
 from tallyhouse.sources.logs import BatchLog
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import steps
-from tallyhouse.streaming.accounts import as_items, in_lanes, with_lanes
+from tallyhouse.streaming.accounts import as_items, in_lanes, route_quotes
 from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
 from tallyhouse.streaming.replays import replay
 from tallyhouse.streaming.state import stateful
@@ -39,8 +38,9 @@ class PositionValueJob(TimedJob):
         self.values = BatchLog(self.spark, f"{self.folder}/output", schema)
 
     def plan(self, positions: DataFrame, quotes: DataFrame) -> DataFrame:
-        due = latest(as_items(stack(positions, quotes)), [*steps.BALANCE, "seq", "ts"])
-        rows = in_lanes(with_lanes(due, self.buckets), self.buckets)
+        records = as_items(stack(positions, quotes))
+        due = route_quotes(records, self.buckets, steps.route_when_due, timed=True)
+        rows = in_lanes(due, self.buckets)
         priced = stateful(rows, F.col("bucket"), steps.price_changes, rows.drop("bucket").schema)
         return priced.withColumn("stock_id", F.substr("item", F.lit(2))).drop("item")
 

@@ -115,6 +115,13 @@ def route_arrivals(bucket: Bucket, rows: pd.DataFrame) -> pd.DataFrame:
     return _stack(balances, _routed(quotes, asks))
 
 
+def route_when_due(bucket: Bucket, arrived: pd.DataFrame) -> pd.DataFrame:
+    """Hold balances and quotes until they are due; give each balance once, and its quotes."""
+    due = _once_due(bucket, arrived, "ts")
+    balances = due[due.price.isna()].drop_duplicates([*BALANCE, *BY_TIME])
+    return _stack(balances, _routed(due[due.price.notna()], balances))
+
+
 def settle_and_value(
     bucket: Bucket, rows: pd.DataFrame, gap_ms: int, context_ms: int
 ) -> pd.DataFrame:
@@ -241,6 +248,15 @@ def _debounce(bucket: Bucket, cells: pd.DataFrame, gap_ms: int) -> pd.DataFrame:
     return bursts.assign(ts=ends, seq=ends)[ends <= bucket.watermark]
 
 
+def _once_due(bucket: Bucket, arrived: pd.DataFrame, time: str) -> pd.DataFrame:
+    """Hold the rows that are not late, and give those whose ``time`` the watermark has reached."""
+    rows = _stack(bucket.kept("held", arrived), arrived[arrived.ts > bucket.watermark])
+    is_due = rows[time] <= bucket.watermark
+    bucket.keep("held", rows[~is_due])
+    bucket.wake_at(rows[time][~is_due])
+    return rows[is_due]
+
+
 def _routed(quotes: pd.DataFrame, asks: pd.DataFrame) -> pd.DataFrame:
     """The quote in force at each ask's ``ts`` for its ``lane``, and a few for every lane.
 

@@ -478,3 +478,10 @@ def test_only_the_newest_quote_is_sent_to_revalue_the_holders(spark, tmp_path, m
         write_tables(feed.input_dir, quote_log=quotes[first::4])
     assert rows(feed.deliver(**tables), "uid", "total_value") == [(1, 1998), (2, 999)]
     assert sent.value == 4
+
+
+def test_position_changes_are_sent_only_the_quotes_that_price_them(spark, tmp_path, monkeypatch):
+    sent = count_rows_into(spark, monkeypatch, "price_changes")
+    values = PositionValueJob.over(spark, str(write_tables(tmp_path, **busy_stock()))).finish()
+    assert rows(values, "uid", "position_value") == [(1, 200), (2, 950)]
+    assert 0 < sent.value < 20
