@@ -91,3 +91,11 @@ def test_odd_rows(spark, n_trusted):
     assert sum(row.in_training for row in found.values()) == n_trusted // 2
     wordless = [found[doc_id] for doc_id, text in rows if not words_of(text)]
     assert {(row.perplexity, row.band, row.kept) for row in wordless} == {(None, None, False)}
+
+
+@pytest.mark.independent
+def test_the_training_half_grows_with_the_trusted_documents(spark):
+    rows = numbered([f"note {n % 97} of {n}" for n in range(12_001)])
+    marks = labels(spark, [(doc_id, 1, 0) for doc_id, _ in rows])
+    verdicts = classify_by_perplexity(documents(spark, rows), marks)
+    assert dict(verdicts.groupBy("in_training").count().collect()) == {True: 6001, False: 6000}
