@@ -12,7 +12,7 @@ from tallyhouse.sources.inputs import Inputs, InputStreams
 from tallyhouse.sources.logs import Topic
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming import steps
-from tallyhouse.streaming.accounts import AssetJob, ProfitJob, user_asset_job
+from tallyhouse.streaming.accounts import AssetJob, ProfitJob, user_asset_job, user_profit_job
 from tallyhouse.streaming.cutoff import CUTOFF_OPTIONS, CutoffAssetJob
 from tallyhouse.streaming.job import StreamOptions
 from tallyhouse.streaming.monitors import QuoteSilenceJob, TradeLegJob
@@ -485,3 +485,11 @@ def test_position_changes_are_sent_only_the_quotes_that_price_them(spark, tmp_pa
     values = PositionValueJob.over(spark, str(write_tables(tmp_path, **busy_stock()))).finish()
     assert rows(values, "uid", "position_value") == [(1, 200), (2, 950)]
     assert 0 < sent.value < 20
+
+
+def test_a_replay_has_buckets_in_proportion_to_its_records(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.replays.RECORDS_PER_BUCKET", 50)
+    monkeypatch.setattr("tallyhouse.streaming.timed.TimedJob.finish", lambda job: job.buckets)
+    folder = str(write_tables(tmp_path, **busy_stock()))
+    assert user_profit_job(spark, folder) == 20
+    assert user_profit_job(spark, folder, options=StreamOptions(state_buckets=3)) == 3
