@@ -173,6 +173,16 @@ def revalue(bucket: Bucket, rows: pd.DataFrame, at_market: bool) -> pd.DataFrame
     return balances[balances.is_new | moved]
 
 
+def close_bars(bucket: Bucket, quotes: pd.DataFrame, length_ms: int) -> pd.DataFrame:
+    """Hold quotes until their window has ended, then sum up each stock's distinct ones."""
+    due = _once_due(bucket, quotes.assign(end=(quotes.ts // length_ms + 1) * length_ms), "end")
+    prices = due.drop_duplicates().sort_values(BY_TIME).groupby(["stock_id", "end"], dropna=False)
+    bars = prices.price.agg(
+        open_price="first", high_price="max", low_price="min", close_price="last", quotes="size"
+    ).reset_index()
+    return bars.assign(minute_start=bars.end - length_ms)
+
+
 def recall(bucket: Bucket, rows: pd.DataFrame, key: str, order: str) -> pd.DataFrame:
     """Pass on due rows, and with each advance of time what ``is_memory`` of all keys' earlier ones.
 

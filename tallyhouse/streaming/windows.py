@@ -1,12 +1,13 @@
 """Windowed summaries of one stream, each closed window being appended once."""
 
 from abc import abstractmethod
+from functools import partial
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import floor_to, millis
+from tallyhouse.functions.clock import MINUTE, floor_to, millis
 from tallyhouse.functions.columns import named, present
 from tallyhouse.functions.money import Exact, exact_sum, negative_part, positive_part
 from tallyhouse.model import CASH, LEDGER, POSITIONS, QUOTES, Entity
@@ -14,8 +15,10 @@ from tallyhouse.operators.changelog import upserts
 from tallyhouse.plans.basics import TRADE_ARGUMENTS, usable_quotes
 from tallyhouse.sources.logs import BatchLog
 from tallyhouse.sources.store import Store
+from tallyhouse.streaming import steps
 from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamOptions
 from tallyhouse.streaming.replays import replay
+from tallyhouse.streaming.state import stateful
 from tallyhouse.streaming.timed import TimedJob
 
 
@@ -131,7 +134,10 @@ class LedgerThrottleJob(WindowJob):
 
 
 class QuoteBarJob(WindowJob):
-    """Open, high, low and close of each stock's positive prices per minute."""
+    """Open, high, low and close of each stock's positive prices per minute.
+
+    Quotes are many, so they wait in buckets by stock and minute rather than as a state row each.
+    """
 
     name = "quote_bars"
     reads = ("quote_log",)
@@ -140,19 +146,18 @@ class QuoteBarJob(WindowJob):
         return usable_quotes(records).where(F.col("price") > 0)
 
     def aggregate(self, records: DataFrame) -> DataFrame:
-        bar = {
-            "open_price": F.min_by("price", F.struct("ts", "seq")),
-            "high_price": F.max("price"),
-            "low_price": F.min("price"),
-            "close_price": F.max_by("price", F.struct("ts", "seq")),
-            "quotes": F.count("*"),
-        }
-        return (
-            records.groupBy("stock_id", F.window("ts", "1 minute"))
-            .agg(*named(bar))
-            .select("stock_id", F.col("window.start").alias("minute_start"), *bar)
+        return stateful(
+            records,
+            self.bucket("stock_id", floor_to(F.col("ts"), MINUTE)),
+            partial(steps.close_bars, length_ms=MINUTE),
+            "stock_id string, minute_start timestamp, open_price double, high_price double, "
+            "low_price double, close_price double, quotes bigint",
+            timed=True,
         )
 
+    def plan(self, records: DataFrame) -> DataFrame:
+        return self.aggregate(records)
+
 
 class TradeFlowJob(WindowJob):
     """Buying and selling per stock over five minutes, for windows starting every minute.

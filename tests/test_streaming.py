@@ -493,3 +493,12 @@ def test_a_replay_has_buckets_in_proportion_to_its_records(spark, tmp_path, monk
     folder = str(write_tables(tmp_path, **busy_stock()))
     assert user_profit_job(spark, folder) == 20
     assert user_profit_job(spark, folder, options=StreamOptions(state_buckets=3)) == 3
+
+
+@pytest.mark.independent
+def test_waiting_quotes_do_not_take_a_state_row_each(spark, tmp_path):
+    write_tables(tmp_path, quote_log=2 * busy_stock()["quote_log"])
+    job = QuoteBarJob.over(spark, str(tmp_path))
+    operators = job.catch_up().lastProgress.stateOperators
+    assert max(one.numRowsTotal for one in operators) <= job.buckets
+    assert rows(job.finish())[:2] == [("A", 0, 1, 59, 1, 59, 59), ("A", 60, 60, 119, 60, 119, 60)]
