@@ -5,6 +5,8 @@ record so far, and is skipped if that record has exactly its time. Its *stamp* i
 to ``tick_ms``. Should a record lie exactly on that stamp, the tick replaces the record's point.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,6 +15,21 @@ from tallyhouse.operators.combine import stack
 from tallyhouse.operators.joins import look_up
 from tallyhouse.operators.latest import latest
 from tallyhouse.operators.series import expand, held_until
+from tallyhouse.session import shuffle_partitions
+
+POINTS_PER_TASK = 1_000_000
+
+
+def tasks_for(records: DataFrame, tick_ms: int, first_ms: Column, last_ms: Column) -> int | None:
+    """How many tasks should share the points of the records' users between two times, if many.
+
+    Left alone, Spark sizes tasks by the records, which may be far fewer than their ticks.
+    """
+    ticks = F.greatest(F.max(last_ms) - F.min(first_ms), F.lit(0)) / tick_ms
+    (points,) = records.agg(F.approx_count_distinct("uid") * ticks + F.count("*")).first()
+    if points <= POINTS_PER_TASK:
+        return None
+    return max(ceil(points / POINTS_PER_TASK), shuffle_partitions(records.sparkSession))
 
 
 def trend_points(
@@ -22,6 +39,7 @@ def trend_points(
     memory: DataFrame | None = None,
     after_ms: Column | None = None,
     is_thinned: bool = False,
+    tasks: int | None = None,
 ) -> DataFrame:
     """One row per ``uid`` and stamp ``ts``, in epoch milliseconds, with its ``value``.
 
@@ -32,6 +50,7 @@ def trend_points(
     :param memory: to continue a trend, each user's ``first_ms`` and highest-seq record so far.
     :param after_ms: to continue a trend, the time up to which ticks were written.
     :param is_thinned: the records come from a time window, so that one user's fit in a task.
+    :param tasks: the number of tasks that expand the ticks; see :func:`tasks_for`.
     """
     records = records.select("uid", "ts", "seq", "value")
     is_on_stamp = F.pmod(millis(), tick_ms) == 0
@@ -40,17 +59,23 @@ def trend_points(
         known = stack(known, memory)
     origin = F.min("first_ms")
     if is_thinned:
+        known = _by_user(known, tasks)
         known = known.withColumn("origin", origin.over(Window.partitionBy("uid")))
     else:
         known = look_up(known, known.groupBy("uid").agg(origin.alias("origin")), ["uid"])
         records = latest(records, ["uid", "ts"])
 
-    on_stamps = _points_on_stamps(_tick_runs(known, tick_ms, until_ms), tick_ms, after_ms)
+    runs = _tick_runs(known, tick_ms, until_ms, None if is_thinned else tasks)
+    on_stamps = _points_on_stamps(runs, tick_ms, after_ms)
     between_stamps = records.where(~is_on_stamp).select("uid", millis().alias("ts"), "value")
     return stack(on_stamps, between_stamps)
 
 
-def _tick_runs(known: DataFrame, tick_ms: int, until_ms: Column) -> DataFrame:
+def _by_user(rows: DataFrame, tasks: int | None) -> DataFrame:
+    return rows.repartition(tasks, "uid") if tasks else rows
+
+
+def _tick_runs(known: DataFrame, tick_ms: int, until_ms: Column, tasks: int | None) -> DataFrame:
     """The runs from a ``tick`` that follows new records to the ``last_tick`` before more come.
 
     ``held`` is their value, and ``fires`` says whether the first is a point. ``rival`` is the value
@@ -65,7 +90,7 @@ def _tick_runs(known: DataFrame, tick_ms: int, until_ms: Column) -> DataFrame:
     )
     so_far = Window.partitionBy("uid").orderBy("tick").rowsBetween(Window.unboundedPreceding, 0)
     tick, until = F.col("tick"), F.col("until")
-    return runs.withColumn("until", until_ms).withColumns(
+    return _by_user(runs, tasks).withColumn("until", until_ms).withColumns(
         {
             "held": F.max_by("value", "seq").over(so_far),
             "fires": (F.max_by("changed_at", "seq").over(so_far) != tick) & (tick <= until),

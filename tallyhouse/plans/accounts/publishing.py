@@ -24,7 +24,7 @@ from tallyhouse.model import ASSETS, LEDGER, PROFITS, QUOTES, Cadence, fields_dd
 from tallyhouse.operators.changelog import drop_void_deletes
 from tallyhouse.operators.combine import newest_millis, stack
 from tallyhouse.operators.latest import BY_TIME
-from tallyhouse.operators.trends import trend_points
+from tallyhouse.operators.trends import tasks_for, trend_points
 from tallyhouse.operators.windows import debounce, settled_sums, throttle
 from tallyhouse.plans.accounts.pricing import price_changes
 from tallyhouse.plans.basics import (
@@ -151,4 +151,5 @@ def profit_rows(assets: DataFrame, ledger: DataFrame, cadence: Cadence) -> DataF
 def trend_of(series: DataFrame, window_ms: int, tick_ms: int) -> DataFrame:
     """All points of a series' trend, ticking up to the last change of any user."""
     changes = throttle(series, ["uid"], window_ms)
-    return trend_points(changes, tick_ms, newest_millis(changes), is_thinned=True)
+    tasks = tasks_for(series, tick_ms, millis(), millis())
+    return trend_points(changes, tick_ms, newest_millis(changes), is_thinned=True, tasks=tasks)

@@ -10,7 +10,7 @@ from tallyhouse.functions.clock import END_OF_TIME, millis, shifted, window_end
 from tallyhouse.functions.money import or_zero
 from tallyhouse.model import ASSETS, PROFITS
 from tallyhouse.operators.changelog import upserts
-from tallyhouse.operators.trends import trend_points
+from tallyhouse.operators.trends import tasks_for, trend_points
 from tallyhouse.plans.accounts.lookups import look_up_points
 from tallyhouse.plans.accounts.publishing import ASSET_TREND, PROFIT_TREND, Trend
 from tallyhouse.sources.store import Store
@@ -55,13 +55,16 @@ class TrendJob(TimedJob):
     def write(self, store: Store, rows: DataFrame, batch_id: int) -> None:
         (until,) = rows.agg(F.max(millis("until"))).first()
         memory = rows.where("is_memory").withColumn("first_ms", millis("first_ts"))
+        after = F.lit(store.notes.get("ticked_until", -END_OF_TIME))
+        tick, since = self.options.cadence.tick, F.greatest(millis("first_ts"), after)
         points = trend_points(
             rows.where("not is_memory"),
-            self.options.cadence.tick,
+            tick,
             until_ms=F.lit(until),
             memory=memory.select("uid", "first_ms", "ts", "seq", "value"),
-            after_ms=F.lit(store.notes.get("ticked_until", -END_OF_TIME)),
+            after_ms=after,
             is_thinned=bool(self.reach_ms()),
+            tasks=tasks_for(rows, tick, since, millis("until")),
         )
         self.publish(store, self.trend.table, self.trend.rows(points), internal="day")
         store.notes["ticked_until"] = until

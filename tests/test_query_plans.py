@@ -5,12 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.clock import DAY
+from tallyhouse.functions.clock import DAY, MINUTE, SECOND
 from tallyhouse.operators.joins import look_up
 from tallyhouse.plans.accounts.history import asset_history
 from tallyhouse.plans.accounts.lookups import look_up_points
 from tallyhouse.plans.accounts.pricing import price_position_changes, unpriced_holdings
-from tallyhouse.plans.accounts.publishing import ASSET_TREND
+from tallyhouse.plans.accounts.publishing import ASSET_TREND, trend_of
 from tallyhouse.plans.analytics.trading import fifo_realized_profit
 from tallyhouse.plans.logs.positions import latest_positions
 from tallyhouse.session import overridden
@@ -72,3 +72,13 @@ def test_a_hot_key_is_split_in_a_lookup_that_an_aggregate_follows(spark):
         sums = look_up(records, table, ["key"]).groupBy("key").agg(F.sum(F.expr("id + value")))
         sums.collect()
     assert "skew=true" in physical_plan(sums)
+
+
+def test_a_trend_is_divided_by_its_points_rather_than_its_changes(spark, monkeypatch):
+    monkeypatch.setattr("tallyhouse.operators.trends.POINTS_PER_TASK", 20_000)
+    series = spark.range(1000).selectExpr(
+        "id div 2 AS uid", f"timestamp_millis(id % 2 * {DAY}) AS ts", "id AS seq", "1D AS value"
+    )
+    sizes = dict(rows(trend_of(series, SECOND, MINUTE).groupBy(F.spark_partition_id()).count()))
+    assert sum(sizes.values()) == 500 * (DAY // MINUTE + 1)
+    assert max(sizes.values()) < 50_000
