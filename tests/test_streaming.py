@@ -502,3 +502,11 @@ def test_waiting_quotes_do_not_take_a_state_row_each(spark, tmp_path):
     operators = job.catch_up().lastProgress.stateOperators
     assert max(one.numRowsTotal for one in operators) <= job.buckets
     assert rows(job.finish())[:2] == [("A", 0, 1, 59, 1, 59, 59), ("A", 60, 60, 119, 60, 119, 60)]
+
+
+def test_bursts_are_sent_only_the_quotes_that_price_them(spark, tmp_path, monkeypatch):
+    sent, tables = count_rows_into(spark, monkeypatch, "settle_and_value"), busy_stock(30)
+    tables["position_log"].append(position(3, 1799.5, 3, "A", 1.0))
+    assets = user_asset_job(spark, str(write_tables(tmp_path, **tables)))
+    assert rows(assets, "uid", "total_value") == [(1, 120), (2, 900), (3, 1770)]
+    assert 0 < sent.value < 200
