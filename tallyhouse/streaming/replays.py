@@ -63,20 +63,25 @@ def replay_with(
 ) -> DataFrame:
     """Replay finished tables so that every record counts, and state is still let go of.
 
-    Many files are taken a few at a time, under the lateness that they are measured to have. Called
-    again with the same files, a replay resumes. With other files it starts a new edition of the
-    output folder, since windows that were closed cannot take in more.
+    Many files are taken a few at a time, under the lateness that they are measured to have. If that
+    is over half of the time that they span, each batch would mostly rewrite the state of those
+    before it, so they are taken at once unless the options cap a batch.
+
+    Called again with the same files, a replay resumes. With other files it starts a new edition of
+    the output folder, since windows that were closed cannot take in more.
 
     :param tables: the input tables that each job reads, by the job's name.
     """
     spark, output_dir = inputs.spark, output_folder(inputs.spark, output_dir)
     paths = {name: inputs.table(name).inputFiles() for names in tables.values() for name in names}
+    is_capped = bool(options.files_per_batch)
     per_batch = options.files_per_batch or shuffle_partitions(spark)
     options = sized_for(inputs, paths, options)
     options = replace(options, is_replay=True, lateness_ms=None, files_per_batch=None)
     if any(len(found) > per_batch for found in paths.values()):
-        lateness = max(_lateness(inputs.table(name)) for name in paths)
-        options = replace(options, lateness_ms=lateness, files_per_batch=per_batch)
+        lateness, span = map(max, zip(*(_disorder(inputs.table(name)) for name in paths)))
+        if is_capped or 2 * lateness <= span:
+            options = replace(options, lateness_ms=lateness, files_per_batch=per_batch)
 
     marks = {
         job: sha256(repr([sorted(paths[name]) for name in names]).encode()).hexdigest()
@@ -122,10 +127,14 @@ def _can_resume(spark: SparkSession, job_dir: str, mark: str) -> bool:
     return not files.exists(spark, f"{job_dir}/checkpoint")
 
 
-def _lateness(table: DataFrame) -> int:
-    """How far any record lies behind the newest in the files that a stream may read no later."""
+def _disorder(table: DataFrame) -> tuple[int, int]:
+    """A table's lateness, and the time that it spans.
+
+    The former is how far any record lies behind the newest in the files that may be read no later.
+    """
     spans = table.groupBy(F.col("_metadata.file_modification_time").alias("written")).agg(
         F.min(millis()).alias("first"), F.max(millis()).alias("last")
     )
     lag = F.max("last").over(Window.orderBy("written")) - F.col("first")
-    return spans.select(lag.alias("lag")).agg(F.max("lag")).first()[0] or 0
+    found = spans.withColumn("lag", lag).agg(F.max("lag"), F.max("last") - F.min("first")).first()
+    return found[0] or 0, found[1] or 0

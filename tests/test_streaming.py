@@ -1,5 +1,6 @@
 """Streaming jobs across many micro-batches, restarts and failures."""
 
+import os
 from dataclasses import replace
 from itertools import pairwise
 
@@ -510,3 +511,15 @@ def test_bursts_are_sent_only_the_quotes_that_price_them(spark, tmp_path, monkey
     assets = user_asset_job(spark, str(write_tables(tmp_path, **tables)))
     assert rows(assets, "uid", "total_value") == [(1, 120), (2, 900), (3, 1770)]
     assert 0 < sent.value < 200
+
+
+@pytest.mark.parametrize(("overlap", "files_per_batch"), [(1, 2), (9000, None)])
+def test_files_that_overlap_in_time_are_replayed_at_once(
+    spark, tmp_path, monkeypatch, overlap, files_per_batch
+):
+    for n in range(6):
+        quotes = [quote(seconds, seconds, "A", 1.0) for seconds in (100 * n, 100 * n + overlap)]
+        write_tables(tmp_path, quote_log=quotes)
+        os.utime(max((tmp_path / "quote_log.parquet").iterdir()), (n, n))
+    monkeypatch.setattr(QuoteThrottleJob, "finish", lambda job: job.options.files_per_batch)
+    assert stream_throttle_quotes(spark, str(tmp_path)) == files_per_batch
