@@ -11,10 +11,12 @@ from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.combine import stack, stack_tagged
 from tallyhouse.plans.accounts.publishing import ASSET_TABLE
 from tallyhouse.plans.basics import as_balances
+from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.store import Store, Table
 from tallyhouse.streaming import steps
 from tallyhouse.streaming.accounts import SEQS_PER_STRETCH
 from tallyhouse.streaming.job import StreamJob, StreamOptions
+from tallyhouse.streaming.replays import sized_for
 from tallyhouse.streaming.state import stateful
 from tallyhouse.streaming.totals import running_assets
 
@@ -95,4 +97,6 @@ def live_assets_with_late_cutoff(
     options: StreamOptions = CUTOFF_OPTIONS,
 ) -> DataFrame:
     """Publish assets within a bounded delay, setting aside and counting records that are late."""
+    inputs = Inputs(spark, input_dir, names=options.names)
+    options = sized_for(inputs, CutoffAssetJob.reads, options)
     return CutoffAssetJob.over(spark, input_dir, output_dir, options).finish()

@@ -45,13 +45,14 @@ def replay(
     def run(inputs: Tables, folder: str, measured: StreamOptions) -> DataFrame:
         return [job.reading(inputs, folder, measured).finish() for job in jobs][-1]
 
-    if not any(job.closes_windows for job in jobs):
-        streams = InputStreams(spark, input_dir, options.files_per_batch, names=options.names)
-        return run(streams, output_folder(spark, output_dir), options)
+    inputs = Inputs(spark, input_dir, names=options.names)
     tables = {job.name: [one for one in job.reads if isinstance(one, str)] for job in jobs}
-    return replay_with(
-        run, tables, Inputs(spark, input_dir, names=options.names), output_dir, options
-    )
+    if any(job.closes_windows for job in jobs):
+        return replay_with(run, tables, inputs, output_dir, options)
+    if any(job.is_stateful for job in jobs):
+        options = sized_for(inputs, set().union(*tables.values()), options)
+    streams = InputStreams(spark, input_dir, options.files_per_batch, names=options.names)
+    return run(streams, output_folder(spark, output_dir), options)
 
 
 def replay_with(

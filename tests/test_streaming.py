@@ -17,7 +17,11 @@ from tallyhouse.streaming.accounts import AssetJob, ProfitJob, user_asset_job, u
 from tallyhouse.streaming.cutoff import CUTOFF_OPTIONS, CutoffAssetJob
 from tallyhouse.streaming.job import StreamOptions
 from tallyhouse.streaming.monitors import QuoteSilenceJob, TradeLegJob
-from tallyhouse.streaming.positions import PositionMessageJob, PositionValueJob
+from tallyhouse.streaming.positions import (
+    PositionMessageJob,
+    PositionValueJob,
+    stream_position_retractions,
+)
 from tallyhouse.streaming.replays import merge_late_records
 from tallyhouse.streaming.replication import MirrorJob, ReplicationJob
 from tallyhouse.streaming.serving import LookupJob
@@ -523,3 +527,10 @@ def test_files_that_overlap_in_time_are_replayed_at_once(
         os.utime(max((tmp_path / "quote_log.parquet").iterdir()), (n, n))
     monkeypatch.setattr(QuoteThrottleJob, "finish", lambda job: job.options.files_per_batch)
     assert stream_throttle_quotes(spark, str(tmp_path)) == files_per_batch
+
+
+def test_jobs_without_windows_also_have_buckets_in_proportion(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.streaming.replays.RECORDS_PER_BUCKET", 5)
+    monkeypatch.setattr(PositionMessageJob, "finish", lambda job: job.buckets)
+    write_tables(tmp_path, position_log=[position(1, 0, uid, "A", 1.0) for uid in range(100)])
+    assert stream_position_retractions(spark, str(tmp_path)) == 20
