@@ -1,5 +1,6 @@
 """Scores equal the textbook recursion, and tell good held-out documents from bad ones."""
 
+import random
 from collections import Counter, defaultdict
 from math import log
 
@@ -9,6 +10,7 @@ from tallyhouse.llm.corpus import read_documents, read_labels, texts_of
 from tallyhouse.llm.kneser_ney import FALLBACK_DISCOUNTS, discounts, train
 from tallyhouse.llm.ngram_join import summed_weights
 from tallyhouse.llm.perplexity import classify_by_perplexity
+from tallyhouse.sources.files import unique_name
 from tests.llm.corpora import ODD_TEXTS, documents, labels, numbered, prose, sample_rows, words_of
 
 
@@ -99,3 +101,15 @@ def test_the_training_half_grows_with_the_trusted_documents(spark):
     marks = labels(spark, [(doc_id, 1, 0) for doc_id, _ in rows])
     verdicts = classify_by_perplexity(documents(spark, rows), marks)
     assert dict(verdicts.groupBy("in_training").count().collect()) == {True: 6001, False: 6000}
+
+
+def test_training_stores_a_few_bytes_per_ngram(narrow_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(
+        "tallyhouse.sources.scratch.scratch_folder",
+        lambda spark, purpose: str(tmp_path / unique_name(purpose)),
+    )
+    draw = random.Random(0)
+    texts = [" ".join(f"w{draw.randrange(3000)}" for _ in range(1000)) for _ in range(300)]
+    train(texts_of(documents(narrow_spark, numbered(texts))))
+    n_ngrams = sum(map(len, Textbook(texts, 3).followers.values()))
+    assert 0 < sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 14 * n_ngrams
