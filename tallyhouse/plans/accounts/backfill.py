@@ -15,7 +15,7 @@ from tallyhouse.plans.accounts.publishing import (
     profit_rows,
     trend_of,
 )
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, shuffles_sized_for
 from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.scratch import materialize, output_folder
 from tallyhouse.sources.store import Store
@@ -35,7 +35,17 @@ def profit_trend_rows(profits: DataFrame, cadence: Cadence = STANDARD_CADENCE) -
 
 def rebuild_assets(inputs: Inputs, cadence: Cadence = STANDARD_CADENCE) -> DataFrame:
     """All asset rows of an input folder, computed once."""
-    return materialize(asset_rows(*inputs.asset_logs, cadence))
+    logs = inputs.asset_logs
+    with shuffles_sized_for(inputs.spark, *logs):
+        return materialize(asset_rows(*logs, cadence))
+
+
+def rebuild_profits(
+    assets: DataFrame, inputs: Inputs, cadence: Cadence = STANDARD_CADENCE
+) -> DataFrame:
+    """All profit rows of an input folder with the given asset rows, computed once."""
+    with shuffles_sized_for(inputs.spark, *inputs.account_logs):
+        return materialize(profit_rows(assets, inputs.ledger, cadence))
 
 
 def rebuild_tables(store: Store, inputs: Inputs, cadence: Cadence = STANDARD_CADENCE) -> None:
@@ -43,19 +53,20 @@ def rebuild_tables(store: Store, inputs: Inputs, cadence: Cadence = STANDARD_CAD
     assets = rebuild_assets(inputs, cadence)
 
     def rebuild_profit() -> None:
-        profits = materialize(profit_rows(assets, inputs.ledger, cadence))
+        profits = rebuild_profits(assets, inputs, cadence)
         concurrently(
             store.spark,
             lambda: store.replace(PROFIT_TABLE, latest(profits, ["uid"], ["ts"])),
             lambda: store.replace(PROFIT_TREND.table, profit_trend_rows(profits, cadence)),
         )
 
-    concurrently(
-        store.spark,
-        rebuild_profit,
-        lambda: store.replace(ASSET_TABLE, latest(assets, ["uid"], ["ts"])),
-        lambda: store.replace(ASSET_TREND.table, asset_trend_rows(assets, cadence)),
-    )
+    with shuffles_sized_for(store.spark, *inputs.account_logs):
+        concurrently(
+            store.spark,
+            rebuild_profit,
+            lambda: store.replace(ASSET_TABLE, latest(assets, ["uid"], ["ts"])),
+            lambda: store.replace(ASSET_TREND.table, asset_trend_rows(assets, cadence)),
+        )
     store.commit()
 
 

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import DAY, END_OF_TIME, HOUR, MINUTE, floor_to
 from tallyhouse.functions.columns import any_null, first_that_applies, present
-from tallyhouse.model import ASSETS, PROFITS, STANDARD_CADENCE, fields_ddl
+from tallyhouse.model import ASSETS, PROFITS, fields_ddl
 from tallyhouse.operators.combine import stack
 from tallyhouse.operators.joins import TILE_ROWS, spread_join
 from tallyhouse.operators.series import expand
-from tallyhouse.plans.accounts.backfill import asset_trend_rows, profit_trend_rows, rebuild_assets
-from tallyhouse.plans.accounts.publishing import ASSET_TREND, PROFIT_TREND, profit_rows
+from tallyhouse.plans.accounts.backfill import (
+    asset_trend_rows,
+    profit_trend_rows,
+    rebuild_assets,
+    rebuild_profits,
+)
+from tallyhouse.plans.accounts.publishing import ASSET_TREND, PROFIT_TREND
 from tallyhouse.plans.accounts.valuation import value_as_booked
 from tallyhouse.session import concurrently
 from tallyhouse.sources.inputs import Inputs
@@ -187,7 +192,7 @@ def profit_trend_lookup(
 ) -> DataFrame:
     """Store the profit trend, and answer its range requests with one ordered series each."""
     inputs, store = Inputs(spark, input_dir), Store.open(spark, output_folder(spark, output_dir))
-    profits = materialize(profit_rows(rebuild_assets(inputs), inputs.ledger, STANDARD_CADENCE))
+    profits = rebuild_profits(rebuild_assets(inputs), inputs)
     trend = store.replace(PROFIT_TREND.table, profit_trend_rows(profits))
     store.commit()
     series = look_up_series(of_kind(inputs.requests, "profit_trend"), trend, "profit")

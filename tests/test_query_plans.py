@@ -7,15 +7,17 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.clock import DAY, MINUTE, SECOND
 from tallyhouse.operators.joins import look_up
+from tallyhouse.plans.accounts.backfill import rebuild_assets
 from tallyhouse.plans.accounts.history import asset_history
 from tallyhouse.plans.accounts.lookups import look_up_points
 from tallyhouse.plans.accounts.pricing import price_position_changes, unpriced_holdings
 from tallyhouse.plans.accounts.publishing import ASSET_TREND, trend_of
 from tallyhouse.plans.analytics.trading import fifo_realized_profit
 from tallyhouse.plans.logs.positions import latest_positions
-from tallyhouse.session import overridden
+from tallyhouse.session import overridden, shuffle_partitions
+from tallyhouse.sources.inputs import Inputs
 from tallyhouse.sources.store import Store
-from tests.building import rows
+from tests.building import cash, rows, write_tables
 from tests.comparing import physical_plan
 
 
@@ -82,3 +84,15 @@ def test_a_trend_is_divided_by_its_points_rather_than_its_changes(spark, monkeyp
     sizes = dict(rows(trend_of(series, SECOND, MINUTE).groupBy(F.spark_partition_id()).count()))
     assert sum(sizes.values()) == 500 * (DAY // MINUTE + 1)
     assert max(sizes.values()) < 50_000
+
+
+def test_a_backfill_has_tasks_in_proportion_to_its_logs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyhouse.session.ROWS_PER_TASK", 100)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_tables(tmp_path, cash_log=[cash(uid, 0, uid, 1.0) for uid in range(1000)])
+    assets = rebuild_assets(Inputs(session, str(tmp_path)))
+    sizes = dict(rows(assets.groupBy(F.input_file_name()).count()))
+    assert sum(sizes.values()) == 1000 and max(sizes.values()) < 200
+    assert shuffle_partitions(session) == 2
