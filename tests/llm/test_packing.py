@@ -1,9 +1,11 @@
 """Pieces give back the library's token ids, fill their sequences, and keep topics together."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 from functools import cache
 from math import log
+from types import SimpleNamespace
 from zlib import crc32
 
 import numpy as np
@@ -16,7 +18,7 @@ from tokenizers import Tokenizer
 from tallyhouse.llm.arrays import binary_array
 from tallyhouse.llm.bm25 import InvertedIndex, Statistics, TermReader
 from tallyhouse.llm.encoding import ByteVocabulary, Encoder
-from tallyhouse.llm.neighbours import WindowFiller
+from tallyhouse.llm.neighbours import WindowFiller, _merge, _search
 from tallyhouse.llm.packing import assemble_sequences, pack_documents
 from tallyhouse.llm.queries import PACKING_TOKENIZER, packed_pieces
 from tallyhouse.llm.token_counts import tokenizer_file
@@ -154,6 +156,36 @@ def test_long_seeds_ask_with_all_their_words(spark, shard_tokens):
     assert_best_neighbours(packed.collect(), texts)
 
 
+def test_rankings_of_many_tasks_are_sent_unpadded_and_merged_in_little_memory():
+    n_tasks, per_task, n_seeds, depth = 300, 40, 100, 1000
+    reader = TermReader([f" w{n}" for n in range(50)], np.dtype("<u2"))
+    ids = np.random.default_rng(0).integers(0, 50, (n_tasks * per_task, 6)).astype("<u2")
+    postings = reader.read(pa.array([one.tobytes() for one in ids]))
+    holders = np.bincount(postings.term, minlength=1 << 20).astype(np.float32)
+    statistics = Statistics(len(ids), ids.size, holders)
+    eligible = np.packbits(np.ones(len(ids), bool))
+    asked = SimpleNamespace(
+        value=(postings.term, postings.offsets[: n_seeds + 1], eligible, statistics)
+    )
+    corpus = pa.record_batch({"number": np.arange(len(ids)), **postings.columns()})
+    sent = pa.Table.from_batches(
+        pa.record_batch(row)
+        for first in range(0, len(ids), per_task)
+        for row in _search([corpus[first : first + per_task]], asked, depth, 1 << 20)
+    ).sort_by("tile")
+    assert sum(len(keys.as_py()) for keys in sent["keys"]) == 8 * n_seeds * len(ids)
+
+    tracemalloc.start()
+    merged = [row["ranked"][0].as_py() for row in _merge(sent.to_batches(7), depth)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < sent.nbytes / 3
+    index = InvertedIndex(postings, statistics)
+    scores = np.array([index.scores(seed) for seed in range(n_seeds)], np.float32)
+    expected = np.argsort(-scores, kind="stable")[:, :depth]
+    assert b"".join(merged) == expected.astype(np.uint32).tobytes()
+
+
 def test_seeds_that_lose_their_neighbours_ask_again(monkeypatch):
     class SameForAll:
         shard_tokens = 200
