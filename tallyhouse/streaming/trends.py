@@ -49,6 +49,8 @@ class TrendJob(TimedJob):
     def plan(self, values: DataFrame) -> DataFrame:
         changes = restamped(values, window_end(self.reach_ms())) if self.reach_ms() else values
         changes = changes.withColumn("last_ts", shifted(0))
+        if self.is_never_late and self.punctual_feeds:
+            return self.with_memory(changes, "uid", "seq")
         newest = {"seq": F.max("seq"), "value": F.max_by("value", "seq")}
         return self.with_memory(changes, "uid", "seq", **newest)
 

@@ -534,3 +534,21 @@ def test_jobs_without_windows_also_have_buckets_in_proportion(spark, tmp_path, m
     monkeypatch.setattr(PositionMessageJob, "finish", lambda job: job.buckets)
     write_tables(tmp_path, position_log=[position(1, 0, uid, "A", 1.0) for uid in range(100)])
     assert stream_position_retractions(spark, str(tmp_path)) == 20
+
+
+@pytest.mark.independent
+def test_open_profit_and_trend_windows_do_not_take_a_state_row_each(spark, tmp_path):
+    write_tables(
+        tmp_path,
+        cash_log=[cash(n, 30 * (n // 40), n % 40, 1.0 * n) for n in range(400)],
+        ledger_log=[entry(1, 0, 1, 1, 30.0), entry(2, 0.5, 1, 1, 7.0)],
+    )
+    options = StreamOptions(is_replay=True, lateness_ms=60 * MINUTE)
+    system = AccountSystem(InputStreams(spark, str(tmp_path)), str(tmp_path / "out"), options)
+    system.assets.finish()
+    for job in (system.profits, system.profit_trend):
+        batches = job.catch_up().recentProgress
+        updated = [one.numRowsUpdated for batch in batches for one in batch.stateOperators]
+        assert 0 < max(updated) <= job.buckets
+        result = job.finish()
+    assert_same_rows(result, defined("profit_trend_job", tmp_path))
