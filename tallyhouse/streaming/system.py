@@ -13,12 +13,12 @@ from tallyhouse.plans.accounts.backfill import summarize_accounts
 from tallyhouse.plans.accounts.lookups import look_up_accounts
 from tallyhouse.session import concurrently
 from tallyhouse.sources.editions import current_edition
-from tallyhouse.sources.inputs import Inputs, InputStreams, Tables
+from tallyhouse.sources.inputs import LOG_TABLES, Inputs, InputStreams, Tables
 from tallyhouse.sources.logs import ReplicatedStreams
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.streaming.accounts import AssetJob, ProfitJob
 from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions, running, watch
-from tallyhouse.streaming.replays import replay_with
+from tallyhouse.streaming.replays import replay_with, sized_for
 from tallyhouse.streaming.replication import ReplicationJob
 from tallyhouse.streaming.timed import TimedJob
 from tallyhouse.streaming.trends import AssetTrendJob, ProfitTrendJob
@@ -91,12 +91,10 @@ def wait_until_published(
 ) -> None:
     """Block until a wall-clock job has published all that is in its inputs, and ``more_ms`` on."""
     query, everything, now = queries[job], list(queries.values()), time.time() * SECOND
-    # The watermark is the time of a finished batch. The first beyond now may have been cut before
-    # the last input appeared; the next cannot have been.
-    for _ in range(2):
-        watch(everything, until=lambda: job.watermark(query) > now)
-        now = job.watermark(query)
-    watch(everything, until=lambda: job.watermark(query) >= now + job.reach_ms() + more_ms)
+    # A batch that begins from now on sees all input, unless it is the first and repeats an old one.
+    watch(everything, until=lambda: job.last_look(query) > now and len(query.recentProgress) > 1)
+    due = job.last_arrival(query) + job.reach_ms() + more_ms
+    watch(everything, until=lambda: job.watermark(query) >= due)
 
 
 def source_changes_to_accounts(
@@ -127,6 +125,7 @@ def wall_clock_account_jobs(
 
     The windows and the first minute tick take their real time, which is about three minutes in all.
     """
+    options = sized_for(Inputs(spark, input_dir, names=options.names), LOG_TABLES, options)
     inputs = InputStreams(spark, input_dir, names=options.names)
     system = AccountSystem(inputs, output_dir, replace(options, wall_clock=True))
     with running(system.jobs, every="1 second") as started:

@@ -2,7 +2,9 @@
 
 import os
 from dataclasses import replace
+from datetime import UTC, datetime, timedelta
 from itertools import pairwise
+from types import SimpleNamespace
 
 import pytest
 
@@ -25,7 +27,7 @@ from tallyhouse.streaming.positions import (
 from tallyhouse.streaming.replays import merge_late_records
 from tallyhouse.streaming.replication import MirrorJob, ReplicationJob
 from tallyhouse.streaming.serving import LookupJob
-from tallyhouse.streaming.system import AccountSystem, wall_clock_account_jobs
+from tallyhouse.streaming.system import AccountSystem, wait_until_published, wall_clock_account_jobs
 from tallyhouse.streaming.totals import MarkedAssetJob, StandingInflowJob, StockHoldingsJob
 from tallyhouse.streaming.trends import CashTrendJob, stream_cash_trend
 from tallyhouse.streaming.windows import (
@@ -552,3 +554,29 @@ def test_open_profit_and_trend_windows_do_not_take_a_state_row_each(spark, tmp_p
         assert 0 < max(updated) <= job.buckets
         result = job.finish()
     assert_same_rows(result, defined("profit_trend_job", tmp_path))
+
+
+def test_on_the_wall_clock_the_wait_counts_from_the_last_arrival(spark, empty_dir, tmp_path):
+    job = AssetJob.over(spark, str(empty_dir), str(tmp_path), StreamOptions(wall_clock=True))
+    now, ahead = datetime.now(UTC), timedelta(milliseconds=job._calendar_shift())
+
+    def batch(seconds, has_files):
+        """A progress report, made up for the test."""
+        began = now + timedelta(seconds=seconds)
+        sources = [
+            SimpleNamespace(description="FileStreamSource", startOffset=0, endOffset=has_files),
+            SimpleNamespace(description="RateStreamV2", startOffset=0, endOffset=1),
+        ]
+        times = dict.fromkeys(("max", "watermark"), (began + ahead).isoformat())
+        return SimpleNamespace(timestamp=began.isoformat(), eventTime=times, sources=sources)
+
+    def wait_for_stopped_query(arrival):
+        batches = [batch(-100, 1), batch(arrival, 1), batch(30, 0)]
+        query = SimpleNamespace(
+            recentProgress=batches, lastProgress=batches[-1], isActive=False, exception=lambda: None
+        )
+        wait_until_published(job, {job: query})
+
+    wait_for_stopped_query(arrival=-10)
+    with pytest.raises(RuntimeError, match="stopped"):
+        wait_for_stopped_query(arrival=-9)
