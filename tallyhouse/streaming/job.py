@@ -13,7 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.model import STANDARD_CADENCE, Cadence, Entity
-from tallyhouse.session import STATE_SETTINGS, cached, concurrently, overridden, shuffle_partitions
+from tallyhouse.session import (
+    MOUNTED_CHECKPOINT_SETTINGS,
+    STATE_SETTINGS,
+    cached,
+    concurrently,
+    overridden,
+    shuffle_partitions,
+)
 from tallyhouse.sources import files
 from tallyhouse.sources.database import Database
 from tallyhouse.sources.editions import current_edition
@@ -47,6 +54,8 @@ class StreamOptions:
     :param wall_clock: time records by their arrival, and keep time running while inputs are idle.
     :param state_buckets: how finely state is divided; a batch loads only the buckets that it
         touches. It is fixed at a job's first start, by default at four per shuffle partition.
+    :param state_partitions: the tasks of each stateful step, which all run and commit in every
+        batch. It is fixed at a job's first start, by default at the session's shuffle partitions.
     :param names: other names for input tables, logs and published tables, by their usual ones.
     :param database: also upsert the asset, profit and trend tables into this database.
     :param kafka: also send the records of the JSON logs to this cluster.
@@ -58,6 +67,7 @@ class StreamOptions:
     wall_clock: bool = False
     cadence: Cadence = STANDARD_CADENCE
     state_buckets: int | None = None
+    state_partitions: int | None = field(default=None, kw_only=True)
     names: Mapping[str, str] = field(default_factory=dict)
     database: Database | None = None
     kafka: Kafka | None = None
@@ -228,7 +238,13 @@ class StreamJob(ABC):
 
     def settings(self) -> dict[str, str]:
         """The session settings that the query needs."""
-        return STATE_SETTINGS
+        settings = dict(STATE_SETTINGS)
+        if files.is_mounted(self.spark, self.folder):
+            for name, value in MOUNTED_CHECKPOINT_SETTINGS.items():
+                settings[name] = self.spark.conf.get(name, None) or value
+        if self.options.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.options.state_partitions)
+        return settings
 
     def _start(self, **trigger) -> StreamingQuery:
         checkpoint = f"{self.folder}/checkpoint"

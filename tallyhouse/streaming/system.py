@@ -11,14 +11,21 @@ from pyspark.sql.streaming import StreamingQuery
 from tallyhouse.functions.clock import SECOND
 from tallyhouse.plans.accounts.backfill import summarize_accounts
 from tallyhouse.plans.accounts.lookups import look_up_accounts
-from tallyhouse.session import concurrently
+from tallyhouse.session import concurrently, shuffle_partitions
 from tallyhouse.sources.editions import current_edition
 from tallyhouse.sources.inputs import LOG_TABLES, Inputs, InputStreams, Tables
 from tallyhouse.sources.logs import ReplicatedStreams
 from tallyhouse.sources.scratch import output_folder
 from tallyhouse.streaming.accounts import AssetJob, ProfitJob
-from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions, running, watch
-from tallyhouse.streaming.replays import replay_with, sized_for
+from tallyhouse.streaming.job import (
+    BUCKETS_PER_PARTITION,
+    DEFAULT_OPTIONS,
+    StreamJob,
+    StreamOptions,
+    running,
+    watch,
+)
+from tallyhouse.streaming.replays import RECORDS_PER_BUCKET, replay_with
 from tallyhouse.streaming.replication import ReplicationJob
 from tallyhouse.streaming.timed import TimedJob
 from tallyhouse.streaming.trends import AssetTrendJob, ProfitTrendJob
@@ -86,6 +93,21 @@ class AccountSystem:
         concurrently(self.assets.spark, run_profit_jobs, lambda: run(self.asset_trend))
 
 
+def sized_side_by_side(inputs: Inputs, options: StreamOptions, n_jobs: int) -> StreamOptions:
+    """The options with state divided for jobs that all run at once, unless they name numbers.
+
+    Every partition commits in every batch, also an idle one, and so holds up the other jobs. Each
+    job takes its share of the cores, and more partitions only as the logs fill them.
+    """
+    spark = inputs.spark
+    buckets = sum(inputs.table(name).count() for name in LOG_TABLES) // RECORDS_PER_BUCKET
+    share = spark.sparkContext.defaultParallelism // n_jobs
+    wanted = max(1, share, buckets // BUCKETS_PER_PARTITION)
+    partitions = options.state_partitions or min(wanted, shuffle_partitions(spark))
+    buckets = options.state_buckets or max(buckets, BUCKETS_PER_PARTITION * partitions)
+    return replace(options, state_buckets=buckets, state_partitions=partitions)
+
+
 def wait_until_published(
     job: TimedJob, queries: dict[StreamJob, StreamingQuery], more_ms: int = 0
 ) -> None:
@@ -125,7 +147,7 @@ def wall_clock_account_jobs(
 
     The windows and the first minute tick take their real time, which is about three minutes in all.
     """
-    options = sized_for(Inputs(spark, input_dir, names=options.names), LOG_TABLES, options)
+    options = sized_side_by_side(Inputs(spark, input_dir, names=options.names), options, n_jobs=4)
     inputs = InputStreams(spark, input_dir, names=options.names)
     system = AccountSystem(inputs, output_dir, replace(options, wall_clock=True))
     with running(system.jobs, every="1 second") as started:

@@ -27,7 +27,12 @@ from tallyhouse.streaming.positions import (
 from tallyhouse.streaming.replays import merge_late_records
 from tallyhouse.streaming.replication import MirrorJob, ReplicationJob
 from tallyhouse.streaming.serving import LookupJob
-from tallyhouse.streaming.system import AccountSystem, wait_until_published, wall_clock_account_jobs
+from tallyhouse.streaming.system import (
+    AccountSystem,
+    sized_side_by_side,
+    wait_until_published,
+    wall_clock_account_jobs,
+)
 from tallyhouse.streaming.totals import MarkedAssetJob, StandingInflowJob, StockHoldingsJob
 from tallyhouse.streaming.trends import CashTrendJob, stream_cash_trend
 from tallyhouse.streaming.windows import (
@@ -580,3 +585,17 @@ def test_on_the_wall_clock_the_wait_counts_from_the_last_arrival(spark, empty_di
     wait_for_stopped_query(arrival=-10)
     with pytest.raises(RuntimeError, match="stopped"):
         wait_for_stopped_query(arrival=-9)
+
+
+@pytest.mark.independent
+def test_jobs_side_by_side_commit_few_state_files_in_a_wide_session(spark, tmp_path):
+    write_tables(tmp_path, cash_log=[cash(1, 0, 1, 5.0)])
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    cores = spark.sparkContext.defaultParallelism
+    options = sized_side_by_side(Inputs(spark, str(tmp_path)), PROMPT, n_jobs=cores)
+    job = CashTrendJob.over(spark, str(tmp_path), str(tmp_path / "out"), options)
+    operators = job.catch_up().lastProgress.stateOperators
+    assert {one.numShufflePartitions for one in operators} == {1}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "200"
+    committed = {path.name for path in (tmp_path / "out").rglob("*1.changelog*")}
+    assert committed == {"1.changelog", ".1.changelog.crc"}
