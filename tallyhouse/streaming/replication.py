@@ -17,6 +17,7 @@ from tallyhouse.streaming.job import DEFAULT_OPTIONS, StreamJob, StreamOptions
 from tallyhouse.streaming.replays import replay
 
 SEQS_PER_STRETCH = 1 << 16
+ROW_IMAGES = ("before_row", "after_row")
 
 SEEN_EVENTS = Table("seen_events", "seq bigint")
 INVALID_EVENTS = Table("invalid_events", f"{SCHEMAS['change_feed']}, reason string")
@@ -38,14 +39,21 @@ class ReplicationJob(StreamJob):
     reads = ("change_feed",)
     is_stateful = False
 
-    def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
-        events = batch.distinct()
+    def unseen(self, store: Store, batch: DataFrame) -> DataFrame:
+        """The events of a batch that no earlier one had, each once."""
+        events = batch
         if store.has(SEEN_EVENTS):
             spanned = F.col("seq").between(*batch.agg(F.min("seq"), F.max("seq")).first())
             events = events.join(store.read(SEEN_EVENTS).where(spanned), "seq", "left_anti")
         # Each task gets whole stretches of the feed, so a log's files each hold a run of offsets.
-        events = events.repartition(F.floor(F.col("seq") / SEQS_PER_STRETCH))
-        with cached(interpret(events)) as events:
+        # Repeats share a stretch, so dropping them takes no shuffle of its own.
+        events = events.withColumn("stretch", F.floor(F.col("seq") / SEQS_PER_STRETCH))
+        return events.repartition("stretch").distinct().drop("stretch")
+
+    def merge(self, store: Store, batch: DataFrame, batch_id: int) -> None:
+        # Only an invalid event is stored with its row images.
+        images = {name: F.when(present("reason"), F.col(name)) for name in ROW_IMAGES}
+        with cached(interpret(self.unseen(store, batch)).withColumns(images)) as events:
             concurrently(
                 self.spark,
                 partial(store.upsert, SEEN_EVENTS, events),

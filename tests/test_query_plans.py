@@ -15,8 +15,9 @@ from tallyhouse.plans.accounts.publishing import ASSET_TREND, trend_of
 from tallyhouse.plans.analytics.trading import fifo_realized_profit
 from tallyhouse.plans.logs.positions import latest_positions
 from tallyhouse.session import overridden, shuffle_partitions
-from tallyhouse.sources.inputs import Inputs
+from tallyhouse.sources.inputs import SCHEMAS, Inputs
 from tallyhouse.sources.store import Store
+from tallyhouse.streaming.replication import ReplicationJob
 from tests.building import cash, rows, write_tables
 from tests.comparing import physical_plan
 
@@ -96,3 +97,12 @@ def test_a_backfill_has_tasks_in_proportion_to_its_logs(spark, tmp_path, monkeyp
     sizes = dict(rows(assets.groupBy(F.input_file_name()).count()))
     assert sum(sizes.values()) == 1000 and max(sizes.values()) < 200
     assert shuffle_partitions(session) == 2
+
+
+def test_replication_drops_repeats_and_deals_events_in_one_shuffle(spark, tmp_path):
+    events = [(seq, None, "cash", "c", None, None) for seq in (1, 2, 1 << 20, 1, 1 << 20)]
+    feed = spark.createDataFrame(events, SCHEMAS["change_feed"])
+    job = ReplicationJob(feed, str(tmp_path))
+    unseen = job.unseen(job.store(), feed)
+    assert len(re.findall(r"\(\d+\) Exchange", physical_plan(unseen))) == 1
+    assert rows(unseen, "seq") == [(1,), (2,), (1 << 20,)]
