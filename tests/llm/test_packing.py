@@ -186,6 +186,34 @@ def test_rankings_of_many_tasks_are_sent_unpadded_and_merged_in_little_memory():
     assert b"".join(merged) == expected.astype(np.uint32).tobytes()
 
 
+@pytest.mark.parametrize("depth", [1, 40, 5000])
+def test_a_search_ranks_exactly_without_holding_every_match(depth):
+    n_documents, n_seeds, n_words = 1000, 300, 4000
+    reader = TermReader([f" w{n}" for n in range(n_words)], np.dtype("<u2"))
+    chance = np.random.default_rng(0)
+    texts = [b"", *(one.tobytes() for one in chance.integers(0, n_words, (200, 1200), "<u2"))]
+    postings = reader.read(pa.array([texts[n % len(texts)] for n in range(n_documents)]))
+    holders = np.bincount(postings.term, minlength=1 << 20).astype(np.float32)
+    statistics = Statistics(n_documents, postings.n_tokens.sum(), holders)
+    offsets, eligible = postings.offsets[: n_seeds + 1], chance.random(n_documents) < 0.9
+    asked = SimpleNamespace(
+        value=(postings.term[: offsets[-1]], offsets, np.packbits(eligible), statistics)
+    )
+    corpus = pa.record_batch({"number": np.arange(n_documents), **postings.columns()})
+    corpus = corpus.take(chance.permutation(n_documents))
+
+    tracemalloc.start()
+    sent = [pa.record_batch(row) for row in _search([corpus], asked, depth, 2 << 20)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    index = InvertedIndex(postings, statistics)
+    scores = np.array([index.scores(seed)[eligible] for seed in range(n_seeds)], np.float32)
+    expected = np.flatnonzero(eligible)[np.argsort(-scores, kind="stable")[:, :depth]]
+    merged = [row["ranked"][0].as_py() for row in _merge(sent, depth)]
+    assert b"".join(merged) == expected.astype(np.uint32).tobytes()
+    assert peak < 15 * corpus.nbytes
+
+
 def test_seeds_that_lose_their_neighbours_ask_again(monkeypatch):
     class SameForAll:
         shard_tokens = 200
