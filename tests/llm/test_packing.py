@@ -156,6 +156,26 @@ def test_long_seeds_ask_with_all_their_words(spark, shard_tokens):
     assert_best_neighbours(packed.collect(), texts)
 
 
+def test_documents_are_numbered_by_tasks_and_never_fetched_all_at_once(spark, monkeypatch):
+    session, texts = spark.newSession(), [prose(n, 3 + n % 5) for n in range(600)]
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    frame, fetched = documents(session, list(enumerate(texts))), []
+    fetch = type(frame).toArrow
+
+    def counting(rows):
+        table = fetch(rows)
+        if "doc_id" in table.column_names:
+            fetched.append(len(table))
+        return table
+
+    monkeypatch.setattr(type(frame), "toArrow", counting)
+    monkeypatch.setattr("tallyhouse.llm.packing.ROWS_AT_ONCE", 100, raising=False)
+    packed = pack_documents(frame, tokenizer_file(PACKING_TOKENIZER), 128, shard_tokens=2000)
+    assert_best_neighbours(packed.collect(), texts)
+    assert fetched == [100] * 6
+
+
 def test_rankings_of_many_tasks_are_sent_unpadded_and_merged_in_little_memory():
     n_tasks, per_task, n_seeds, depth = 300, 40, 100, 1000
     reader = TermReader([f" w{n}" for n in range(50)], np.dtype("<u2"))
