@@ -10,15 +10,17 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as some
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.arrays import binary_array
+from tallyhouse.llm.batches import map_slices
 from tallyhouse.llm.bm25 import InvertedIndex, Statistics, TermReader
 from tallyhouse.llm.encoding import ByteVocabulary, Encoder
-from tallyhouse.llm.neighbours import WindowFiller, _merge, _search
+from tallyhouse.llm.neighbours import CorpusIndex, WindowFiller, _merge, _search
 from tallyhouse.llm.packing import assemble_sequences, pack_documents
 from tallyhouse.llm.queries import PACKING_TOKENIZER, packed_pieces
 from tallyhouse.llm.token_counts import tokenizer_file
@@ -234,6 +236,60 @@ def test_a_search_ranks_exactly_without_holding_every_match(depth):
     assert peak < 15 * corpus.nbytes
 
 
+def indexed(spark, folder, ids, files):
+    """The index of made-up token ids with each row in the file given, and its exact counterpart."""
+    reader = TermReader([f" w{n}" for n in range(ids.max() + 1)], ids.dtype)
+    postings = reader.read(pa.array([one.tobytes() for one in ids]))
+    holders = np.bincount(postings.term, minlength=1 << 20).astype(np.float32)
+    statistics = Statistics(len(ids), ids.size, holders)
+    corpus = pa.table({"number": np.arange(len(ids)), **postings.columns()})
+    for file in np.unique(files):
+        pq.write_table(corpus.filter(files == file), folder / f"{file}.parquet")
+    index = CorpusIndex(spark.read.parquet(str(folder)), statistics, 1 << 20)
+    return index, InvertedIndex(postings, statistics)
+
+
+def assert_exact_rankings(index, exact, seeds, eligible, depth):
+    scores = np.array([exact.scores(seed)[eligible] for seed in seeds], np.float32)
+    expected = np.flatnonzero(eligible)[np.argsort(-scores, kind="stable")[:, :depth]]
+    assert np.array_equal(index.rank(seeds, eligible, depth), expected)
+
+
+@pytest.fixture
+def places_sent(spark, monkeypatch):
+    """Searches run in eight tasks, and this lists how many places in rankings each search sends."""
+    sent = []
+
+    def counting(rows, kernel, schema):
+        if "keys" in rows.columns:
+            sent.append(rows.selectExpr("sum(length(keys)) div 8").first()[0])
+        return map_slices(rows, kernel, schema)
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    monkeypatch.setattr("tallyhouse.llm.neighbours.map_slices", counting)
+    return sent
+
+
+def test_tasks_send_little_more_than_their_part_of_a_ranking(spark, tmp_path, places_sent):
+    chance, seeds, depth = np.random.default_rng(0), list(range(7999, 0, -40)), 512
+    ids = chance.integers(0, 50, (8000, 6), "<u2")
+    index, exact = indexed(spark, tmp_path, ids, np.arange(len(ids)) % 8)
+    assert_exact_rankings(index, exact, seeds, chance.random(len(ids)) < 0.9, depth)
+    assert sum(places_sent) < 2 * len(seeds) * depth
+
+
+@pytest.mark.parametrize("n_eligible", [1000, 8000])
+def test_rankings_are_whole_if_one_task_has_all_the_best(spark, tmp_path, places_sent, n_eligible):
+    ids, rows = np.random.default_rng(0).integers(0, 50, (8000, 6), "<u2"), np.arange(8000)
+    # The first file has words of its own, and a crowd of copies that tie.
+    ids[:1000] += 50
+    ids[:600] = ids[0]
+    index, exact = indexed(spark, tmp_path, ids, np.where(rows < 1000, 0, 1 + rows % 7))
+    assert_exact_rankings(index, exact, [5000, 700, 0, 3000, 900], rows < n_eligible, 512)
+    # With all files eligible, only the three seeds of the first one have to ask again.
+    assert places_sent[1:] == [3 * 8 * 512 if n_eligible == len(ids) else 5 * 512]
+
+
 def test_seeds_that_lose_their_neighbours_ask_again(monkeypatch):
     class SameForAll:
         shard_tokens = 200
