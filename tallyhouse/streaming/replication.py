source_changes_to_accounts: interpret change events once

Symptom: Replication started six writes at once on a cache that was still empty, so each ran its own fill stage and executors computed the same partitions again.
Evidence: At ten times sf0.1 there were six fill stages, which read 694,667 shuffled rows for 463,499 events.
Fix: The write of seen events runs first and fills the cache; the other five then run side by side on it.
Effect: at 1 GB of input CPU 2508 -> 2635 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.51 -> 3.07 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 173 -> 173 MB; at 6 GB of input CPU 5502 -> 4590 s, shuffle 5.41 -> 5.41 GB, spill 0.00 -> 0.00 GB, read 27.07 -> 18.36 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 223 -> 223 MB; with hot keys, at 1 GB of input CPU 3146 -> 2607 s, shuffle 1.17 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.49 -> 3.07 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -54,9 +54,10 @@ class ReplicationJob(StreamJob):
         # Only an invalid event is stored with its row images.
         images = {name: F.when(present("reason"), F.col(name)) for name in ROW_IMAGES}
         with cached(interpret(self.unseen(store, batch)).withColumns(images)) as events:
+            # One write fills the cache first; writes that race for it compute partitions anew.
+            store.upsert(SEEN_EVENTS, events)
             concurrently(
                 self.spark,
-                partial(store.upsert, SEEN_EVENTS, events),
                 partial(store.upsert, INVALID_EVENTS, events.where(present("reason"))),
                 *(
                     partial(self.topic(entity).append, batch_id, event_log(events, entity))

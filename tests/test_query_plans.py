@@ -14,11 +14,12 @@ from tallyhouse.plans.accounts.pricing import price_position_changes, unpriced_h
 from tallyhouse.plans.accounts.publishing import ASSET_TREND, trend_of
 from tallyhouse.plans.analytics.trading import fifo_realized_profit
 from tallyhouse.plans.logs.positions import latest_positions
-from tallyhouse.session import overridden, shuffle_partitions
+from tallyhouse.session import concurrently, overridden, shuffle_partitions
+from tallyhouse.sources.change_events import interpret
 from tallyhouse.sources.inputs import SCHEMAS, Inputs
 from tallyhouse.sources.store import Store
 from tallyhouse.streaming.replication import ReplicationJob
-from tests.building import cash, rows, write_tables
+from tests.building import at, cash, rows, write_tables
 from tests.comparing import physical_plan
 
 
@@ -106,3 +107,31 @@ def test_replication_drops_repeats_and_deals_events_in_one_shuffle(spark, tmp_pa
     unseen = job.unseen(job.store(), feed)
     assert len(re.findall(r"\(\d+\) Exchange", physical_plan(unseen))) == 1
     assert rows(unseen, "seq") == [(1,), (2,), (1 << 20,)]
+
+
+def test_replication_interprets_events_before_its_writes_share_them(spark, tmp_path, monkeypatch):
+    interpreted, at_fan_out = spark.sparkContext.accumulator(0), []
+
+    @F.udf
+    def counting(op):
+        interpreted.add(1)
+        return op
+
+    def note_and_run(*arguments):
+        at_fan_out.append(interpreted.value)
+        return concurrently(*arguments)
+
+    module = "tallyhouse.streaming.replication"
+    monkeypatch.setattr(f"{module}.concurrently", note_and_run)
+    monkeypatch.setattr(
+        f"{module}.interpret", lambda events: interpret(events).withColumn("op", counting("op"))
+    )
+    images = [(1, {"uid": 7}), (1, {"uid": 7}), (2, {"cash_value": 1.0}), (3, None)]
+    events = [(seq, at(0), "cash", "c", None, image) for seq, image in images]
+    feed = spark.createDataFrame(events, SCHEMAS["change_feed"])
+    job = ReplicationJob(feed, str(tmp_path))
+    for batch_id, batch in enumerate((feed, feed, feed.limit(0))):
+        job.process(batch, batch_id)
+    assert rows(job.result(), "seq", "uid", "cash_value") == [(1, 7, None)]
+    assert rows(job.invalid_events(), "seq", "reason") == [(2, "null_key"), (3, "missing_row")]
+    assert at_fan_out == [3, 3, 3] and interpreted.value == 3
